@@ -35,7 +35,7 @@ class Conversion:
 def lines_to_files(lines: DataFrame, layout: Layout, folder: str) -> Conversion:
     """Write the good lines of each text file, in order, to ``<file_path>.tfrecords`` in ``folder``."""
     with cached(layout.parse(lines)) as parsed:
-        rejected = _set_aside(parsed, folder)
+        rejected = set_aside(parsed, folder)
         examples = _renamed(parsed, tfrecord.SUFFIX)
         return Conversion(tfrecord.write_example_files(examples, folder, F.col("line_no")), rejected)
 
@@ -55,7 +55,7 @@ def examples_to_shards(checked: DataFrame, folder: str) -> DataFrame:
 def scans_to_csv(scans: DataFrame, patient_labels: DataFrame, folder: str) -> Conversion:
     """Write each labelled DICOM slice to ``<file_path>.csv``: one line of label and pixels."""
     with cached(labelled_slices(scans, patient_labels)) as slices:
-        rejected = _set_aside(slices.select("file_path", "status", "patient_id"), folder)
+        rejected = set_aside(slices.select("file_path", "status", "patient_id"), folder)
         line = F.concat(csv.csv_line(F.col("label"), F.col("pixels")), F.lit("\n"))
         files = _renamed(slices.where(is_ok()), csv.SUFFIX)
         files = files.select("file_path", "patient_id", line.cast("binary").alias("line"))
@@ -68,7 +68,7 @@ def image_lines_to_files(files: DataFrame, folder: str) -> Conversion:
     text = F.btrim(F.col("file_bytes").cast("string"), F.lit("\n")).alias("line_text")
     lines = load_files(files).select("file_path", F.lit(1).alias("line_no"), text)
     with cached(_IMAGE_LINE.parse(lines)) as parsed:
-        rejected = _set_aside(parsed, folder)
+        rejected = set_aside(parsed, folder)
         examples = _renamed(parsed.where(is_ok()), tfrecord.SUFFIX)
         return Conversion(tfrecord.write_single_example_files(examples, folder), rejected)
 
@@ -90,12 +90,13 @@ def split_to_csv(
     return split
 
 
-def _report(folder: str) -> str:
-    return f"{folder}/_rejected/{storage.unique_name()}"
+def set_aside(checked: DataFrame, folder: str) -> DataFrame:
+    """List the bad rows of this run beside its output, and return that list."""
+    return write_checked(checked.where(~is_ok()), _report(folder)).rejected
 
 
-def _set_aside(checked: DataFrame, folder: str) -> DataFrame:
-    return write_checked(checked.where(~is_ok()), _report(folder)).rejected
+def _report(folder: str) -> str:
+    return f"{folder}/_rejected/{storage.unique_name()}"
 
 
 def _renamed(df: DataFrame, suffix: str) -> DataFrame:

@@ -6,10 +6,13 @@ import struct
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberfit.batches import Batches, map_batches
+from emberfit.functions.text import parse_integer
 from emberfit.sources.files import content_column, open_each
+from emberfit.sources.lines import read_lines
 from emberfit.sources.quarantine import OK
 
 SUFFIX = ".dcm"
@@ -55,6 +58,14 @@ def read_slices(files: DataFrame) -> DataFrame:
     return map_batches(files.select("file_path", content_column(files)), _read, _SLICES)
 
 
+def read_patient_labels(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no``, ``patient_id`` and ``cancer`` from a CSV file with a header and those two."""
+    fields = F.split("line_text", ",")
+    lines = read_lines(spark, path).where(F.col("line_no") > 1)
+    patient_id, cancer = F.get(fields, 0), parse_integer(F.get(fields, 1))
+    return lines.select("line_no", patient_id.alias("patient_id"), cancer.alias("cancer"))
+
+
 def _read(batches: Batches) -> Batches:
     rows, size = [], 0
     for row, stream in open_each(batches):

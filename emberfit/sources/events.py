@@ -18,13 +18,15 @@ _EVENT = pa.schema({"wall_time": pa.float64(), "step": pa.int64(), "scalars": pa
 
 
 def list_event_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The file set below ``folder``, with each file's ``run_name``."""
-    return with_run_name(relative_to(list_files(spark, folder), folder))
+    """The file set below ``folder``. A file's ``run_name`` is the subfolder that holds it."""
+    return _with_run_name(list_files(spark, folder), folder)
 
 
-def with_run_name(files: DataFrame) -> DataFrame:
-    """Name each file's run after the folder that holds it."""
-    return files.withColumn("run_name", F.regexp_extract("file_path", "^(.*)/", 1))
+def stream_event_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The same as a stream. Each file is read once, so it must be whole when it arrives."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.load(folder, "binaryFile", schema, recursiveFileLookup=True)
+    return _with_run_name(files.selectExpr("path AS file_path", "content AS file_bytes"), folder)
 
 
 def read_scalars(files: DataFrame) -> DataFrame:
@@ -38,6 +40,11 @@ def read_scalars(files: DataFrame) -> DataFrame:
     return scalars.where(F.col("value_no").isNotNull() | ~is_ok())
 
 
+def _with_run_name(files: DataFrame, folder: str) -> DataFrame:
+    run_name = F.regexp_extract("file_path", "^(.*)/", 1)
+    return relative_to(files, folder).withColumn("run_name", run_name)
+
+
 def _decode(payloads: list[bytes | None]) -> list[pa.Array]:
     rows = [
         None if event is None else (event.wall_time, event.step, _scalars(event))

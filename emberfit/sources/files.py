@@ -8,6 +8,7 @@ from the file system to the task that decodes it.
 
 from __future__ import annotations
 
+import re
 import shutil
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
@@ -74,9 +75,14 @@ def list_files(
 
 
 def relative_to(df: DataFrame, path: str) -> DataFrame:
-    """Shorten ``file_path`` to the part below the folder ``path``, or else to the file's name."""
-    prefix = storage.resolve(df.sparkSession, path) + "/"
-    full = F.col("file_path")
+    """Shorten ``file_path`` to the part below ``path``: a folder, a file or one pattern.
+
+    For a file that is its name, and for a pattern all that follows its last plain folder.
+    """
+    if "," in str(path):
+        raise ValueError(f"expected one path, not the list {path}")
+    plain = re.split(r"[*?\[{]", storage.resolve(df.sparkSession, path) + "/")[0]
+    prefix, full = plain[: plain.rindex("/") + 1], F.col("file_path")
     below = F.when(full.startswith(prefix), F.substr(full, F.lit(len(prefix) + 1)))
     return df.withColumn("file_path", below.otherwise(F.substring_index(full, "/", -1)))
 

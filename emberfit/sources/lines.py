@@ -15,7 +15,7 @@ from emberfit.sources.files import scan_entries
 
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _MAX_BROADCAST_SPLITS = 1_000_000
-_LINES_PER_BUCKET = 1 << 20
+_LINES_PER_BUCKET = 1 << 16
 
 
 def read_lines(spark: SparkSession, paths: str, suffix: str = "") -> DataFrame:
@@ -57,8 +57,8 @@ def _numbered_lines(reader: DataFrameReader, entry: str) -> DataFrame:
 def concatenate_matches(lines: DataFrame, patterns: str) -> DataFrame:
     """Read a comma-separated list of path patterns out of a table of lines, as one dataset.
 
-    ``scan_pos`` counts from 0 through the entries, each entry's files by path, and each file's
-    lines. A file that two entries match is read twice. Trailing carriage returns are dropped.
+    Lines get their ``entry_no`` and ``scan_pos``, and lose a trailing carriage return. A file that
+    two entries match is read twice.
     """
     hits = [matches_glob(F.col("file_path"), entry.strip()) for entry in patterns.split(",")]
     entries = F.array(*(F.when(hit, entry_no) for entry_no, hit in enumerate(hits)))
@@ -68,10 +68,11 @@ def concatenate_matches(lines: DataFrame, patterns: str) -> DataFrame:
         "line_no",
         F.regexp_replace("line_text", r"\r\z", "").alias("line_text"),
     )
+    return with_scan_position(matched.where(F.col("entry_no").isNotNull()))
+
+
+def with_scan_position(lines: DataFrame) -> DataFrame:
+    """Add ``scan_pos``, which counts from 0 through entries, their files by path, and lines."""
     stretch = F.expr(f"line_no DIV {_LINES_PER_BUCKET}").alias("stretch")
-    return with_position(
-        matched.where(F.col("entry_no").isNotNull()),
-        "scan_pos",
-        order=["line_no"],
-        bucket=F.struct("entry_no", "file_path", stretch),
-    )
+    bucket = F.struct("entry_no", "file_path", stretch)
+    return with_position(lines, "scan_pos", order=["line_no"], bucket=bucket)
