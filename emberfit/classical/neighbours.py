@@ -49,7 +49,8 @@ def fit_nearest_neighbours(
     above 1 fewer cells are searched, and the ``k``-th distance found is at most that many times
     the true one. Without training rows there are no results.
     """
-    copies = Window.partitionBy("features").orderBy("id")
+    # The hash is redundant, but Spark sorts by it far faster than by an array.
+    copies = Window.partitionBy(F.xxhash64("features"), "features").orderBy("id")
     ranked = train.select("features", F.col(id_column).cast("bigint").alias("id"), "label")
     ranked = ranked.withColumn("_copy", F.row_number().over(copies))
     points = cut_lineage(ranked.where(F.col("_copy") <= k).drop("_copy"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,7 +102,7 @@ def dicom_to_csv(spark: SparkSession, options: Namespace) -> None:
 def read_dicom(spark: SparkSession, options: Namespace) -> None:
     """Decode DICOM files into a Parquet table of pixel arrays."""
     slices = dicom.read_slices(list_files(spark, options.input, dicom.SUFFIX, with_empty=True))
-    write_checked(slices, options.output, images.PARQUET_OPTIONS)
+    write_checked(slices, options.output, images.parquet_options(dicom.FULL_SLICE_SIDE**2))
 
 
 def split_csv(spark: SparkSession, options: Namespace) -> None:
@@ -134,7 +135,7 @@ def resize_pictures(spark: SparkSession, options: Namespace) -> None:
     """Bring a table of pictures to the input size of an image model."""
     pictures = images.check_pictures(spark.read.parquet(options.table), channels=options.size[2])
     resized = images.resize(pictures, *options.size, options.mean, options.deviation)
-    write_checked(resized, options.output, images.PARQUET_OPTIONS)
+    write_checked(resized, options.output, images.parquet_options(math.prod(options.size)))
 
 
 def preview(spark: SparkSession, options: Namespace) -> None:

@@ -65,6 +65,7 @@ def add_recipe_options(
     add("--steps", type=int, default=steps, help="passes over the data; 0 to run until stopped")
     add("--batch-size", type=int, default=Schedule.batch_size, help="0 for exact gradients")
     add("--min-updates", type=int, default=1, help="fewest mini-batches per shard and step")
+    add("--max-updates", type=int, help="most mini-batches per shard and step")
     add("--validate-every", type=int, default=10, help="steps per validation; 0 for none")
     add("--checkpoint-seconds", type=float, help="checkpoint by the clock, not at validations")
     add("--seed", type=int, default=0, help="for start weights, shuffles and dropout")
@@ -86,6 +87,7 @@ def recipe_from(options: Namespace, spec: Spec) -> Recipe:
         steps=options.steps if options.steps > 0 else None,
         batch_size=options.batch_size or None,
         min_updates=options.min_updates,
+        max_updates=options.max_updates,
         validate_every=options.validate_every or None,
         checkpoint_seconds=options.checkpoint_seconds,
         seed=options.seed,

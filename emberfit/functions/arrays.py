@@ -17,6 +17,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def doubles(values: Sequence[float]) -> Column:
+    """A constant array of one or more doubles, built in one call to the JVM however long it is."""
+    return F.split(F.lit(",".join(repr(float(value)) for value in values)), ",").cast("array<double>")
+
+
 def or_empty(values: Column | str) -> Column:
     """The array, or an empty one in place of null."""
     return F.coalesce(values, F.array())

@@ -46,10 +46,11 @@ class SparseMatrix:
         (height, width), units = self.shape, matrix.shape[1]
         if height * width <= len(self.values) * min(units, _DENSE_CELLS_PER_ENTRY):
             cells = np.bincount(self.rows * width + self.columns, self.values, height * width)
-            return cells.reshape(height, width) @ matrix
+            return cells.astype(matrix.dtype).reshape(height, width) @ matrix
         places = self.rows[:, None] * units + np.arange(units)
         terms = self.values[:, None] * matrix[self.columns]
-        return np.bincount(places.ravel(), terms.ravel(), height * units).reshape(height, units)
+        sums = np.bincount(places.ravel(), terms.ravel(), height * units)
+        return sums.astype(matrix.dtype).reshape(height, units)
 
     def compact(self) -> tuple[np.ndarray, SparseMatrix]:
         """The columns that have entries, and the matrix of only those columns."""

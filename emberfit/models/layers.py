@@ -91,7 +91,8 @@ def dropout(run: Pass, x):
     """In training, drop units at random and scale up the others."""
     if run.rng is None or run.keep_probability == 1:
         return x, lambda gradient: gradient
-    factors = (run.rng.random(x.shape) < run.keep_probability) / run.keep_probability
+    is_kept = run.rng.random(x.shape) < run.keep_probability
+    factors = is_kept.astype(x.dtype) / run.keep_probability
     return x * factors, lambda gradient: gradient * factors
 
 
@@ -146,7 +147,7 @@ def max_pool(run: Pass, images):
 
     def back(gradient):
         is_largest = blocks == maxima
-        ties = is_largest.sum(axis=2, keepdims=True).sum(axis=4, keepdims=True)
+        ties = is_largest.sum(axis=2, keepdims=True, dtype=images.dtype).sum(axis=4, keepdims=True)
         return (is_largest * (gradient.reshape(maxima.shape) / ties)).reshape(images.shape)
 
     return maxima.squeeze(axis=(2, 4)), back
@@ -157,7 +158,7 @@ def lstm(name: str, run: Pass, x, *, last_step_only: bool = False):
     height, width = run.tensors[f"{name}/w"].shape
     units = width // 4
     steps = np.hsplit(x, x.shape[1] // (height - units))
-    output = memory = np.zeros((len(x), units))
+    output = memory = np.zeros((len(x), units), x.dtype)
     trail = []
     for step in steps[-1:] if last_step_only else steps:
         gates, back_affine = affine(name, run, np.hstack([step, output]))
@@ -187,7 +188,7 @@ def lstm(name: str, run: Pass, x, *, last_step_only: bool = False):
 def gru(run: Pass, x):
     """The last state of a GRU cell over the steps that make up each row."""
     height, units = run.tensors["cand/w"].shape
-    state, trail = np.zeros((len(x), units)), []
+    state, trail = np.zeros((len(x), units), x.dtype), []
     for step in np.hsplit(x, x.shape[1] // (height - units)):
         gates, back_gates = affine("gates", run, np.hstack([step, state]))
         gates = _sigmoid(gates)

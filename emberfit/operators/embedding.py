@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberfit.functions.arrays import doubles
 from emberfit.operators.joins import look_up
 
 MAX_BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 64
+_UNITS_AT_ONCE = 32
 
 
 def embed_sum(
@@ -30,8 +32,20 @@ def embed_sum(
     rows = weights.select("feature_no", F.col("row").alias("_row"))
     row_bytes = _ROW_OVERHEAD_BYTES + 8 * len(bias)
     matched = look_up(entries, rows, "feature_no", max_broadcast_bytes // row_bytes)
-    units = ", ".join(
-        f"{float(start)!r}D + coalesce(sum(double(_value) * _row[{unit}]), 0)"
-        for unit, start in enumerate(bias)
-    )
-    return matched.groupBy(*keep).agg(F.expr(f"array({units})").alias("embedding"))
+    if len(bias) <= _UNITS_AT_ONCE:
+        summed = matched.groupBy(*keep).agg(_weighted_sums(len(bias), "0").alias("_sums"))
+    else:
+        # Spark cannot compile an aggregate of hundreds of sums, so a wide row is summed in parts.
+        firsts = F.explode(F.lit(list(range(0, len(bias), _UNITS_AT_ONCE))))
+        part = F.struct("_first", _weighted_sums(_UNITS_AT_ONCE, "_first").alias("sums"))
+        parts = matched.withColumn("_first", firsts).groupBy(*keep, "_first").agg(part.alias("_part"))
+        whole = F.flatten(F.sort_array(F.collect_list("_part"))["sums"])
+        summed = parts.groupBy(*keep).agg(whole.alias("_sums"))
+    sums = F.slice("_sums", 1, len(bias))
+    embedding = F.zip_with(doubles(bias), sums, lambda start, total: start + F.zeroifnull(total))
+    return summed.select(*keep, embedding.alias("embedding"))
+
+
+def _weighted_sums(count: int, first: str) -> Column:
+    sums = (f"sum(double(_value) * get(_row, {first} + {unit}))" for unit in range(count))
+    return F.expr(f"array({', '.join(sums)})")

@@ -12,10 +12,17 @@ from emberfit.batches import Batches, map_batches, to_lists
 from emberfit.functions.arrays import all_present
 from emberfit.sources.quarantine import first_failure, settle
 
-# Spark reads up to 4,096 rows of a row group at a time, far too many when each is a picture.
-PARQUET_OPTIONS = {"parquet.block.row.count.limit": "32", "parquet.page.size.row.check.min": "1"}
-
 _BATCH_VALUES = 1 << 19
+_ROW_GROUP_VALUES = 1 << 20
+
+
+def parquet_options(picture_values: int) -> dict:
+    """Options for writing pictures of up to about this size so that they can be read back.
+
+    Spark reads up to 4,096 rows of a row group at a time, which for pictures would be gigabytes.
+    """
+    rows = max(1, _ROW_GROUP_VALUES // picture_values)
+    return {"parquet.block.row.count.limit": rows, "parquet.page.size.row.check.min": 1}
 
 
 def check_pictures(pictures: DataFrame, channels: int) -> DataFrame:

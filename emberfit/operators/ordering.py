@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberfit.runtime import parallelism
+from emberfit.functions.arrays import doubles
+from emberfit.runtime import task_count
 
-_BUCKETS_PER_PARTITION = 4
+_BUCKETS_PER_TASK = 4
 
 
 def running_totals(
@@ -97,14 +98,12 @@ def quantile_bucket(df: DataFrame, value: Column) -> Column:
 
 
 def _bucket_count(df: DataFrame) -> int:
-    spark = df.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return _BUCKETS_PER_PARTITION * max(partitions, parallelism(spark))
+    return _BUCKETS_PER_TASK * task_count(df.sparkSession)
 
 
 def _cuts_passed(value: Column, cuts: list[float]) -> Column:
     """How many cuts lie at or below the value, by binary search in one constant array."""
-    table = F.split(F.lit(",".join(map(repr, cuts))), ",").cast("array<double>")
+    table = doubles(cuts)
     strides = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
 
     def advance(passed: Column, stride: Column) -> Column:

@@ -51,12 +51,13 @@ def convert_dicom_to_labelled_csv(spark: SparkSession, data_dir: str) -> DataFra
     """Per scan: whether it became a CSV line of label and pixels, and a digest of that line."""
     conversion = _scans_to_csv(spark, data_dir)
     line = F.btrim(F.col("file_bytes").cast("string"), F.lit("\n"))
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
     written = load_files(conversion.files).select(
         F.regexp_replace("file_path", r"\.csv\z", "").alias("file_path"),
         F.lit("written").alias("status"),
         "patient_id",
         F.substring_index(line, ",", 1).cast("bigint").alias("label"),
-        F.regexp_count(line, F.lit(",")).cast("bigint").alias("pixel_count"),
+        commas.cast("bigint").alias("pixel_count"),
         F.md5(line).alias("line_md5"),
     )
     status = F.when(F.col("status") == "unlabelled", "unlabelled").otherwise("unreadable")

@@ -30,11 +30,11 @@ from emberfit.training.optimizers import Optimizer
 from emberfit.training.recipe import Recipe, Schedule
 from emberfit.training.trainer import Trainer
 
-_DENSE = Schedule(Optimizer("adam", 0.003), steps=10, min_updates=50)
-_RECURRENT = Schedule(Optimizer("adam", 0.01), steps=3, batch_size=128, min_updates=35)
-_SPARSE = Schedule(Optimizer("adagrad", 0.05), steps=10, min_updates=25)
-_HUGE_SPARSE = Schedule(Optimizer("adagrad", 0.1), steps=3, min_updates=25)
-_SCANS = Schedule(Optimizer("adam", 0.01), steps=10, batch_size=16, min_updates=10)
+_DENSE = Schedule(Optimizer("adam", 0.003), steps=10, min_updates=40, max_updates=200)
+_RECURRENT = replace(_DENSE, optimizer=Optimizer("adam", 0.01), steps=3, batch_size=128)
+_SPARSE = replace(_DENSE, optimizer=Optimizer("adagrad", 0.05), min_updates=25)
+_HUGE_SPARSE = replace(_SPARSE, optimizer=Optimizer("adagrad", 0.1), steps=3)
+_SCANS = replace(_DENSE, optimizer=Optimizer("adam", 0.01), batch_size=16, min_updates=10)
 _SCAN_SIDE = 64
 _STALLED_GAIN = 0.05
 

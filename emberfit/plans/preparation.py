@@ -65,7 +65,8 @@ def resize_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sound photos at 224x224x3, centred on 117, and sum up each written channel."""
     photos = images.check_pictures(spread(read_table(spark, data_dir, "photos")), channels=3)
     resized = images.resize(photos, 224, 224, channels=3, mean=117.0, deviation=1.0)
-    stored = write_checked(resized, scratch_folder(spark, "photos"), images.PARQUET_OPTIONS)
+    options = images.parquet_options(224 * 224 * 3)
+    stored = write_checked(resized, scratch_folder(spark, "photos"), options)
     sums = images.channel_statistics(stored.accepted.select("photo_id", "features"), "features", 3)
     return sums.select("photo_id", "channel", "value_sum", "weighted_sum")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberfit.operators.history import metric_history
-from emberfit.operators.images import PARQUET_OPTIONS, channel_statistics
+from emberfit.operators.images import channel_statistics, parquet_options
 from emberfit.plans import tables
 from emberfit.plans.tables import files_matching, read_table
 from emberfit.runtime import scratch_folder, spread, union_all
@@ -68,7 +68,8 @@ def verify_tfrecord_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_dicom_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the scans into a table of pixel arrays, and describe each slice from that table."""
     slices = dicom.read_slices(spread(read_table(spark, data_dir, "scan_files")))
-    stored = write_checked(slices, scratch_folder(spark, "slices"), PARQUET_OPTIONS)
+    options = parquet_options(dicom.FULL_SLICE_SIDE**2)
+    stored = write_checked(slices, scratch_folder(spark, "slices"), options)
     return channel_statistics(stored.readable, "pixels").select(
         "file_path",
         is_ok().alias("readable"),

@@ -20,12 +20,10 @@ from emberfit.plans import tables
 from emberfit.plans.tables import BIOPSY, CENSUS, EXAMPLE_KEY, files_matching, read_table
 from emberfit.runtime import scratch_folder, spread, union_all
 from emberfit.sources.csv import CsvLayout
-from emberfit.sources.dicom import read_slices
+from emberfit.sources.dicom import FULL_SLICE_SIDE, read_slices
 from emberfit.sources.libsvm import LibsvmLayout
 from emberfit.sources.quarantine import check_further, settle, write_checked
 
-_SCAN_SIDE = 512
-
 
 def infer_dense_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and exact AUC of the latest biopsy checkpoint on the validation CSV files."""
@@ -119,7 +117,7 @@ def score_scan_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pooled convolutional network on every readable slice of its size."""
     model = load_model(_saves(spark, data_dir), "scan_cnn")
     slices = read_slices(spread(read_table(spark, data_dir, "scan_files")))
-    fits = (F.col("height") == _SCAN_SIDE) & (F.col("width") == _SCAN_SIDE)
+    fits = (F.col("height") == FULL_SLICE_SIDE) & (F.col("width") == FULL_SLICE_SIDE)
     checked = settle(check_further(slices, wrong_size=fits), ["pixels"])
     scored = score(checked.withColumnRenamed("pixels", "features"), model).drop("features")
     return _with_p1(write_checked(scored, scratch_folder(spark, "scans")).accepted, "file_path")

@@ -89,6 +89,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to ask for where the size of the rows says nothing about the work on them."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), parallelism(spark))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a part of a scan with few splits. A large scan is left as it is."""
     cores = parallelism(scan.sparkSession)

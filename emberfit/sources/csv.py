@@ -59,20 +59,23 @@ class CsvLayout:
         if self.trailing_fields is not None:
             fits &= room <= width + self.trailing_fields
 
-        split = lines.withColumn("_fields", F.split("line_text", ","))
-        parsed = split.withColumns({"label": self._label(width), "features": self._features(width)})
+        parsed = (
+            lines.withColumn("_fields", F.split("line_text", ","))
+            .withColumns({"label": self._label(width), "features": self._feature_fields(width)})
+            .withColumn("features", parse_numbers(F.col("features")))
+        )
         checks = {"wrong_width": fits, "bad_feature": all_finite("features")}
         if self.label_position != "none":
             checks["bad_label"] = is_finite(F.col("label"))
         checked = parsed.withColumn("status", first_failure(**checks)).drop("_fields")
         return settle(checked, ["label", "features"], raw="line_text")
 
-    def _features(self, width: Column) -> Column:
+    def _feature_fields(self, width: Column) -> Column:
         skipped = self.leading_fields + (self.label_position == "first")
         fields = F.slice("_fields", skipped + 1, width)
         if self.default is not None:
             fields = F.split(fill_empty_fields(F.array_join(fields, ","), str(self.default)), ",")
-        return parse_numbers(fields)
+        return fields
 
     def _label(self, width: Column) -> Column:
         if self.label_position == "none":

@@ -16,6 +16,7 @@ from emberfit.sources.lines import read_lines
 from emberfit.sources.quarantine import OK
 
 SUFFIX = ".dcm"
+FULL_SLICE_SIDE = 512
 
 # From the DICOM standard: element tags as (group, element), the two transfer syntaxes read here
 # with whether they spell out each element's type, and the types that have a 4-byte length.

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from emberfit import storage
 from emberfit.batches import Batches, flat_bytes, map_batches
-from emberfit.runtime import cut_lineage, run_through, union_all
+from emberfit.runtime import cut_lineage, run_through, task_count, union_all
 
 # Gives the bytes that each row of a batch adds to its file.
 Render = Callable[[pa.RecordBatch], pa.BinaryArray]
@@ -165,11 +165,12 @@ def write_ordered_files(rows: DataFrame, folder: str, place: Column, render: Ren
     together; a file of one piece is just moved. Returns the set of written files.
     """
     folder = storage.resolve(rows.sparkSession, folder)
-    order = ["file_path", "_place"]
+    order, tasks = ["file_path", "_place"], task_count(rows.sparkSession)
     ranged = rows.withColumn("_place", place).repartitionByRange(*order).sortWithinPartitions(order)
     with storage.staging_folder(folder) as staging:
         pieces = map_batches(ranged, lambda rows: _write_pieces(rows, staging, render), _PIECES)
-        by_file = pieces.repartition("file_path").sortWithinPartitions("file_path", "first_place")
+        by_file = pieces.repartition(tasks, "file_path")
+        by_file = by_file.sortWithinPartitions("file_path", "first_place")
         return cut_lineage(map_batches(by_file, lambda rows: _join_pieces(rows, folder), _STORED))
 
 

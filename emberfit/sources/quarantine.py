@@ -52,10 +52,14 @@ def check_further(checked: DataFrame, **checks: Column) -> DataFrame:
 
 def settle(checked: DataFrame, parsed: list[str], raw: str | None = None) -> DataFrame:
     """Keep the ``parsed`` columns only on good rows, and the ``raw`` one only on bad rows."""
-    columns = {name: F.when(is_ok(), F.col(name)) for name in parsed}
+    columns = {"status": F.col("status")} | {name: F.when(is_ok(), F.col(name)) for name in parsed}
     if raw:
         columns[raw] = F.when(~is_ok(), F.col(raw))
-    return checked.withColumns(columns)
+    # The results come out of a generator, which Catalyst does not push filters through. It would
+    # otherwise paste the whole parser into a filter once for each mention of a parsed column.
+    results = F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    others = [name for name in checked.columns if name not in columns]
+    return checked.select(*others, results).select(checked.columns)
 
 
 def with_outcome(checked: DataFrame) -> DataFrame:

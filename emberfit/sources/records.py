@@ -17,12 +17,14 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from emberfit import storage
 from emberfit.batches import Batches, map_batches
-from emberfit.runtime import cut_lineage
+from emberfit.runtime import cut_lineage, parallelism
 from emberfit.sources.files import content_column, open_each
 from emberfit.sources.frames import find_header, read_stretch
 from emberfit.sources.quarantine import OK
 
-SPLIT_BYTES = 64 << 20
+# A stored file beyond this size is shared out over the cores, in splits of at least this size.
+SPLIT_BYTES = 8 << 20
+_MAX_SPLIT_BYTES = 128 << 20
 _STRETCH_BYTES = 1 << 20
 
 # Gives one column per declared field, with one element per payload. ``None`` stands in for the
@@ -146,15 +148,15 @@ def _split(files: DataFrame, split_bytes: int) -> DataFrame:
     """The file set with one row per split: ``start``, ``stop`` and ``first_record``."""
     if content_column(files) == "file_bytes":
         return _whole(files)
-    is_large = F.col("file_size") > split_bytes
-    starts = F.sequence(F.lit(0).cast("bigint"), F.col("file_size") - 1, F.lit(split_bytes))
+    cores, is_large = parallelism(files.sparkSession), F.col("file_size") > split_bytes
     large = files.where(is_large)
-    ranges = large.select("location", F.explode(starts).alias("start")).distinct()
+    size = f"least(greatest(file_size DIV {cores} + 1, {split_bytes}), {_MAX_SPLIT_BYTES})"
+    starts = f"explode(sequence(0L, file_size - 1, {size})) AS start"
+    ranges = large.selectExpr("*", starts).selectExpr("location", "start", f"start + {size} AS stop")
     range_count = ranges.count()
     if range_count == 0:
         return _whole(files)
-    ranges = ranges.withColumn("stop", F.col("start") + split_bytes).repartition(range_count)
-    guesses = map_batches(ranges, _guess_splits, _GUESSES)
+    guesses = map_batches(ranges.distinct().repartition(range_count), _guess_splits, _GUESSES)
     chained = guesses.groupBy("location").applyInArrow(_chain_splits, from_arrow_schema(_SPLITS))
     splits = large.join(cut_lineage(chained), "location").repartition(range_count)
     return _whole(files.where(~is_large)).unionByName(splits)

@@ -51,6 +51,9 @@ def run_epochs(recipe: Recipe, state: State, shard: Shard, step: int, updates_do
     epochs, per_epoch = schedule.epochs_and_batches(len(shard.y))
     orders = (rng.permutation(len(shard.y)) for _ in range(epochs))
     batches = (rows for order in orders for rows in np.array_split(order, per_epoch))
+    for stack in state.values():
+        # The slots of idle weights decay toward subnormal numbers, which are very slow to work on.
+        stack[np.abs(stack) < 1e-20] = 0
     for done, rows in enumerate(batches, updates_done):
         x, touched = shard.x[rows], dict.fromkeys(state, slice(None))
         if isinstance(x, SparseMatrix):
@@ -66,7 +69,7 @@ def run_epochs(recipe: Recipe, state: State, shard: Shard, step: int, updates_do
 
 def _learn(recipe: Recipe, run: Pass, x: Inputs, y: np.ndarray) -> float:
     """Add the gradient of some rows' summed loss to ``run``, and return that loss."""
-    targets = targets_of(recipe, y)
+    targets = targets_of(recipe, y).astype(recipe.schedule.precision)
     if "label/mean" in run.tensors:
         targets = (targets - run.tensors["label/mean"]) / run.tensors["label/deviation"]
     outputs, back = forward(recipe.network.kind, run, x)

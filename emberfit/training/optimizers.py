@@ -36,7 +36,7 @@ def _adadelta(rate, turn, gradient, weights, squares, moves):
 
 def _adam(rate, turn, gradient, weights, mean, squares):
     mean, squares = 0.9 * mean + 0.1 * gradient, 0.999 * squares + 0.001 * gradient**2
-    corrected = rate * np.sqrt(1 - 0.999**turn) / (1 - 0.9**turn)
+    corrected = rate * (1 - 0.999**turn) ** 0.5 / (1 - 0.9**turn)
     return weights - corrected * mean / (np.sqrt(squares) + 1e-8), mean, squares
 
 

@@ -9,103 +9,53 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from emberfit.batches import from_matrix, to_matrix
-from emberfit.models.model import row_column
-from emberfit.models.network import INPUT_MATRICES
+from emberfit.batches import Batches, from_matrix, map_batches, to_matrix
 from emberfit.operators.totals import PARTIAL, add_partials, as_partial
 from emberfit.runtime import cut_lineage
+from emberfit.training.blocks import ROWS, Layout
 from emberfit.training.descent import State, run_epochs, shard_gradient, weights_of
 from emberfit.training.recipe import Recipe
 from emberfit.training.shards import SHARD_VALUES, Shard, Shards
 from emberfit.training.validation import tally
 
-SLOTS_COLUMN = "slots"
-
-# The most table values that a shard needs, were all its ids different: 128 MB.
-_SHARD_TABLE_VALUES = 1 << 24
+# The most bytes of table rows that a shard would need, were all its ids different.
+_SHARD_TABLE_BYTES = 256 << 20
 # The most proposals for one id that meet in one task.
-_FAN_IN = 1024
-
-_ROWS = pa.schema({"feature_no": pa.int64(), "row": pa.list_(pa.float64())})
-_PROPOSALS = _ROWS.append(pa.field("lane", pa.int32()))
+FAN_IN = 1024
 
-
-@dataclass(frozen=True)
-class _Layout:
-    """How a state lies in a *block*: an array by slot, table row and unit.
-
-    The tensors that do not depend on the ids fill the first rows, under negative feature numbers
-    that every shard is sent. Each later row holds one id's rows of the input matrices side by side.
-    """
-
-    shapes: dict[str, tuple[int, ...]]
-    matrices: dict[str, int]
-    blank: np.ndarray
-
-    @property
-    def width(self) -> int:
-        return sum(self.matrices.values())
-
-    @property
-    def shared_nos(self) -> np.ndarray:
-        return np.arange(-math.ceil(sum(map(math.prod, self.shapes.values())) / self.width), 0)
-
-    def block(self, feature_nos: np.ndarray, rows: pa.Table) -> np.ndarray:
-        """The block of some sorted feature numbers; those missing from ``rows`` are untrained."""
-        slots = len(self.blank)
-        block = np.repeat(self.blank[:, None], len(feature_nos), axis=1)
-        stored = to_matrix(rows["row"], slots * self.width).reshape(-1, slots, self.width)
-        block[:, np.searchsorted(feature_nos, rows["feature_no"].to_numpy())] = stored.swapaxes(0, 1)
-        return block
-
-    def views(self, block: np.ndarray) -> State:
-        """The state in a block. Changing it changes the block."""
-        flat, state, start = block.reshape(len(block), -1), {}, 0
-        for name, shape in self.shapes.items():
-            state[name] = flat[:, start : start + math.prod(shape)].reshape(len(block), *shape)
-            start += math.prod(shape)
-        ends = np.cumsum(list(self.matrices.values()))
-        per_id = np.split(block[:, len(self.shared_nos) :], ends[:-1], axis=2)
-        return state | dict(zip(self.matrices, per_id))
+_PROPOSALS = ROWS.append(pa.field("lane", pa.int32()))
 
 
 class PartitionedWeights:
     """A state whose input matrices have one table row for each id seen in training.
 
-    It offers what :class:`emberfit.training.replicated.ReplicatedWeights` does. An id's weights
-    start at zero, so an unseen id adds nothing. The table is checkpointed after every step.
+    Its methods are those of :class:`emberfit.training.replicated.ReplicatedWeights`. An id's
+    weights start at zero, so an unseen id adds nothing. The table is checkpointed at every step.
     """
 
-    def __init__(self, recipe: Recipe, state: State, feature_weights: DataFrame | None, spark):
-        matrices = {
-            name: state[bias].shape[1]
-            for name in INPUT_MATRICES
-            if (bias := name.replace("/w", "/b")) in state
-        }
-        shapes = {name: stack.shape[1:] for name, stack in state.items() if name not in matrices}
-        blank = recipe.schedule.optimizer.new_stack(np.zeros(sum(matrices.values())))
-        self._recipe, self._layout = recipe, _Layout(shapes, matrices, blank)
-
-        shared_nos = self._layout.shared_nos
-        block = self._layout.block(shared_nos, _ROWS.empty_table())
-        views = self._layout.views(block)
-        for name in shapes:
-            views[name][...] = state[name]
-        self._table = spark.createDataFrame(_table(shared_nos, _rows_of(block))).coalesce(1)
+    def __init__(
+        self, spark: SparkSession, recipe: Recipe, state: State, feature_weights: DataFrame | None
+    ) -> None:
+        self._recipe = recipe
+        self._layout = layout = Layout.of(state, recipe.schedule)
+        block = layout.block(layout.shared_nos, ROWS.empty_table())
+        views = layout.views(block)
+        for name, stack in state.items():
+            views[name][...] = stack
+        shared = layout.pack(layout.shared_nos, np.hstack(block))
+        self._table = spark.createDataFrame(shared).coalesce(1)
         if feature_weights is not None:
-            row = F.concat(*map(row_column, matrices), SLOTS_COLUMN)
-            self._table = self._table.union(feature_weights.select("feature_no", row))
+            self._table = self._table.union(_to_rows(feature_weights, layout))
 
     def deal(self, examples: DataFrame, key: Sequence[str]) -> Shards:
-        size = min(_SHARD_TABLE_VALUES // self._layout.blank.size, SHARD_VALUES)
+        size = min(_SHARD_TABLE_BYTES // self._layout.blank.nbytes, SHARD_VALUES)
         return Shards(examples, self._recipe.spec, key, shard_values=size, own_columns=True)
 
     def descend(self, shards: Shards, step: int, updates_done: int) -> None:
@@ -129,113 +79,117 @@ class PartitionedWeights:
         def propose(block: np.ndarray, shard: Shard) -> np.ndarray:
             trained = block.copy()
             run_epochs(recipe, layout.views(trained), shard, step, updates_done)
-            change = _rows_of(trained - block)
-            return len(shard.y) * np.column_stack([change, np.ones(len(change))])
+            trained -= block
+            return len(shard.y) * np.hstack([*trained, np.ones_like(block[0, :, :1])])
 
         def apply(block: np.ndarray, sums: np.ndarray) -> np.ndarray:
             # An id moves by the mean over the shards that have it, so rare ids are not diluted.
-            change = (sums[:, :-1] / sums[:, -1:]).reshape(-1, len(block), layout.width)
-            return block + change.swapaxes(0, 1)
+            return block + layout.as_block(sums[:, :-1] / sums[:, -1:])
 
         self._step(shards, propose, apply)
 
     def tally(self, shards: Shards) -> dict:
-        recipe, layout = self._recipe, self._layout
+        recipe, layout = self._recipe, self._layout.without_slots()
 
         def count(feature_nos: np.ndarray, block: np.ndarray, shard: Shard) -> pa.Table:
             return pa.table(as_partial(tally(recipe, weights_of(layout.views(block)), shard)))
 
-        return add_partials(self._visit(shards, count, PARTIAL), shards.count)
+        weights = self._table.withColumn("row", F.substring("row", 1, layout.blank.nbytes))
+        return add_partials(_visit(shards, weights, layout, count, PARTIAL), shards.count)
 
     def fetch(self) -> tuple[State, DataFrame]:
         layout, is_shared = self._layout, F.col("feature_no") < 0
-        views = layout.views(layout.block(layout.shared_nos, self._table.where(is_shared).toArrow()))
-        widths = {row_column(name): width for name, width in layout.matrices.items()}
-        columns, start = [], 1
-        for name, width in (widths | {SLOTS_COLUMN: layout.blank.size - layout.width}).items():
-            columns.append(F.slice("row", start, width).alias(name))
-            start += width
-        state = {name: views[name] for name in layout.shapes}
-        return state, self._table.where(~is_shared).select("feature_no", *columns)
-
-    def _visit(self, shards: Shards, work: Callable, schema: pa.Schema) -> DataFrame:
-        """Call ``work`` on each shard with the feature numbers and block of the rows it needs."""
-        layout = self._layout
-
-        def visit(packed: pa.Table, rows: pa.Table) -> pa.Table:
-            feature_nos = np.concatenate([layout.shared_nos, packed["feature_nos"][0].values])
-            return work(feature_nos, layout.block(feature_nos, rows), Shard.unpack(packed))
-
-        needed = f"explode(concat(sequence({layout.shared_nos[0]}L, -1L), feature_nos))"
-        routes = shards.frame.selectExpr("shard_no", f"{needed} AS feature_no")
-        sent = routes.join(self._table, "feature_no").selectExpr("shard_no AS to", "feature_no", "row")
-        return (
-            _groups(shards.frame, "shard_no", shards.count)
-            .cogroup(_groups(sent, "to", shards.count))
-            .applyInArrow(visit, from_arrow_schema(schema))
-        )
+        block = layout.block(layout.shared_nos, self._table.where(is_shared).toArrow())
+        state = {name: view for name, view in layout.views(block).items() if name in layout.shapes}
+        return state, _to_feature_weights(self._table.where(~is_shared), layout)
 
     def _step(self, shards: Shards, propose: Callable, apply: Callable) -> None:
         layout, count = self._layout, shards.count
 
         def answer(feature_nos: np.ndarray, block: np.ndarray, shard: Shard) -> pa.Table:
-            return _proposals(feature_nos, propose(block, shard), shard.number)
+            return _in_lane(layout.pack(feature_nos, propose(block, shard)), shard.number)
 
-        def settle(rows: pa.Table, proposals: pa.Table) -> pa.Table:
+        def merge(rows: pa.Table, proposals: pa.Table) -> pa.Table:
             feature_nos = np.union1d(rows["feature_no"], proposals["feature_no"])
             block = layout.block(feature_nos, rows)
             if proposals.num_rows:
-                proposed, sums = _sum_by_feature(proposals)
+                proposed, sums = _sum_by_feature(proposals, layout)
                 places = np.searchsorted(feature_nos, proposed)
                 block[:, places] = apply(block[:, places], sums)
-            return _table(feature_nos, _rows_of(block))
+            return layout.pack(feature_nos, np.hstack(block))
 
-        proposals = _thin_out(self._visit(shards, answer, _PROPOSALS), count)
-        part = f"int(pmod(xxhash64(feature_no), {count})) AS part"
-        settled = (
-            _groups(self._table.selectExpr("*", part), "part", count)
-            .cogroup(_groups(proposals.selectExpr("*", part), "part", count))
-            .applyInArrow(settle, from_arrow_schema(_ROWS))
-        )
-        self._table = cut_lineage(settled)
+        proposals = _thin_out(_visit(shards, self._table, layout, answer, _PROPOSALS), layout, count)
+        part = f"pmod(xxhash64(feature_no), {count})"
+        pairs = _groups(self._table, part, count).cogroup(_groups(proposals, part, count))
+        self._table = cut_lineage(pairs.applyInArrow(merge, from_arrow_schema(ROWS)))
 
 
-def _thin_out(proposals: DataFrame, shard_count: int) -> DataFrame:
+def _visit(
+    shards: Shards, table: DataFrame, layout: Layout, work: Callable, schema: pa.Schema
+) -> DataFrame:
+    """Call ``work`` on each shard with the feature numbers and the block of the rows it needs."""
+
+    def visit(packed: pa.Table, rows: pa.Table) -> pa.Table:
+        feature_nos = np.concatenate([layout.shared_nos, packed["feature_nos"][0].values])
+        return work(feature_nos, layout.block(feature_nos, rows), Shard.unpack(packed))
+
+    needed = f"explode(concat(sequence({layout.shared_nos[0]}L, -1L), feature_nos)) AS feature_no"
+    sent = shards.frame.selectExpr("shard_no AS receiver", needed).join(table, "feature_no")
+    held = _groups(shards.frame, "shard_no", shards.count)
+    pairs = held.cogroup(_groups(sent, "receiver", shards.count))
+    return pairs.applyInArrow(visit, from_arrow_schema(schema))
+
+
+def _thin_out(proposals: DataFrame, layout: Layout, shard_count: int) -> DataFrame:
     """Add up proposals within ever fewer lanes of shards, until no id has too many for one task."""
 
     def add_lane(lane: pa.Table) -> pa.Table:
-        return _proposals(*_sum_by_feature(lane), lane["lane"][0].as_py())
+        return _in_lane(layout.pack(*_sum_by_feature(lane, layout)), lane["lane"][0].as_py())
 
     lanes = shard_count
-    while lanes > _FAN_IN:
-        lanes = math.ceil(lanes / _FAN_IN)
+    while lanes > FAN_IN:
+        lanes = math.ceil(lanes / FAN_IN)
         parts = math.ceil(shard_count / lanes)
         merged = proposals.withColumn("lane", F.col("lane") % lanes)
-        part = f"int(lane * {parts} + pmod(xxhash64(feature_no), {parts})) AS part"
-        groups = _groups(merged.selectExpr("*", part), "part", lanes * parts)
+        part = f"lane * {parts} + pmod(xxhash64(feature_no), {parts})"
+        groups = _groups(merged, part, lanes * parts)
         proposals = groups.applyInArrow(add_lane, from_arrow_schema(_PROPOSALS))
     return proposals
 
 
 def _groups(df: DataFrame, number: str, count: int) -> GroupedData:
-    """Group by a number from 0 to ``count - 1``, giving each group a task of its own."""
-    return df.repartitionById(count, number).groupBy(number)
+    """Group by an expression from 0 to ``count - 1``, giving each group a task of its own."""
+    numbered = df.selectExpr("*", f"int({number}) AS part")
+    return numbered.repartitionById(count, "part").groupBy("part")
 
 
-def _sum_by_feature(proposals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _sum_by_feature(proposals: pa.Table, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
     ordered = proposals.sort_by([("feature_no", "ascending"), ("lane", "ascending")])
     feature_nos, starts = np.unique(ordered["feature_no"].to_numpy(), return_index=True)
-    return feature_nos, np.add.reduceat(to_matrix(ordered["row"]), starts)
+    return feature_nos, np.add.reduceat(layout.unpack(ordered), starts)
+
+
+def _in_lane(rows: pa.Table, lane: int) -> pa.Table:
+    return rows.append_column("lane", pa.repeat(pa.scalar(lane, pa.int32()), rows.num_rows))
+
 
+def _to_rows(feature_weights: DataFrame, layout: Layout) -> DataFrame:
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            parts = [to_matrix(batch[name], width) for name, width in layout.columns.items()]
+            yield from layout.pack(batch["feature_no"], np.hstack(parts)).to_batches()
 
-def _rows_of(block: np.ndarray) -> np.ndarray:
-    return np.hstack(block)
+    return map_batches(feature_weights, pack, ROWS)
 
 
-def _table(feature_nos: np.ndarray, rows: np.ndarray) -> pa.Table:
-    return pa.table([feature_nos, from_matrix(rows)], schema=_ROWS)
+def _to_feature_weights(rows: DataFrame, layout: Layout) -> DataFrame:
+    numbers = pa.list_(pa.from_numpy_dtype(layout.blank.dtype))
+    schema = pa.schema({"feature_no": pa.int64()} | dict.fromkeys(layout.columns, numbers))
+    ends = np.cumsum(list(layout.columns.values()))
 
+    def unpack(batches: Batches) -> Batches:
+        for batch in batches:
+            parts = np.hsplit(layout.unpack(pa.table(batch)), ends[:-1])
+            yield pa.record_batch([batch["feature_no"], *map(from_matrix, parts)], schema=schema)
 
-def _proposals(feature_nos: np.ndarray, rows: np.ndarray, lane: int) -> pa.Table:
-    lanes = np.full(len(feature_nos), lane, np.int32)
-    return pa.table([feature_nos, from_matrix(rows), lanes], schema=_PROPOSALS)
+    return map_batches(rows, unpack, schema)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+
 from emberfit.models.network import FULLY_CONNECTED, Network
 from emberfit.specs import SparseSpec, Spec, require_one_of
 from emberfit.training.optimizers import Optimizer
@@ -25,6 +27,8 @@ class Schedule:
             update by the exact gradient over all rows, whatever the number of shards.
         min_updates: A shard with fewer mini-batches than this takes further epochs within the
             step, which saves jobs when there is little data.
+        max_updates: A shard with more mini-batches than this makes them larger instead, which
+            saves time when there is much data. Every row is used either way.
         validate_every: After how many steps to measure and to checkpoint; ``None`` for never.
         checkpoint_seconds: If given, checkpoints follow the clock rather than the validations.
         seed: Decides start weights, shuffles and dropout.
@@ -34,20 +38,26 @@ class Schedule:
     steps: int | None = 100
     batch_size: int | None = 64
     min_updates: int = 1
+    max_updates: int | None = None
     validate_every: int | None = 10
     checkpoint_seconds: float | None = None
     seed: int = 0
 
     def __post_init__(self) -> None:
-        for name in ("batch_size", "min_updates", "validate_every"):
+        for name in ("batch_size", "min_updates", "max_updates", "validate_every"):
             if getattr(self, name) is not None and getattr(self, name) < 1:
                 raise ValueError(f"{name} must be positive")
 
+    @property
+    def precision(self) -> type:
+        """Exact steps run in double precision; for noisy mini-batches single is enough."""
+        return np.float32 if self.batch_size else np.float64
+
     def epochs_and_batches(self, rows: int) -> tuple[int, int]:
         """How many epochs a shard of so many rows takes in a step, and the batches in each."""
         if self.batch_size is None:
             return 1, 1
-        batches = math.ceil(rows / self.batch_size)
+        batches = min(math.ceil(rows / self.batch_size), self.max_updates or rows)
         return math.ceil(self.min_updates / batches), batches
 
 

@@ -43,11 +43,12 @@ class ReplicatedWeights:
     def average_epochs(self, shards: Shards, step: int, updates_done: int) -> None:
         """Let every shard train its copy, and move by the row-weighted mean of their changes."""
         recipe, state = self._recipe, self._state
+        sent = {name: stack.astype(recipe.schedule.precision) for name, stack in state.items()}
 
         def weighted_change(shard: Shard) -> State:
-            own = {name: stack.copy() for name, stack in state.items()}
+            own = {name: stack.copy() for name, stack in sent.items()}
             run_epochs(recipe, own, shard, step, updates_done)
-            return {name: len(shard.y) * (own[name] - state[name]) for name in state}
+            return {name: len(shard.y) * (own[name] - sent[name]) for name in sent}
 
         changes = shards.total(weighted_change, self._fan_in)
         self._state = {name: state[name] + changes[name] / shards.rows for name in state}

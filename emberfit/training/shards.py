@@ -16,6 +16,7 @@ from emberfit.models.inputs import Inputs, to_inputs
 from emberfit.operators.totals import FAN_IN, add_up
 from emberfit.runtime import parallelism, run_through
 from emberfit.specs import Spec
+from emberfit.storage import unique_name
 
 SHARD_VALUES = 1 << 22
 
@@ -86,7 +87,9 @@ class Shards:
             .sortWithinPartitions(*key)
             .drop(*key)
         )
-        self.frame = map_batches(dealt, pack, _PACKED).persist()
+        # Spark shares the cache of equal plans; the label keeps one fit from freeing another's.
+        packed = map_batches(dealt, pack, _PACKED).withColumn("owner", F.lit(unique_name()))
+        self.frame = packed.persist()
         # Filled at once, so that the caller may let go of any cache behind the examples.
         run_through(self.frame)
 

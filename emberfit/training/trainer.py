@@ -17,8 +17,9 @@ from emberfit.models.model import CHECKPOINT, TRAINING_STATE, Model
 from emberfit.models.network import CONVOLUTIONAL, INPUT_MATRICES
 from emberfit.models.store import ModelStore
 from emberfit.specs import SparseSpec
+from emberfit.training.blocks import SLOTS_COLUMN
 from emberfit.training.descent import State, weights_of
-from emberfit.training.partitioned import SLOTS_COLUMN, PartitionedWeights
+from emberfit.training.partitioned import PartitionedWeights
 from emberfit.training.recipe import Recipe
 from emberfit.training.replicated import ReplicatedWeights
 from emberfit.training.shards import Shard, Shards
@@ -70,7 +71,7 @@ class Trainer:
         state = _restored_state(recipe, restored) if restored else _new_state(recipe)
         if _needs_table(recipe):
             table = restored.feature_weights if restored else None
-            self._weights = PartitionedWeights(recipe, state, table, train.sparkSession)
+            self._weights = PartitionedWeights(train.sparkSession, recipe, state, table)
         else:
             self._weights = ReplicatedWeights(recipe, state)
 
