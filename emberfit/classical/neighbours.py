@@ -47,7 +47,7 @@ def fit_nearest_neighbours(
 
     The lower id wins a tie in distance, and the lower class a tie in the vote. With a ``slack``
     above 1 fewer cells are searched, and the ``k``-th distance found is at most that many times
-    the true one. Without training rows there are no results.
+    the true one. Without training rows both are null.
     """
     # The hash is redundant, but Spark sorts by it far faster than by an array.
     copies = Window.partitionBy(F.xxhash64("features"), "features").orderBy("id")
@@ -83,7 +83,7 @@ def fit_nearest_neighbours(
         merged = near.union(further).groupBy("features").agg(nearest.alias("neighbours"))
         answers = cut_lineage(merged.withColumn("prediction", _vote(F.col("neighbours.label"))))
         limit = _MAX_BROADCAST_VALUES // (spec.width + 3 * k)
-        return look_up(examples, answers, "features", limit).where(F.size("neighbours") > 0)
+        return look_up(examples, answers, "features", limit)
 
     return classify
 

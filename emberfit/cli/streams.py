@@ -21,6 +21,7 @@ from emberfit.sources.requests import REQUEST_SCHEMA
 from emberfit.specs import DenseSpec
 from emberfit.streaming.learning import OnlineLearning
 from emberfit.streaming.monitoring import OUTPUT_SCHEMA, AucMonitor, LatestMetrics
+from emberfit.streaming.queries import stream_reader
 from emberfit.streaming.scoring import RequestScoring
 
 
@@ -48,21 +49,21 @@ def add_commands(commands) -> None:
 def stream_scores(spark: SparkSession, options: Namespace) -> None:
     """Answer requests as they arrive, with a model's latest checkpoint."""
     model = ModelStore(spark, options.store).load(options.name, CHECKPOINT)
-    requests = spark.readStream.schema(REQUEST_SCHEMA).parquet(options.input)
+    requests = stream_reader(spark, REQUEST_SCHEMA).parquet(options.input)
     job = RequestScoring(spark, options.output)
     job.start(requests, model, options.width, options.interval).awaitTermination()
 
 
 def stream_learning(spark: SparkSession, options: Namespace) -> None:
     """Learn from labelled requests as they arrive."""
-    requests = spark.readStream.schema(REQUEST_SCHEMA).parquet(options.input)
+    requests = stream_reader(spark, REQUEST_SCHEMA).parquet(options.input)
     job = OnlineLearning(spark, options.output, recipe_from(options, spec_from(options, DenseSpec)))
     job.start(requests, options.interval).awaitTermination()
 
 
 def stream_auc(spark: SparkSession, options: Namespace) -> None:
     """Keep a table of each run's AUC up to date."""
-    outputs = spark.readStream.schema(OUTPUT_SCHEMA).parquet(options.input)
+    outputs = stream_reader(spark, OUTPUT_SCHEMA).parquet(options.input)
     AucMonitor(spark, options.output).start(outputs, options.interval).awaitTermination()
 
 

@@ -55,7 +55,8 @@ class Network:
         units: The width of a recurrent state, shared out over its directions.
         steps: Into how many steps a recurrent network cuts a row.
         keep_probability: Below 1, dropout on the input of ``out``.
-        batch_norm_epsilon: If given, every fully connected layer is batch-normalised with it.
+        batch_norm_epsilon: If given, every fully connected layer is batch-normalised with it,
+            but for those that read sparse ids.
         start: How weights begin: scaled to their ``fan_in``, standard ``normal``,
             ``truncated_normal`` or ``zeros``.
     """
@@ -77,14 +78,16 @@ class Network:
         if not self.hidden:
             raise ValueError("a network without hidden layers is of kind 'lr'")
 
-    def new_tensors(self, inputs: int, outputs: int, seed: int) -> Tensors:
+    def new_tensors(self, inputs: int, outputs: int, seed: int, sparse: bool = False) -> Tensors:
         """Untrained tensors for so many input features and outputs."""
         rng = np.random.default_rng(seed)
         tensors = {}
         for name, shape in self._shapes(inputs, outputs).items():
             units = shape[-1]
             tensors[f"{name}/w"], tensors[f"{name}/b"] = self._new_layer(name, shape, rng)
-            if self.batch_norm_epsilon and name.startswith(("wide", "layer", "out")):
+            reads_ids = sparse and f"{name}/w" in INPUT_MATRICES
+            is_connected = name.startswith(("wide", "layer", "out"))
+            if self.batch_norm_epsilon and is_connected and not reads_ids:
                 starts = {"scale": 1, "shift": 0, "mean": 0, "variance": 1}
                 for part, value in (starts | {"epsilon": self.batch_norm_epsilon}).items():
                     tensors[f"{name}/{part}"] = np.full(units, float(value))

@@ -21,7 +21,7 @@ def add_up(df: DataFrame, summarise: Callable[[pa.RecordBatch], dict], fan_in: i
     """Add up, key by key, the dictionaries that ``summarise`` makes of each batch of ``df``."""
 
     def add_batches(batches: Batches) -> Batches:
-        yield as_partial(_sum(summarise(batch) for batch in batches))
+        yield as_partial(sum_by_key(summarise(batch) for batch in batches))
 
     return add_partials(map_batches(df, add_batches, PARTIAL), df.rdd.getNumPartitions(), fan_in)
 
@@ -33,12 +33,21 @@ def add_partials(partials: DataFrame, count: int, fan_in: int = FAN_IN) -> dict:
     """
 
     def add_rows(batches: Batches) -> Batches:
-        yield as_partial(_sum(partial for batch in batches for partial in _unpack(batch)))
+        yield as_partial(sum_by_key(partial for batch in batches for partial in _unpack(batch)))
 
     while count > fan_in:
         count = -(-count // fan_in)
         partials = map_batches(partials.repartition(count), add_rows, PARTIAL)
-    return _sum(_unpack(partials.toArrow()))
+    return sum_by_key(_unpack(partials.toArrow()))
+
+
+def sum_by_key(parts: Iterable[dict]) -> dict:
+    """Add up dictionaries within one task."""
+    total = {}
+    for part in parts:
+        for key, value in part.items():
+            total[key] = total[key] + value if key in total else value
+    return total
 
 
 def as_partial(total: dict) -> pa.RecordBatch:
@@ -78,13 +87,5 @@ def moments_by(df: DataFrame, vector: Column, group: Column) -> dict[int, Moment
     return add_up(df.select(vector.alias("vector"), group.alias("group")), summarise)
 
 
-def _sum(parts: Iterable[dict]) -> dict:
-    total = {}
-    for part in parts:
-        for key, value in part.items():
-            total[key] = total[key] + value if key in total else value
-    return total
-
-
 def _unpack(partials: pa.RecordBatch | pa.Table) -> Iterable[dict]:
     return (pickle.loads(partial.as_buffer()) for partial in partials["partial"])

@@ -72,7 +72,7 @@ def rbf_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_neighbour_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two nearest training examples of each validation example, exactly, and their vote."""
-    return _two_neighbours(spark, data_dir, slack=1.0)
+    return _two_neighbours(spark, data_dir, slack=1.0).where(F.col("first_id").isNotNull())
 
 
 def approximate_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

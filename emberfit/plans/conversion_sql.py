@@ -1,6 +1,6 @@
 """What the text converters of :mod:`emberfit.plans.conversion` must read back, in DuckDB's SQL."""
 
-from emberfit.plans.tables_sql import FIELDS, TOKENS, all_finite, integer, number, numbers
+from emberfit.plans.tables_sql import FIELDS, all_finite, integer, libsvm_examples, number, numbers
 
 _PLACE = """file_path || '.tfrecords' AS file_path,
     row_number() OVER (PARTITION BY file_path ORDER BY line_no) - 1 AS record_no"""
@@ -13,19 +13,6 @@ def _csv_examples(dataset: str, label: str, features: str) -> str:
 ) WHERE label IS NOT NULL AND len(features) > 0 AND {all_finite("features")}"""
 
 
-def _libsvm_examples(paths: str, label: str, entries: str) -> str:
-    return f"""(
-    SELECT *, {label} AS label,
-           list_transform(pairs, lambda p: if(len(p) = 2, {integer("p[1]")}, NULL)) AS feature_ids,
-           list_transform(pairs, lambda p: {number("p[2]")}) AS feature_values
-    FROM (
-        SELECT *, list_transform({entries}, lambda entry: string_split(entry, ':')) AS pairs
-        FROM (SELECT *, {TOKENS} AS tokens FROM text_lines WHERE file_path LIKE '{paths}')
-    )
-) WHERE label IS NOT NULL AND list_count(feature_ids) = len(pairs)
-    AND {all_finite("feature_values")}"""
-
-
 LABEL_LAST_RECORDS = f"""
 SELECT {_PLACE}, label, features
 FROM {_csv_examples("biopsy", integer("fields[-1]"), "fields[:-2]")}
@@ -42,12 +29,10 @@ SELECT label, features FROM {_csv_examples("flower", number("fields[1]"), "field
 
 STRICT_LIBSVM_RECORDS = f"""
 SELECT {_PLACE}, label, feature_ids, feature_values
-FROM {_libsvm_examples("data/census/%.libsvm", integer("tokens[1]"), "tokens[2:]")}
+FROM {libsvm_examples("data/census/%.libsvm", lenient=False)}
 """
 
-_WITH_COLON = "list_filter(tokens[2:], lambda token: contains(token, ':'))"
-
 LENIENT_LIBSVM_SHARD_RECORDS = f"""
 SELECT label, feature_ids, feature_values
-FROM {_libsvm_examples("%.libsvm", number("tokens[1]"), _WITH_COLON)}
+FROM {libsvm_examples("%.libsvm", lenient=True)}
 """

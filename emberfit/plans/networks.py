@@ -114,6 +114,11 @@ def train_sparse_with_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
     return _from_table(spark, data_dir, "census", Network(keep_probability=0.5), _SPARSE)
 
 
+def train_sparse_with_batch_norm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Layers 128-32-8 on the census examples, batch-normalised from the second one on."""
+    return _from_table(spark, data_dir, "census", Network(batch_norm_epsilon=0.001), _SPARSE)
+
+
 def train_sparse_wide_and_deep(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear model plus layers 128-32-8 over the 2^40 advert ids, with a table of weights."""
     return _from_table(spark, data_dir, "advert", Network("wide_and_deep"), _HUGE_SPARSE)

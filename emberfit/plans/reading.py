@@ -14,6 +14,7 @@ from emberfit.plans.tables import files_matching, read_table
 from emberfit.runtime import scratch_folder, spread, union_all
 from emberfit.sources import dicom, events, records, requests, tfrecord
 from emberfit.sources.csv import CsvLayout
+from emberfit.sources.libsvm import LibsvmLayout
 from emberfit.sources.lines import concatenate_matches
 from emberfit.sources.quarantine import is_ok, write_checked
 from emberfit.specs import Spec
@@ -39,6 +40,13 @@ def read_csv_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("file_path", "line_no", "status", "label", "features")
 
 
+def read_libsvm_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The example in each sound line of all LIBSVM files, keyed by file and line."""
+    lines = files_matching(spark, data_dir, "text_lines", "**.libsvm")
+    parsed = LibsvmLayout("float", skip_bare_tokens=True).parse(lines)
+    return write_checked(parsed, scratch_folder(spark, "examples")).accepted.drop("line_text")
+
+
 def scan_file_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of a list of overlapping patterns as one numbered sequence."""
     lines = concatenate_matches(read_table(spark, data_dir, "text_lines"), ",".join(SCANNED_PATTERNS))

@@ -1,6 +1,6 @@
 """The results of the text readers of :mod:`emberfit.plans.reading` in DuckDB's SQL."""
 
-from emberfit.plans.tables_sql import FIELDS, all_finite, integer, numbers
+from emberfit.plans.tables_sql import FIELDS, all_finite, integer, libsvm_examples, numbers
 
 CSV_WITH_DEFAULTS = f"""
 WITH filled AS (
@@ -22,6 +22,11 @@ SELECT file_path, line_no, status, if(status = 'ok', label, NULL) AS label,
 FROM checked
 """
 
+LIBSVM_EXAMPLES = f"""
+SELECT file_path, line_no, label, feature_ids, feature_values
+FROM {libsvm_examples("%.libsvm", lenient=True)}
+"""
+
 CONCATENATED_LINES = r"""
 WITH entries(entry_no, pattern) AS (VALUES
     (0, 'data/biopsy/validation/[^/]*\.csv'), (1, 'data/[^/]*/train/[^/]*\.csv'),

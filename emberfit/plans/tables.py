@@ -12,6 +12,7 @@ from emberfit.functions.text import matches_glob
 from emberfit.runtime import spread
 from emberfit.sources.requests import REQUEST_SCHEMA
 from emberfit.specs import DenseSpec, SparseSpec
+from emberfit.streaming.queries import stream_reader
 
 SCHEMAS = {
     "text_lines": "file_path string, line_no bigint, line_text string",
@@ -65,7 +66,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same as a stream. The path is written as a pattern, as streams refuse a plain file."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_reader(spark, SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def files_matching(spark: SparkSession, data_dir: str, name: str, *patterns: str) -> DataFrame:

@@ -28,6 +28,22 @@ def all_finite(values: str) -> str:
     return f"len({values}) = len(list_filter({values}, lambda item: isfinite(item)))"
 
 
+def libsvm_examples(paths: str, lenient: bool) -> str:
+    """The sound lines of some LIBSVM files; leniently, with float labels and bare tokens skipped."""
+    label = (number if lenient else integer)("tokens[1]")
+    entries = "list_filter(tokens[2:], lambda t: contains(t, ':'))" if lenient else "tokens[2:]"
+    return f"""(
+    SELECT *, {label} AS label,
+           list_transform(pairs, lambda p: if(len(p) = 2, {integer("p[1]")}, NULL)) AS feature_ids,
+           list_transform(pairs, lambda p: {number("p[2]")}) AS feature_values
+    FROM (
+        SELECT *, list_transform({entries}, lambda entry: string_split(entry, ':')) AS pairs
+        FROM (SELECT *, {TOKENS} AS tokens FROM text_lines WHERE file_path LIKE '{paths}')
+    )
+) WHERE label IS NOT NULL AND list_count(feature_ids) = len(pairs)
+    AND {all_finite("feature_values")}"""
+
+
 def dense_rows(dataset: str, width: int) -> str:
     """The examples of a dense dataset that have valid features."""
     return f"""

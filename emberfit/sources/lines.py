@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberfit.functions.text import matches_glob
-from emberfit.operators.ordering import with_position
+from emberfit.operators.ordering import running_totals
 from emberfit.runtime import cut_lineage, parallelism
 from emberfit.sources.files import scan_entries
 
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _MAX_BROADCAST_SPLITS = 1_000_000
-_LINES_PER_BUCKET = 1 << 16
+_LINES_PER_STRETCH = 1 << 16
 
 
 def read_lines(spark: SparkSession, paths: str, suffix: str = "") -> DataFrame:
@@ -72,7 +72,16 @@ def concatenate_matches(lines: DataFrame, patterns: str) -> DataFrame:
 
 
 def with_scan_position(lines: DataFrame) -> DataFrame:
-    """Add ``scan_pos``, which counts from 0 through entries, their files by path, and lines."""
-    stretch = F.expr(f"line_no DIV {_LINES_PER_BUCKET}").alias("stretch")
-    bucket = F.struct("entry_no", "file_path", stretch)
-    return with_position(lines, "scan_pos", order=["line_no"], bucket=bucket)
+    """Add ``scan_pos``, which counts from 0 through entries, their files by path, and lines.
+
+    Lines are ranked within stretches of their file, and the stretches' sizes are summed by range,
+    so neither a very long file nor a very long list of files ends up in one task.
+    """
+    stretch = ["entry_no", "file_path", "_part"]
+    lines = lines.withColumn("_part", F.expr(f"line_no DIV {_LINES_PER_STRETCH}"))
+    sizes = lines.groupBy(stretch).count().repartitionByRange(*stretch)
+    ranged = cut_lineage(sizes.withColumn("range", F.spark_partition_id()))
+    ends = running_totals(ranged, {"end": F.col("count")}, order=stretch, bucket=F.col("range"))
+    starts = ends.select(*stretch, (F.col("end") - F.col("count")).alias("scan_pos"))
+    rank = F.row_number().over(Window.partitionBy(stretch).orderBy("line_no")) - 1
+    return lines.join(starts, stretch).withColumn("scan_pos", F.col("scan_pos") + rank).drop("_part")

@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from emberfit.runtime import parallelism
+
+_BATCH_BYTES_PER_CORE = 128 << 20
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of files that takes a backlog in micro-batches sized to the cluster."""
+    limit = parallelism(spark) * _BATCH_BYTES_PER_CORE
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
+
+
 def start_query(
     spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
 ) -> StreamingQuery:

@@ -86,8 +86,8 @@ def fit_lbfgs(
 
 def _start(recipe: Recipe, shards: Shards) -> Tensors:
     shards.require_rows()
-    tensors = recipe.network.new_tensors(recipe.spec.width, recipe.outputs, recipe.schedule.seed)
-    return tensors | (standard_scaling(recipe, shards) if recipe.standardize else {})
+    tensors = recipe.new_tensors(recipe.spec.width)
+    return tensors | standard_scaling(recipe, shards)
 
 
 def _evaluate(

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -22,7 +22,7 @@ from emberfit.runtime import cut_lineage
 from emberfit.training.blocks import ROWS, Layout
 from emberfit.training.descent import State, run_epochs, shard_gradient, weights_of
 from emberfit.training.recipe import Recipe
-from emberfit.training.shards import SHARD_VALUES, Shard, Shards
+from emberfit.training.shards import SHARD_VALUES, Shard, Shards, numbered_groups
 from emberfit.training.validation import tally
 
 # The most bytes of table rows that a shard would need, were all its ids different.
@@ -104,7 +104,7 @@ class PartitionedWeights:
         return state, _to_feature_weights(self._table.where(~is_shared), layout)
 
     def _step(self, shards: Shards, propose: Callable, apply: Callable) -> None:
-        layout, count = self._layout, shards.count
+        layout = self._layout
 
         def answer(feature_nos: np.ndarray, block: np.ndarray, shard: Shard) -> pa.Table:
             return _in_lane(layout.pack(feature_nos, propose(block, shard)), shard.number)
@@ -118,10 +118,11 @@ class PartitionedWeights:
                 block[:, places] = apply(block[:, places], sums)
             return layout.pack(feature_nos, np.hstack(block))
 
-        proposals = _thin_out(_visit(shards, self._table, layout, answer, _PROPOSALS), layout, count)
-        part = f"pmod(xxhash64(feature_no), {count})"
-        pairs = _groups(self._table, part, count).cogroup(_groups(proposals, part, count))
-        self._table = cut_lineage(pairs.applyInArrow(merge, from_arrow_schema(ROWS)))
+        proposals = _visit(shards, self._table, layout, answer, _PROPOSALS)
+        part = _part_of_feature(shards.count)
+        old = numbered_groups(self._table, part, shards.tasks)
+        new = numbered_groups(_thin_out(proposals, layout, shards), part, shards.tasks)
+        self._table = cut_lineage(old.cogroup(new).applyInArrow(merge, from_arrow_schema(ROWS)))
 
 
 def _visit(
@@ -131,36 +132,35 @@ def _visit(
 
     def visit(packed: pa.Table, rows: pa.Table) -> pa.Table:
         feature_nos = np.concatenate([layout.shared_nos, packed["feature_nos"][0].values])
-        return work(feature_nos, layout.block(feature_nos, rows), Shard.unpack(packed))
+        shard = Shard.unpack(packed["content"][0])
+        return work(feature_nos, layout.block(feature_nos, rows), shard)
 
     needed = f"explode(concat(sequence({layout.shared_nos[0]}L, -1L), feature_nos)) AS feature_no"
     sent = shards.frame.selectExpr("shard_no AS receiver", needed).join(table, "feature_no")
-    held = _groups(shards.frame, "shard_no", shards.count)
-    pairs = held.cogroup(_groups(sent, "receiver", shards.count))
+    held = numbered_groups(shards.frame, F.col("shard_no"), shards.tasks)
+    pairs = held.cogroup(numbered_groups(sent, F.col("receiver"), shards.tasks))
     return pairs.applyInArrow(visit, from_arrow_schema(schema))
 
 
-def _thin_out(proposals: DataFrame, layout: Layout, shard_count: int) -> DataFrame:
+def _thin_out(proposals: DataFrame, layout: Layout, shards: Shards) -> DataFrame:
     """Add up proposals within ever fewer lanes of shards, until no id has too many for one task."""
 
     def add_lane(lane: pa.Table) -> pa.Table:
         return _in_lane(layout.pack(*_sum_by_feature(lane, layout)), lane["lane"][0].as_py())
 
-    lanes = shard_count
+    lanes = shards.count
     while lanes > FAN_IN:
         lanes = math.ceil(lanes / FAN_IN)
-        parts = math.ceil(shard_count / lanes)
+        parts = math.ceil(shards.count / lanes)
         merged = proposals.withColumn("lane", F.col("lane") % lanes)
-        part = f"lane * {parts} + pmod(xxhash64(feature_no), {parts})"
-        groups = _groups(merged, part, lanes * parts)
+        part = F.col("lane") * parts + _part_of_feature(parts)
+        groups = numbered_groups(merged, part, shards.tasks)
         proposals = groups.applyInArrow(add_lane, from_arrow_schema(_PROPOSALS))
     return proposals
 
 
-def _groups(df: DataFrame, number: str, count: int) -> GroupedData:
-    """Group by an expression from 0 to ``count - 1``, giving each group a task of its own."""
-    numbered = df.selectExpr("*", f"int({number}) AS part")
-    return numbered.repartitionById(count, "part").groupBy("part")
+def _part_of_feature(parts: int) -> Column:
+    return F.pmod(F.xxhash64("feature_no"), parts)
 
 
 def _sum_by_feature(proposals: pa.Table, layout: Layout) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from emberfit.models.layers import Tensors
 from emberfit.models.network import FULLY_CONNECTED, Network
 from emberfit.specs import SparseSpec, Spec, require_one_of
 from emberfit.training.optimizers import Optimizer
@@ -84,11 +85,19 @@ class Recipe:
         require_one_of("loss", self.loss or LOSSES[0], LOSSES)
         if not self.spec.classes and self.loss not in (None, "mean_square"):
             raise ValueError(f"{self.loss} needs classes")
-        if isinstance(self.spec, SparseSpec):
+        if self.is_sparse:
             require_one_of("sparse model", self.network.kind, FULLY_CONNECTED)
         if self.network.batch_norm_epsilon and self.schedule.batch_size is None:
             raise ValueError("batch normalisation needs mini-batches")
 
+    def new_tensors(self, inputs: int) -> Tensors:
+        """The untrained network, with weights for so many input features."""
+        return self.network.new_tensors(inputs, self.outputs, self.schedule.seed, self.is_sparse)
+
+    @property
+    def is_sparse(self) -> bool:
+        return isinstance(self.spec, SparseSpec)
+
     @property
     def outputs(self) -> int:
         return self.spec.classes or 1

@@ -8,17 +8,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from emberfit.batches import Batches, map_batches, to_matrix
+from emberfit.batches import to_matrix
 from emberfit.models.inputs import Inputs, to_inputs
-from emberfit.operators.totals import FAN_IN, add_up
-from emberfit.runtime import parallelism, run_through
+from emberfit.operators.totals import FAN_IN, add_up, sum_by_key
+from emberfit.runtime import parallelism, run_through, ship_library
 from emberfit.specs import Spec
 from emberfit.storage import unique_name
 
 SHARD_VALUES = 1 << 22
+_SHARDS_PER_TASK = 32
 
 # Below these sizes a further shard costs more than it saves.
 _MIN_SHARD_VALUES = 1 << 13
@@ -38,9 +40,8 @@ class Shard:
     y: np.ndarray
 
     @classmethod
-    def unpack(cls, packed: pa.RecordBatch | pa.Table) -> Shard:
+    def unpack(cls, content: pa.BinaryScalar) -> Shard:
         """The shard in one row of :attr:`Shards.frame`."""
-        [content] = packed["content"]
         return pickle.loads(content.as_buffer())
 
 
@@ -52,6 +53,12 @@ class Shards:
     holds about ``shard_values`` feature values at most.
 
     With ``own_columns``, a sparse shard numbers its columns by its own sorted ``feature_nos``.
+
+    Attributes:
+        rows: The number of examples.
+        count: The number of shards.
+        tasks: Over how many partitions they are spread.
+        frame: One row per shard.
     """
 
     def __init__(
@@ -69,33 +76,33 @@ class Shards:
         worthwhile = min(values // _MIN_SHARD_VALUES, self.rows // _MIN_SHARD_ROWS)
         cores = parallelism(examples.sparkSession)
         self.count = max(-(-values // shard_values), min(cores, worthwhile), 1)
-
-        def pack(batches: Batches) -> Batches:
-            if held := list(batches):
-                rows = pa.concat_batches(held)
-                number, labels = rows["shard_no"][0].as_py(), rows["label"]
-                x = to_inputs([rows[name] for name in features], spec.width)
-                y = to_matrix(labels) if pa.types.is_list(labels.type) else labels.to_numpy()
-                feature_nos, x = x.compact() if own_columns else (None, x)
-                content = pickle.dumps(Shard(number, x, y))
-                yield pa.record_batch([[number], [feature_nos], [content]], schema=_PACKED)
-
-        shard_no = F.pmod(F.xxhash64(*key), self.count).cast("int")
-        dealt = (
-            examples.select(shard_no.alias("shard_no"), *key, *features, "label")
-            .repartitionById(self.count, "shard_no")
-            .sortWithinPartitions(*key)
-            .drop(*key)
-        )
-        # Spark shares the cache of equal plans; the label keeps one fit from freeing another's.
-        packed = map_batches(dealt, pack, _PACKED).withColumn("owner", F.lit(unique_name()))
-        self.frame = packed.persist()
+        self.tasks = min(self.count, max(4 * cores, self.count // _SHARDS_PER_TASK))
+
+        def pack(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by([(name, "ascending") for name in key])
+            number, labels = rows["group_no"][0].as_py(), rows["label"]
+            x = to_inputs([rows[name] for name in features], spec.width)
+            y = to_matrix(labels) if pa.types.is_list(labels.type) else labels.to_numpy()
+            feature_nos, x = x.compact() if own_columns else (None, x)
+            content = pickle.dumps(Shard(number, x, y))
+            return pa.table([[number], [feature_nos], [content]], schema=_PACKED)
+
+        shard_no = F.pmod(F.xxhash64(*key), self.count)
+        dealt = numbered_groups(examples.select(*key, *features, "label"), shard_no, self.tasks)
+        ship_library(examples.sparkSession)
+        packed = dealt.applyInArrow(pack, from_arrow_schema(_PACKED))
+        # Spark shares the cache of equal plans; the owner keeps one fit from freeing another's.
+        self.frame = packed.withColumn("owner", F.lit(unique_name())).persist()
         # Filled at once, so that the caller may let go of any cache behind the examples.
         run_through(self.frame)
 
     def total(self, summarise: Callable[[Shard], dict], fan_in: int = FAN_IN) -> dict:
         """One pass: the sum, key by key, of what ``summarise`` makes of each shard."""
-        return add_up(self.frame, lambda packed: summarise(Shard.unpack(packed)), fan_in)
+
+        def summarise_each(packed: pa.RecordBatch) -> dict:
+            return sum_by_key(summarise(Shard.unpack(content)) for content in packed["content"])
+
+        return add_up(self.frame, summarise_each, fan_in)
 
     def require_rows(self) -> None:
         """Refuse to fit a model to nothing."""
@@ -107,3 +114,9 @@ class Shards:
 
     def __exit__(self, *error) -> None:
         self.frame.unpersist()
+
+
+def numbered_groups(df: DataFrame, number: Column, tasks: int) -> GroupedData:
+    """Group by a ``group_no`` from 0. Unlike hashing, this deals few groups evenly to the tasks."""
+    numbered = df.withColumn("group_no", number.cast("int"))
+    return numbered.repartitionById(tasks, "group_no").groupBy("group_no")

@@ -16,7 +16,6 @@ from emberfit.models.layers import Tensors
 from emberfit.models.model import CHECKPOINT, TRAINING_STATE, Model
 from emberfit.models.network import CONVOLUTIONAL, INPUT_MATRICES
 from emberfit.models.store import ModelStore
-from emberfit.specs import SparseSpec
 from emberfit.training.blocks import SLOTS_COLUMN
 from emberfit.training.descent import State, weights_of
 from emberfit.training.partitioned import PartitionedWeights
@@ -80,9 +79,8 @@ class Trainer:
             self._train.require_rows()
             if validation is not None and recipe.schedule.validate_every and recipe.spec.classes:
                 self._validation = cache.enter_context(self._weights.deal(validation, key))
-            if recipe.standardize and not restored and not isinstance(recipe.spec, SparseSpec):
-                scaling = _stacks(recipe, standard_scaling(recipe, self._train))
-                self._weights = ReplicatedWeights(recipe, state | scaling)
+            if not restored and (scaling := standard_scaling(recipe, self._train)):
+                self._weights = ReplicatedWeights(recipe, state | _stacks(recipe, scaling))
             self._cache = cache.pop_all()
 
     def __enter__(self) -> Trainer:
@@ -179,7 +177,9 @@ def examples_seen(checkpoint: Model) -> int:
 
 
 def standard_scaling(recipe: Recipe, shards: Shards) -> Tensors:
-    """The tensors that standardise dense features and, for a regression, the label."""
+    """The tensors, if the recipe wants any, that standardise features and a regression's label."""
+    if recipe.is_sparse or not recipe.standardize:
+        return {}
     is_image, is_regression = recipe.network.kind in CONVOLUTIONAL, not recipe.spec.classes
 
     def power_sums(shard: Shard) -> dict:
@@ -202,9 +202,9 @@ def standard_scaling(recipe: Recipe, shards: Shards) -> Tensors:
 
 
 def _needs_table(recipe: Recipe) -> bool:
-    if not isinstance(recipe.spec, SparseSpec):
+    if not recipe.is_sparse:
         return False
-    for_one_id = recipe.network.new_tensors(1, recipe.outputs, seed=0)
+    for_one_id = recipe.new_tensors(1)
     per_id = sum(for_one_id[name].size for name in INPUT_MATRICES if name in for_one_id)
     return recipe.spec.width * per_id > MAX_REPLICATED_INPUT_WEIGHTS
 
@@ -215,7 +215,7 @@ def _stacks(recipe: Recipe, tensors: Tensors) -> State:
 
 def _new_state(recipe: Recipe) -> State:
     inputs = 0 if _needs_table(recipe) else recipe.spec.width
-    tensors = recipe.network.new_tensors(inputs, recipe.outputs, recipe.schedule.seed)
+    tensors = recipe.new_tensors(inputs)
     return _stacks(recipe, {name: values for name, values in tensors.items() if values.size})
 
 

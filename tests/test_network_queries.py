@@ -80,6 +80,7 @@ TRAINED = {
     networks.train_bidirectional_lstm: (BIOPSY_ROWS, 0.4),
     networks.train_gru: (BIOPSY_ROWS, 0.4),
     networks.train_sparse_with_dropout: (partial(table_labels, "census"), 0.65),
+    networks.train_sparse_with_batch_norm: (partial(table_labels, "census"), 0.65),
     networks.train_sparse_wide_and_deep: (partial(table_labels, "advert"), 0.85),
     networks.csv_to_model_end_to_end: (partial(line_labels, "flower"), 0.3),
     networks.libsvm_to_model_end_to_end: (partial(line_labels, "advert"), 0.85),

@@ -27,6 +27,7 @@ STATED = [
     (conversion.convert_label_first_csv_to_shards, conversion_sql.LABEL_FIRST_SHARD_RECORDS),
     (conversion.convert_libsvm_to_shards, conversion_sql.LENIENT_LIBSVM_SHARD_RECORDS),
     (reading.read_csv_with_defaults, reading_sql.CSV_WITH_DEFAULTS),
+    (reading.read_libsvm_examples, reading_sql.LIBSVM_EXAMPLES),
     (reading.scan_file_patterns, reading_sql.CONCATENATED_LINES),
     (preparation.assemble_feature_vectors, preparation_sql.FEATURE_VECTORS),
     (preparation.conform_dense_examples, preparation_sql.CONFORMED_DENSE_EXAMPLES),
