@@ -9,9 +9,9 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Cells:
-    """A tree by node number. An inner node cuts one axis; a leaf, with no ``lower`` child, is a cell.
+    """A tree as arrays by node number. An inner node cuts one axis, and a leaf is a cell.
 
-    The upper child of a node directly follows its lower one.
+    A node's upper child directly follows its ``lower`` one, which is 0 for a leaf.
     """
 
     axis: np.ndarray
@@ -20,7 +20,7 @@ class Cells:
 
     @classmethod
     def around(cls, points: np.ndarray, most: int, fewest: int) -> Cells:
-        """Cut until cells have at ``most`` so many of the points, but never fewer than ``fewest``."""
+        """Cut until cells have at ``most`` so many points, but never fewer than ``fewest``."""
         pending, nodes = [points], []
         while len(nodes) < len(pending):
             own, pending[len(nodes)] = pending[len(nodes)], None

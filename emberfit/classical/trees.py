@@ -44,7 +44,8 @@ def _as_classifier(fitted) -> Classifier:
     fitted.setFeaturesCol("_vector")
 
     def classify(examples: DataFrame) -> DataFrame:
-        scored = fitted.transform(examples.withColumn("_vector", array_to_vector(F.col("features"))))
+        vectors = examples.withColumn("_vector", array_to_vector(F.col("features")))
+        scored = fitted.transform(vectors)
         scored = scored.withColumn("probabilities", vector_to_array(F.col("_shares")))
         prediction = predicted_class(F.col("probabilities"))
         return scored.withColumn("prediction", prediction).drop("_vector", "_shares")

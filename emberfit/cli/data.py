@@ -92,9 +92,9 @@ def libsvm_to_shards(spark: SparkSession, options: Namespace) -> None:
 
 def dicom_to_csv(spark: SparkSession, options: Namespace) -> None:
     """Convert each labelled DICOM slice to a CSV line of label and pixels."""
-    scans = relative_to(list_files(spark, options.input, dicom.SUFFIX, with_empty=True), options.input)
+    scans = list_files(spark, options.input, dicom.SUFFIX, with_empty=True)
     labels = dicom.read_patient_labels(spark, options.labels)
-    lines = convert.scans_to_csv(scans, labels, options.output).files
+    lines = convert.scans_to_csv(relative_to(scans, options.input), labels, options.output).files
     if options.records:
         convert.image_lines_to_files(lines, options.records)
 
@@ -109,8 +109,8 @@ def split_csv(spark: SparkSession, options: Namespace) -> None:
     """Shuffle CSV examples and split them exactly into label-first train and test folders."""
     lines = read_lines(spark, options.input, csv.SUFFIX)
     with cached(_csv_layout(options).parse(lines)) as parsed:
-        key = ["entry_no", *LINE_KEY]
-        convert.split_to_csv(parsed.where(is_ok()), key, options.output, options.fraction, options.seed)
+        examples, key = parsed.where(is_ok()), ["entry_no", *LINE_KEY]
+        convert.split_to_csv(examples, key, options.output, options.fraction, options.seed)
         convert.set_aside(parsed, options.output)
 
 

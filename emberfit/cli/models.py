@@ -40,8 +40,9 @@ def add_commands(commands) -> None:
     """Declare this module's commands."""
     parser = add_command(commands, dense, workspace=_WORKSPACE)
     _add_mode_options(parser, text_format="csv", resume=False)
-    parser.add_argument("--label-position", choices=("first", "last"), default="last", help="in CSV")
-    parser.add_argument("--default", type=float, default=0.0, help="for empty fields in training")
+    add = parser.add_argument_group("CSV layout").add_argument
+    add("--label-position", choices=("first", "last"), default="last", help="in a line")
+    add("--default", type=float, default=0.0, help="for empty fields in training")
     add_spec_options(parser, width=9)
     add_recipe_options(parser, KINDS, steps=100)
 
@@ -116,7 +117,8 @@ def baselines(spark: SparkSession, options: Namespace) -> None:
         return write_checked(checked, scratch_folder(spark, "baselines")).accepted
 
     names = BASELINES if options.index is None else [BASELINES[options.index]]
-    report = compare_baselines(load(options.train), load(options.validation), spec, "scan_pos", names)
+    train, validation = load(options.train), load(options.validation)
+    report = compare_baselines(train, validation, spec, "scan_pos", names)
     report.select("classifier", "accuracy", "auc").show(truncate=False)
 
 
@@ -150,7 +152,8 @@ def _add_run_options(parser: ArgumentParser, resume: bool) -> None:
 def _add_mode_options(parser: ArgumentParser, text_format: str, resume: bool) -> None:
     add = parser.add_argument
     add("--mode", choices=_MODES, default="train", help="walkthrough: convert, train and score")
-    add("--format", choices=("tfrecords", text_format), default="tfrecords", help="also the suffix")
+    add("--format", choices=("tfrecords", text_format), default="tfrecords", help="of the input")
+    add("--suffix", help="of the files to take from folders; by default that of the format")
     add("--train", help=PATHS)
     add("--validation", help=PATHS)
     add("--data", help=f"for inference, {PATHS}")
@@ -168,13 +171,16 @@ def _run_mode(spark: SparkSession, options: Namespace, spec: Spec, layout: examp
             raise SystemExit(f"--mode {options.mode} needs --{name}")
         return getattr(options, name)
 
+    def suffix(file_format: str) -> str:
+        return f".{file_format}" if options.suffix is None else options.suffix
+
     def lines(paths: str) -> DataFrame:
-        return read_lines(spark, paths, f".{options.text_format}")
+        return read_lines(spark, paths, suffix(options.text_format))
 
     def load(paths: str) -> DataFrame:
         if is_text:
             return examples.from_lines(lines(paths), layout, spec)
-        return examples.from_records(list_files(spark, paths, f".{options.format}"), spec)
+        return examples.from_records(list_files(spark, paths, suffix(options.format)), spec)
 
     if options.mode == "train":
         validation = load(options.validation) if options.validation else None
@@ -186,7 +192,8 @@ def _run_mode(spark: SparkSession, options: Namespace, spec: Spec, layout: examp
         infer.evaluate(load(required("data")), model, key, required("result")).show()
     else:
         splits = lines(required("train")), lines(required("validation"))
-        lines_to_predictions(recipe_from(options, spec), layout, *splits, workspace, options.version)
+        recipe = recipe_from(options, spec)
+        lines_to_predictions(recipe, layout, *splits, workspace, options.version)
 
 
 def _train(options: Namespace, spec: Spec, splits: list, key: tuple[str, ...]) -> None:

@@ -19,7 +19,8 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def doubles(values: Sequence[float]) -> Column:
     """A constant array of one or more doubles, built in one call to the JVM however long it is."""
-    return F.split(F.lit(",".join(repr(float(value)) for value in values)), ",").cast("array<double>")
+    text = ",".join(repr(float(value)) for value in values)
+    return F.split(F.lit(text), ",").cast("array<double>")
 
 
 def or_empty(values: Column | str) -> Column:

@@ -33,11 +33,12 @@ class Conversion:
 
 
 def lines_to_files(lines: DataFrame, layout: Layout, folder: str) -> Conversion:
-    """Write the good lines of each text file, in order, to ``<file_path>.tfrecords`` in ``folder``."""
+    """Write each text file's good lines, in order, to ``<file_path>.tfrecords`` in ``folder``."""
     with cached(layout.parse(lines)) as parsed:
         rejected = set_aside(parsed, folder)
         examples = _renamed(parsed, tfrecord.SUFFIX)
-        return Conversion(tfrecord.write_example_files(examples, folder, F.col("line_no")), rejected)
+        written = tfrecord.write_example_files(examples, folder, F.col("line_no"))
+        return Conversion(written, rejected)
 
 
 def examples_to_shards(checked: DataFrame, folder: str) -> DataFrame:
@@ -64,7 +65,7 @@ def scans_to_csv(scans: DataFrame, patient_labels: DataFrame, folder: str) -> Co
 
 
 def image_lines_to_files(files: DataFrame, folder: str) -> Conversion:
-    """Convert the files of :func:`scans_to_csv` to TFRecord. Being one line each, none is shuffled."""
+    """Convert the one-line files of :func:`scans_to_csv` to TFRecord, without a shuffle."""
     text = F.btrim(F.col("file_bytes").cast("string"), F.lit("\n")).alias("line_text")
     lines = load_files(files).select("file_path", F.lit(1).alias("line_no"), text)
     with cached(_IMAGE_LINE.parse(lines)) as parsed:

@@ -28,16 +28,13 @@ def from_lines(lines: DataFrame, layout: Layout, spec: Spec) -> DataFrame:
 
 def from_records(files: DataFrame, spec: Spec) -> DataFrame:
     """The examples in TFRecord files. A float label is cut toward zero to give a class."""
-    records = read_examples(files, spec)
-    if spec.classes:
-        records = records.withColumn("label", F.col("label").try_cast("bigint"))
-    return _within(records, spec)
+    return _within(_with_class_label(read_examples(files, spec), spec), spec)
 
 
 def labelled_slices(scans: DataFrame, patient_labels: DataFrame) -> DataFrame:
-    """The checked slice of each DICOM file, with the last ``cancer`` label listed for its patient."""
+    """The checked slice of each DICOM file, with the last label listed for its patient."""
     labels = latest_labels(patient_labels, on="patient_id", label="cancer", order="line_no")
-    return settle(attach_labels(read_slices(scans), labels, "patient_id"), ["pixels"])
+    return settle(attach_labels(read_slices(scans), labels, "patient_id", SCAN_KEY), ["pixels"])
 
 
 def from_scans(scans: DataFrame, patient_labels: DataFrame, side: int) -> DataFrame:
@@ -48,6 +45,14 @@ def from_scans(scans: DataFrame, patient_labels: DataFrame, side: int) -> DataFr
 
 def _within(checked: DataFrame, spec: Spec) -> DataFrame:
     checked = check_further(
-        checked, features_out_of_range=spec.has_valid_features(), unknown_class=spec.has_valid_label()
+        checked,
+        features_out_of_range=spec.has_valid_features(),
+        unknown_class=spec.has_valid_label(),
     )
-    return checked.withColumn("label", F.col("label").try_cast("bigint")) if spec.classes else checked
+    return _with_class_label(checked, spec)
+
+
+def _with_class_label(examples: DataFrame, spec: Spec) -> DataFrame:
+    if not spec.classes:
+        return examples
+    return examples.withColumn("label", F.col("label").try_cast("bigint"))

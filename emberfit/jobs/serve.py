@@ -34,7 +34,8 @@ def answer_dense(requests: DataFrame, saves: DataFrame, folder: str) -> CheckedT
     An output is null unless the request's signature offers it and its filter lets it through.
     """
     signature = F.coalesce(F.nullif("signature", F.lit("")), F.lit(DEFAULT_SIGNATURE))
-    offered = F.coalesce(*(F.when(signature == name, F.lit(SIGNATURES[name])) for name in SIGNATURES))
+    offers = [F.when(signature == name, F.lit(outputs)) for name, outputs in SIGNATURES.items()]
+    offered = F.coalesce(*offers)
     wanted = F.when(F.array_size("output_filter") > 0, F.col("output_filter")).otherwise(offered)
     checked = check_further(
         bodies.parse_dense(_route(bodies.each_once(requests, bodies.JSON_ROUTE), saves)),

@@ -11,8 +11,9 @@ from emberfit import storage
 from emberfit.models.model import CHECKPOINT, Model
 from emberfit.models.store import ModelStore
 from emberfit.sources.quarantine import quarantined
+from emberfit.training.progress import without_training_state
 from emberfit.training.recipe import Recipe
-from emberfit.training.trainer import Trainer, without_training_state
+from emberfit.training.trainer import Trainer
 from emberfit.training.validation import MetricLog
 
 STOP_FILE = "STOP"
@@ -45,10 +46,13 @@ class Workspace:
         key: Sequence[str],
         resume: bool = False,
     ) -> Trainer:
-        """A trainer that logs and checkpoints here. Examples with a bad ``status`` are set aside."""
+        """A trainer that logs and checkpoints here. Rows with a bad ``status`` are set aside."""
         places = {"store": self.store, "metric_log": self.metric_log}
-        with self._accepted(train, "train") as good, self._accepted(validation, "validation") as held:
-            return Trainer(recipe, good, held, key=key, resume=resume, **places)
+        with (
+            self._accepted(train, "train") as good_train,
+            self._accepted(validation, "validation") as good_validation,
+        ):
+            return Trainer(recipe, good_train, good_validation, key=key, resume=resume, **places)
 
     def _accepted(self, examples: DataFrame | None, split: str) -> AbstractContextManager:
         if examples is None or "status" not in examples.columns:

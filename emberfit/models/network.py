@@ -40,6 +40,7 @@ STARTS = ("fan_in", "normal", "truncated_normal", "zeros")
 # The matrices that have one row per input feature.
 INPUT_MATRICES = ("wide/w", "layer0/w")
 
+_WITH_WIDE = ("lr", "wide_and_deep")
 _POOLED_LAYERS = 3
 _START_BIAS = 0.05
 
@@ -108,7 +109,7 @@ class Network:
         return values[units:].reshape(shape), values[:units]
 
     def _shapes(self, inputs: int, outputs: int) -> dict[str, tuple[int, ...]]:
-        wide = {"wide": (inputs, outputs)} if self.kind in ("lr", "wide_and_deep") else {}
+        wide = {"wide": (inputs, outputs)} if self.kind in _WITH_WIDE else {}
         if self.kind == "lr":
             return wide
         if self.kind in CONVOLUTIONAL:
@@ -148,9 +149,12 @@ def forward(kind: str, run: Pass, x: Inputs):
     if kind in CONVOLUTIONAL:
         side = math.isqrt(x.shape[1])
         x = x.reshape(len(x), side, side, 1)
-    wide = partial(layers.chain, _connected("wide", tensors, first=True))
-    deep = partial(layers.chain, [*_body(kind, tensors), layers.dropout, *_connected("out", tensors)])
-    return layers.added({"lr": [wide], "wide_and_deep": [wide, deep]}.get(kind, [deep]), run, x)
+    branches = []
+    if kind in _WITH_WIDE:
+        branches.append(_connected("wide", tensors, first=True))
+    if kind != "lr":
+        branches.append([*_body(kind, tensors), layers.dropout, *_connected("out", tensors)])
+    return layers.added([partial(layers.chain, branch) for branch in branches], run, x)
 
 
 def predict(kind: str, tensors: Tensors, x: Inputs) -> np.ndarray:
@@ -162,6 +166,11 @@ def predict(kind: str, tensors: Tensors, x: Inputs) -> np.ndarray:
     return outputs
 
 
+def input_width(tensors: Tensors) -> int | None:
+    """The number of features that a fully connected network takes; ``None`` for other kinds."""
+    return next((len(tensors[name]) for name in INPUT_MATRICES if name in tensors), None)
+
+
 def output_width(tensors: Tensors) -> int:
     """The number of logits."""
     return len(tensors["out/b" if "out/b" in tensors else "wide/b"])

@@ -34,7 +34,8 @@ class ModelStore:
         """The complete versions of a model, in rising order."""
         folder = storage.child(self.root, f"{stage}s/{name}")
         numbers = filter(str.isdecimal, storage.list_folder(folder))
-        return sorted(int(number) for number in numbers if storage.is_finished(f"{folder}/{number}"))
+        finished = [number for number in numbers if storage.is_finished(f"{folder}/{number}")]
+        return sorted(map(int, finished))
 
     def load(self, name: str, stage: str = EXPORT, version: int | None = None) -> Model:
         """One complete version of a model, by default the highest."""

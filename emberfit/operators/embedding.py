@@ -38,7 +38,8 @@ def embed_sum(
         # Spark cannot compile an aggregate of hundreds of sums, so a wide row is summed in parts.
         firsts = F.explode(F.lit(list(range(0, len(bias), _UNITS_AT_ONCE))))
         part = F.struct("_first", _weighted_sums(_UNITS_AT_ONCE, "_first").alias("sums"))
-        parts = matched.withColumn("_first", firsts).groupBy(*keep, "_first").agg(part.alias("_part"))
+        cut = matched.withColumn("_first", firsts)
+        parts = cut.groupBy(*keep, "_first").agg(part.alias("_part"))
         whole = F.flatten(F.sort_array(F.collect_list("_part"))["sums"])
         summed = parts.groupBy(*keep).agg(whole.alias("_sums"))
     sums = F.slice("_sums", 1, len(bias))

@@ -14,6 +14,7 @@ from emberfit.sources.quarantine import first_failure, settle
 
 _BATCH_VALUES = 1 << 19
 _ROW_GROUP_VALUES = 1 << 20
+_STATISTICS = ("value_min", "value_max", "value_sum", "weighted_sum")
 
 
 def parquet_options(picture_values: int) -> dict:
@@ -87,7 +88,7 @@ def channel_statistics(pictures: DataFrame, column: str, channels: int = 1) -> D
     in the channel, from 1. It changes when pixels are out of order, so it can check a conversion.
     """
     others = to_arrow_schema(pictures.drop(column).schema)
-    sums = [(name, pa.float64()) for name in ("value_min", "value_max", "value_sum", "weighted_sum")]
+    sums = [(name, pa.float64()) for name in _STATISTICS]
     schema = pa.schema([*others, ("channel", pa.int32()), *sums])
 
     def summarise(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from emberfit.runtime import ship_library
+from emberfit.runtime import cut_lineage, ship_library, task_count
 
 HOT_KEYS = 1000
 _SAMPLED_SHARE = 0.02
+_MAX_SALTS = 256
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: str, max_broadcast_rows: int) -> DataFrame:
@@ -21,9 +23,9 @@ def look_up(rows: DataFrame, table: DataFrame, on: str, max_broadcast_rows: int)
     A table of up to ``max_broadcast_rows`` is broadcast. Beyond that, only its rows for the
     ``HOT_KEYS`` commonest keys are: rows with those keys, or with none, stay where they are. The
     others are shuffled, and none of their keys has much over a thousandth of all rows. The hot
-    keys come from a sample, which steers rows to one join or the other but never changes the result.
+    keys come from a sample, which only steers rows to one join or the other.
     """
-    if table.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if _has_at_most(table, max_broadcast_rows):
         return rows.join(F.broadcast(table), on, "left")
 
     key = F.col(on)
@@ -39,6 +41,22 @@ def look_up(rows: DataFrame, table: DataFrame, on: str, max_broadcast_rows: int)
     return in_place.unionByName(shuffled).drop("_hot")
 
 
+def look_up_salted(
+    rows: DataFrame, table: DataFrame, on: str, max_broadcast_rows: int, spread_by: Sequence[str]
+) -> DataFrame:
+    """:func:`look_up` in a single pass, for costly ``rows`` that dwarf the table, such as images.
+
+    A table too large to broadcast is copied once per salt, and each row takes a hash of
+    ``spread_by`` as its salt, so the rows of any one key go to many tasks.
+    """
+    if _has_at_most(table, max_broadcast_rows):
+        return rows.join(F.broadcast(table), on, "left")
+    salts = min(task_count(rows.sparkSession), _MAX_SALTS)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [on, "_salt"], "left").drop("_salt")
+
+
 def apply_beside(
     rows: DataFrame,
     shared: DataFrame,
@@ -52,14 +70,24 @@ def apply_beside(
     """Call ``apply`` on the rows of each non-null key together with that key's ``shared`` rows.
 
     A key with more than about ``rows_per_call`` rows is split by a hash of ``spread_by``, and its
-    shared rows, of which there must be a bounded number, are copied to each part.
+    shared rows, of which there must be a bounded number, are copied to each part. Either table
+    of a call may be empty.
     """
     ship_library(rows.sparkSession)
-    load = rows.groupBy(on).agg(F.ceil(F.count("*") / rows_per_call).alias("_parts"))
+    parts = rows.groupBy(on).agg(F.ceil(F.count("*") / rows_per_call).alias("_parts"))
+    # At most one key in ``rows_per_call`` rows needs splitting, so this is all but always small.
+    crowded = cut_lineage(parts.where(F.col("_parts") > 1))
+    if _has_at_most(crowded, _MAX_BROADCAST_KEYS):
+        crowded = F.broadcast(crowded)
 
     def in_parts(side: DataFrame, part: Column) -> GroupedData:
-        return side.join(load, on).withColumn("_part", part).drop("_parts").groupBy(on, "_part")
+        counted = side.join(crowded, on, "left").fillna({"_parts": 1})
+        return counted.withColumn("_part", part).drop("_parts").groupBy(on, "_part")
 
     left = in_parts(rows, F.pmod(F.xxhash64(*spread_by), F.col("_parts")))
     right = in_parts(shared, F.expr("explode(sequence(0L, _parts - 1))"))
     return left.cogroup(right).applyInArrow(apply, from_arrow_schema(schema))
+
+
+def _has_at_most(df: DataFrame, rows: int) -> bool:
+    return df.count() <= rows

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.functions.logits import likeliest_classes
-from emberfit.operators.joins import look_up
+from emberfit.operators.joins import look_up_salted
 from emberfit.sources.quarantine import check_further
 
 # What stands before the number of a class that has no name.
@@ -23,9 +23,9 @@ def latest_labels(labels: DataFrame, on: str, label: str, order: str) -> DataFra
     return labels.dropna(subset=[on, label]).groupBy(on).agg(latest)
 
 
-def attach_labels(checked: DataFrame, labels: DataFrame, on: str) -> DataFrame:
+def attach_labels(checked: DataFrame, labels: DataFrame, on: str, key: Sequence[str]) -> DataFrame:
     """Add each row's ``label`` from one row per id; good rows without one become ``unlabelled``."""
-    labelled = look_up(checked, labels, on, _MAX_BROADCAST_LABELS)
+    labelled = look_up_salted(checked, labels, on, _MAX_BROADCAST_LABELS, spread_by=key)
     return check_further(labelled, unlabelled=F.col("label").isNotNull())
 
 

@@ -83,8 +83,7 @@ def confusion(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.count_if(~actual & ~predicted).alias("true_negatives"),
         F.count_if(actual & ~predicted).alias("false_negatives"),
     )
-    return counts.selectExpr(
-        "*",
-        "try_divide(true_positives + true_negatives, positives + negatives) AS accuracy",
-        "(try_divide(true_positives, positives) + try_divide(true_negatives, negatives)) / 2 AS auc",
-    )
+    accuracy = F.expr("try_divide(true_positives + true_negatives, positives + negatives)")
+    hit_rate = F.try_divide("true_positives", "positives")
+    rejection_rate = F.try_divide("true_negatives", "negatives")
+    return counts.withColumns({"accuracy": accuracy, "auc": (hit_rate + rejection_rate) / 2})

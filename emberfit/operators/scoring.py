@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from emberfit.batches import to_lists
 from emberfit.models.inputs import to_inputs
 from emberfit.models.model import Model, row_column
-from emberfit.models.network import INPUT_MATRICES, log_softmax, predict
+from emberfit.models.network import INPUT_MATRICES, input_width, log_softmax, predict
 from emberfit.operators.embedding import embed_sum
 from emberfit.operators.joins import apply_beside
 from emberfit.runtime import ship_library
@@ -81,6 +81,11 @@ def probability_columns(classes: Sequence[int]) -> list[Column]:
     return [F.get("probabilities", class_no).alias(f"p{class_no}") for class_no in classes]
 
 
+def select_two_class(scored: DataFrame, *leading: Column | str) -> DataFrame:
+    """Some leading columns, then ``p1`` and ``prediction``: all there is to say of two classes."""
+    return scored.select(*leading, *probability_columns([1]), "prediction")
+
+
 def _with_scores(examples: DataFrame, compute, *leading: str) -> DataFrame:
     ship_library(examples.sparkSession)
     scores = F.arrow_udf(compute, from_arrow_schema(_SCORES))
@@ -93,8 +98,7 @@ def _scores(model: Model, columns: list[pa.Array]) -> pa.StructArray:
     if len(columns) == 1:
         missing = columns[0].is_null().to_numpy(zero_copy_only=False)
         columns = [columns[0].drop_null()]
-    width = next((len(model.tensors[name]) for name in INPUT_MATRICES if name in model.tensors), None)
-    logits = predict(model.kind, model.tensors, to_inputs(columns, width))
+    logits = predict(model.kind, model.tensors, to_inputs(columns, input_width(model.tensors)))
     lengths = ~missing * logits.shape[1]
     prediction = np.zeros(len(missing), np.int64)
     prediction[~missing] = logits.argmax(axis=1)
@@ -147,5 +151,6 @@ def _score_through_table(examples: DataFrame, model: Model) -> DataFrame:
     summed = embed_sum(examples, keep, rows, np.zeros(sum(widths)))
     # The products are taken already, so each first layer only has to pick its part of the sums.
     pickers = np.hsplit(np.eye(sum(widths)), np.cumsum(widths)[:-1])
-    head = replace(model, tensors=model.tensors | dict(zip(matrices, pickers)), feature_weights=None)
+    tensors = model.tensors | dict(zip(matrices, pickers))
+    head = replace(model, tensors=tensors, feature_weights=None)
     return score(summed.withColumnRenamed("embedding", "features"), head).drop("features")

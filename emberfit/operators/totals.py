@@ -17,7 +17,9 @@ FAN_IN = 64
 PARTIAL = pa.schema({"partial": pa.binary()})
 
 
-def add_up(df: DataFrame, summarise: Callable[[pa.RecordBatch], dict], fan_in: int = FAN_IN) -> dict:
+def add_up(
+    df: DataFrame, summarise: Callable[[pa.RecordBatch], dict], fan_in: int = FAN_IN
+) -> dict:
     """Add up, key by key, the dictionaries that ``summarise`` makes of each batch of ``df``."""
 
     def add_batches(batches: Batches) -> Batches:

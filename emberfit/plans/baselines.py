@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberfit.classical.comparison import compare_baselines, fit_baseline
 from emberfit.classical.neighbours import fit_nearest_neighbours
 from emberfit.classical.perceptron import SCHEDULES
-from emberfit.operators.scoring import probability_columns
+from emberfit.operators.scoring import select_two_class
 from emberfit.plans.tables import BIOPSY, DATASETS, labelled_splits
 from emberfit.runtime import run_together, union_all
 
@@ -56,18 +56,21 @@ def perceptron_solvers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adaboost_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty boosted stumps."""
-    return _predict(spark, data_dir, "adaboost").select("example_id", "label", "margin", "prediction")
+    predictions = _predict(spark, data_dir, "adaboost")
+    return predictions.select("example_id", "label", "margin", "prediction")
 
 
 def linear_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear support-vector machine with C = 0.025."""
     margin = F.get("margins", 0).alias("margin")
-    return _predict(spark, data_dir, "linear_svm").select("example_id", "label", margin, "prediction")
+    predictions = _predict(spark, data_dir, "linear_svm")
+    return predictions.select("example_id", "label", margin, "prediction")
 
 
 def rbf_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Gaussian-kernel machine on the flower examples, whose classes no plane separates."""
-    return _predict(spark, data_dir, "rbf_svm", "flower").select("example_id", "label", "prediction")
+    predictions = _predict(spark, data_dir, "rbf_svm", "flower")
+    return predictions.select("example_id", "label", "prediction")
 
 
 def nearest_neighbour_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +89,7 @@ def _predict(spark: SparkSession, data_dir: str, name: str, dataset: str = "biop
 
 
 def _with_p1(predictions: DataFrame) -> DataFrame:
-    return predictions.select("example_id", "label", *probability_columns([1]), "prediction")
+    return select_two_class(predictions, "example_id", "label")
 
 
 def _two_neighbours(spark: SparkSession, data_dir: str, slack: float) -> DataFrame:

@@ -42,7 +42,7 @@ def convert_label_first_csv_to_shards(spark: SparkSession, data_dir: str) -> Dat
 
 
 def convert_libsvm_to_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All LIBSVM files as one sharded dataset with float labels, skipping tokens without a colon."""
+    """All LIBSVM files as one sharded dataset with float labels, skipping bare tokens."""
     layout = LibsvmLayout("float", skip_bare_tokens=True)
     return _through_shards(spark, data_dir, "**.libsvm", layout)
 
@@ -89,7 +89,8 @@ def split_to_train_test_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse examples as LIBSVM text, in one folder per dataset and split."""
     folder = scratch_folder(spark, "libsvm")
-    write_libsvm(spread(read_table(spark, data_dir, "sparse_examples")), folder, ["dataset", "split"])
+    examples = spread(read_table(spark, data_dir, "sparse_examples"))
+    write_libsvm(examples, folder, partition_by=["dataset", "split"])
     lines = spark.read.schema("value string, dataset string, split string").text(folder)
     parsed = LibsvmLayout().parse(lines.withColumn("line_text", F.col("value")))
     return parsed.selectExpr(

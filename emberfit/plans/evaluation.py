@@ -29,7 +29,7 @@ def classify_logits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_named_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five classes of probability 0.1 or more per output, named by its model's last export."""
+    """Up to five classes of probability 0.1 or more per output, named as in the latest export."""
     outputs = metrics.with_class_logits(_outputs(spark, data_dir))
     named = with_class_names(outputs, read_table(spark, data_dir, "saved_models"))
     return top_classes(named, keep=["output_id"])

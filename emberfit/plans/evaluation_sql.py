@@ -15,7 +15,9 @@ WITH finite AS (
     SELECT *, logits[2] - logits[1] AS margin FROM labelled WHERE len(logits) = 2
 ), classes AS (
     SELECT *, exp(logit - top) / total AS probability
-    FROM (SELECT *, unnest(logits) AS logit, unnest(range(len(logits)))::INT AS class_no FROM outputs)
+    FROM (
+        SELECT *, unnest(logits) AS logit, unnest(range(len(logits)))::INT AS class_no FROM outputs
+    )
 ), buckets AS (
     SELECT run_id, step, split, greatest(ceil(199 * probability) - 1, 0) AS bucket,
            count(*) FILTER (class_no = label) AS positives,
@@ -31,12 +33,12 @@ TOP_NAMED_CLASSES = f"""{_OUTPUTS}, latest AS (
     SELECT model_name, class_names FROM saved_models WHERE complete AND stage = 'export'
     QUALIFY model_version = max(model_version) OVER (PARTITION BY model_name)
 )
-SELECT output_id,
-       (row_number() OVER (PARTITION BY output_id ORDER BY logit DESC, class_no DESC))::INT AS rank_no,
-       class_no, probability,
+SELECT output_id, (row_number() OVER best_first)::INT AS rank_no, class_no, probability,
        coalesce(class_names[class_no + 1], 'Prediction: ' || class_no) AS class_name
 FROM classes LEFT JOIN latest USING (model_name)
-WHERE probability >= 0.1 QUALIFY rank_no <= 5
+WHERE probability >= 0.1
+WINDOW best_first AS (PARTITION BY output_id ORDER BY logit DESC, class_no DESC)
+QUALIFY rank_no <= 5
 """
 
 ACCURACY_AND_LOSS = f"""{_OUTPUTS}

@@ -52,13 +52,13 @@ def resume_training_from_checkpoint(spark: SparkSession, data_dir: str) -> DataF
 
 def compare_adaptive_optimizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that ten steps of each adaptive optimizer reach on the flower examples."""
-    optimizers = {name: Optimizer(name) for name in ("adagrad", "rmsprop", "adadelta", "adam", "ftrl")}
-    weights = _compare(spark, data_dir, optimizers, steps=10)
+    names = ("adagrad", "rmsprop", "adadelta", "adam", "ftrl")
+    weights = _compare(spark, data_dir, {name: Optimizer(name) for name in names}, steps=10)
     return weights.selectExpr("variant AS optimizer", "row_no", "class_no", "weight")
 
 
 def compare_momentum_and_rate_decay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights and loss after twenty steps of plain descent, with momentum, and with a falling rate."""
+    """Weights and loss after twenty steps of descent: plain, with momentum, or slowing down."""
     optimizers = {
         "sgd": Optimizer("sgd"),
         "momentum": Optimizer("momentum"),
@@ -119,7 +119,8 @@ def _compare(
     spark: SparkSession, data_dir: str, optimizers: Mapping[str, Optimizer], steps: int
 ) -> DataFrame:
     train, _ = labelled_splits(spark, data_dir, "flower")
-    results = compare_optimizers(_exact_recipe("flower", steps=steps), optimizers, train, EXAMPLE_KEY)
+    recipe = _exact_recipe("flower", steps=steps)
+    results = compare_optimizers(recipe, optimizers, train, EXAMPLE_KEY)
     weights = [
         _weight_rows(model, variant=variant, train_loss=loss)
         for variant, (model, loss) in results.items()

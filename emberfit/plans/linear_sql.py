@@ -18,7 +18,8 @@ WITH raw AS (
 ), points AS MATERIALIZED (
     SELECT *, value / x_scale AS x
     FROM (
-        SELECT *, coalesce(nullif(max(abs(value)) OVER (PARTITION BY pos), 0), 1) AS x_scale FROM raw
+        SELECT *, coalesce(nullif(max(abs(value)) OVER (PARTITION BY pos), 0), 1) AS x_scale
+        FROM raw
     )
 ), lines0 AS (SELECT DISTINCT pos, 1::DOUBLE AS w, 1::DOUBLE AS b FROM points)
 {"".join(map(_line_step, range(10)))}

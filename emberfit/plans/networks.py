@@ -1,8 +1,8 @@
 """Training networks. Each query trains, validates, checkpoints and exports, then reloads the export
 and returns its predictions for the validation examples.
 
-A step costs one pass over the data, so these runs take few steps of Adam rather than the hundred of
-Adagrad that a :class:`Schedule` has by default.
+A step costs one pass over the data, so these runs take few steps with a brisker optimizer than
+the hundred of Adagrad at rate 0.01 that a :class:`Schedule` has by default.
 """
 
 from __future__ import annotations
@@ -52,7 +52,8 @@ def train_multiclass_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 def train_regression_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same with one output and squared loss, on the housing TFRecord files."""
-    return _from_records(spark, data_dir, "housing", Recipe("housing_dnn", HOUSING, schedule=_DENSE))
+    recipe = Recipe("housing_dnn", HOUSING, schedule=_DENSE)
+    return _from_records(spark, data_dir, "housing", recipe)
 
 
 def train_sparse_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,15 +138,15 @@ def train_until_stopped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the biopsy TFRecord files without a last step, and return the logged history.
 
     The run is stopped as its owner would stop it: by a stop request in its workspace, once the
-    loss has fallen by less than a twentieth from one validation to the next.
+    loss falls between two validations by less than a twentieth of its first value.
     """
-    workspace, losses = Workspace(spark, scratch_folder(spark, "endless")), []
-    recipe = Recipe("biopsy_dnn", BIOPSY, schedule=Schedule(steps=None, min_updates=50))
+    workspace = Workspace(spark, scratch_folder(spark, "endless"))
+    endless = replace(_DENSE, optimizer=Optimizer("adagrad", 0.01), steps=None)
+    recipe = Recipe("biopsy_dnn", BIOPSY, schedule=endless)
 
     def stop_when_stalled(trainer: Trainer) -> None:
-        if trainer.metrics and trainer.step % recipe.schedule.validate_every == 0:
-            losses.append(trainer.metrics["loss"])
-        if len(losses) > 1 and not losses[-2] - losses[-1] > _STALLED_GAIN * losses[0]:
+        losses = [metrics["loss"] for metrics in trainer.history.values()]
+        if len(losses) > 1 and losses[-2] - losses[-1] <= _STALLED_GAIN * losses[0]:
             workspace.request_stop()
 
     splits = _record_splits(spark, data_dir, "biopsy", "**.tfrecords")

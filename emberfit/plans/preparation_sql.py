@@ -18,7 +18,8 @@ WITH declared(dataset, width, classes) AS (
                 WHEN features IS NULL THEN 'no_features'
                 WHEN len(features) <> width THEN 'wrong_width'
                 WHEN NOT {all_finite("features")} THEN 'bad_value'
-                WHEN isfinite(tidy) AND (classes IS NULL OR tidy BETWEEN 0 AND classes - 1) THEN 'ok'
+                WHEN isfinite(tidy) AND (classes IS NULL OR tidy BETWEEN 0 AND classes - 1)
+                    THEN 'ok'
                 ELSE 'bad_label' END AS status
     FROM dense_examples LEFT JOIN declared USING (dataset)
 )

@@ -49,8 +49,9 @@ def read_libsvm_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_file_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of a list of overlapping patterns as one numbered sequence."""
-    lines = concatenate_matches(read_table(spark, data_dir, "text_lines"), ",".join(SCANNED_PATTERNS))
-    return lines.select("scan_pos", "entry_no", "file_path", "line_no", "line_text")
+    lines = read_table(spark, data_dir, "text_lines")
+    scanned = concatenate_matches(lines, ",".join(SCANNED_PATTERNS))
+    return scanned.select("scan_pos", "entry_no", "file_path", "line_no", "line_text")
 
 
 def read_dense_tfrecords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,14 +108,16 @@ def metric_history_from_event_logs(spark: SparkSession, data_dir: str) -> DataFr
 def unpack_dense_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per example of the well-formed JSON and text requests."""
     logged = read_table(spark, data_dir, "predict_requests")
-    parsed = requests.parse_dense(requests.each_once(logged, requests.JSON_ROUTE, requests.TEXT_ROUTE))
-    return _unpack(parsed, "features")
+    dense = requests.each_once(logged, requests.JSON_ROUTE, requests.TEXT_ROUTE)
+    return _unpack(requests.parse_dense(dense), "features")
 
 
 def unpack_sparse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per example of the well-formed requests of coordinate tensors."""
-    logged = requests.each_once(read_table(spark, data_dir, "predict_requests"), requests.SPARSE_ROUTE)
-    return _unpack(requests.parse_sparse(logged, tables.CENSUS.width), "feature_ids", "feature_values")
+    logged = read_table(spark, data_dir, "predict_requests")
+    sparse = requests.each_once(logged, requests.SPARSE_ROUTE)
+    parsed = requests.parse_sparse(sparse, tables.CENSUS.width)
+    return _unpack(parsed, "feature_ids", "feature_values")
 
 
 def _read_datasets(

@@ -15,7 +15,7 @@ from emberfit.models.model import CHECKPOINT, EXPORT
 from emberfit.models.network import FULLY_CONNECTED
 from emberfit.models.store import ModelStore
 from emberfit.operators.embedding import embed_sum
-from emberfit.operators.scoring import probability_columns, score
+from emberfit.operators.scoring import probability_columns, score, select_two_class
 from emberfit.plans import tables
 from emberfit.plans.tables import BIOPSY, CENSUS, EXAMPLE_KEY, files_matching, read_table
 from emberfit.runtime import scratch_folder, spread, union_all
@@ -41,7 +41,8 @@ def infer_sparse_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_sparse_tfrecords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and exact AUC of the latest census checkpoint on the validation TFRecord files."""
-    files = files_matching(spark, data_dir, "record_files", "records/census/validation/**.tfrecords")
+    pattern = "records/census/validation/**.tfrecords"
+    files = files_matching(spark, data_dir, "record_files", pattern)
     return _infer(data_dir, examples.from_records(files, CENSUS), "census_dnn", examples.RECORD_KEY)
 
 
@@ -55,7 +56,7 @@ def batch_score_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_routed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the JSON requests, by the model, version and outputs that each asks for."""
-    logged, folder = read_table(spark, data_dir, "predict_requests"), scratch_folder(spark, "answers")
+    logged, folder = _requests(spark, data_dir), scratch_folder(spark, "answers")
     answers = serve.answer_dense(logged, _saves(spark, data_dir), folder).accepted
     top = F.array_max("probabilities").alias("top_probability")
     return answers.select("request_id", "pos", "served_version", "example_key", "prediction", top)
@@ -63,10 +64,10 @@ def score_routed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_sparse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the sparse requests, by the census model and version that each names."""
-    logged, folder = read_table(spark, data_dir, "predict_requests"), scratch_folder(spark, "answers")
+    logged, folder = _requests(spark, data_dir), scratch_folder(spark, "answers")
     saves = _saves(spark, data_dir).where(F.col("dataset") == "census")
     answers = serve.answer_sparse(logged, saves, CENSUS.width, folder).accepted
-    return _with_p1(answers, "request_id", "pos", "served_version", "example_key")
+    return select_two_class(answers, "request_id", "pos", "served_version", "example_key")
 
 
 def embed_sparse_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def score_large_sparse_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_model(_saves(spark, data_dir), "advert_wide_deep")
     model = replace(model, feature_weights=read_table(spark, data_dir, "feature_weights"))
     rows = _scorable(spark, data_dir, "advert").drop("split", "label")
-    return _with_p1(score(rows, model), "example_id")
+    return select_two_class(score(rows, model), "example_id")
 
 
 def score_regression_network(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def score_regression_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_small_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored convolutional network on the biopsy examples, seen as 3x3 images."""
-    return _with_p1(_score_dataset(spark, data_dir, "biopsy", "biopsy_cnn"), "example_id")
+    return select_two_class(_score_dataset(spark, data_dir, "biopsy", "biopsy_cnn"), "example_id")
 
 
 def score_lstm_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,12 +106,12 @@ def score_lstm_models(spark: SparkSession, data_dir: str) -> DataFrame:
         _score_dataset(spark, data_dir, "biopsy", name).withColumn("model_name", F.lit(name))
         for name in ("biopsy_lstm", "biopsy_bilstm")
     )
-    return _with_p1(scored, "model_name", "example_id")
+    return select_two_class(scored, "model_name", "example_id")
 
 
 def score_gru(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored GRU on the biopsy examples, seen as three steps."""
-    return _with_p1(_score_dataset(spark, data_dir, "biopsy", "biopsy_gru"), "example_id")
+    return select_two_class(_score_dataset(spark, data_dir, "biopsy", "biopsy_gru"), "example_id")
 
 
 def score_scan_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +121,8 @@ def score_scan_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
     fits = (F.col("height") == FULL_SLICE_SIDE) & (F.col("width") == FULL_SLICE_SIDE)
     checked = settle(check_further(slices, wrong_size=fits), ["pixels"])
     scored = score(checked.withColumnRenamed("pixels", "features"), model).drop("features")
-    return _with_p1(write_checked(scored, scratch_folder(spark, "scans")).accepted, "file_path")
+    stored = write_checked(scored, scratch_folder(spark, "scans"))
+    return select_two_class(stored.accepted, "file_path")
 
 
 def score_sparse_wide_and_deep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,11 +132,11 @@ def score_sparse_wide_and_deep(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _scorable(spark, data_dir, "census")
     wide = score(rows, replace(model, kind="lr")).select(*rows.columns, margin.alias("wide_margin"))
     both = score(wide, model).withColumn("deep_margin", margin - F.col("wide_margin"))
-    return _with_p1(both, "example_id", "wide_margin", "deep_margin")
+    return select_two_class(both, "example_id", "wide_margin", "deep_margin")
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy, loss and AUC of every complete, fully connected biopsy save on one validation set."""
+    """Accuracy, loss and AUC of each complete, fully connected biopsy save on the same rows."""
     fits = F.col("complete") & (F.col("dataset") == "biopsy") & F.col("kind").isin(*FULLY_CONNECTED)
     _, validation = tables.labelled_splits(spark, data_dir, "biopsy")
     return infer.compare_saves(spread(validation), _saves(spark, data_dir).where(fits), EXAMPLE_KEY)
@@ -159,8 +161,8 @@ def _score_dataset(spark: SparkSession, data_dir: str, dataset: str, model: str)
     return score(_scorable(spark, data_dir, dataset), load_model(_saves(spark, data_dir), model))
 
 
-def _with_p1(scored: DataFrame, *leading: str) -> DataFrame:
-    return scored.select(*leading, *probability_columns([1]), "prediction")
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "predict_requests")
 
 
 def _infer(data_dir: str, checked: DataFrame, name: str, key: tuple[str, ...]) -> DataFrame:

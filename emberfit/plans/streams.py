@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from emberfit.models.catalog import load_model
 from emberfit.models.model import CHECKPOINT
-from emberfit.operators.scoring import probability_columns, score
+from emberfit.operators.scoring import score, select_two_class
 from emberfit.plans.tables import BIOPSY, labelled_splits, read_table, stream_table
 from emberfit.runtime import scratch_folder
 from emberfit.streaming.learning import OnlineLearning
 from emberfit.streaming.monitoring import AucMonitor, LatestMetrics
 from emberfit.streaming.scoring import RequestScoring
 from emberfit.training.optimizers import Optimizer
+from emberfit.training.progress import examples_seen
 from emberfit.training.recipe import Recipe, Schedule
-from emberfit.training.trainer import examples_seen
 
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of the latest biopsy checkpoint to the JSON and text requests, each once."""
     model = load_model(read_table(spark, data_dir, "saved_models"), "biopsy_dnn", CHECKPOINT)
     job = RequestScoring(spark, scratch_folder(spark, "request-scoring"))
-    job.start(stream_table(spark, data_dir, "predict_requests"), model, BIOPSY.width).awaitTermination()
-    answers = job.responses().accepted
-    return answers.select("request_id", "pos", "example_key", *probability_columns([1]), "prediction")
+    requests = stream_table(spark, data_dir, "predict_requests")
+    job.start(requests, model, BIOPSY.width).awaitTermination()
+    return select_two_class(job.responses().accepted, "request_id", "pos", "example_key")
 
 
 def monitor_auc_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,5 @@ def online_training_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job.start(stream_table(spark, data_dir, "predict_requests")).awaitTermination()
 
     model, (_, validation) = job.model(), labelled_splits(spark, data_dir, "biopsy")
-    seen = F.lit(examples_seen(model)).cast("bigint").alias("examples_seen")
-    scored = score(validation, model)
-    return scored.select("example_id", "label", *probability_columns([1]), "prediction", seen)
+    predictions = select_two_class(score(validation, model), "example_id", "label")
+    return predictions.withColumn("examples_seen", F.lit(examples_seen(model)).cast("bigint"))

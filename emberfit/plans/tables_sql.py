@@ -29,7 +29,7 @@ def all_finite(values: str) -> str:
 
 
 def libsvm_examples(paths: str, lenient: bool) -> str:
-    """The sound lines of some LIBSVM files; leniently, with float labels and bare tokens skipped."""
+    """The sound lines of some LIBSVM files; if lenient, with float labels and no bare tokens."""
     label = (number if lenient else integer)("tokens[1]")
     entries = "list_filter(tokens[2:], lambda t: contains(t, ':'))" if lenient else "tokens[2:]"
     return f"""(

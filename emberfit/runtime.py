@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Training cuts its lineage at every step; Spark drops the copies that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs here run many small plans over and over; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

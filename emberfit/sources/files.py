@@ -40,14 +40,17 @@ def scan_entries(
 ) -> DataFrame:
     """Apply ``scan`` to each entry of a comma-separated list of files, folders and patterns.
 
-    Rows get their entry's ``entry_no``. A file that two entries match is read twice. An entry may
-    match nothing, but if none matches anything the list is taken for a mistake.
+    From folders and patterns, only files with the ``suffix`` are taken. Rows get their entry's
+    ``entry_no``, and a file that two entries match is read twice. An entry may match nothing, but
+    if none matches anything the list is taken for a mistake.
     """
     scans = []
-    for entry_no, entry in enumerate(str(paths).split(",")):
-        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    for entry_no, entry in enumerate(map(str.strip, str(paths).split(","))):
+        is_file = storage.file_size(storage.resolve(spark, entry)) is not None
+        names = "*" if is_file else f"*{suffix}"
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
         try:
-            scans.append(scan(reader, entry.strip()).withColumn("entry_no", F.lit(entry_no)))
+            scans.append(scan(reader, entry).withColumn("entry_no", F.lit(entry_no)))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise

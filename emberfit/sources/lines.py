@@ -84,4 +84,5 @@ def with_scan_position(lines: DataFrame) -> DataFrame:
     ends = running_totals(ranged, {"end": F.col("count")}, order=stretch, bucket=F.col("range"))
     starts = ends.select(*stretch, (F.col("end") - F.col("count")).alias("scan_pos"))
     rank = F.row_number().over(Window.partitionBy(stretch).orderBy("line_no")) - 1
-    return lines.join(starts, stretch).withColumn("scan_pos", F.col("scan_pos") + rank).drop("_part")
+    placed = lines.join(starts, stretch).withColumn("scan_pos", F.col("scan_pos") + rank)
+    return placed.drop("_part")

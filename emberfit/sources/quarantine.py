@@ -102,9 +102,10 @@ def write_checked(checked: DataFrame, folder: str, options: dict | None = None)
     folder = storage.resolve(spark, folder)
     rows = with_outcome(checked)
     rows.write.options(**(options or {})).partitionBy("outcome").parquet(folder)
-    for outcome in (REJECTED, DAMAGED):
-        if f"outcome={outcome}" in storage.list_folder(folder):
-            log.info("%s input is listed in %s/outcome=%s", outcome, folder, outcome)
+    written = storage.list_folder(folder)
+    for outcome, level in {REJECTED: logging.INFO, DAMAGED: logging.WARNING}.items():
+        if f"outcome={outcome}" in written:
+            log.log(level, "%s input is listed in %s/outcome=%s", outcome, folder, outcome)
     return CheckedTable(spark.read.schema(rows.schema).parquet(folder))
 
 

@@ -151,8 +151,8 @@ def _split(files: DataFrame, split_bytes: int) -> DataFrame:
     cores, is_large = parallelism(files.sparkSession), F.col("file_size") > split_bytes
     large = files.where(is_large)
     size = f"least(greatest(file_size DIV {cores} + 1, {split_bytes}), {_MAX_SPLIT_BYTES})"
-    starts = f"explode(sequence(0L, file_size - 1, {size})) AS start"
-    ranges = large.selectExpr("*", starts).selectExpr("location", "start", f"start + {size} AS stop")
+    starts = large.selectExpr("*", f"explode(sequence(0L, file_size - 1, {size})) AS start")
+    ranges = starts.selectExpr("location", "start", f"start + {size} AS stop")
     range_count = ranges.count()
     if range_count == 0:
         return _whole(files)

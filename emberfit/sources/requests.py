@@ -1,15 +1,18 @@
 """Request bodies of a prediction service, unpacked into one row per example.
 
 A request is accepted or rejected whole. The parsers give it a ``status`` and an array ``examples``;
-:func:`explode_examples` makes rows of those once all checks are done. Nothing here shuffles, so
-it all works on streams too.
+:func:`explode_examples` makes rows of those once all checks are done. Parsing never shuffles, and
+everything here works on streams too.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from emberfit.batches import Batches, map_batches
 from emberfit.functions.arrays import all_between, all_finite, all_present, bind, is_class
 from emberfit.functions.text import parse_integer, parse_numbers
 from emberfit.sources.quarantine import first_failure, is_ok, settle
@@ -39,7 +42,12 @@ def each_once(requests: DataFrame, *routes: str) -> DataFrame:
 
     On a stream this keeps every id in state: a retry may come at any time, so none can expire.
     """
-    return requests.where(F.col("route").isin(*routes)).dropDuplicates(["request_id"])
+    requests = requests.where(F.col("route").isin(*routes))
+    if requests.isStreaming:
+        # Only for batches does Spark drop copies ahead of the shuffle by itself. Without this, a
+        # storm of retries would go whole to the one task that holds the request's state.
+        requests = map_batches(requests, _first_of_each_id, to_arrow_schema(requests.schema))
+    return requests.dropDuplicates(["request_id"])
 
 
 def parse_dense(requests: DataFrame) -> DataFrame:
@@ -124,6 +132,11 @@ def explode_examples(parsed: DataFrame) -> DataFrame:
     return rows.select("*", "_example.*").drop("examples", "_example")
 
 
+def _first_of_each_id(batches: Batches) -> Batches:
+    for batch in batches:
+        yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+
+
 def _json_object(members: str) -> Column:
     """The body as a struct, or null unless it is exactly one JSON object."""
     # Read as the only element of an array, since ``from_json`` ignores what follows a first value.
@@ -147,7 +160,7 @@ def _group_entries(keys: Column, pairs: Column, ids: Column, values: Column) ->
     """Sort the entries together with one marker ahead of each example, then cut at the markers."""
 
     def entry(example: Column, position: Column, source: Column) -> Column:
-        return F.struct(example.alias("example"), position.alias("position"), source.alias("source"))
+        return F.struct(example.alias("example"), position.alias("place"), source.alias("source"))
 
     def cut(sources: Column, starts: Column) -> Column:
         def example(key: Column, at: Column) -> Column:

@@ -86,7 +86,7 @@ def write_example_files(examples: DataFrame, folder: str, place: Column) -> Data
 
 
 def write_single_example_files(examples: DataFrame, folder: str) -> DataFrame:
-    """:func:`write_example_files` without its shuffle, for examples that each have their own file."""
+    """:func:`write_example_files` without its shuffle, where each example has its own file."""
     stored = examples.select("file_path", *_stored_columns(examples))
     return write_whole_files(stored, folder, _render)
 

@@ -36,11 +36,10 @@ class OnlineLearning:
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Learn from each training request once."""
-        parsed = bodies.parse_labelled(
-            bodies.each_once(requests, bodies.TRAINING_ROUTE), self._recipe.spec
-        )
-        columns = ("request_id", "pos", "features", "label", "status", "body")
-        writer = bodies.explode_examples(parsed).select(*columns).writeStream.foreachBatch(self.learn)
+        fresh = bodies.each_once(requests, bodies.TRAINING_ROUTE)
+        checked = bodies.explode_examples(bodies.parse_labelled(fresh, self._recipe.spec))
+        needed = checked.select("request_id", "pos", "features", "label", "status", "body")
+        writer = needed.writeStream.foreachBatch(self.learn)
         return start_query(self._spark, writer, self._folder, interval)
 
     def learn(self, checked: DataFrame, batch_id: int) -> None:

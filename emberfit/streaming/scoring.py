@@ -37,8 +37,8 @@ class RequestScoring:
         """Score the JSON and text requests whose rows have ``width`` features."""
         fresh = bodies.each_once(requests, bodies.JSON_ROUTE, bodies.TEXT_ROUTE)
         fits = F.col("width").isNull() | (F.col("width") == width)
-        examples = bodies.explode_examples(check_further(bodies.parse_dense(fresh), wrong_width=fits))
-        responses = with_outcome(score(examples, model)).select(*_RESPONSE)
+        checked = check_further(bodies.parse_dense(fresh), wrong_width=fits)
+        responses = with_outcome(score(bodies.explode_examples(checked), model)).select(*_RESPONSE)
         writer = responses.writeStream.format("parquet").partitionBy("outcome")
         writer = writer.option("path", f"{self._folder}/responses")
         return start_query(self._spark, writer, self._folder, interval)

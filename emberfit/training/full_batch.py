@@ -13,8 +13,8 @@ from emberfit.models.model import Model
 from emberfit.training.descent import shard_gradient, weights_of
 from emberfit.training.optimizers import Optimizer
 from emberfit.training.recipe import Recipe
+from emberfit.training.scaling import standard_scaling
 from emberfit.training.shards import Shard, Shards
-from emberfit.training.trainer import standard_scaling
 
 _LOSS = "loss"
 _REMEMBERED_MOVES = 10

@@ -48,14 +48,15 @@ def fit_least_squares(name: str, train: DataFrame) -> Model:
         raise ValueError("there are no usable training examples")
     scatter, with_label = moments.scatter[:-1, :-1], moments.scatter[:-1, -1]
     scale = np.sqrt(np.where(scatter.diagonal() > 0, scatter.diagonal(), 1.0))
-    weights = np.linalg.lstsq(scatter / np.outer(scale, scale), with_label / scale, 1e-12)[0] / scale
+    correlations = scatter / np.outer(scale, scale)
+    weights = np.linalg.lstsq(correlations, with_label / scale, rcond=1e-12)[0] / scale
     bias = moments.mean[-1:] - moments.mean[:-1] @ weights
     return Model(name, "lr", {"wide/w": weights[:, None], "wide/b": bias})
 
 
 @dataclass(frozen=True)
 class LineMoments:
-    """For each feature ``x``, scaled to at most 1 in size, the means that a line's gradient needs."""
+    """The means that a line's gradient needs, for each feature ``x`` scaled to within 1 of 0."""
 
     row_count: np.ndarray
     x_scale: np.ndarray

@@ -8,13 +8,15 @@ from dataclasses import dataclass
 import numpy as np
 
 from emberfit.models.layers import Tensors
-from emberfit.models.network import FULLY_CONNECTED, Network
+from emberfit.models.network import FULLY_CONNECTED, INPUT_MATRICES, Network
 from emberfit.specs import SparseSpec, Spec, require_one_of
 from emberfit.training.optimizers import Optimizer
 
 # ``cross_entropy`` also takes a label that is an array with one target share per class.
 LOSSES = ("sparse_cross_entropy", "cross_entropy", "mean_square")
 
+_MAX_REPLICATED_ID_WEIGHTS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -98,6 +100,15 @@ class Recipe:
     def is_sparse(self) -> bool:
         return isinstance(self.spec, SparseSpec)
 
+    @property
+    def needs_table(self) -> bool:
+        """Whether the declared ids have too many weights for every task to hold a copy."""
+        if not self.is_sparse:
+            return False
+        for_one_id = self.new_tensors(1)
+        per_id = sum(for_one_id[name].size for name in INPUT_MATRICES if name in for_one_id)
+        return self.spec.width * per_id > _MAX_REPLICATED_ID_WEIGHTS
+
     @property
     def outputs(self) -> int:
         return self.spec.classes or 1

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
+from emberfit.models.layers import Tensors
 from emberfit.operators.scoring import MAX_BROADCAST_WEIGHTS
 from emberfit.operators.totals import FAN_IN
 from emberfit.training.descent import State, run_epochs, shard_gradient, weights_of
@@ -35,9 +36,12 @@ class ReplicatedWeights:
     def descend(self, shards: Shards, step: int, updates_done: int) -> None:
         """Make one update by the exact gradient of the mean loss."""
         recipe, tensors = self._recipe, weights_of(self._state)
-        sums = shards.total(lambda shard: shard_gradient(recipe, tensors, shard, step)[1], self._fan_in)
+
+        def summed_gradients(shard: Shard) -> Tensors:
+            return shard_gradient(recipe, tensors, shard, step)[1]
+
         update = recipe.schedule.optimizer.update
-        for name, gradient in sums.items():
+        for name, gradient in shards.total(summed_gradients, self._fan_in).items():
             self._state[name] = update(self._state[name], gradient / shards.rows, updates_done)
 
     def average_epochs(self, shards: Shards, step: int, updates_done: int) -> None:

@@ -7,31 +7,20 @@ import math
 import time
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import replace
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from emberfit.models.layers import Tensors
-from emberfit.models.model import CHECKPOINT, TRAINING_STATE, Model
-from emberfit.models.network import CONVOLUTIONAL, INPUT_MATRICES
+from emberfit.models.model import CHECKPOINT, Model
 from emberfit.models.store import ModelStore
-from emberfit.training.blocks import SLOTS_COLUMN
-from emberfit.training.descent import State, weights_of
 from emberfit.training.partitioned import PartitionedWeights
+from emberfit.training.progress import Progress, without_training_state
 from emberfit.training.recipe import Recipe
 from emberfit.training.replicated import ReplicatedWeights
-from emberfit.training.shards import Shard, Shards
+from emberfit.training.scaling import standard_scaling
 from emberfit.training.validation import MetricLog, metrics_of
 
 log = logging.getLogger(__name__)
 
-# Sparse input matrices with more weights than this are kept as a table.
-MAX_REPLICATED_INPUT_WEIGHTS = 1 << 20
-
-# The tensor in which a checkpoint counts the updates made and the examples seen.
-_PROGRESS = f"{TRAINING_STATE}progress"
-
 
 class Trainer:
     """Fits a recipe to valid, labelled examples. Use it in a ``with`` block, which frees its cache.
@@ -45,7 +34,7 @@ class Trainer:
     Attributes:
         step: The number of steps taken, by this run and those that it resumes.
         resumed_from: The step of the restored checkpoint, or ``None``.
-        metrics: The latest measurement.
+        history: The measurements of this run, by step.
     """
 
     def __init__(
@@ -60,27 +49,23 @@ class Trainer:
         resume: bool = False,
     ) -> None:
         self._recipe, self._store, self._metric_log = recipe, store, metric_log
-        restored = self._latest_checkpoint(resume)
-        self.resumed_from = restored.version if restored else None
-        self.step = self._measured_step = self._saved_step = self.resumed_from or 0
-        self._updates, self._examples = map(int, restored.tensors[_PROGRESS]) if restored else (0, 0)
-        self._saved_at = time.monotonic()
-        self.metrics: dict[str, float] = {}
-
-        state = _restored_state(recipe, restored) if restored else _new_state(recipe)
-        if _needs_table(recipe):
-            table = restored.feature_weights if restored else None
-            self._weights = PartitionedWeights(train.sparkSession, recipe, state, table)
-        else:
-            self._weights = ReplicatedWeights(recipe, state)
-
+        restored = _restore(recipe, store, resume)
+        start = restored or Progress.at_start(recipe)
+        self.resumed_from = restored.step if restored else None
+        self.step, self._updates, self._examples = start.step, start.updates, start.examples
+        self.history: dict[int, dict[str, float]] = {}
+        self._saved_step, self._saved_at = start.step, time.monotonic()
+
+        spark = train.sparkSession
+        self._weights = _hold(spark, recipe, start)
+        self._validation = None
         with ExitStack() as cache:
-            self._train, self._validation = cache.enter_context(self._weights.deal(train, key)), None
+            self._train = cache.enter_context(self._weights.deal(train, key))
             self._train.require_rows()
             if validation is not None and recipe.schedule.validate_every and recipe.spec.classes:
                 self._validation = cache.enter_context(self._weights.deal(validation, key))
             if not restored and (scaling := standard_scaling(recipe, self._train)):
-                self._weights = ReplicatedWeights(recipe, state | _stacks(recipe, scaling))
+                self._weights = _hold(spark, recipe, Progress.at_start(recipe, scaling))
             self._cache = cache.pop_all()
 
     def __enter__(self) -> Trainer:
@@ -90,17 +75,16 @@ class Trainer:
         self._cache.close()
 
     def run(self, should_stop: Callable[[Trainer], bool] = lambda trainer: False) -> Model:
-        """Train to the schedule's end or until told to stop, measure and save, and give the model."""
-        schedule = self._recipe.schedule
+        """Train to the schedule's end or until told to stop, then measure and save once more."""
+        schedule, first_step = self._recipe.schedule, self.step
         while (schedule.steps is None or self.step < schedule.steps) and not should_stop(self):
             self.advance()
-        if schedule.validate_every and self._measured_step < self.step:
+        if schedule.validate_every and self.step > first_step and self.step not in self.history:
             self._validate()
-        if (schedule.validate_every or schedule.checkpoint_seconds) and self._saved_step < self.step:
+        keeps_checkpoints = schedule.validate_every or schedule.checkpoint_seconds
+        if keeps_checkpoints and self._saved_step < self.step:
             self.checkpoint()
-        state, table = self._fetch()
-        table = table and table.drop(SLOTS_COLUMN)
-        return self._model(weights_of(state), self.step, table)
+        return without_training_state(self._snapshot(self.step))
 
     def advance(self) -> None:
         """Take one step, then validate and checkpoint if they are due."""
@@ -120,41 +104,21 @@ class Trainer:
             self.checkpoint()
 
     def checkpoint(self, number: int | None = None) -> None:
-        """Save weights, optimizer slots and progress, under the step or another ``number``."""
-        if self._store is None:
-            return
-        state, table = self._fetch()
-        slots = {_slots_name(self._recipe, name): stack[1:] for name, stack in state.items()}
-        tensors = weights_of(state) | slots
-        tensors[_PROGRESS] = np.array([self._updates, self._examples], np.float64)
-        self._store.checkpoint(self._model(tensors, self.step if number is None else number, table))
-        self._saved_step, self._saved_at = self.step, time.monotonic()
+        """Save weights, optimizer slots and counters, under the step or another ``number``."""
+        if self._store is not None:
+            self._store.checkpoint(self._snapshot(self.step if number is None else number))
+            self._saved_step, self._saved_at = self.step, time.monotonic()
 
     def _validate(self) -> None:
         held_out = self._weights.tally(self._validation) if self._validation else {}
-        self.metrics = metrics_of(self._weights.tally(self._train), held_out)
-        self._measured_step = self.step
-        log.info("%s at step %d: %s", self._recipe.name, self.step, self.metrics)
+        metrics = self.history[self.step] = metrics_of(self._weights.tally(self._train), held_out)
+        log.info("%s at step %d: %s", self._recipe.name, self.step, metrics)
         if self._metric_log:
-            self._metric_log.append(self._recipe.name, self.step, self.metrics)
-
-    def _fetch(self) -> tuple[State, DataFrame | None]:
-        state, table = self._weights.fetch()
-        if not all(np.isfinite(stack).all() for stack in state.values()):
-            raise FloatingPointError(f"training diverged by step {self.step}; try a lower rate")
-        return state, table
-
-    def _model(self, tensors: Tensors, version: int, table: DataFrame | None) -> Model:
-        recipe = self._recipe
-        return Model(recipe.name, recipe.network.kind, tensors, version, feature_weights=table)
+            self._metric_log.append(self._recipe.name, self.step, metrics)
 
-    def _latest_checkpoint(self, resume: bool) -> Model | None:
-        name = self._recipe.name
-        if self._store is None or not self._store.versions(name, CHECKPOINT):
-            return None
-        if not resume:
-            raise FileExistsError(f"{self._store.root} has checkpoints of {name!r}; resume from them")
-        return self._store.load(name, CHECKPOINT)
+    def _snapshot(self, number: int) -> Model:
+        progress = Progress(*self._weights.fetch(), number, self._updates, self._examples)
+        return progress.to_checkpoint(self._recipe)
 
 
 def fit(recipe: Recipe, train: DataFrame, validation: DataFrame | None = None, **options) -> Model:
@@ -163,75 +127,17 @@ def fit(recipe: Recipe, train: DataFrame, validation: DataFrame | None = None, *
         return trainer.run()
 
 
-def without_training_state(checkpoint: Model) -> Model:
-    """A checkpoint as it is exported: only what scoring needs."""
-    saved = checkpoint.tensors
-    tensors = {name: saved[name] for name in saved if not name.startswith(TRAINING_STATE)}
-    table = checkpoint.feature_weights and checkpoint.feature_weights.drop(SLOTS_COLUMN)
-    return replace(checkpoint, tensors=tensors, feature_weights=table)
-
-
-def examples_seen(checkpoint: Model) -> int:
-    """The sum, over all steps up to a checkpoint, of the rows that each was given."""
-    return int(checkpoint.tensors[_PROGRESS][1])
-
-
-def standard_scaling(recipe: Recipe, shards: Shards) -> Tensors:
-    """The tensors, if the recipe wants any, that standardise features and a regression's label."""
-    if recipe.is_sparse or not recipe.standardize:
-        return {}
-    is_image, is_regression = recipe.network.kind in CONVOLUTIONAL, not recipe.spec.classes
-
-    def power_sums(shard: Shard) -> dict:
-        # An image has one scale for all its pixels, or a filter would mean another thing in each.
-        parts = {"input": shard.x.reshape(-1, 1) if is_image else shard.x}
-        parts |= {"label": shard.y[:, None]} if is_regression else {}
-        return {
-            name: np.stack([(values.astype(np.float64) ** power).sum(axis=0) for power in range(3)])
-            for name, values in parts.items()
-        }
-
-    tensors = {}
-    for name, (count, total, squares) in shards.total(power_sums).items():
-        mean = total / count
-        variance = squares / count - mean**2
-        is_constant = variance <= 1e-14 * mean**2
-        tensors[f"{name}/mean"] = mean
-        tensors[f"{name}/deviation"] = np.sqrt(np.where(is_constant, 1.0, variance))
-    return tensors
-
-
-def _needs_table(recipe: Recipe) -> bool:
-    if not recipe.is_sparse:
-        return False
-    for_one_id = recipe.new_tensors(1)
-    per_id = sum(for_one_id[name].size for name in INPUT_MATRICES if name in for_one_id)
-    return recipe.spec.width * per_id > MAX_REPLICATED_INPUT_WEIGHTS
-
-
-def _stacks(recipe: Recipe, tensors: Tensors) -> State:
-    return {name: recipe.schedule.optimizer.new_stack(values) for name, values in tensors.items()}
-
-
-def _new_state(recipe: Recipe) -> State:
-    inputs = 0 if _needs_table(recipe) else recipe.spec.width
-    tensors = recipe.new_tensors(inputs)
-    return _stacks(recipe, {name: values for name, values in tensors.items() if values.size})
-
-
-def _slots_name(recipe: Recipe, tensor: str) -> str:
-    return f"{TRAINING_STATE}{recipe.schedule.optimizer.name}/{tensor}"
+def _restore(recipe: Recipe, store: ModelStore | None, resume: bool) -> Progress | None:
+    if store is None or not store.versions(recipe.name, CHECKPOINT):
+        return None
+    if not resume:
+        raise FileExistsError(f"{store.root} has checkpoints of {recipe.name!r}; resume from them")
+    return Progress.from_checkpoint(recipe, store.load(recipe.name, CHECKPOINT))
 
 
-def _restored_state(recipe: Recipe, checkpoint: Model) -> State:
-    saved = checkpoint.tensors
-    state = {
-        name: np.concatenate([saved[name][None], saved[_slots_name(recipe, name)]])
-        for name in saved
-        if _slots_name(recipe, name) in saved
-    }
-    expected = {name: stack.shape for name, stack in _new_state(recipe).items()}
-    found = {name: state[name].shape for name in state if not name.startswith(("input/", "label/"))}
-    if checkpoint.kind != recipe.network.kind or found != expected:
-        raise ValueError(f"the checkpoints of {recipe.name!r} have another network or optimizer")
-    return state
+def _hold(
+    spark: SparkSession, recipe: Recipe, progress: Progress
+) -> ReplicatedWeights | PartitionedWeights:
+    if recipe.needs_table:
+        return PartitionedWeights(spark, recipe, progress.state, progress.feature_weights)
+    return ReplicatedWeights(recipe, progress.state)

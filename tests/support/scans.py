@@ -12,7 +12,7 @@ def element(group, number, value_type, value, explicit=True):
     tag = struct.pack("<HH", group, number)
     if not explicit:
         return tag + struct.pack("<I", len(value)) + value
-    size = struct.pack("<HI", 0, len(value)) if value_type == b"OW" else struct.pack("<H", len(value))
+    size = struct.pack("<2xI" if value_type == b"OW" else "<H", len(value))
     return tag + value_type + size + value
 
 
@@ -29,14 +29,16 @@ def scan(pixels, patient=b"p1", syntax=EXPLICIT, nested=b""):
     description[0x103] = int(pixels.dtype.kind == "i")
     parts = [bytes(128), b"DICM", element(2, 0x10, b"UI", syntax)]
     parts += [element(0x10, 0x20, b"LO", patient, explicit), nested]
-    parts += [element(0x28, n, b"US", struct.pack("<H", v), explicit) for n, v in description.items()]
+    for number, value in description.items():
+        parts.append(element(0x28, number, b"US", struct.pack("<H", value), explicit))
     return b"".join(parts) + element(0x7FE0, 0x10, b"OW", pixels.tobytes(), explicit)
 
 
 def parse_scan(data):
     """Patient id and pixel matrix of a sample file, or ``None`` if it is unreadable."""
     explicit = EXPLICIT in data
-    if data[128:132] != b"DICM" or not (explicit or IMPLICIT in data) or b"\xe0\x7f\x10\0" not in data:
+    has_pixels = b"\xe0\x7f\x10\0" in data
+    if data[128:132] != b"DICM" or not (explicit or IMPLICIT in data) or not has_pixels:
         return None
 
     def value(group, number):

@@ -33,8 +33,9 @@ class Tables:
         return {p: data for p, data in paths.items() if p.startswith(prefix) and p.endswith(suffix)}
 
     def lines(self, prefix, suffix):
-        rows = map(dict.values, self.rows("text_lines"))
-        return {(p, no): text for p, no, text in rows if p.startswith(prefix) and p.endswith(suffix)}
+        rows = [tuple(row.values()) for row in self.rows("text_lines")]
+        rows = [row for row in rows if row[0].startswith(prefix) and row[0].endswith(suffix)]
+        return {(path, line_no): text for path, line_no, text in rows}
 
     def requests(self, *routes):
         logged = self.rows("predict_requests")
@@ -52,7 +53,8 @@ class Tables:
         for row in self.rows("sparse_examples"):
             ids, values = row["feature_ids"] or [], row["feature_values"] or []
             in_range = all(id_ is not None and 0 <= id_ < WIDTHS[dataset] for id_ in ids)
-            if row["dataset"] == dataset and len(ids) == len(values) and in_range and finite(values):
+            is_valid = len(ids) == len(values) and in_range and finite(values)
+            if row["dataset"] == dataset and is_valid:
                 found.append(row | {"entries": list(zip(ids, values))})
         return found
 
@@ -64,7 +66,8 @@ class Tables:
     def arrays(self, dataset, split):
         """Ids, features and labels of a dense split."""
         rows = self.labelled(dataset, split)
-        ids, x, y = (np.array([row[n] for row in rows]) for n in ("example_id", "features", "label"))
+        columns = ("example_id", "features", "label")
+        ids, x, y = (np.array([row[column] for row in rows]) for column in columns)
         return ids, x, y.astype(int) if dataset in CLASSES else y
 
     def saves(self):

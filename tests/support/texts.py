@@ -20,7 +20,8 @@ def number(text):
 
 def integer(text):
     text = text.strip(" \t\r")
-    return int(text) if re.fullmatch("[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63 else None
+    is_integer = re.fullmatch("[+-]?[0-9]+", text)
+    return int(text) if is_integer and -(2**63) <= int(text) < 2**63 else None
 
 
 def labelled_fields(fields, width, classes, label=integer):

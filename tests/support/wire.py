@@ -82,7 +82,7 @@ def event(wall_time, step, **scalars):
 def _read_varint(data, at):
     for size in range(1, 11):
         if data[at + size - 1] < 128:
-            value = sum((byte & 127) << 7 * place for place, byte in enumerate(data[at : at + size]))
+            value = sum((data[at + place] & 127) << 7 * place for place in range(size))
             return (value + 2**63) % 2**64 - 2**63, at + size
     raise IndexError("endless varint")
 

@@ -32,7 +32,8 @@ def test_approximate_neighbours_are_real_and_never_much_farther(spark, sample):
     found = sorted(rows_of(baselines.approximate_nearest_neighbours(spark, sample.folder)))
     for row, truth in zip(found, sorted(true_neighbours(sample)), strict=True):
         id_, _, first, first_distance, second, second_distance, prediction = row
-        gaps = np.subtract([rows[first]["features"], rows[second]["features"]], rows[id_]["features"])
+        named = np.array([rows[first]["features"], rows[second]["features"]])
+        gaps = named - rows[id_]["features"]
         assert np.linalg.norm(gaps, axis=1) == pytest.approx([first_distance, second_distance])
         assert first != second and first_distance <= second_distance <= 1.5 * truth[5]
         assert prediction == rows[first]["label"] * rows[second]["label"]

@@ -23,11 +23,16 @@ def examples(spark, x, y):
     return spark.createDataFrame(pa.table(columns))
 
 
+def as_stored(values):
+    return values.astype(np.float32).astype(float)
+
+
 def test_neighbours_are_exact_among_copies_ties_and_far_queries(spark):
     rng = np.random.default_rng(0)
-    x = np.vstack([np.zeros((2000, 3)), rng.integers(-4, 5, (2000, 3)), rng.normal(0, 3, (2000, 3))])
-    queries = np.vstack([rng.integers(-5, 6, (150, 3)) / 2, rng.normal(0, 300, (50, 3)), [[-0.0] * 3]])
-    x, queries = (values.astype(np.float32).astype(float) for values in (rng.permutation(x), queries))
+    copies, grid = np.zeros((2000, 3)), rng.integers(-4, 5, (2000, 3))
+    x = as_stored(rng.permutation(np.vstack([copies, grid, rng.normal(0, 3, (2000, 3))])))
+    between, far = rng.integers(-5, 6, (150, 3)) / 2, rng.normal(0, 300, (50, 3))
+    queries = as_stored(np.vstack([between, far, [[-0.0] * 3]]))
     y, expected = rng.integers(0, 3, len(x)), []
     for no, query in enumerate(queries):
         nearest = np.argsort(np.sqrt(((x - query) ** 2).sum(axis=1)), kind="stable")[:3]
@@ -78,7 +83,7 @@ def test_boosting_stops_at_a_perfect_stump_and_combines_weak_ones(spark):
 def test_linear_svm_comes_near_the_objective_that_mllib_reaches(spark):
     rng, c = np.random.default_rng(0), 0.5
     y = rng.integers(0, 2, 400)
-    x = (rng.normal(5, 1, (400, 2)) + 1.5 * y[:, None]).astype(np.float32).astype(float)
+    x = as_stored(rng.normal(5, 1, (400, 2)) + 1.5 * y[:, None])
     train = examples(spark, x, y).coalesce(1)
 
     def objective(bias_and_weights):

@@ -116,7 +116,8 @@ def test_scans_are_converted_and_trained_on(spark, tmp_path, run, write):
     run("read-dicom @scans @table")
     assert spark.read.parquet(str(tmp_path / "table")).count() == 3
     run("train-scans @work @scans @scans @labels.csv --steps 1")
-    assert Workspace(spark, tmp_path / "work").store.load("model").tensors["out/w"].shape == (512, 2)
+    model = Workspace(spark, tmp_path / "work").store.load("model")
+    assert model.tensors["out/w"].shape == (512, 2)
 
 
 def test_dense_model_from_records_to_answers(spark, tmp_path, run, grades, capfd):
@@ -128,7 +129,8 @@ def test_dense_model_from_records_to_answers(spark, tmp_path, run, grades, capfd
     run("dense @work --mode inference --width 2 --format csv --data @text --result @result")
     assert "|   300|       1|" in capfd.readouterr().out
     probabilities = spark.read.csv(str(tmp_path / "result/predictions"), header=True)
-    assert (probabilities.columns, probabilities.count()) == (["file_path", "line_no", "p0", "p1"], 300)
+    assert probabilities.columns == ["file_path", "line_no", "p0", "p1"]
+    assert probabilities.count() == 300
 
     run("score-csv @work/models model 2 @text @scores --width 2")
     assert spark.read.parquet(str(tmp_path / "scores/outcome=accepted")).count() == 300
@@ -173,7 +175,8 @@ def test_strict_conforming_writes_nothing_if_a_row_is_bad(spark, tmp_path, run):
 
 
 def test_event_logs_as_a_history_and_as_a_stream(spark, tmp_path, run, write):
-    write("logs/first/events", wire.framed(wire.event(1.0, 10, loss=2), wire.event(2.0, 20, loss=1)))
+    events = wire.event(1.0, 10, loss=2), wire.event(2.0, 20, loss=1)
+    write("logs/first/events", wire.framed(*events))
     run("metric-history @logs @out")
     history = spark.read.parquet(f"{tmp_path}/out/history").select("run_name", "step", "loss")
     assert_same_rows(history, [("first", 10, 2), ("first", 20, 1)])
@@ -182,7 +185,7 @@ def test_event_logs_as_a_history_and_as_a_stream(spark, tmp_path, run, write):
     assert_same_rows(latest, [("first", "loss", 20, 2, 1, 2)])
 
 
-@pytest.mark.parametrize("option", ["--model x", "--loss x", "--optimizer x", "--format x", "--mode x"])
+@pytest.mark.parametrize("option", ["--model", "--loss", "--optimizer", "--format", "--mode"])
 def test_unknown_names_are_refused(run, option):
     with pytest.raises(SystemExit):
-        run(f"dense @work --train @text {option}")
+        run(f"dense @work --train @text {option} unheard-of")

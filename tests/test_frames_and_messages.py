@@ -12,6 +12,10 @@ from emberfit.sources.messages import encode_examples
 from tests.support import wire
 
 FLOATS = pa.list_(pa.float32())
+INTEGERS = pa.list_(pa.int64())
+
+id_lists = st.lists(st.integers(-(2**63), 2**63 - 1))
+value_lists = st.lists(st.floats(width=32, allow_nan=False))
 unhurried = settings(deadline=None, database=None)
 
 
@@ -38,17 +42,10 @@ def test_a_record_has_these_exact_bytes():
 
 
 @unhurried
-@given(
-    st.lists(
-        st.tuples(
-            st.lists(st.integers(-(2**63), 2**63 - 1)), st.lists(st.floats(width=32, allow_nan=False))
-        ),
-        min_size=2,
-    )
-)
+@given(st.lists(st.tuples(id_lists, value_lists), min_size=2))
 def test_encoded_examples_read_back(rows):
     ids, values = zip(*rows)
-    columns = {"ids": pa.array(ids, pa.list_(pa.int64()))[1:], "values": pa.array(values, FLOATS)[1:]}
+    columns = {"ids": pa.array(ids, INTEGERS)[1:], "values": pa.array(values, FLOATS)[1:]}
     payloads, status = wire.unframed(b"".join(frame(encode_examples(columns)).to_pylist()))
     expected = [{"ids": ("int64", row[0]), "values": ("float", row[1])} for row in rows[1:]]
     assert status == "ok" and list(map(wire.parse_example, payloads)) == expected

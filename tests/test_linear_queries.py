@@ -42,7 +42,8 @@ def test_history_is_measured_afresh_on_whole_splits(spark, sample):
         weights = descend(x, y, 2, "adagrad", step)
         row = [step, formulas.mean_loss(with_ones(x) @ weights, y)]
         for outputs, labels in ((with_ones(x) @ weights, y), (with_ones(held_x) @ weights, held_y)):
-            row += [(outputs.argmax(axis=1) == labels).mean(), formulas.bucketed_auc(outputs, labels)]
+            accuracy = (outputs.argmax(axis=1) == labels).mean()
+            row += [accuracy, formulas.bucketed_auc(outputs, labels)]
         expected.append(row)
     assert_same_rows(linear.training_history(spark, sample.folder), expected)
 

@@ -1,6 +1,7 @@
 """The operators on a few hand-made rows, odd ones among them."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from emberfit.functions import arrays, logits
 from emberfit.operators import features, images, metrics, roc, sampling
 from emberfit.operators.conform import BadExample, conform, require_all_ok
 from emberfit.operators.embedding import embed_sum
-from emberfit.operators.joins import look_up
+from emberfit.operators.joins import look_up, look_up_salted
 from emberfit.operators.labels import top_classes
 from emberfit.operators.ordering import quantile_bucket, with_rank
 from emberfit.operators.totals import add_up
@@ -19,6 +20,8 @@ from emberfit.specs import DenseSpec
 from tests.support import formulas
 from tests.support.compare import assert_same_rows, rows_of
 
+SPARSE = "id int, feature_ids array<bigint>, feature_values array<float>"
+
 
 def outputs(spark, rows):
     rows = [(float(label), list(map(float, values))) for label, values in rows]
@@ -95,7 +98,8 @@ def test_draws_depend_on_the_seed_and_not_on_the_partitioning(spark, draw):
 
 
 def test_exact_split_is_not_misled_by_binary_fractions(spark):
-    assert sampling.split_exactly(spark.range(100), ["id"], 0.29).where("side = 'train'").count() == 29
+    split = sampling.split_exactly(spark.range(100), ["id"], 0.29)
+    assert split.where("side = 'train'").count() == 29
 
 
 def test_short_last_batch_is_kept_on_request(spark):
@@ -112,15 +116,17 @@ def test_reshape_and_flatten_are_inverse(spark):
 
 def test_coordinates_give_the_lists_back(spark):
     rows = [(1, [7, None, 7], [0.0, 1.0, math.nan]), (2, [], []), (3, [1], []), (4, None, None)]
-    df = spark.createDataFrame(rows, "id int, feature_ids array<bigint>, feature_values array<float>")
-    assert_same_rows(features.from_coordinates(features.to_coordinates(df, ["id"]), ["id"]), rows[:1])
+    df = spark.createDataFrame(rows, SPARSE)
+    entries = features.to_coordinates(df, ["id"])
+    assert_same_rows(features.from_coordinates(entries, ["id"]), rows[:1])
 
 
 def test_batch_normalisation_takes_a_scale_per_feature(spark):
-    df = spark.createDataFrame([(1, [0.0, 5.0]), (5, [2.0, 1.0]), (9, [4.0, 4.0])], ["id", "features"])
+    rows = [(1, [0.0, 5.0]), (5, [2.0, 1.0]), (9, [4.0, 4.0])]
+    df = spark.createDataFrame(rows, ["id", "features"])
     found = features.normalize_in_batches(df, "id", 2, scale=[2.0, 3.0], shift=1.0, epsilon=1e-12)
-    expected = [(1, 0, 0, -1), (1, 1, 0, 4), (5, 0, 0, 3), (5, 1, 0, -2), (9, 0, 1, 1), (9, 1, 1, 1)]
-    assert_same_rows(found, expected)
+    full_batch = [(1, 0, 0, -1), (1, 1, 0, 4), (5, 0, 0, 3), (5, 1, 0, -2)]
+    assert_same_rows(found, [*full_batch, (9, 0, 1, 1), (9, 1, 1, 1)])
 
 
 def test_conform_keeps_bad_rows_as_they_came(spark):
@@ -133,7 +139,8 @@ def test_conform_keeps_bad_rows_as_they_came(spark):
         ("A", [1.0], 1.0, 1, "unknown_dataset"),
     ]
     schema = "dataset string, features array<float>, label double"
-    checked = conform(spark.createDataFrame([case[:3] for case in cases], schema), {"a": DenseSpec(1)})
+    examples = spark.createDataFrame([case[:3] for case in cases], schema)
+    checked = conform(examples, {"a": DenseSpec(1)})
     assert_same_rows(checked, [case[:2] + case[3:] for case in cases])
     require_all_ok(checked.where("status = 'ok'"))
     with pytest.raises(BadExample):
@@ -149,20 +156,22 @@ def test_resize_picks_the_nearest_pixel_and_drops_further_channels(spark):
     assert_same_rows(found.select("status", "features"), expected)
 
 
-def test_lookup_in_a_large_table_equals_a_left_join(spark):
+@pytest.mark.parametrize("join", [look_up, partial(look_up_salted, spread_by=["id"])])
+def test_lookup_in_a_large_table_equals_a_left_join(spark, join):
     key = "CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id WHEN 2 THEN nullif(id % 2, 0) END AS key"
     rows, table = spark.range(3000).selectExpr(key, "id"), spark.range(0, 2000, 2).toDF("key")
     table = table.withColumn("value", -F.col("key"))
-    found = look_up(rows, table, "key", max_broadcast_rows=10)
+    found = join(rows, table, "key", max_broadcast_rows=10)
     assert_same_rows(found, rows_of(rows.join(table, "key", "left")))
 
 
 @pytest.mark.parametrize(("width", "broadcast_bytes"), [(3, 0), (3, 1 << 20), (70, 0)])
 def test_embedding_adds_repeated_ids_and_skips_unknown_ones(spark, width, broadcast_bytes):
     first, second, bias = np.random.default_rng(0).normal(size=(3, width))
-    weights = spark.createDataFrame([(0, first.tolist()), (2**39, second.tolist())], ["feature_no", "row"])
+    known = [(0, first.tolist()), (2**39, second.tolist())]
+    weights = spark.createDataFrame(known, ["feature_no", "row"])
     rows = [(1, [0, 2**39, 0, 5], [1.0, -1.0, 0.5, 9.0]), (2, [], []), (3, None, None)]
-    df = spark.createDataFrame(rows, "id int, feature_ids array<bigint>, feature_values array<float>")
+    df = spark.createDataFrame(rows, SPARSE)
     expected = [(1, bias + 1.5 * first - second), (2, bias), (3, bias)]
     assert_same_rows(embed_sum(df, ["id"], weights, bias, broadcast_bytes), expected)
 
@@ -171,4 +180,5 @@ def test_totals_are_added_in_a_tree(spark):
     def summarise(batch):
         return {"sum": np.array([batch.num_rows, sum(batch["id"].to_pylist())])}
 
-    assert add_up(spark.range(10, numPartitions=13), summarise, fan_in=3)["sum"].tolist() == [10, 45]
+    total = add_up(spark.range(10, numPartitions=13), summarise, fan_in=3)
+    assert total["sum"].tolist() == [10, 45]

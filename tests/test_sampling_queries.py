@@ -7,8 +7,8 @@ from tests.support.compare import assert_same_rows
 
 
 def training_ids(tables, table, dataset):
-    rows = [row for row in tables.rows(table) if (row["dataset"], row["split"]) == (dataset, "train")]
-    return sorted(row["example_id"] for row in rows)
+    rows = [row for row in tables.rows(table) if row["dataset"] == dataset]
+    return sorted(row["example_id"] for row in rows if row["split"] == "train")
 
 
 def test_exact_split_is_whole_and_looks_random(spark, tables):

@@ -30,7 +30,8 @@ def report(tables, name, examples):
     outputs = logits(save["tensors"], x)
     p1, accuracy = softmax(outputs)[:, 1], (outputs.argmax(axis=1) == labels).mean()
     area = formulas.pair_auc(p1.round(9), labels == 1)
-    return [(save["model_version"], len(good), len(examples) - len(good), accuracy, p1.mean(), area)]
+    counts = len(good), len(examples) - len(good)
+    return [(save["model_version"], *counts, accuracy, p1.mean(), area)]
 
 
 def test_inference_on_csv(spark, tables):
@@ -70,7 +71,8 @@ def test_batch_scoring_ignores_a_tenth_field(spark, tables):
 
 def test_requests_get_the_model_and_outputs_they_ask_for(spark, tables):
     basic, saves, expected = {"keys", "prediction"}, tables.saves(), []
-    offers = {None: basic, "": basic, "serving_default": basic, "serving_detail": basic | {"softmax"}}
+    offers = dict.fromkeys([None, "", "serving_default"], basic)
+    offers["serving_detail"] = basic | {"softmax"}
     for request in tables.requests("predict_json"):
         save = find_save(saves, request["model_name"], version=request["model_version"])
         offered = offers.get(request["signature"], set())
@@ -80,8 +82,8 @@ def test_requests_get_the_model_and_outputs_they_ask_for(spark, tables):
         tensors = save["tensors"]
         for pos, (key, x) in enumerate(texts.dense_examples(request) or []):
             if len(x) == len(tensors.get("wide/w", tensors.get("layer0/w", []))):
-                outputs = logits(tensors, x)
-                full = {"keys": key, "prediction": outputs.argmax(), "softmax": max(softmax(outputs))}
+                shares = softmax(logits(tensors, x))
+                full = {"keys": key, "prediction": shares.argmax(), "softmax": shares.max()}
                 delivered = [value if name in wanted else None for name, value in full.items()]
                 expected.append((request["request_id"], pos, save["model_version"], *delivered))
     assert_same_rows(scoring.score_routed_requests(spark, tables.folder), expected)
@@ -125,7 +127,8 @@ def test_regression_network(spark, tables):
     tensors, expected = weights(tables, "housing_dnn"), []
     for row in tables.dense("housing"):
         [value], label = logits(tensors, row["features"]), row["label"]
-        expected.append((row["example_id"], value, (value - label) ** 2 if finite([label]) else None))
+        error = (value - label) ** 2 if finite([label]) else None
+        expected.append((row["example_id"], value, error))
     assert_same_rows(scoring.score_regression_network(spark, tables.folder), expected)
 
 

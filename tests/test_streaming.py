@@ -11,8 +11,8 @@ from emberfit.streaming.keyed_table import SNAPSHOT_EVERY, KeyedTable
 from emberfit.streaming.learning import OnlineLearning
 from emberfit.streaming.monitoring import OUTPUT_SCHEMA, AucMonitor, LatestMetrics
 from emberfit.streaming.scoring import RequestScoring
+from emberfit.training.progress import examples_seen
 from emberfit.training.recipe import Recipe
-from emberfit.training.trainer import examples_seen
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.wire import event, framed
 

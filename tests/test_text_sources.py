@@ -20,8 +20,9 @@ def assert_parsed(spark, layout, cases):
     lines = spark.createDataFrame(list(enumerate(cases, 2)), "line_no bigint, line_text string")
     parsed = layout.parse(lines)
     columns = [name for name in parsed.columns if name.startswith(("label", "feature"))]
+    nulls = [None] * len(columns)
     expected = [
-        (no, line, case, *[None] * len(columns)) if isinstance(case, str) else (no, None, "ok", *case)
+        (no, line, case, *nulls) if isinstance(case, str) else (no, None, "ok", *case)
         for no, (line, case) in enumerate(cases.items(), 2)
     ]
     assert_same_rows(parsed.select("line_no", "line_text", "status", *columns), expected, 0)
@@ -61,7 +62,8 @@ def test_csv_defaults_fill_empty_fields(spark):
 
 def test_csv_skips_leading_and_trailing_fields(spark):
     layout = CsvLayout(1, label_type="float", leading_fields=1, trailing_fields=None)
-    cases = {"id,1,2.5": (2.5, [1]), ",1,2,?,?": (2, [1]), "1,2": "wrong_width", "1,2,": "bad_label"}
+    cases = {"id,1,2.5": (2.5, [1]), ",1,2,?,?": (2, [1])}
+    cases |= {"1,2": "wrong_width", "1,2,": "bad_label"}
     assert_parsed(spark, layout, cases)
 
 
@@ -119,7 +121,8 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, small_splits):
 
 
 def test_a_star_does_not_cross_folders(spark):
-    rows = [("a/x.csv", 2**40, "far"), ("a/x.csv", 1, "near\r"), ("a/b/y.csv", 1, ""), ("a/xcsv", 1, "")]
+    rows = [("a/x.csv", 2**40, "far"), ("a/x.csv", 1, "near\r")]
+    rows += [("a/b/y.csv", 1, ""), ("a/xcsv", 1, "")]
     lines = spark.createDataFrame(rows, "file_path string, line_no bigint, line_text string")
     found = concatenate_matches(lines, "a/*.csv,b/*,a/x.csv").select("scan_pos", "line_text")
     assert_same_rows(found, enumerate(["near", "far", "near", "far"]))
@@ -128,7 +131,7 @@ def test_a_star_does_not_cross_folders(spark):
 def test_json_requests(spark):
     sound = '{"key": [1], "features": [[2]]}'
     cases = {
-        ' {"features": [[1, 2e0], [3, 4]], "x": {}, "key": [7, 7.5]}\n': [(7, [1, 2]), (7.5, [3, 4])],
+        ' {"features": [[2e0], [3]], "x": {}, "key": [7, 7.5]}\n': [(7, [2]), (7.5, [3])],
         '{"key": [], "features": []}': [],
         '{"key": [1, 2], "features": [[1]]}': "unequal_lengths",
         '{"key": [1, 2], "features": [[1], [1, 2]]}': "uneven_rows",
@@ -138,7 +141,8 @@ def test_json_requests(spark):
         '{"key": [1], "features": [[1e39]]}': "bad_feature",
     }
     spoilt = [None, "", "null", sound[:-1], f"{sound} x", f"{sound},{sound}", f"[{sound}]"]
-    spoilt += [sound.replace(*swap) for swap in [("key", "KEY"), ('"', "'"), ("2", '"2"'), ("2", "NaN")]]
+    swaps = [("key", "KEY"), ('"', "'"), ("2", '"2"'), ("2", "NaN")]
+    spoilt += [sound.replace(*swap) for swap in swaps]
     cases |= dict.fromkeys(spoilt, "unreadable_body")
     assert_unpacked(spark, "predict_json", requests.parse_dense, cases, "example_key", "features")
 

@@ -26,6 +26,8 @@ DENSE = Recipe(
     Schedule(Optimizer("adam", 0.01, decay=0.5, period=10), steps=4, validate_every=2),
 )
 HUGE = replace(DENSE, name="huge", spec=SparseSpec(2**40), network=Network("wide_and_deep", (3, 2)))
+WITHOUT_SLOTS = replace(HUGE, schedule=replace(HUGE.schedule, optimizer=Optimizer("sgd")))
+RESUMED = [(DENSE, "dense"), (HUGE, "sparse"), (WITHOUT_SLOTS, "sparse")]
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +42,8 @@ def sparse(spark):
     rng = np.random.default_rng(0)
     ids = [rng.zipf(1.3, rng.integers(0, 30)) % 200 for _ in range(3000)]
     values = [rng.random(len(row), np.float32) for row in ids]
-    columns = {"feature_ids": ids, "feature_values": values, "label": [int(3 in row) for row in ids]}
+    labels = [int(3 in row) for row in ids]
+    columns = {"feature_ids": ids, "feature_values": values, "label": labels}
     return spark.createDataFrame(pa.table({"id": np.arange(3000)} | columns))
 
 
@@ -48,7 +51,7 @@ def scores(examples, model):
     return score(examples, model).select("id", "logits")
 
 
-@pytest.mark.parametrize(("recipe", "dataset"), [(DENSE, "dense"), (HUGE, "sparse")])
+@pytest.mark.parametrize(("recipe", "dataset"), RESUMED)
 def test_resumed_run_equals_an_unbroken_one(spark, tmp_path, request, recipe, dataset):
     examples, workspace = request.getfixturevalue(dataset), Workspace(spark, tmp_path)
     with workspace.trainer(recipe, examples, None, KEY, resume=True) as broken:
@@ -75,7 +78,8 @@ def test_weights_as_a_table_learn_what_copied_weights_do(sparse, monkeypatch, op
     monkeypatch.setattr(partitioned, "FAN_IN", 2)
     schedule = Schedule(Optimizer(optimizer, 0.5), steps=2, batch_size=None, validate_every=None)
     small = Recipe("a", SparseSpec(200), Network("lr", start="zeros"), schedule)
-    copied, as_table = fit(small, sparse, key=KEY), fit(replace(small, spec=HUGE.spec), sparse, key=KEY)
+    copied = fit(small, sparse, key=KEY)
+    as_table = fit(replace(small, spec=HUGE.spec), sparse, key=KEY)
     assert copied.feature_weights is None and as_table.feature_weights is not None
     assert_same_rows(scores(sparse, as_table), rows_of(scores(sparse, copied)), 1e-12)
 
@@ -122,7 +126,8 @@ def test_checkpoints_can_follow_the_clock(spark, tmp_path, dense):
 def test_nothing_is_exported_from_no_rows_or_after_divergence(dense):
     with pytest.raises(ValueError, match="no usable"):
         fit(DENSE, dense.limit(0), key=KEY)
-    wild = Recipe("wild", DenseSpec(9, None), Network("lr"), Schedule(Optimizer("sgd", 1e9), steps=1))
+    too_fast = Schedule(Optimizer("sgd", 1e9), steps=1)
+    wild = Recipe("wild", DenseSpec(9, None), Network("lr"), too_fast)
     with pytest.raises(FloatingPointError):
         fit(wild, dense, key=KEY)
 
