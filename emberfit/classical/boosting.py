@@ -14,10 +14,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberfit.batches import to_matrix
 from emberfit.classical.decision import Classifier, with_values
+from emberfit.operators.sampling import draw_rows
 from emberfit.specs import DenseSpec
 from emberfit.training.shards import Shard, Shards
 
+_SAMPLED_PER_BIN = 200
+
 
 def fit_adaboost(
     train: DataFrame, spec: DenseSpec, key: Sequence[str], stumps: int = 50, bins: int = 64
@@ -25,12 +29,12 @@ def fit_adaboost(
     """Adds ``margin``: the votes for class 1 minus those for class 0, as a share of all votes."""
     if spec.classes != 2:
         raise ValueError("boosting is offered for two classes")
-    with Shards(train, spec, key) as shards:
+    to_bins = partial(_bins_of, _thresholds(train, key, bins))
+    with Shards(train, spec, key, encode=to_bins) as shards:
         shards.require_rows()
-        thresholds = _thresholds(train, spec.width, bins)
         votes, all_votes = np.zeros((spec.width, bins)), 0.0
         for _ in range(stumps):
-            weights = shards.total(partial(_weigh_bins, thresholds, votes))["weights"]
+            weights = shards.total(partial(_weigh_bins, votes))["weights"]
             feature, answers, error = _best_stump(weights)
             if error >= 0.5:
                 break
@@ -42,7 +46,7 @@ def fit_adaboost(
                 break
 
     def margins(x: np.ndarray) -> np.ndarray:
-        return _lead(votes, _bins_of(thresholds, x))[:, None] / (all_votes or 1.0)
+        return _lead(votes, to_bins(x))[:, None] / (all_votes or 1.0)
 
     def classify(examples: DataFrame) -> DataFrame:
         scored = with_values(examples, "margin", margins).withColumn("margin", F.get("margin", 0))
@@ -51,26 +55,27 @@ def fit_adaboost(
     return classify
 
 
-def _thresholds(train: DataFrame, width: int, bins: int) -> list[np.ndarray]:
-    columns = train.selectExpr(*(f"features[{at}] AS x{at}" for at in range(width)))
-    shares = [place / bins for place in range(1, bins)]
-    return list(map(np.unique, columns.approxQuantile(columns.columns, shares, 0.25 / bins)))
+def _thresholds(train: DataFrame, key: Sequence[str], bins: int) -> list[np.ndarray]:
+    """The candidate splits of each feature: its quantiles in a sample, as for MLlib's trees."""
+    drawn = draw_rows(train, key, _SAMPLED_PER_BIN * bins).select("features").toArrow()
+    shares, columns = np.arange(1, bins) / bins, to_matrix(drawn["features"]).T
+    return [np.unique(np.quantile(values, shares, method="inverted_cdf")) for values in columns]
 
 
-def _bins_of(thresholds: list[np.ndarray], x: np.ndarray) -> list[np.ndarray]:
-    return [np.searchsorted(cuts, values) for cuts, values in zip(thresholds, x.T)]
+def _bins_of(thresholds: list[np.ndarray], x: np.ndarray) -> np.ndarray:
+    return np.array(list(map(np.searchsorted, thresholds, x.T)), np.uint16).T
 
 
-def _lead(votes: np.ndarray, binned: list[np.ndarray]) -> np.ndarray:
+def _lead(votes: np.ndarray, binned: np.ndarray) -> np.ndarray:
     """Each row's votes for class 1 minus its votes for class 0."""
-    return sum(table[places] for table, places in zip(votes, binned))
+    return sum(table.take(places) for table, places in zip(votes, binned.T))
 
 
-def _weigh_bins(thresholds: list[np.ndarray], votes: np.ndarray, shard: Shard) -> dict:
+def _weigh_bins(votes: np.ndarray, shard: Shard) -> dict:
     """The shard's row weights, summed by feature, bin and label."""
-    binned, labels = _bins_of(thresholds, shard.x), shard.y.astype(np.int64)
-    weights = np.exp((0.5 - labels) * _lead(votes, binned))
-    sums = [np.bincount(2 * places + labels, weights, 2 * votes.shape[1]) for places in binned]
+    labels = shard.y.astype(np.int64)
+    weights = np.exp((0.5 - labels) * _lead(votes, shard.x))
+    sums = [np.bincount(2 * places + labels, weights, 2 * votes.shape[1]) for places in shard.x.T]
     return {"weights": np.reshape(sums, (*votes.shape, 2))}
 
 

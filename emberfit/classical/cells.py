@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
+_MAX_OPEN_VALUES = 1 << 22
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -39,23 +44,35 @@ class Cells:
             nodes[moving] = self.lower[at] + (points[moving, self.axis[at]] >= self.cut[at])
         return nodes
 
-    def within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a point's number and a cell that its ball touches, its own cell included."""
-        limits = radii**2 * (1 + 1e-9)
-        owners, nodes, gaps = np.arange(len(points)), np.zeros(len(points), np.int64), 0.0 * points
-        found = [(owners[:0], nodes[:0])]
-        while len(owners):
-            is_cell = self.lower[nodes] == 0
-            found.append((owners[is_cell], nodes[is_cell]))
-            owners, nodes, gaps = owners[~is_cell], nodes[~is_cell], gaps[~is_cell]
-            offsets = points[owners, self.axis[nodes]] - self.cut[nodes]
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(owners)), self.axis[nodes]] = offsets
-            crosses = (far_gaps**2).sum(axis=1) <= limits[owners]
-            near, far = self.lower[nodes] + (offsets >= 0), self.lower[nodes] + (offsets < 0)
-            owners = np.concatenate([owners, owners[crosses]])
-            nodes, gaps = np.concatenate([near, far[crosses]]), np.vstack([gaps, far_gaps[crosses]])
-        return tuple(map(np.concatenate, zip(*found)))
+    def others_within(self, points: np.ndarray, radii: np.ndarray) -> Iterator[Pairs]:
+        """Each point's number with each cell but its own that its ball touches, some at a time."""
+        limits, homes = radii**2 * (1 + 1e-9), self.home(points)
+        # ``gaps`` is how far, along each axis, a point lies outside the box of the node it is at.
+        pending = [(np.arange(len(points)), np.zeros_like(homes), np.zeros_like(points))]
+        while pending:
+            owners, nodes, gaps = pending.pop()
+            if gaps.size > _MAX_OPEN_VALUES and len(owners) > 1:
+                pending += zip(*(np.array_split(part, 2) for part in (owners, nodes, gaps)))
+                continue
+            is_inner = self.lower[nodes] > 0
+            if (is_found := ~is_inner & (nodes != homes[owners])).any():
+                yield owners[is_found], nodes[is_found]
+            if is_inner.any():
+                inner = owners[is_inner], nodes[is_inner], gaps[is_inner]
+                pending.append(self._descend(points, limits, *inner))
+
+    def _descend(self, points, limits, owners, nodes, gaps):
+        """Go to the child on each point's side, and to the other too if that is near enough."""
+        offsets = points[owners, self.axis[nodes]] - self.cut[nodes]
+        far_gaps = gaps.copy()
+        far_gaps[np.arange(len(owners)), self.axis[nodes]] = offsets
+        crosses = (far_gaps**2).sum(axis=1) <= limits[owners]
+        near, far = self.lower[nodes] + (offsets >= 0), self.lower[nodes] + (offsets < 0)
+        return (
+            np.concatenate([owners, owners[crosses]]),
+            np.concatenate([near, far[crosses]]),
+            np.concatenate([gaps, far_gaps[crosses]]),
+        )
 
 
 def _even_cut(points: np.ndarray, fewest: int) -> tuple[int, float] | None:

@@ -19,14 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberfit.batches import Batches, map_batches, to_lists, to_matrix
-from emberfit.classical.cells import Cells
+from emberfit.classical.cells import Cells, Pairs
 from emberfit.classical.decision import Classifier
 from emberfit.operators.joins import apply_beside, look_up
 from emberfit.runtime import cut_lineage, parallelism, ship_library
 from emberfit.specs import DenseSpec
 
 _CELL_VALUES = 1 << 21
-_MIN_CELL_POINTS = 512
+_MIN_CELL_POINTS = 1024
 _SAMPLED_PER_CELL = 64
 _MAX_SAMPLED_VALUES = 1 << 25
 _LEAF_POINTS = 256
@@ -90,7 +90,7 @@ def fit_nearest_neighbours(
 
 def _cut_space(points: DataFrame, width: int, k: int) -> Cells:
     count = points.count()
-    for_the_cores = min(parallelism(points.sparkSession), count // _MIN_CELL_POINTS)
+    for_the_cores = min(4 * parallelism(points.sparkSession), count // _MIN_CELL_POINTS)
     wanted = max(count * width // _CELL_VALUES, for_the_cores, 1)
     size = min(wanted * _SAMPLED_PER_CELL, _MAX_SAMPLED_VALUES // width)
     drawn = points.select("features").sample(min(1.0, size / max(count, 1)), seed=0).toArrow()
@@ -112,11 +112,9 @@ def _vectors(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _probe_other_cells(cells: Cells, slack: float, batches: Batches) -> Batches:
     for batch in batches:
-        queries = _vectors(batch["features"])
-        owners, reached = cells.within(queries, batch["radius"].to_numpy() / slack)
-        is_other = reached != cells.home(queries)[owners]
-        probes = batch.take(owners[is_other])
-        yield pa.record_batch([reached[is_other], *probes.columns], schema=_PROBES)
+        queries, radii = _vectors(batch["features"]), batch["radius"].to_numpy()
+        for owners, reached in cells.others_within(queries, radii / slack):
+            yield pa.record_batch([reached, *batch.take(owners).columns], schema=_PROBES)
 
 
 def _search_cell(probes: pa.Table, held: pa.Table, k: int, slack: float) -> pa.Table:
@@ -140,7 +138,7 @@ def _search_cell(probes: pa.Table, held: pa.Table, k: int, slack: float) -> pa.T
 
 def _candidates(
     queries: np.ndarray, radii: np.ndarray, points: np.ndarray, k: int, slack: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+) -> Iterator[Pairs]:
     """Pairs of query and point numbers that include the nearest, by the same search in small."""
     leaves = Cells.around(points, most=_LEAF_POINTS, fewest=k)
     members = dict(_grouped(leaves.home(points), np.arange(len(points))))
@@ -156,9 +154,8 @@ def _candidates(
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         chunk = np.arange(start, min(start + _QUERIES_AT_ONCE, len(queries)))
         yield from visit(chunk, homes[chunk])
-        places, reached = leaves.within(queries[chunk], radii[chunk] / slack)
-        is_other = reached != homes[chunk[places]]
-        yield from visit(chunk[places[is_other]], reached[is_other])
+        for places, reached in leaves.others_within(queries[chunk], radii[chunk] / slack):
+            yield from visit(chunk[places], reached)
 
 
 def _close_pairs(queries: np.ndarray, radii: np.ndarray, points: np.ndarray, k: int):

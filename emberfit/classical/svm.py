@@ -20,7 +20,7 @@ from emberfit.batches import to_matrix
 from emberfit.classical.decision import Classifier, with_values
 from emberfit.functions.logits import predicted_class
 from emberfit.models.inputs import row_slices
-from emberfit.operators.ordering import random_bits
+from emberfit.operators.sampling import draw_rows
 from emberfit.specs import DenseSpec
 from emberfit.training.shards import Shard, Shards
 
@@ -36,7 +36,7 @@ def fit_linear_svm(
     train: DataFrame, spec: DenseSpec, key: Sequence[str], c: float = 0.025
 ) -> Classifier:
     """A machine on the unscaled features."""
-    return _fit(train, spec, key, c, lambda x: x, spec.width)
+    return _fit(train, spec, key, c, lambda x: x, np.eye(spec.width))
 
 
 def fit_rbf_svm(
@@ -50,37 +50,50 @@ def fit_rbf_svm(
 ) -> Classifier:
     """A machine with the kernel ``exp(-gamma * |x - y|^2)``, approximated by the Nystroem method.
 
-    A few rows, drawn by the seed, span the space in which the machine is sought. All rows then
-    take part in finding it.
+    About ``landmarks`` rows, drawn by the seed, span the space in which the machine is sought. All
+    rows then take part in finding it.
     """
-    drawn = train.orderBy(random_bits(key, seed)).select("features").limit(landmarks).toArrow()
+    drawn = draw_rows(train, key, landmarks, seed).select("features").toArrow()
     centres = np.unique(to_matrix(drawn["features"], spec.width).astype(np.float64), axis=0)
 
     def kernel(x: np.ndarray) -> np.ndarray:
         squared = (x * x).sum(axis=1)[:, None] + (centres * centres).sum(axis=1) - 2 * x @ centres.T
-        return np.exp(-gamma * np.maximum(squared, 0))
+        # The upper clip keeps far-off rows from giving subnormal numbers, which are very slow.
+        return np.exp(-np.clip(gamma * squared, 0, 100))
 
     strengths, directions = np.linalg.eigh(kernel(centres))
-    kept = strengths > 1e-8
-    whitening = directions[:, kept] / np.sqrt(strengths[kept])
-    return _fit(train, spec, key, c, lambda x: kernel(x) @ whitening, int(kept.sum()))
+    kept = strengths > 1e-6
+    return _fit(train, spec, key, c, kernel, directions[:, kept] / np.sqrt(strengths[kept]))
 
 
 def _fit(
-    train: DataFrame, spec: DenseSpec, key: Sequence[str], c: float, expand: Expand, width: int
+    train: DataFrame,
+    spec: DenseSpec,
+    key: Sequence[str],
+    c: float,
+    expand: Expand,
+    basis: np.ndarray,
 ) -> Classifier:
+    """Fit linear machines to the features ``expand(x) @ basis``.
+
+    The basis is applied to the sums rather than to every row.
+    """
     targets = np.arange(spec.classes) if spec.classes > 2 else np.array([1])
-    penalty = np.diag([1.0] * width + [0.0])
-    machines, best = np.zeros((len(targets), width + 1)), np.inf
+    penalty = np.diag([1.0] * basis.shape[1] + [0.0])
+    basis = np.pad(basis, (0, 1))
+    basis[-1, -1] = 1
+    weights, best = np.zeros((len(targets), len(penalty))), np.inf
     with Shards(train, spec, key) as shards:
         shards.require_rows()
         for _ in range(_MAX_PASSES):
-            sums = shards.total(partial(_majorise, expand, targets, machines))
-            objective = (machines[:, :-1] ** 2).sum() / 2 + c * sums["hinge"]
-            machines = np.linalg.solve(penalty + c * sums["squares"], c * sums["pull"])[:, :, 0]
+            sums = shards.total(partial(_majorise, expand, targets, weights @ basis.T))
+            objective = (weights[:, :-1] ** 2).sum() / 2 + c * sums["hinge"]
+            squares, pull = basis.T @ sums["squares"] @ basis, basis.T @ sums["pull"]
+            weights = np.linalg.solve(penalty + c * squares, c * pull)[:, :, 0]
             if objective > (1 - _TOLERANCE) * best:
                 break
             best = objective
+    machines = weights @ basis.T
 
     def classify(examples: DataFrame) -> DataFrame:
         scored = with_values(examples, "margins", lambda x: _design(expand, x) @ machines.T)
@@ -104,6 +117,7 @@ def _majorise(expand: Expand, targets: np.ndarray, machines: np.ndarray, shard:
         slack = 1 - signs * (machines @ design.T)
         reach = np.maximum(np.abs(slack), _MIN_SLACK)
         sums["hinge"] += np.maximum(slack, 0).sum()
-        sums["squares"] += (design.T / (2 * reach[:, None])) @ design
+        weighted = (design * root[:, None] for root in (2 * reach) ** -0.5)
+        sums["squares"] += np.stack([scaled.T @ scaled for scaled in weighted])
         sums["pull"] += ((signs * (1 + reach) / (2 * reach)) @ design)[:, :, None]
     return sums

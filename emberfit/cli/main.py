@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 import emberfit
 from emberfit.cli import data, models, streams
+from emberfit.models.model import ModelNotFound
+from emberfit.operators.conform import BadExample
 from emberfit.runtime import build_session
 
 
@@ -27,4 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(emberfit.__name__).setLevel(logging.INFO)
-    return options.run(SparkSession.getActiveSession() or build_session(), options) or 0
+    try:
+        return options.run(SparkSession.getActiveSession() or build_session(), options) or 0
+    except (BadExample, FileExistsError, FileNotFoundError, ModelNotFound) as refusal:
+        raise SystemExit(f"emberfit: {refusal}") from refusal

@@ -17,6 +17,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def fields_once(struct: Column) -> Column:
+    """Select the fields of a costly struct so that it is computed once per row.
+
+    They come out of a generator, which Catalyst does not push filters through. It would otherwise
+    paste the whole expression into a later filter, once for each field that the filter mentions.
+    """
+    return F.inline(F.array(struct))
+
+
 def doubles(values: Sequence[float]) -> Column:
     """A constant array of one or more doubles, built in one call to the JVM however long it is."""
     text = ",".join(repr(float(value)) for value in values)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +22,16 @@ def conform(examples: DataFrame, specs: Mapping[str, Spec]) -> DataFrame:
     A missing class is 0, a fractional one is cut toward zero, and missing sparse lists are empty.
     Bad rows stay as they came, so that they can be looked into.
     """
-    status, label = F, F
-    for name, spec in specs.items():
-        is_member = F.col("dataset") == name
-        status = status.when(is_member, _status(spec))
-        label = label.when(is_member & is_ok(), _label(spec))
-    tidy = {"label": label.otherwise(F.col("label")).cast(examples.schema["label"].dataType)}
-    for name in set(SparseSpec.feature_columns) & set(examples.columns):
-        tidy[name] = F.when(is_ok(), or_empty(name)).otherwise(F.col(name))
-    return examples.withColumn("status", status.otherwise("unknown_dataset")).withColumns(tidy)
+
+    def by_dataset(value_for: Callable[[Spec], Column]) -> Column:
+        dataset = F.col("dataset")
+        return F.coalesce(*(F.when(dataset == name, value_for(specs[name])) for name in specs))
+
+    status = F.coalesce(by_dataset(_status), F.lit("unknown_dataset"))
+    tidy = {name: or_empty(name) for name in SparseSpec.feature_columns if name in examples.columns}
+    tidy["label"] = by_dataset(_label).cast(examples.schema["label"].dataType)
+    if_ok = {name: F.when(is_ok(), value).otherwise(F.col(name)) for name, value in tidy.items()}
+    return examples.withColumn("status", status).withColumns(if_ok)
 
 
 def require_all_ok(checked: DataFrame) -> None:

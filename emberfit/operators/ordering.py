@@ -7,9 +7,9 @@ stretch goes through a window over the whole group.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ from emberfit.functions.arrays import doubles
 from emberfit.runtime import task_count
 
 _BUCKETS_PER_TASK = 4
+_SAMPLED_PER_BUCKET = 8
 
 
 def running_totals(
@@ -89,12 +90,16 @@ def random_bits(key: Sequence[str], seed: int) -> Column:
 def quantile_bucket(df: DataFrame, value: Column) -> Column:
     """A bucket that rises with a numeric ``value`` and holds about equally many rows of ``df``.
 
-    This takes one pass over the value. Results never depend on where the cuts fall.
+    The cuts come from a sample of fixed size, and results never depend on where they fall. The
+    sample is one random row from each of so many random groups: that takes one pass and, unlike a
+    quantile sketch, no single task that merges every partition's summary.
     """
-    count, value = _bucket_count(df), value.cast("double")
-    shares = [place / count for place in range(1, count)]
-    quantiles = df.select(value.alias("value")).approxQuantile("value", shares, 0.25 / count)
-    return _cuts_passed(value, sorted(set(filter(math.isfinite, quantiles))) or [0.0])
+    value, size = value.cast("double"), _SAMPLED_PER_BUCKET * _bucket_count(df)
+    draws = df.select(value.alias("value"), F.rand(seed=0).alias("draw"))
+    groups = draws.groupBy(F.floor(F.col("draw") * size))
+    sample = groups.agg(F.min_by("value", "draw").alias("value")).toArrow()["value"].to_numpy()
+    cuts = np.unique(np.sort(sample[np.isfinite(sample)])[::_SAMPLED_PER_BUCKET])
+    return _cuts_passed(value, cuts.tolist() or [0.0])
 
 
 def _bucket_count(df: DataFrame) -> int:

@@ -25,8 +25,7 @@ def split_by_hash(
     No shuffle is needed, and a row keeps its side when others come and go.
     """
     _require_share(fraction)
-    uniform = F.shiftrightunsigned(random_bits(key, seed), 11) / float(1 << 53)
-    return df.withColumn("side", _side(uniform < fraction))
+    return df.withColumn("side", _side(_uniform(key, seed) < fraction))
 
 
 def split_exactly(
@@ -39,6 +38,11 @@ def split_exactly(
     return shuffled.withColumn("side", _side(F.col("shuffled_pos") < train_rows)).drop("_rows")
 
 
+def draw_rows(df: DataFrame, key: Sequence[str], size: int, seed: int = 0) -> DataFrame:
+    """About ``size`` random rows, however many there are; all of them if there are fewer."""
+    return df.where(_uniform(key, seed) < size / max(df.count(), 1))
+
+
 def repeat_epochs(df: DataFrame, epochs: int) -> DataFrame:
     """Every row once for each ``epoch`` from 0."""
     if epochs < 1:
@@ -88,6 +92,10 @@ def _cut(df: DataFrame, place: Column, size: int) -> DataFrame:
     return df.withColumns({"batch_no": batch_no, "slot": (place % size).cast("int")})
 
 
+def _uniform(key: Sequence[str], seed: int) -> Column:
+    return F.shiftrightunsigned(random_bits(key, seed), 11) / float(1 << 53)
+
+
 def _side(is_train: Column) -> Column:
     return F.when(is_train, TRAIN).otherwise(TEST)
 

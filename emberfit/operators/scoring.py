@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from emberfit.batches import to_lists
+from emberfit.functions.arrays import fields_once
 from emberfit.models.inputs import to_inputs
 from emberfit.models.model import Model, row_column
 from emberfit.models.network import INPUT_MATRICES, input_width, log_softmax, predict
@@ -89,8 +90,7 @@ def select_two_class(scored: DataFrame, *leading: Column | str) -> DataFrame:
 def _with_scores(examples: DataFrame, compute, *leading: str) -> DataFrame:
     ship_library(examples.sparkSession)
     scores = F.arrow_udf(compute, from_arrow_schema(_SCORES))
-    scored = examples.withColumn("_scores", scores(*leading, *feature_columns(examples)))
-    return scored.select("*", "_scores.*").drop("_scores")
+    return examples.select("*", fields_once(scores(*leading, *feature_columns(examples))))
 
 
 def _scores(model: Model, columns: list[pa.Array]) -> pa.StructArray:

@@ -88,13 +88,11 @@ def split_to_train_test_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse examples as LIBSVM text, in one folder per dataset and split."""
-    folder = scratch_folder(spark, "libsvm")
     examples = spread(read_table(spark, data_dir, "sparse_examples"))
-    write_libsvm(examples, folder, partition_by=["dataset", "split"])
-    lines = spark.read.schema("value string, dataset string, split string").text(folder)
-    parsed = LibsvmLayout().parse(lines.withColumn("line_text", F.col("value")))
+    lines = write_libsvm(examples, scratch_folder(spark, "libsvm"), ["dataset", "split"])
+    parsed = LibsvmLayout().parse(lines.withColumn("written", F.col("line_text")))
     return parsed.selectExpr(
-        "dataset", "split", "value AS line_text", "label", "feature_ids", "feature_values"
+        "dataset", "split", "written AS line_text", "label", "feature_ids", "feature_values"
     )
 
 

@@ -32,8 +32,9 @@ from emberfit.training.trainer import Trainer
 
 _DENSE = Schedule(Optimizer("adam", 0.003), steps=10, min_updates=40, max_updates=200)
 _RECURRENT = replace(_DENSE, optimizer=Optimizer("adam", 0.01), steps=3, batch_size=128)
-_SPARSE = replace(_DENSE, optimizer=Optimizer("adagrad", 0.05), min_updates=25)
-_HUGE_SPARSE = replace(_SPARSE, optimizer=Optimizer("adagrad", 0.1), steps=3)
+_SPARSE = replace(_DENSE, min_updates=25)
+_HUGE_LINEAR = replace(_SPARSE, optimizer=Optimizer("adagrad", 0.1), steps=3)
+_HUGE_DEEP = replace(_SPARSE, optimizer=Optimizer("momentum", 0.03), steps=3)
 _SCANS = replace(_DENSE, optimizer=Optimizer("adam", 0.01), batch_size=16, min_updates=10)
 _SCAN_SIDE = 64
 _STALLED_GAIN = 0.05
@@ -122,7 +123,7 @@ def train_sparse_with_batch_norm(spark: SparkSession, data_dir: str) -> DataFram
 
 def train_sparse_wide_and_deep(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear model plus layers 128-32-8 over the 2^40 advert ids, with a table of weights."""
-    return _from_table(spark, data_dir, "advert", Network("wide_and_deep"), _HUGE_SPARSE)
+    return _from_table(spark, data_dir, "advert", Network("wide_and_deep"), _HUGE_DEEP)
 
 
 def train_scan_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +166,7 @@ def libsvm_to_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the advert LIBSVM files, by way of TFRecord, to the predictions of a linear model."""
     layout = LibsvmLayout("float", skip_bare_tokens=True)
     lines = _split_files(spark, data_dir, "text_lines", "data/advert/{}/**.libsvm")
-    return _walk_through(Recipe("advert_lr", ADVERT, Network("lr"), _HUGE_SPARSE), layout, lines)
+    return _walk_through(Recipe("advert_lr", ADVERT, Network("lr"), _HUGE_LINEAR), layout, lines)
 
 
 def _split_files(spark: SparkSession, data_dir: str, table: str, pattern: str) -> list[DataFrame]:

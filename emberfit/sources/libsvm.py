@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberfit import storage
 from emberfit.functions.arrays import all_finite, all_present, is_finite, or_empty
 from emberfit.functions.text import BLANK, INTEGER, NOT_BLANK, NUMBER, matches, parse_label
 from emberfit.sources.quarantine import first_failure, settle
@@ -71,8 +72,18 @@ def libsvm_line(label: Column, ids: Column, values: Column) -> Column:
     return F.concat_ws(" ", label, entries)
 
 
-def write_libsvm(examples: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the writable examples to a new folder, in one subfolder per ``partition_by`` value."""
+def write_libsvm(examples: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write the writable examples to a new folder, in one subfolder per ``partition_by`` value.
+
+    Returns the stored lines as ``line_text``, with those columns as text.
+    """
+    spark = examples.sparkSession
+    folder = storage.resolve(spark, folder)
     line = libsvm_line(F.col("label"), F.col("feature_ids"), F.col("feature_values"))
     lines = examples.where(is_writable()).select(*partition_by, line.alias("value"))
     lines.write.partitionBy(*partition_by).text(folder)
+
+    as_text = lines.select([F.col(name).cast("string") for name in lines.columns])
+    has_files = any(not name.startswith(("_", ".")) for name in storage.list_folder(folder))
+    stored = spark.read.schema(as_text.schema).text(folder) if has_files else as_text.limit(0)
+    return stored.withColumnRenamed("value", "line_text")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberfit import storage
+from emberfit.functions.arrays import fields_once
 from emberfit.runtime import cached
 
 log = logging.getLogger(__name__)
@@ -33,10 +34,8 @@ ACCEPTED, REJECTED, DAMAGED = "accepted", "rejected", "damaged"
 
 def first_failure(**checks: Column) -> Column:
     """A status: the name of the first check that does not hold, or ``ok``. Null does not hold."""
-    status = F
-    for reason, holds in checks.items():
-        status = status.when(~holds.eqNullSafe(True), reason)
-    return status.otherwise(OK)
+    failures = (F.when(~holds.eqNullSafe(True), reason) for reason, holds in checks.items())
+    return F.coalesce(*failures, F.lit(OK))
 
 
 def is_ok() -> Column:
@@ -55,9 +54,7 @@ def settle(checked: DataFrame, parsed: list[str], raw: str | None = None) -> Dat
     columns = {"status": F.col("status")} | {name: F.when(is_ok(), F.col(name)) for name in parsed}
     if raw:
         columns[raw] = F.when(~is_ok(), F.col(raw))
-    # The results come out of a generator, which Catalyst does not push filters through. It would
-    # otherwise paste the whole parser into a filter once for each mention of a parsed column.
-    results = F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    results = fields_once(F.struct(*(value.alias(name) for name, value in columns.items())))
     others = [name for name in checked.columns if name not in columns]
     return checked.select(*others, results).select(checked.columns)
 
@@ -102,10 +99,10 @@ def write_checked(checked: DataFrame, folder: str, options: dict | None = None)
     folder = storage.resolve(spark, folder)
     rows = with_outcome(checked)
     rows.write.options(**(options or {})).partitionBy("outcome").parquet(folder)
-    written = storage.list_folder(folder)
+    written, place = storage.list_folder(folder), storage.once_published(folder)
     for outcome, level in {REJECTED: logging.INFO, DAMAGED: logging.WARNING}.items():
         if f"outcome={outcome}" in written:
-            log.log(level, "%s input is listed in %s/outcome=%s", outcome, folder, outcome)
+            log.log(level, "%s input is listed in %s/outcome=%s", outcome, place, outcome)
     return CheckedTable(spark.read.schema(rows.schema).parquet(folder))
 
 

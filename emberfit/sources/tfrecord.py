@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberfit.batches import to_lists
 from emberfit.functions.arrays import is_finite, or_empty
 from emberfit.sources.files import write_ordered_files, write_shards, write_whole_files
 from emberfit.sources.frames import frame
-from emberfit.sources.messages import encode_examples, parser
+from emberfit.sources.messages import VALUE_TYPES, FeatureColumn, encode_examples, parser
 from emberfit.sources.quarantine import check_further, is_ok, settle
 from emberfit.sources.records import read_records
 from emberfit.specs import DenseSpec, SparseSpec, Spec, feature_columns
@@ -28,8 +26,6 @@ _STORED_NAMES = {
     "feature_ids": "ids",
     "feature_values": "values",
 }
-_VALUE_TYPES = {"bytes": pa.binary(), "float": pa.float32(), "int64": pa.int64()}
-_ABSENT, _MISTYPED = -1, -2
 
 
 def read_features(files: DataFrame, declared: dict[str, tuple[str, str]], **options) -> DataFrame:
@@ -42,7 +38,7 @@ def read_features(files: DataFrame, declared: dict[str, tuple[str, str]], **opti
     """
     fields = {"decoded": pa.bool_()}
     for column, (_, kind) in declared.items():
-        fields |= {column: pa.list_(_VALUE_TYPES[kind]), f"{column}_mistyped": pa.bool_()}
+        fields |= {column: pa.list_(VALUE_TYPES[kind]), f"{column}_mistyped": pa.bool_()}
     decode = partial(_decode, list(declared.values()))
     return read_records(files, decode, pa.schema(fields), **options)
 
@@ -145,25 +141,11 @@ def _single_label(optional: bool) -> Column:
 
 
 def _decode(declared: list[tuple[str, str]], payloads: list[bytes | None]) -> list[pa.Array]:
-    parse = parser("Example")
-    decoded = []
-    columns = [(name, kind, [], []) for name, kind in declared]
-    for example in map(parse, payloads):
+    decoded, columns = [], [(name, FeatureColumn(kind)) for name, kind in declared]
+    for example in map(parser("Example"), payloads):
         decoded.append(example is not None)
         stored = {} if example is None else example.features.feature
-        for name, kind, values, lengths in columns:
-            feature = stored.get(name)
-            stored_kind = None if feature is None else feature.WhichOneof("kind")
-            if stored_kind == kind:
-                found = getattr(feature, kind).value[:]
-                values += found
-                lengths.append(len(found))
-            else:
-                lengths.append(_MISTYPED if stored_kind else _ABSENT)
-
-    arrays = [pa.array(decoded, pa.bool_())]
-    for _, kind, values, lengths in columns:
-        counts = np.array(lengths, np.int64)
-        lists = to_lists(pa.array(values, _VALUE_TYPES[kind]), counts.clip(0), counts < 0)
-        arrays += [lists, pa.array(counts == _MISTYPED)]
-    return arrays
+        for name, column in columns:
+            column.add(stored.get(name))
+    arrays = (array for _, column in columns for array in column.finish())
+    return [pa.array(decoded, pa.bool_()), *arrays]

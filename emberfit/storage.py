@@ -23,6 +23,7 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CAN_RENAME_FOLDERS = ("local", "hdfs")
+_STAGING_PREFIX = "_staging-"
 
 
 def resolve(spark: SparkSession, path: str) -> str:
@@ -95,7 +96,7 @@ def replace_file(location: str) -> Iterator[pa.NativeFile]:
 @contextmanager
 def staging_folder(parent: str) -> Iterator[str]:
     """A new hidden folder in ``parent`` that lasts as long as the block."""
-    folder = f"{parent}/_staging-{unique_name()}"
+    folder = f"{parent}/{_STAGING_PREFIX}{unique_name()}"
     system, path = _open(folder)
     system.create_dir(path)
     try:
@@ -113,14 +114,20 @@ def publish_folder(folder: str, *, over_unfinished: bool = False) -> Iterator[st
     """
     if is_finished(folder) or (list_folder(folder) and not over_unfinished):
         raise FileExistsError(f"{folder} already holds a result")
-    with staging_folder(folder.rpartition("/")[0]) as staging:
-        draft = f"{staging}/draft"
+    parent, _, name = folder.rpartition("/")
+    with staging_folder(parent) as staging:
+        draft = f"{staging}/{name}"
         yield draft
         with replace_file(f"{draft}/{FINISHED_MARKER}"):
             pass
         _move_folder(draft, folder)
 
 
+def once_published(location: str) -> str:
+    """Where something in a draft of :func:`publish_folder` will be found."""
+    return re.sub(f"/{_STAGING_PREFIX}[^/]*", "", location)
+
+
 def _move_folder(source: str, target: str) -> None:
     system, source_path = _open(source)
     target_path = _open(target)[1]

@@ -34,15 +34,16 @@ def compare_optimizers(
             variant: {name: optimizer.new_stack(values) for name, values in start.items()}
             for variant, optimizer in optimizers.items()
         }
-        for step in range(recipe.schedule.steps + 1):
-            weights = {variant: weights_of(state) for variant, state in states.items()}
-            results = _evaluate(recipe, weights, shards, step)
-            for variant, (_, gradients) in results.items():
+        weights = dict.fromkeys(optimizers, start)
+        for step in range(recipe.schedule.steps):
+            for variant, (_, gradients) in _evaluate(recipe, weights, shards, step).items():
                 update, state = optimizers[variant].update, states[variant]
                 state |= {name: update(state[name], gradients[name], step) for name in gradients}
+                weights[variant] = weights_of(state)
+        final = _evaluate(recipe, weights, shards, recipe.schedule.steps)
     return {
-        variant: (Model(recipe.name, recipe.network.kind, weights[variant]), results[variant][0])
-        for variant in optimizers
+        variant: (Model(recipe.name, recipe.network.kind, weights[variant]), loss)
+        for variant, (loss, _) in final.items()
     }
 
 

@@ -53,6 +53,7 @@ class Shards:
     holds about ``shard_values`` feature values at most.
 
     With ``own_columns``, a sparse shard numbers its columns by its own sorted ``feature_nos``.
+    ``encode`` is applied to the inputs once, before they are cached.
 
     Attributes:
         rows: The number of examples.
@@ -69,6 +70,7 @@ class Shards:
         *,
         shard_values: int = SHARD_VALUES,
         own_columns: bool = False,
+        encode: Callable[[Inputs], Inputs] = lambda x: x,
     ) -> None:
         features = spec.feature_columns
         sizes = examples.agg(F.count("*"), F.sum(F.array_size(features[0]))).first()
@@ -84,7 +86,7 @@ class Shards:
             x = to_inputs([rows[name] for name in features], spec.width)
             y = to_matrix(labels) if pa.types.is_list(labels.type) else labels.to_numpy()
             feature_nos, x = x.compact() if own_columns else (None, x)
-            content = pickle.dumps(Shard(number, x, y))
+            content = pickle.dumps(Shard(number, encode(x), y))
             return pa.table([[number], [feature_nos], [content]], schema=_PACKED)
 
         shard_no = F.pmod(F.xxhash64(*key), self.count)

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LinearSVC
 
-from emberfit.classical import gaussian
+from emberfit.classical import cells, gaussian
 from emberfit.classical.boosting import fit_adaboost
 from emberfit.classical.neighbours import fit_nearest_neighbours
 from emberfit.classical.svm import fit_linear_svm
@@ -42,6 +42,21 @@ def test_neighbours_are_exact_among_copies_ties_and_far_queries(spark):
     assert_same_rows(found.selectExpr("id", "neighbours.id AS ids", "prediction"), expected)
 
 
+def test_cells_are_found_the_same_in_small_steps(monkeypatch):
+    points = np.random.default_rng(0).normal(size=(200, 3))
+    tree = cells.Cells.around(points, most=10, fewest=2)
+
+    def touched():
+        found = tree.others_within(points, np.full(200, 0.8))
+        return sorted(pair for pairs in found for pair in zip(*pairs))
+
+    at_once, homes = touched(), tree.home(points)
+    near = np.argwhere(np.linalg.norm(points[:, None] - points, axis=2) <= 0.8)
+    assert {(a, homes[b]) for a, b in near if homes[a] != homes[b]} <= set(at_once)
+    monkeypatch.setattr(cells, "_MAX_OPEN_VALUES", 50)
+    assert touched() == at_once
+
+
 def test_neighbours_from_one_training_row_and_from_none(spark):
     train, asked = examples(spark, [[0, 0]], [1]), examples(spark, [[3, 4]], [0])
     found = fit_nearest_neighbours(train, PLANE, "id")(asked)

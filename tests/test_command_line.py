@@ -5,8 +5,6 @@ import pytest
 
 from emberfit.cli.main import main
 from emberfit.jobs.train import Workspace
-from emberfit.models.model import ModelNotFound
-from emberfit.operators.conform import BadExample
 from emberfit.sources.requests import REQUEST_SCHEMA
 from emberfit.streaming.monitoring import LatestMetrics
 from tests.support import scans, wire
@@ -76,7 +74,7 @@ def test_a_large_file_is_converted_in_pieces_but_in_order(spark, tmp_path, run,
 def test_shards_are_published_once(tmp_path, run, write):
     write("in/a.libsvm", "1.5 3:1 note\n0\n1 x:1\n")
     run("libsvm-to-shards @in @out")
-    with pytest.raises(FileExistsError):
+    with pytest.raises(SystemExit, match="already holds a result"):
         run("libsvm-to-shards @in @out")
     records = stored(*(tmp_path / "out").glob("*.tfrecords"))
     assert sorted(record["label"] for record in records) == [("float", [0]), ("float", [1.5])]
@@ -121,7 +119,7 @@ def test_scans_are_converted_and_trained_on(spark, tmp_path, run, write):
 
 
 def test_dense_model_from_records_to_answers(spark, tmp_path, run, grades, capfd):
-    with pytest.raises(ModelNotFound):
+    with pytest.raises(SystemExit, match="no complete checkpoint"):
         run("dense @work --mode export")
     run("csv-to-tfrecords @text @records")
     run("dense @work --width 2 --train @records --validation @records/* --steps 3 --rate 0.1")
@@ -166,7 +164,7 @@ def test_one_baseline_is_chosen_by_its_index(run, grades, capfd):
 def test_strict_conforming_writes_nothing_if_a_row_is_bad(spark, tmp_path, run):
     rows = [("a", [1.0], 1.0), ("a", [], 1.0)]
     spark.createDataFrame(rows, ["dataset", "features", "label"]).write.parquet(f"{tmp_path}/in")
-    with pytest.raises(BadExample):
+    with pytest.raises(SystemExit, match="wrong_width"):
         run("conform-examples @in @out a:1:2 --strict")
     assert not (tmp_path / "out").exists()
     run("conform-examples @in @out a:1:2")
