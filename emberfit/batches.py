@@ -63,6 +63,12 @@ def to_binaries(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, cuts, content])
 
 
+def byte_ranges(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.BinaryArray:
+    """Some ranges of ``data``, which must be in order and must not overlap."""
+    cuts = np.concatenate(([0], np.column_stack((starts, stops)).ravel()))
+    return to_binaries(data, cuts).take(np.arange(1, len(cuts) - 1, 2))
+
+
 def flat_bytes(binaries: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of :func:`to_binaries`."""
     _, cuts, content = binaries.buffers()

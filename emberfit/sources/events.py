@@ -45,10 +45,10 @@ def _with_run_name(files: DataFrame, folder: str) -> DataFrame:
     return relative_to(files, folder).withColumn("run_name", run_name)
 
 
-def _decode(payloads: list[bytes | None]) -> list[pa.Array]:
+def _decode(payloads: pa.BinaryArray) -> list[pa.Array]:
     rows = [
         None if event is None else (event.wall_time, event.step, _scalars(event))
-        for event in map(parser("Event"), payloads)
+        for event in map(parser("Event"), payloads.to_pylist())
     ]
     return pa.array(rows, pa.struct(_EVENT)).flatten()
 

@@ -7,105 +7,133 @@ checksum of the payload (4), all little-endian. Nothing after a damaged frame ca
 from __future__ import annotations
 
 import struct
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from emberfit.batches import flat_bytes, to_binaries
+from emberfit.batches import byte_ranges, flat_bytes, offsets_of, to_binaries
 from emberfit.sources.checksum import masked_crc32c
 from emberfit.sources.quarantine import BAD_LENGTH_CHECKSUM, BAD_PAYLOAD_CHECKSUM, OK, TRUNCATED
 
-_LENGTH = struct.Struct("<Q")
-_HEADER_BYTES = 12
-_FRAMING_BYTES = 16
+_HEADER = struct.Struct("<QI")
+_LENGTH_BYTES = 8
+_CHECKSUM_BYTES = 4
+_HEADER_BYTES = _HEADER.size
+_FRAMING_BYTES = _HEADER_BYTES + _CHECKSUM_BYTES
 _SEARCH_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
 class Stretch:
-    """Consecutive sound frames of a file, and the ``status`` of what comes after them."""
+    """Consecutive frames of a file, the size of each, and the ``status`` of what follows them."""
 
     data: bytes
-    bounds: list[int]
+    sizes: list[int]
     status: str
 
     @property
     def count(self) -> int:
-        return len(self.bounds) - 1
+        return len(self.sizes)
 
-    @property
-    def size(self) -> int:
-        return self.bounds[-1]
-
-    def payloads(self) -> list[bytes]:
-        spans = zip(self.bounds, self.bounds[1:])
-        return [self.data[start + _HEADER_BYTES : stop - 4] for start, stop in spans]
+    def head(self, count: int, status: str = OK) -> Stretch:
+        """Only the first frames."""
+        return Stretch(self.data[: sum(self.sizes[:count])], self.sizes[:count], status)
 
 
 def frame(payloads: pa.BinaryArray) -> pa.BinaryArray:
     """Each payload in its frame."""
     data, offsets = flat_bytes(payloads)
     lengths, places = np.diff(offsets), np.arange(len(offsets))
-    headers = lengths.astype("<u8").view(np.uint8)
-    length_sums = masked_crc32c(headers, 8 * places[:-1], np.full(len(lengths), 8))
-    payload_sums = masked_crc32c(data, offsets[:-1], lengths)
     return pc.binary_join_element_wise(
-        to_binaries(headers, 8 * places),
-        to_binaries(length_sums, 4 * places),
+        to_binaries(lengths.astype("<u8"), _LENGTH_BYTES * places),
+        to_binaries(_length_checksums(lengths), _CHECKSUM_BYTES * places),
         payloads,
-        to_binaries(payload_sums, 4 * places),
+        to_binaries(masked_crc32c(data, offsets[:-1], lengths), _CHECKSUM_BYTES * places),
         b"",
     )
 
 
 def read_stretch(stream: pa.NativeFile, start: int = 0, stop: int | None = None) -> Stretch:
-    """Read the frames that begin from ``start``, itself the start of one, to before ``stop``."""
+    """Read the frames that begin from ``start``, itself the start of one, to before ``stop``.
+
+    Their lengths are verified here. Their payloads are left to :func:`check_payloads`.
+    """
     available = stream.size() - start
     span = available if stop is None else min(stop - start, available)
     data = stream.read_at(min(span + _HEADER_BYTES, available), start)
+    sizes, status = _frame_sizes(data, span, available)
+    size = sum(sizes)
+    if size > len(data):
+        data += stream.read_at(size - len(data), start + len(data))
+    return Stretch(data[:size], sizes, status)
+
 
-    bounds, place, last_start = [0], 0, min(span - 1, available - _HEADER_BYTES)
-    while place <= last_start:
-        place += _LENGTH.unpack_from(data, place)[0] + _FRAMING_BYTES
-        bounds.append(place)
-    status = TRUNCATED if place < span else OK
-
-    # Each later test looks only at frames before the fault found so far, so the earliest wins.
-    fault = _first_mismatch(data, np.array(bounds[:-1], np.int64), np.full(len(bounds) - 1, 8))
-    if fault is not None:
-        bounds, status = bounds[: fault + 1], BAD_LENGTH_CHECKSUM
-    elif bounds[-1] > available:
-        bounds, status = bounds[:-1], TRUNCATED
-    if bounds[-1] > len(data):
-        data += stream.read_at(bounds[-1] - len(data), start + len(data))
-    edges = np.array(bounds, np.int64)
-    fault = _first_mismatch(data, edges[:-1] + _HEADER_BYTES, np.diff(edges) - _FRAMING_BYTES)
-    if fault is not None:
-        bounds, status = bounds[: fault + 1], BAD_PAYLOAD_CHECKSUM
-    return Stretch(data, bounds, status)
+def check_payloads(stretches: Sequence[Stretch]) -> list[Stretch]:
+    """End each stretch before its first spoilt payload. Many small files cost no more than one."""
+    data, starts, stops = _payload_ranges(stretches)
+    spoilt = np.flatnonzero(~_checksums_match(data, starts, stops))
+    firsts = offsets_of([stretch.count for stretch in stretches])
+    owners, earliest = np.unique(np.searchsorted(firsts, spoilt, "right") - 1, return_index=True)
+    checked = list(stretches)
+    for owner, frame_no in zip(owners, spoilt[earliest] - firsts[owners]):
+        checked[owner] = stretches[owner].head(frame_no, BAD_PAYLOAD_CHECKSUM)
+    return checked
+
+
+def payloads_of(stretches: Sequence[Stretch]) -> pa.BinaryArray:
+    """The payloads of all the frames, in order."""
+    return byte_ranges(*_payload_ranges(stretches))
 
 
 def find_header(stream: pa.NativeFile, start: int, stop: int) -> int | None:
     """The first offset from ``start`` to before ``stop`` that looks like the start of a frame."""
     stop = min(stop, stream.size() - _HEADER_BYTES + 1)
     for window in range(start, stop, _SEARCH_BYTES):
-        count = min(_SEARCH_BYTES, stop - window)
-        data = stream.read_at(count + _HEADER_BYTES - 1, window)
-        found = np.flatnonzero(_checksums_match(data, np.arange(count), np.full(count, 8)))
+        places = np.arange(min(_SEARCH_BYTES, stop - window))
+        data = np.frombuffer(stream.read_at(len(places) + _HEADER_BYTES - 1, window), np.uint8)
+        found = np.flatnonzero(_checksums_match(data, places, places + _LENGTH_BYTES))
         if len(found):
             return window + int(found[0])
     return None
 
 
-def _checksums_match(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Whether each range is followed by its own checksum."""
-    content = np.frombuffer(data, np.uint8)
-    stored = content[(starts + lengths)[:, None] + np.arange(4)].view("<u4").ravel()
-    return masked_crc32c(content, starts, lengths) == stored
+def _frame_sizes(data: bytes, span: int, available: int) -> tuple[list[int], str]:
+    sizes, place = [], 0
+    while place < span:
+        if place + _HEADER_BYTES > available:
+            return sizes, TRUNCATED
+        length, checksum = _HEADER.unpack_from(data, place)
+        if checksum != _length_checksum(length):
+            return sizes, BAD_LENGTH_CHECKSUM
+        place += length + _FRAMING_BYTES
+        if place > available:
+            return sizes, TRUNCATED
+        sizes.append(length + _FRAMING_BYTES)
+    return sizes, OK
 
 
-def _first_mismatch(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> int | None:
-    wrong = np.flatnonzero(~_checksums_match(data, starts, lengths))
-    return int(wrong[0]) if len(wrong) else None
+@lru_cache(maxsize=1 << 16)
+def _length_checksum(length: int) -> int:
+    return int(_length_checksums(np.array([length], np.uint64))[0])
+
+
+def _length_checksums(lengths: np.ndarray) -> np.ndarray:
+    encoded, count = lengths.astype("<u8").view(np.uint8), len(lengths)
+    return masked_crc32c(encoded, _LENGTH_BYTES * np.arange(count), np.full(count, _LENGTH_BYTES))
+
+
+def _payload_ranges(stretches: Sequence[Stretch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches' bytes end to end, and where each payload starts and stops in them."""
+    data = np.frombuffer(b"".join(stretch.data for stretch in stretches), np.uint8)
+    edges = offsets_of([size for stretch in stretches for size in stretch.sizes])
+    return data, edges[:-1] + _HEADER_BYTES, edges[1:] - _CHECKSUM_BYTES
+
+
+def _checksums_match(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Whether each range is followed by its own checksum."""
+    stored = data[stops[:, None] + np.arange(_CHECKSUM_BYTES)].view("<u4").ravel()
+    return masked_crc32c(data, starts, stops - starts) == stored

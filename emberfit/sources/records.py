@@ -7,7 +7,8 @@ chained from the start of the file: one counts only if the walk before it ended
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from emberfit import storage
-from emberfit.batches import Batches, map_batches
+from emberfit.batches import Batches, map_batches, offsets_of
 from emberfit.runtime import cut_lineage, parallelism
 from emberfit.sources.files import content_column, open_each
-from emberfit.sources.frames import find_header, read_stretch
+from emberfit.sources.frames import Stretch, check_payloads, find_header, payloads_of, read_stretch
 from emberfit.sources.quarantine import OK
 
 # A stored file beyond this size is shared out over the cores, in splits of at least this size.
@@ -27,9 +28,8 @@ SPLIT_BYTES = 8 << 20
 _MAX_SPLIT_BYTES = 128 << 20
 _STRETCH_BYTES = 1 << 20
 
-# Gives one column per declared field, with one element per payload. ``None`` stands in for the
-# payload of a damaged frame.
-Decode = Callable[[list[bytes | None]], list[pa.Array]]
+# Gives one column per declared field, with one element per payload.
+Decode = Callable[[pa.BinaryArray], list[pa.Array]]
 
 _RANGE = {"location": pa.string(), "start": pa.int64(), "stop": pa.int64()}
 _SPLITS = pa.schema(_RANGE | {"first_record": pa.int64()})
@@ -39,6 +39,15 @@ _FILE = {"file_path": pa.string(), "start": pa.int64(), "file_size": pa.int64()}
 _VERDICTS = pa.schema(_FILE | _WALK)
 
 
+class _Run(NamedTuple):
+    """A stretch of frames, with the row of its split, its offset and its first record's number."""
+
+    split: dict
+    start: int
+    first_record: int
+    stretch: Stretch
+
+
 def read_records(
     files: DataFrame,
     decode: Decode,
@@ -57,26 +66,26 @@ def read_records(
     file_schema = to_arrow_schema(files.select("file_path", *keep).schema)
     schema = pa.schema([*file_schema, ("record_no", pa.int64()), ("status", pa.string()), *fields])
 
-    def to_batch(runs: list[tuple]) -> pa.RecordBatch:
-        rows, numbers, statuses, payloads = zip(*runs)
-        owners = np.repeat(np.arange(len(runs)), [len(run) for run in numbers])
-        columns = pa.RecordBatch.from_pylist(rows, file_schema).take(owners).columns
-        columns += [np.concatenate(numbers), pa.concat_arrays(statuses)]
-        columns += decode([payload for run in payloads for payload in run])
+    def sound_frames(runs: list[_Run]) -> pa.RecordBatch:
+        splits, _, first_records, stretches = zip(*runs)
+        counts = [stretch.count for stretch in stretches]
+        owners = np.repeat(np.arange(len(runs)), counts)
+        numbers = np.arange(len(owners)) + (first_records - offsets_of(counts)[:-1])[owners]
+        columns = pa.RecordBatch.from_pylist(splits, file_schema).take(owners).columns
+        columns += [numbers, pa.repeat(OK, len(owners)), *decode(payloads_of(stretches))]
         return pa.record_batch(columns, schema=schema)
 
+    def damaged_frames(runs: list[_Run]) -> pa.RecordBatch:
+        rows = [
+            split | {"record_no": first_record + stretch.count, "status": stretch.status}
+            for split, _, first_record, stretch in runs
+            if stretch.status != OK
+        ]
+        return pa.RecordBatch.from_pylist(rows, schema)
+
     def read(batches: Batches) -> Batches:
-        runs, size = [], 0
-        for row, stream in open_each(batches):
-            for record_no, status, payloads, run_bytes in _numbered_runs(row, stream, first):
-                numbers = np.arange(record_no, record_no + len(payloads))
-                runs.append((row, numbers, pa.repeat(status, len(payloads)), payloads))
-                size += run_bytes
-                if size >= _STRETCH_BYTES:
-                    yield to_batch(runs)
-                    runs, size = [], 0
-        if runs:
-            yield to_batch(runs)
+        for runs in _checked_runs(open_each(batches), first):
+            yield pa.concat_batches([sound_frames(runs), damaged_frames(runs)])
 
     splits = _whole(files) if first is not None else _split(files, split_bytes)
     needed = ["file_path", *keep, content_column(files), "start", "stop", "first_record"]
@@ -87,11 +96,9 @@ def verify_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Per file: its first fault or ``ok``, and how much of it lies before and after that."""
 
     def verify(batches: Batches) -> Batches:
-        for batch in batches:
-            verdicts = [
-                row | _walk(stream, row["start"], row["stop"]) | {"file_size": stream.size()}
-                for row, stream in open_each([batch])
-            ]
+        sized = ((row | {"file_size": stream.size()}, stream) for row, stream in open_each(batches))
+        for runs in _checked_runs(sized):
+            verdicts = [run.split | {"start": run.start} | _tally([run.stretch]) for run in runs]
             yield pa.RecordBatch.from_pylist(verdicts, _VERDICTS)
 
     content = content_column(files)
@@ -107,36 +114,50 @@ def verify_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     )
 
 
-def _stretches(stream: pa.NativeFile, start: int, stop: int | None):
-    """The frames that begin in a byte range, a megabyte or so at a time, up to the first fault."""
-    stop = stream.size() if stop is None else min(stop, stream.size())
-    while start < stop:
-        stretch = read_stretch(stream, start, min(start + _STRETCH_BYTES, stop))
-        yield stretch
-        if stretch.status != OK:
-            return
-        start += stretch.size
+def _checked_runs(
+    splits: Iterable[tuple[dict, pa.NativeFile]], first: int | None = None
+) -> Iterator[list[_Run]]:
+    """The frames of each open split up to its first fault, a megabyte or so at a time.
 
-
-def _numbered_runs(split: dict, stream: pa.NativeFile, first: int | None) -> Iterator[tuple]:
-    """First record number, status, payloads and size of each run of frames with one status."""
-    record_no = split["first_record"]
-    for stretch in _stretches(stream, split["start"], split["stop"]):
-        payloads = stretch.payloads()[: None if first is None else first - record_no]
-        yield record_no, OK, payloads, stretch.size
-        record_no += len(payloads)
-        if record_no == first:
-            return
-        if stretch.status != OK:
-            yield record_no, stretch.status, [None], 0
-
-
-def _walk(stream: pa.NativeFile, start: int, stop: int | None) -> dict:
+    Small files are gathered and checked together. A stretch that does not end its split fills a
+    batch by itself, so it is always checked before the next one is read.
+    """
+    runs, size = [], 0
+    for split, stream in splits:
+        start, record_no = split["start"], split.get("first_record", 0)
+        stop = min(split["stop"] or stream.size(), stream.size())
+        while True:
+            stretch = read_stretch(stream, start, min(start + _STRETCH_BYTES, stop))
+            if first is not None and record_no + stretch.count >= first:
+                stretch = stretch.head(first - record_no)
+            runs.append(_Run(split, start, record_no, stretch))
+            size += len(stretch.data)
+            if size >= _STRETCH_BYTES:
+                yield (runs := _check(runs))
+                stretch, runs, size = runs[-1].stretch, [], 0
+            start, record_no = start + len(stretch.data), record_no + stretch.count
+            if stretch.status != OK or start >= stop or record_no == first:
+                break
+    if runs:
+        yield _check(runs)
+
+
+def _check(runs: list[_Run]) -> list[_Run]:
+    checked = check_payloads([run.stretch for run in runs])
+    return [run._replace(stretch=stretch) for run, stretch in zip(runs, checked)]
+
+
+def _walk(stream: pa.NativeFile, start: int, stop: int) -> dict:
+    batches = _checked_runs([({"start": start, "stop": stop}, stream)])
+    return _tally(run.stretch for runs in batches for run in runs)
+
+
+def _tally(stretches: Iterable[Stretch]) -> dict:
     walk = {"status": OK, "record_count": 0, "sound_bytes": 0}
-    for stretch in _stretches(stream, start, stop):
+    for stretch in stretches:
         walk["status"] = stretch.status
         walk["record_count"] += stretch.count
-        walk["sound_bytes"] += stretch.size
+        walk["sound_bytes"] += len(stretch.data)
     return walk
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.functions.arrays import is_finite, or_empty
+from emberfit.sources.example_codec import VALUE_TYPES, decode_examples, encode_examples
 from emberfit.sources.files import write_ordered_files, write_shards, write_whole_files
 from emberfit.sources.frames import frame
-from emberfit.sources.messages import VALUE_TYPES, FeatureColumn, encode_examples, parser
 from emberfit.sources.quarantine import check_further, is_ok, settle
 from emberfit.sources.records import read_records
 from emberfit.specs import DenseSpec, SparseSpec, Spec, feature_columns
@@ -39,7 +39,7 @@ def read_features(files: DataFrame, declared: dict[str, tuple[str, str]], **opti
     fields = {"decoded": pa.bool_()}
     for column, (_, kind) in declared.items():
         fields |= {column: pa.list_(VALUE_TYPES[kind]), f"{column}_mistyped": pa.bool_()}
-    decode = partial(_decode, list(declared.values()))
+    decode = partial(decode_examples, list(declared.values()))
     return read_records(files, decode, pa.schema(fields), **options)
 
 
@@ -138,14 +138,3 @@ def _single_label(optional: bool) -> Column:
     label = F.when(F.array_size("labels") == 1, F.get("labels", 0))
     is_absent = F.col("labels").isNull() & ~F.col("labels_mistyped")
     return label.when(is_absent, 0) if optional else label
-
-
-def _decode(declared: list[tuple[str, str]], payloads: list[bytes | None]) -> list[pa.Array]:
-    decoded, columns = [], [(name, FeatureColumn(kind)) for name, kind in declared]
-    for example in map(parser("Example"), payloads):
-        decoded.append(example is not None)
-        stored = {} if example is None else example.features.feature
-        for name, column in columns:
-            column.add(stored.get(name))
-    arrays = (array for _, column in columns for array in column.finish())
-    return [pa.array(decoded, pa.bool_()), *arrays]

@@ -6,9 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from emberfit.sources import example_codec
 from emberfit.sources.checksum import crc32c, masked_crc32c
-from emberfit.sources.frames import frame, read_stretch
-from emberfit.sources.messages import encode_examples
+from emberfit.sources.example_codec import decode_examples, encode_examples
+from emberfit.sources.frames import check_payloads, frame, payloads_of, read_stretch
 from tests.support import wire
 
 FLOATS = pa.list_(pa.float32())
@@ -18,6 +19,36 @@ id_lists = st.lists(st.integers(-(2**63), 2**63 - 1))
 value_lists = st.lists(st.floats(width=32, allow_nan=False))
 unhurried = settings(deadline=None, database=None)
 
+NAMES = ("ids", "values", "größe", "")
+WANTED = [(name, kind) for name in NAMES for kind in example_codec.VALUE_TYPES]
+
+
+@st.composite
+def damaged_files(draw):
+    payloads = draw(st.lists(st.binary(max_size=40), max_size=6))
+    data = bytearray(wire.framed(*payloads) + draw(st.binary(max_size=20)))
+    for place in draw(st.lists(st.integers(0, 300), max_size=2)):
+        data[place : place + 1] = bytes(byte ^ 0x40 for byte in data[place : place + 1])
+    return bytes(data[: draw(st.integers(0, 400))])
+
+
+@st.composite
+def odd_examples(draw):
+    """Examples with repeated names and lists of any kind, in which a byte may be changed."""
+    features = st.one_of(
+        st.builds(lambda ids, packed: wire.integers(*ids, packed=packed), id_lists, st.booleans()),
+        value_lists.map(lambda values: wire.floats(*values)),
+        st.builds(wire.field, st.integers(1, 4), st.binary().map(lambda raw: wire.field(1, raw))),
+        st.sampled_from([b"", wire.field(1, b""), wire.field(3, wire.field(1, b"\xff" * 10 + b"1"))]),
+    )
+    named = draw(st.lists(st.tuples(st.sampled_from(NAMES), features), max_size=4))
+    entries = (wire.field(1, name.encode()) + wire.field(2, feature) for name, feature in named)
+    data = bytearray(wire.field(1, b"".join(wire.field(1, entry) for entry in entries)))
+    if draw(st.booleans()):
+        place = draw(st.integers(0, len(data)))
+        data[place : place + 1] = draw(st.binary(max_size=1))
+    return bytes(data)
+
 
 def test_checksum_has_the_published_check_value():
     arguments = np.frombuffer(b"123456789", np.uint8), np.array([0]), np.array([9])
@@ -51,15 +82,30 @@ def test_encoded_examples_read_back(rows):
     assert status == "ok" and list(map(wire.parse_example, payloads)) == expected
 
 
+@settings(unhurried, max_examples=300)
+@given(st.lists(odd_examples() | st.binary(max_size=4), max_size=8))
+def test_decoding_by_column_equals_the_full_parser(payloads):
+    payloads = pa.array([b"before", *payloads], pa.binary())[1:]
+    found, parsed = decode_examples(WANTED, payloads), example_codec._parse_each(WANTED, payloads)
+    # Compared as text, in which a NaN equals itself.
+    assert [str(column.tolist()) for column in found] == [str(column.tolist()) for column in parsed]
+
+
+def test_plain_examples_do_not_need_the_full_parser(monkeypatch):
+    monkeypatch.delattr(example_codec, "parser")
+    ids = pa.array([[-(2**63), 0, 2**63 - 1], [], list(range(20_000))], INTEGERS)
+    values = pa.array([[], [0.5] * 600_000, [1.0]], FLOATS)
+    payloads = encode_examples({"ids": ids, "values": values})
+    columns = decode_examples([("ids", "int64"), ("values", "float")], payloads)
+    assert (columns[1], columns[3]) == (ids, values)
+
+
 @unhurried
-@given(st.lists(st.binary(max_size=40), max_size=6), st.data())
-def test_reading_stops_at_the_first_fault(payloads, draws):
-    data = bytearray(wire.framed(*payloads) + draws.draw(st.binary(max_size=20)))
-    for place in draws.draw(st.lists(st.integers(0, 300), max_size=2)):
-        data[place : place + 1] = bytes(byte ^ 0x40 for byte in data[place : place + 1])
-    data = bytes(data[: draws.draw(st.integers(0, 400))])
-    stretch = read_stretch(pa.BufferReader(data))
-    assert (stretch.payloads(), stretch.status) == wire.unframed(data)
+@given(st.lists(damaged_files(), min_size=1, max_size=4))
+def test_reading_stops_at_the_first_fault_of_each_file(files):
+    stretches = check_payloads([read_stretch(pa.BufferReader(data)) for data in files])
+    found = [(payloads_of([stretch]).to_pylist(), stretch.status) for stretch in stretches]
+    assert found == list(map(wire.unframed, files))
 
 
 @pytest.mark.parametrize("length", [2**40, 2**64 - 1])
