@@ -1,6 +1,7 @@
 """From arrays of finite logits to probabilities, classes and losses, in double precision.
 
-The largest logit is subtracted before any exponential, so no size of logit overflows.
+No size of logit overflows. Two classes, the usual case, have closed forms that Spark compiles; any
+other number goes through array functions, which it interprets.
 """
 
 from __future__ import annotations
@@ -26,11 +27,19 @@ def _normalised(logits: Column, result: Callable[[Column, Column], Column]) -> C
     )
 
 
+def margin(logits: Column) -> Column:
+    """The second logit minus the first."""
+    # Adding zero turns a negative zero into a plain one.
+    return F.get(logits, 1).cast("double") - F.get(logits, 0) + 0.0
+
+
 def softmax(logits: Column) -> Column:
     """The probability of each class."""
-    return _normalised(
+    of_two = F.array(1 / (1 + F.exp(margin(logits))), 1 / (1 + F.exp(-margin(logits))))
+    of_any = _normalised(
         logits, lambda top, total: F.transform(logits, lambda logit: F.exp(logit - top) / total)
     )
+    return F.when(F.array_size(logits) == 2, of_two).otherwise(of_any)
 
 
 def predicted_class(logits: Column) -> Column:
@@ -40,8 +49,10 @@ def predicted_class(logits: Column) -> Column:
 
 def cross_entropy(logits: Column, label: Column) -> Column:
     """Minus the natural logarithm of the label's probability."""
-    chosen = F.get(logits, label.cast("int"))
-    return _normalised(logits, lambda top, total: (top - chosen) + F.log(total))
+    chosen, shortfall = F.get(logits, label.cast("int")), (1 - 2 * label) * margin(logits)
+    of_two = F.greatest(shortfall, F.lit(0.0)) + F.log1p(F.exp(-F.abs(shortfall)))
+    of_any = _normalised(logits, lambda top, total: (top - chosen) + F.log(total))
+    return F.when(F.array_size(logits) == 2, of_two).otherwise(of_any)
 
 
 def soft_cross_entropy(logits: Column, shares: Column) -> Column:

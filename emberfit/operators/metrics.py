@@ -31,9 +31,8 @@ def with_margin(outputs: DataFrame) -> DataFrame:
 
     The margin orders rows as the probability of class 1 does, but never saturates into ties.
     """
-    margin = F.get("logits", 1).cast("double") - F.get("logits", 0) + 0.0
     two_class = with_class_labels(outputs).where(F.array_size("logits") == 2)
-    return two_class.withColumn("margin", margin)
+    return two_class.withColumn("margin", of_logits.margin(F.col("logits")))
 
 
 def accuracy_and_loss(outputs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -19,6 +19,9 @@ from emberfit.runtime import task_count
 _BUCKETS_PER_TASK = 4
 _SAMPLED_PER_BUCKET = 8
 
+# The bucket of every row in a group that is small enough to stay in one piece.
+UNCUT = 0
+
 
 def running_totals(
     df: DataFrame,
@@ -32,13 +35,15 @@ def running_totals(
     own = {name: f"_own_{name}" for name in amounts}
     rows = df.withColumns({"_bucket": bucket} | {own[name]: amounts[name] for name in amounts})
     stretch = [*by, "_bucket"]
+    # One key serves the join and the window, so the rows are shuffled once. Null fields are equal.
+    key = F.struct(*stretch) if by else F.col("_bucket")
 
     group = Window.partitionBy(*by).orderBy("_bucket")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = rows.groupBy(stretch).agg(*(F.sum(own[name]).alias(name) for name in amounts))
     offsets = totals.select(
-        F.struct(*stretch).alias("_stretch"),
+        key.alias("_stretch"),
         *(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in amounts),
         *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
     )
@@ -46,7 +51,7 @@ def running_totals(
     inside = Window.partitionBy("_stretch").orderBy(*order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        rows.withColumn("_stretch", F.struct(*stretch))
+        rows.withColumn("_stretch", key)
         .join(offsets, "_stretch")
         .withColumns({name: F.col(name) + F.sum(own[name]).over(so_far) for name in amounts})
         .drop("_stretch", "_bucket", *own.values())
@@ -68,18 +73,30 @@ def with_position(
     return numbered.withColumnRenamed(total, count) if count else numbered.drop(total)
 
 
-def with_rank(df: DataFrame, name: str, key: str, **options) -> DataFrame:
+def with_rank(df: DataFrame, name: str, key: str, by: Sequence[str] = ()) -> DataFrame:
     """:func:`with_position` in the order of a unique numeric ``key``."""
-    return with_position(df, name, order=[key], bucket=quantile_bucket(df, F.col(key)), **options)
+    return with_position(df, name, order=[key], bucket=quantile_bucket(df, F.col(key), by), by=by)
 
 
 def with_shuffled_position(
-    df: DataFrame, name: str, key: Sequence[str], seed: int, **options
+    df: DataFrame,
+    name: str,
+    key: Sequence[str],
+    seed: int,
+    *,
+    epoch: str | None = None,
+    count: str | None = None,
 ) -> DataFrame:
-    """:func:`with_position` in an order that looks random but depends only on keys and seed."""
-    draw = random_bits(key, seed)
-    top_bits = F.shiftright(draw, 64 - (_bucket_count(df) - 1).bit_length())
-    return with_position(df, name, order=[draw, *key], bucket=top_bits, **options)
+    """:func:`with_position` in an order that looks random but depends only on keys and seed.
+
+    Given an integer column ``epoch``, the epochs follow one another and each has its own order.
+    """
+    leading, bits = [epoch] if epoch else [], (_bucket_count(df) - 1).bit_length()
+    draw = random_bits([*leading, *key], seed)
+    bucket = F.shiftright(draw, 64 - bits)
+    if epoch:
+        bucket += F.shiftleft(F.col(epoch).cast("bigint"), bits)
+    return with_position(df, name, order=[draw, *key], bucket=bucket, count=count)
 
 
 def random_bits(key: Sequence[str], seed: int) -> Column:
@@ -87,31 +104,48 @@ def random_bits(key: Sequence[str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), *key)
 
 
-def quantile_bucket(df: DataFrame, value: Column) -> Column:
-    """A bucket that rises with a numeric ``value`` and holds about equally many rows of ``df``.
+def quantile_bucket(df: DataFrame, value: Column, by: Sequence[str] = ()) -> Column:
+    """A bucket that rises with a numeric ``value`` and cuts each large group into even stretches.
 
-    The cuts come from a sample of fixed size, and results never depend on where they fall. The
-    sample is one random row from each of so many random groups: that takes one pass and, unlike a
-    quantile sketch, no single task that merges every partition's summary.
+    Other groups are left ``UNCUT``, so that very many small groups do not make as many stretches
+    as there are rows. The cuts come from a sample, and results never depend on where they fall.
     """
-    value, size = value.cast("double"), _SAMPLED_PER_BUCKET * _bucket_count(df)
-    draws = df.select(value.alias("value"), F.rand(seed=0).alias("draw"))
-    groups = draws.groupBy(F.floor(F.col("draw") * size))
-    sample = groups.agg(F.min_by("value", "draw").alias("value")).toArrow()["value"].to_numpy()
-    cuts = np.unique(np.sort(sample[np.isfinite(sample)])[::_SAMPLED_PER_BUCKET])
-    return _cuts_passed(value, cuts.tolist() or [0.0])
+    group, value = F.hash(*by) if by else F.lit(0), value.cast("double")
+    groups, values = _sorted_sample(df, group, value, _SAMPLED_PER_BUCKET * _bucket_count(df))
+    ranks = np.arange(len(groups)) - np.searchsorted(groups, groups)
+    is_cut = (ranks > 0) & (ranks % _SAMPLED_PER_BUCKET == 0) & np.isfinite(values)
+    if not is_cut.any():
+        return F.lit(UNCUT)
+    passed = _cuts_passed(group, value, groups[is_cut], values[is_cut])
+    return F.when(group.isin(np.unique(groups[is_cut]).tolist()), passed + 1).otherwise(UNCUT)
 
 
 def _bucket_count(df: DataFrame) -> int:
     return _BUCKETS_PER_TASK * task_count(df.sparkSession)
 
 
-def _cuts_passed(value: Column, cuts: list[float]) -> Column:
-    """How many cuts lie at or below the value, by binary search in one constant array."""
-    table = doubles(cuts)
-    strides = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
+def _sorted_sample(
+    df: DataFrame, group: Column, value: Column, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The group and value of up to ``size`` rows: one random row from each of so many lots.
+
+    That takes one pass and, unlike a quantile sketch, no task that merges every partition's part.
+    """
+    draws = df.select(group.alias("group"), value.alias("value"), F.rand(seed=0).alias("draw"))
+    drawn = [F.min_by(name, "draw").alias(name) for name in ("group", "value")]
+    sample = draws.groupBy(F.floor(F.col("draw") * size)).agg(*drawn).toArrow()
+    sample = sample.sort_by([("group", "ascending"), ("value", "ascending")])
+    return sample["group"].to_numpy(), sample["value"].to_numpy()
+
+
+def _cuts_passed(group: Column, value: Column, groups: np.ndarray, values: np.ndarray) -> Column:
+    """How many cuts lie at or below a group's value, by binary search in two constant arrays."""
+    cut_groups, cut_values = doubles(groups), doubles(values)
+    strides = F.lit([1 << power for power in reversed(range(len(groups).bit_length()))])
 
     def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(table, passed + stride - 1) <= value, passed + stride).otherwise(passed)
+        cut_group, cut = (F.get(cuts, passed + stride - 1) for cuts in (cut_groups, cut_values))
+        is_below = (cut_group < group) | ((cut_group == group) & (cut <= value))
+        return F.when(is_below, passed + stride).otherwise(passed)
 
     return F.aggregate(strides, F.lit(0), advance)

@@ -8,18 +8,24 @@ then meets the running sum of the positives above it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from emberfit.batches import Batches, map_batches
 from emberfit.functions.logits import softmax
 from emberfit.operators.metrics import with_class_labels
-from emberfit.operators.ordering import quantile_bucket, running_totals
+from emberfit.operators.ordering import UNCUT, quantile_bucket, running_totals
 
 # The AUC in training logs uses 200 evenly spaced thresholds, which bound 199 buckets.
 BUCKETS = 199
 
+_COUNTS = ("positives", "negatives")
+
 
 def roc_curve(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """One point per distinct score, with ``point_no`` from 1 by falling score, ``fpr`` and ``tpr``.
@@ -32,7 +38,7 @@ def roc_curve(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFram
         amounts,
         by=by,
         order=[F.desc(score)],
-        bucket=-quantile_bucket(scored, F.col(score)),
+        bucket=-quantile_bucket(scored, F.col(score), by),
     )
     fpr, tpr = F.try_divide("alarms", "alarms_total"), F.try_divide("hits", "hits_total")
     return points.select(*by, "point_no", score, fpr.alias("fpr"), tpr.alias("tpr"))
@@ -41,11 +47,11 @@ def roc_curve(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFram
 def exact_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """``positives``, ``negatives`` and the exact ``auc``, which is null without both labels.
 
-    The scores are cut into ranges. Pairs inside a range are counted there, and pairs across ranges
-    from the ranges' totals, so a group of any size is shared among many tasks.
+    The scores of a large group are cut into ranges. Pairs inside a range are counted there, and
+    pairs across ranges from the ranges' totals, so a group of any size is shared among many tasks.
     """
     counts = _count_labels(scored, [*by, score])
-    ranged = counts.withColumn("_range", quantile_bucket(scored, F.col(score)))
+    ranged = counts.withColumn("_range", quantile_bucket(scored, F.col(score), by))
     return _area(_count_wins(_count_wins(ranged, [*by, "_range"], score), by, "_range"))
 
 
@@ -77,33 +83,67 @@ def bucketed_auc(outputs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def running_auc(outputs: DataFrame, step: str, by: Sequence[str] = ()) -> DataFrame:
     """:func:`bucketed_auc` over each step and all lower ones, with their ``rows_so_far``.
 
-    This is what counters that are never reset report. Rows are first reduced to one counter per
-    step and bucket; each bucket of a group is then accumulated by a task of its own.
+    This is what counters that are never reset report. The steps of a large group are cut into
+    ranges, each of which starts from the totals of those before it and is then swept in order.
+    Rows without a step are left out.
     """
-    evaluation = [*by, step]
-    counts = threshold_counts(outputs, evaluation)
-    entries = F.collect_list(F.struct("bucket", F.struct("positives", "negatives")))
-    sparse = counts.groupBy(evaluation).agg(F.map_from_entries(entries).alias("counts"))
-    buckets = F.sequence(F.lit(0), F.lit(BUCKETS - 1))
-    every_bucket = F.map_from_arrays(buckets, buckets)
-    filled = F.map_zip_with(every_bucket, "counts", lambda bucket, same, count: count)
-    grid = sparse.select(*evaluation, F.explode(filled).alias("bucket", "count"))
-
-    so_far = Window.partitionBy(*by, "bucket").orderBy(step)
-    accumulated = grid.select(
-        *evaluation,
-        "bucket",
-        F.sum("count.positives").over(so_far).alias("positives"),
-        F.sum("count.negatives").over(so_far).alias("negatives"),
-    )
-    areas = pooled_auc(accumulated.where(F.col("positives").isNotNull()), evaluation)
-    return areas.withColumnRenamed("row_count", "rows_so_far")
-
-
-def histogram_auc(positives: np.ndarray, negatives: np.ndarray) -> float:
-    """The area for one group, given its counts of positive and negative cells by bucket."""
-    hits, alarms = positives / positives.sum(), negatives / negatives.sum()
-    return float(hits @ (np.cumsum(alarms) - alarms / 2))
+    stretch, at = [*by, "_range"], F.col(step)
+    ranged = outputs.where(at.isNotNull()).withColumn("_range", quantile_bucket(outputs, at, by))
+    counts = threshold_counts(ranged, [*stretch, step])
+    # What is carried over has no step, so it sorts first and is reported under none.
+    counts = counts.unionByName(_carried_counts(ranged, by), allowMissingColumns=True)
+
+    in_order = Window.partitionBy(stretch).orderBy(step)
+    marks = {
+        "opens_range": F.row_number().over(in_order) == 1,
+        "ends_step": at.isNotNull() & ~at.eqNullSafe(F.lead(step).over(in_order)),
+    }
+    marked = counts.withColumns(marks).sortWithinPartitions(*stretch, step)
+    keys = to_arrow_schema(counts.select(*by, step).schema)
+    schema = pa.schema([*keys, ("rows_so_far", pa.int64()), ("auc", pa.float64())])
+    return map_batches(marked, partial(_sweep_steps, schema), schema)
+
+
+def histogram_auc(positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
+    """The area, given the counts of positive and negative cells by bucket along the last axis."""
+    hits, alarms = (cells / cells.sum(axis=-1, keepdims=True) for cells in (positives, negatives))
+    return (hits * (alarms.cumsum(axis=-1) - alarms / 2)).sum(axis=-1)
+
+
+def _carried_counts(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each ``_range`` of the groups that are cut: the counts of all its earlier ranges."""
+    totals = threshold_counts(ranged.where(F.col("_range") != UNCUT), [*by, "_range"])
+    totals = totals.withColumn("_last", F.max("_range").over(Window.partitionBy(*by)))
+    so_far = Window.partitionBy(*by, "bucket").orderBy("_range")
+    # A bucket's sum stands until the next range that adds to it.
+    until = F.coalesce(F.lead("_range").over(so_far), F.col("_last")).alias("_until")
+    sums = [F.sum(name).over(so_far).alias(name) for name in _COUNTS]
+    standing = totals.select(*by, "_range", until, "bucket", *sums).where("_until > _range")
+    later = F.explode(F.sequence(F.col("_range") + 1, "_until")).alias("_range")
+    return standing.select(*by, later, "bucket", *_COUNTS)
+
+
+def _sweep_steps(schema: pa.Schema, batches: Batches) -> Batches:
+    """Add up marked counts in order, and report the area wherever a step ends."""
+    standing = np.zeros((len(_COUNTS), BUCKETS), np.int64)
+    for batch in batches:
+        opens, ends = np.asarray(batch["opens_range"]), np.asarray(batch["ends_step"])
+        # Line 0 stays empty. Line 1 goes on from the batch before, and each step takes another.
+        lines = 1 + np.cumsum(ends) - ends
+        counters = np.zeros((lines[-1] + 1, *standing.shape), np.int64)
+        counters[1] = 0 if opens[0] else standing
+        for side, name in enumerate(_COUNTS):
+            np.add.at(counters, (lines, side, batch["bucket"].to_numpy()), batch[name].to_numpy())
+        before_range = np.zeros(len(counters), np.int64)
+        before_range[lines[opens]] = lines[opens] - 1
+        counters = counters.cumsum(axis=0)
+        counters -= counters[np.maximum.accumulate(before_range)]
+        standing = counters[-1]
+
+        positives, negatives = counters[lines[ends]].swapaxes(0, 1)
+        keys = batch.select(schema.names[:-2]).filter(ends).columns
+        areas = histogram_auc(positives, negatives)
+        yield pa.record_batch([*keys, positives.sum(axis=1), areas], schema=schema)
 
 
 def _count_labels(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -118,7 +158,7 @@ def _count_wins(counts: DataFrame, by: Sequence[str], rank: str) -> DataFrame:
     positives, negatives = F.col("positives"), F.col("negatives").cast("double")
     inside = F.col("wins") if "wins" in counts.columns else negatives * positives / 2
     above = F.sum(positives).over(Window.partitionBy(*by).orderBy(F.desc(rank))) - positives
-    sums = [F.sum(name).alias(name) for name in ("positives", "negatives", "wins")]
+    sums = [F.sum(name).alias(name) for name in (*_COUNTS, "wins")]
     return counts.withColumn("wins", inside + negatives * above).groupBy(*by).agg(*sums)
 
 

@@ -76,13 +76,12 @@ def shuffled_batches(
 
     Adds ``epoch``, ``batch_no`` and ``slot``. Batches run across the ends of epochs.
     """
-    shuffled = with_shuffled_position(
-        repeat_epochs(df, epochs), "_rank", ["epoch", *key], seed, by=["epoch"], count="_rows"
-    )
-    batched = _cut(shuffled, F.col("epoch") * F.col("_rows") + F.col("_rank"), size)
+    repeated = repeat_epochs(df, epochs)
+    shuffled = with_shuffled_position(repeated, "_place", key, seed, epoch="epoch", count="_rows")
+    batched = _cut(shuffled, F.col("_place"), size)
     if drop_remainder:
-        batched = batched.where((F.col("batch_no") + 1) * size <= F.col("_rows") * epochs)
-    return batched.drop("_rank", "_rows")
+        batched = batched.where((F.col("batch_no") + 1) * size <= F.col("_rows"))
+    return batched.drop("_place", "_rows")
 
 
 def _cut(df: DataFrame, place: Column, size: int) -> DataFrame:

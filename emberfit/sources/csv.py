@@ -59,10 +59,12 @@ class CsvLayout:
         if self.trailing_fields is not None:
             fits &= room <= width + self.trailing_fields
 
+        first = self.leading_fields + (self.label_position == "first") + 1
         parsed = (
             lines.withColumn("_fields", F.split("line_text", ","))
-            .withColumns({"label": self._label(width), "features": self._feature_fields(width)})
-            .withColumn("features", parse_numbers(F.col("features")))
+            .withColumn("label", self._label(width))
+            .withColumn("features", F.slice("_fields", first, width))
+            .withColumn("features", self._features(F.col("features")))
         )
         checks = {"wrong_width": fits, "bad_feature": all_finite("features")}
         if self.label_position != "none":
@@ -70,12 +72,12 @@ class CsvLayout:
         checked = parsed.withColumn("status", first_failure(**checks)).drop("_fields")
         return settle(checked, ["label", "features"], raw="line_text")
 
-    def _feature_fields(self, width: Column) -> Column:
-        skipped = self.leading_fields + (self.label_position == "first")
-        fields = F.slice("_fields", skipped + 1, width)
-        if self.default is not None:
-            fields = F.split(fill_empty_fields(F.array_join(fields, ","), str(self.default)), ",")
-        return fields
+    def _features(self, fields: Column) -> Column:
+        if self.default is None:
+            return parse_numbers(fields)
+        filled = F.split(fill_empty_fields(F.array_join(fields, ","), str(self.default)), ",")
+        # Only the few lines that do not parse as they are get filled in.
+        return F.coalesce(parse_numbers(fields), parse_numbers(filled))
 
     def _label(self, width: Column) -> Column:
         if self.label_position == "none":

@@ -19,6 +19,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def small_arrow_batches(spark):
+    """Make a task's rows reach Python in many batches, as they do at scale."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, 7)
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -14,7 +14,7 @@ from emberfit.operators.conform import BadExample, conform, require_all_ok
 from emberfit.operators.embedding import embed_sum
 from emberfit.operators.joins import look_up, look_up_salted
 from emberfit.operators.labels import top_classes
-from emberfit.operators.ordering import quantile_bucket, with_rank
+from emberfit.operators.ordering import UNCUT, quantile_bucket, with_rank
 from emberfit.operators.totals import add_up
 from emberfit.specs import DenseSpec
 from tests.support import formulas
@@ -82,6 +82,32 @@ def test_quantile_buckets_even_out_clustered_values(spark):
     assert sizes.agg(F.max("count")).first()[0] < 20_000 / 10
 
 
+def test_only_large_groups_are_cut_into_buckets(spark):
+    df = spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, id DIV 30) AS run", "sin(id) AS value")
+    sizes = df.groupBy("run", quantile_bucket(df, F.col("value"), ["run"]).alias("bucket")).count()
+    assert sizes.agg(F.max("count")).first()[0] < 30_000 / 10
+    assert rows_of(sizes.where("run IS NOT NULL").select("bucket").distinct()) == [(UNCUT,)]
+
+
+@pytest.mark.parametrize("by", [["run"], []])
+def test_running_auc_carries_counts_across_ranges_and_batches(spark, small_arrow_batches, by):
+    rng = np.random.default_rng(0)
+    runs = [None] * 900 + rng.integers(0, 40, 300).tolist() if by else [None] * 1200
+    steps, labels = rng.integers(-5, 60, 1200) ** 3, rng.integers(0, 3, 1200)
+    z = rng.normal(size=(1200, 3)) + np.eye(3)[labels]
+    rows = [*zip(runs, steps.tolist(), labels.tolist(), z.tolist())]
+    unusable = [(None, None, 0, [0.0, 1.0]), (None, 2, 7, [0.0, 1.0]), (77, 1, 0, None)]
+    df = spark.createDataFrame(rows + unusable, "run int, step int, label int, logits array<double>")
+
+    expected = []
+    for run, step in {row[:2] for row in rows}:
+        used = np.array([other == run for other in runs]) & (steps <= step)
+        buckets = np.maximum(np.ceil(199 * formulas.softmax(z[used])) - 1, 0)
+        area = formulas.pair_auc(buckets.ravel(), np.eye(3, dtype=bool)[labels[used]].ravel())
+        expected.append((*[run] * len(by), step, used.sum(), area))
+    assert_same_rows(roc.running_auc(df, "step", by), expected)
+
+
 @pytest.mark.parametrize(
     "draw",
     [
