@@ -17,11 +17,11 @@ from emberfit.models.model import CHECKPOINT
 from emberfit.models.network import KINDS
 from emberfit.models.store import ModelStore
 from emberfit.sources.events import stream_event_files
+from emberfit.sources.files import stream_reader
 from emberfit.sources.requests import REQUEST_SCHEMA
 from emberfit.specs import DenseSpec
 from emberfit.streaming.learning import OnlineLearning
 from emberfit.streaming.monitoring import OUTPUT_SCHEMA, AucMonitor, LatestMetrics
-from emberfit.streaming.queries import stream_reader
 from emberfit.streaming.scoring import RequestScoring
 
 

@@ -1,13 +1,13 @@
 """Converting raw files into the formats that training reads.
 
-Converters that write one file per input file can be run again over their own output, which they
-replace file by file. Each run lists what it rejected in a folder of its own under ``_rejected``.
+Each converter parses and writes in the same pass. Those that write one file per input file can be
+run again over their own output, which they replace file by file. Each run lists what it rejected
+in a folder of its own under ``_rejected``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -16,29 +16,22 @@ from pyspark.sql import functions as F
 from emberfit import storage
 from emberfit.jobs.examples import Layout, labelled_slices
 from emberfit.operators.sampling import TEST, TRAIN, split_exactly
-from emberfit.runtime import cached, cut_lineage
+from emberfit.runtime import cut_lineage
 from emberfit.sources import csv, tfrecord
-from emberfit.sources.files import list_files, load_files, write_whole_files
-from emberfit.sources.quarantine import is_ok, quarantined, write_checked
+from emberfit.sources.files import list_files, load_files
+from emberfit.sources.quarantine import is_ok, with_rejection, write_checked
+from emberfit.sources.writers import Written, write_whole_files
 
 _IMAGE_LINE = csv.CsvLayout(label_position="first", label_type="float")
 
 
-@dataclass(frozen=True)
-class Conversion:
-    """The set of written ``files``, and the ``rejected`` input with its status."""
-
-    files: DataFrame
-    rejected: DataFrame
+def lines_to_files(lines: DataFrame, layout: Layout, folder: str) -> Written:
+    """Write each text file's good lines, in order, to ``<file_path>.tfrecords`` in ``folder``."""
 
+    def parse(ordered: DataFrame) -> DataFrame:
+        return _renamed(with_rejection(layout.parse(ordered)), tfrecord.SUFFIX)
 
-def lines_to_files(lines: DataFrame, layout: Layout, folder: str) -> Conversion:
-    """Write each text file's good lines, in order, to ``<file_path>.tfrecords`` in ``folder``."""
-    with cached(layout.parse(lines)) as parsed:
-        rejected = set_aside(parsed, folder)
-        examples = _renamed(parsed, tfrecord.SUFFIX)
-        written = tfrecord.write_example_files(examples, folder, F.col("line_no"))
-        return Conversion(written, rejected)
+    return _reported(tfrecord.write_example_files(lines, folder, "line_no", parse), folder)
 
 
 def examples_to_shards(checked: DataFrame, folder: str) -> DataFrame:
@@ -48,30 +41,26 @@ def examples_to_shards(checked: DataFrame, folder: str) -> DataFrame:
     """
     spark = checked.sparkSession
     folder = storage.resolve(spark, folder)
-    with storage.publish_folder(folder) as draft, quarantined(checked, _report(draft)) as examples:
-        tfrecord.write_example_shards(examples, draft)
+    with storage.publish_folder(folder) as draft:
+        set_aside(tfrecord.write_example_shards(with_rejection(checked), draft).rejected, draft)
     return list_files(spark, folder, tfrecord.SUFFIX)
 
 
-def scans_to_csv(scans: DataFrame, patient_labels: DataFrame, folder: str) -> Conversion:
+def scans_to_csv(scans: DataFrame, patient_labels: DataFrame, folder: str) -> Written:
     """Write each labelled DICOM slice to ``<file_path>.csv``: one line of label and pixels."""
-    with cached(labelled_slices(scans, patient_labels)) as slices:
-        rejected = set_aside(slices.select("file_path", "status", "patient_id"), folder)
-        line = F.concat(csv.csv_line(F.col("label"), F.col("pixels")), F.lit("\n"))
-        files = _renamed(slices.where(is_ok()), csv.SUFFIX)
-        files = files.select("file_path", "patient_id", line.cast("binary").alias("line"))
-        written = write_whole_files(files, folder, itemgetter("line"), keep=["patient_id"])
-        return Conversion(written, rejected)
+    line = F.concat(csv.csv_line(F.col("label"), F.col("pixels")), F.lit("\n")).cast("binary")
+    about = ("file_path", "status", "patient_id")
+    slices = labelled_slices(scans, patient_labels).select(*about, line.alias("line"))
+    files = _renamed(with_rejection(slices, *about), csv.SUFFIX)
+    return _reported(write_whole_files(files, folder, itemgetter("line"), ["patient_id"]), folder)
 
 
-def image_lines_to_files(files: DataFrame, folder: str) -> Conversion:
+def image_lines_to_files(files: DataFrame, folder: str) -> Written:
     """Convert the one-line files of :func:`scans_to_csv` to TFRecord, without a shuffle."""
     text = F.btrim(F.col("file_bytes").cast("string"), F.lit("\n")).alias("line_text")
     lines = load_files(files).select("file_path", F.lit(1).alias("line_no"), text)
-    with cached(_IMAGE_LINE.parse(lines)) as parsed:
-        rejected = set_aside(parsed, folder)
-        examples = _renamed(parsed.where(is_ok()), tfrecord.SUFFIX)
-        return Conversion(tfrecord.write_single_example_files(examples, folder), rejected)
+    examples = _renamed(with_rejection(_IMAGE_LINE.parse(lines)), tfrecord.SUFFIX)
+    return _reported(tfrecord.write_single_example_files(examples, folder), folder)
 
 
 def split_to_csv(
@@ -93,11 +82,12 @@ def split_to_csv(
 
 def set_aside(checked: DataFrame, folder: str) -> DataFrame:
     """List the bad rows of this run beside its output, and return that list."""
-    return write_checked(checked.where(~is_ok()), _report(folder)).rejected
+    report = f"{folder}/_rejected/{storage.unique_name()}"
+    return write_checked(checked.where(~is_ok()), report).rejected
 
 
-def _report(folder: str) -> str:
-    return f"{folder}/_rejected/{storage.unique_name()}"
+def _reported(written: Written, folder: str) -> Written:
+    return Written(written.files, set_aside(written.rejected, folder))
 
 
 def _renamed(df: DataFrame, suffix: str) -> DataFrame:

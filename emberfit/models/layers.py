@@ -161,7 +161,7 @@ def lstm(name: str, run: Pass, x, *, last_step_only: bool = False):
     output = memory = np.zeros((len(x), units), x.dtype)
     trail = []
     for step in steps[-1:] if last_step_only else steps:
-        gates, back_affine = affine(name, run, np.hstack([step, output]))
+        gates, back_affine = _step_affine(name, run, step, output, first=not trail)
         write, offer, keep, show = np.hsplit(gates, 4)
         write, keep, show = _sigmoid(write), _sigmoid(keep + FORGET_BIAS), _sigmoid(show)
         offer, before = np.tanh(offer), memory
@@ -180,7 +180,7 @@ def lstm(name: str, run: Pass, x, *, last_step_only: bool = False):
                 to_memory * before * keep * (1 - keep),
                 to_output * shown * show * (1 - show),
             ]
-            to_output, to_memory = back_affine(np.hstack(to_gates))[:, -units:], to_memory * keep
+            to_output, to_memory = back_affine(np.hstack(to_gates)), to_memory * keep
 
     return output, back
 
@@ -190,10 +190,10 @@ def gru(run: Pass, x):
     height, units = run.tensors["cand/w"].shape
     state, trail = np.zeros((len(x), units), x.dtype), []
     for step in np.hsplit(x, x.shape[1] // (height - units)):
-        gates, back_gates = affine("gates", run, np.hstack([step, state]))
+        gates, back_gates = _step_affine("gates", run, step, state, first=not trail)
         gates = _sigmoid(gates)
         reset, keep = np.hsplit(gates, 2)
-        offer, back_offer = affine("cand", run, np.hstack([step, reset * state]))
+        offer, back_offer = _step_affine("cand", run, step, reset * state, first=not trail)
         offer = np.tanh(offer)
         trail.append((back_gates, back_offer, gates, offer, state))
         state = keep * state + (1 - keep) * offer
@@ -201,16 +201,37 @@ def gru(run: Pass, x):
     def back(to_state):
         for back_gates, back_offer, gates, offer, before in reversed(trail):
             reset, keep = np.hsplit(gates, 2)
-            to_reset_state = back_offer(to_state * (1 - keep) * (1 - offer * offer))[:, -units:]
+            to_reset_state = back_offer(to_state * (1 - keep) * (1 - offer * offer))
             to_gates = np.hstack([to_reset_state * before, to_state * (before - offer)])
-            through_gates = back_gates(to_gates * gates * (1 - gates))[:, -units:]
+            through_gates = back_gates(to_gates * gates * (1 - gates))
             to_state = to_state * keep + to_reset_state * reset + through_gates
 
     return state, back
 
 
+def _step_affine(name: str, run: Pass, step, state, *, first: bool):
+    """:func:`affine` on a step beside a cell's state; the gradient goes back to the state.
+
+    At the ``first`` step the state is all zeros, and its share of the product is skipped.
+    """
+    inputs, units = step.shape[1], state.shape[1]
+    if not first:
+        y, back_both = affine(name, run, np.hstack([step, state]))
+        return y, lambda gradient: back_both(gradient)[:, inputs:]
+
+    def back(gradient):
+        run.gradients[f"{name}/w"] += np.pad(step.T @ gradient, [(0, units), (0, 0)])
+        run.gradients[f"{name}/b"] += gradient.sum(axis=0)
+        return 0.0
+
+    return step @ run.tensors[f"{name}/w"][:inputs] + run.tensors[f"{name}/b"], back
+
+
 def _sigmoid(x):
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    y = np.tanh(0.5 * x)
+    y += 1
+    y *= 0.5
+    return y
 
 
 def _patches(images):

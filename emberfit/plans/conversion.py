@@ -14,6 +14,7 @@ from emberfit.sources.csv import CsvLayout
 from emberfit.sources.files import load_files
 from emberfit.sources.libsvm import LibsvmLayout, write_libsvm
 from emberfit.sources.tfrecord import read_features
+from emberfit.sources.writers import Written
 
 _DENSE = {"features": ("features", "float")}
 _SPARSE = {"feature_ids": ("ids", "int64"), "feature_values": ("values", "float")}
@@ -108,7 +109,7 @@ def _through_shards(spark: SparkSession, data_dir: str, pattern: str, layout: La
     return _read_back(files, layout.label_type, _features_of(layout)).drop("file_path", "record_no")
 
 
-def _scans_to_csv(spark: SparkSession, data_dir: str) -> convert.Conversion:
+def _scans_to_csv(spark: SparkSession, data_dir: str) -> Written:
     scans = spread(read_table(spark, data_dir, "scan_files"))
     labels = read_table(spark, data_dir, "patient_labels")
     return convert.scans_to_csv(scans, labels, scratch_folder(spark, "slice-lines"))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from emberfit.functions.text import matches_glob
 from emberfit.runtime import spread
+from emberfit.sources.files import stream_reader
 from emberfit.sources.requests import REQUEST_SCHEMA
 from emberfit.specs import DenseSpec, SparseSpec
-from emberfit.streaming.queries import stream_reader
 
 SCHEMAS = {
     "text_lines": "file_path string, line_no bigint, line_text string",

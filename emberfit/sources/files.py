@@ -9,30 +9,22 @@ from the file system to the task that decodes it.
 from __future__ import annotations
 
 import re
-import shutil
-from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from emberfit import storage
-from emberfit.batches import Batches, flat_bytes, map_batches
-from emberfit.runtime import cut_lineage, run_through, task_count, union_all
+from emberfit.batches import Batches, map_batches
+from emberfit.runtime import parallelism, union_all
 
-# Gives the bytes that each row of a batch adds to its file.
-Render = Callable[[pa.RecordBatch], pa.BinaryArray]
-
-_STORED = pa.schema({"file_path": pa.string(), "location": pa.string(), "file_size": pa.int64()})
-_PIECES = _STORED.append(pa.field("first_place", pa.int64()))
-_COPY_BUFFER_BYTES = 8 << 20
+_LOADED_BATCH_BYTES = 2 << 20
+_MICRO_BATCH_BYTES_PER_CORE = 128 << 20
 
 
 def scan_entries(
@@ -77,6 +69,12 @@ def list_files(
     return scan_entries(spark, paths, suffix, scan)
 
 
+def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of arriving files that takes a backlog in micro-batches sized to the cluster."""
+    limit = parallelism(spark) * _MICRO_BATCH_BYTES_PER_CORE
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
+
+
 def relative_to(df: DataFrame, path: str) -> DataFrame:
     """Shorten ``file_path`` to the part below ``path``: a folder, a file or one pattern.
 
@@ -111,122 +109,13 @@ def load_files(files: DataFrame) -> DataFrame:
     schema = to_arrow_schema(files.schema).append(pa.field("file_bytes", pa.binary()))
 
     def load(batches: Batches) -> Batches:
+        rows, size = [], 0
         for row, stream in open_each(batches):
-            yield pa.RecordBatch.from_pylist([row | {"file_bytes": stream.read()}], schema)
+            rows.append(row | {"file_bytes": stream.read()})
+            size += stream.size()
+            if size >= _LOADED_BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
     return map_batches(files, load, schema)
-
-
-def write_whole_files(
-    rows: DataFrame, folder: str, render: Render, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Store each row as the file ``file_path`` below ``folder``, without a shuffle.
-
-    A file is replaced in one move, so reruns and retried tasks leave no partial or doubled
-    content. Returns the set of written files, with the columns to ``keep``.
-    """
-    folder = storage.resolve(rows.sparkSession, folder)
-    schema = pa.schema([*_STORED, *to_arrow_schema(rows.select(*keep).schema)])
-
-    def write(batches: Batches) -> Batches:
-        for batch in batches:
-            paths, contents = batch["file_path"].to_pylist(), render(batch)
-            locations = [storage.child(folder, path) for path in paths]
-            for location, content in zip(locations, contents):
-                with storage.replace_file(location) as stream:
-                    stream.write(content.as_buffer())
-            kept = batch.select(keep).columns
-            yield pa.record_batch([paths, locations, pc.binary_length(contents), *kept], schema)
-
-    return cut_lineage(map_batches(rows, write, schema))
-
-
-def write_shards(rows: DataFrame, folder: str, suffix: str, render: Render) -> None:
-    """Write one file per partition that has rows, without a shuffle.
-
-    A retried task replaces its own file.
-    """
-
-    def write(batches: Batches) -> Batches:
-        first = next(batches, None)
-        if first is not None:
-            location = f"{folder}/part-{TaskContext.get().partitionId():05d}{suffix}"
-            with storage.replace_file(location) as stream:
-                stream.write(_joined(render(first)))
-                for batch in batches:
-                    stream.write(_joined(render(batch)))
-        yield pa.RecordBatch.from_pylist([], _STORED)
-
-    run_through(map_batches(rows, write, _STORED))
-
-
-def write_ordered_files(rows: DataFrame, folder: str, place: Column, render: Render) -> DataFrame:
-    """Write one file per ``file_path`` below ``folder``, with its rows in the order of ``place``.
-
-    Rows are partitioned by range, so a file with a large share of them is sorted and rendered by
-    many tasks, each writing one piece. Only the finished bytes of its pieces are then strung
-    together; a file of one piece is just moved. Returns the set of written files.
-    """
-    folder = storage.resolve(rows.sparkSession, folder)
-    order, tasks = ["file_path", "_place"], task_count(rows.sparkSession)
-    ranged = rows.withColumn("_place", place).repartitionByRange(*order).sortWithinPartitions(order)
-    with storage.staging_folder(folder) as staging:
-        pieces = map_batches(ranged, lambda rows: _write_pieces(rows, staging, render), _PIECES)
-        by_file = pieces.repartition(tasks, "file_path")
-        by_file = by_file.sortWithinPartitions("file_path", "first_place")
-        return cut_lineage(map_batches(by_file, lambda rows: _join_pieces(rows, folder), _STORED))
-
-
-def _joined(binaries: pa.BinaryArray) -> np.ndarray:
-    data, offsets = flat_bytes(binaries)
-    return data[offsets[0] : offsets[-1]]
-
-
-def _file_runs(batches: Batches, render: Render) -> Iterator[tuple[str, int, np.ndarray]]:
-    """The path, first place and bytes of each stretch of rows that belongs to one file."""
-    for batch in batches:
-        rendered = render(batch)
-        runs = pc.run_end_encode(batch["file_path"])
-        start = 0
-        for path, stop in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            yield path, batch["_place"][start].as_py(), _joined(rendered[start:stop])
-            start = stop
-
-
-def _write_pieces(batches: Batches, staging: str, render: Render) -> Batches:
-    attempt = f"{staging}/{storage.unique_name()}"
-    pieces = []
-    for path, runs in groupby(_file_runs(batches, render), key=lambda run: run[0]):
-        piece = {"file_path": path, "location": f"{attempt}/{len(pieces)}", "file_size": 0}
-        with storage.replace_file(piece["location"]) as stream:
-            for _, place, content in runs:
-                piece.setdefault("first_place", place)
-                piece["file_size"] += stream.write(content)
-        pieces.append(piece)
-    yield pa.RecordBatch.from_pylist(pieces, _PIECES)
-
-
-def _join_pieces(batches: Batches, folder: str) -> Batches:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    written = []
-    for path, group in groupby(rows, key=lambda row: row["file_path"]):
-        pieces = list(group)
-        location, size = storage.child(folder, path), sum(piece["file_size"] for piece in pieces)
-        _concatenate([piece["location"] for piece in pieces], location, size)
-        written.append({"file_path": path, "location": location, "file_size": size})
-    yield pa.RecordBatch.from_pylist(written, _STORED)
-
-
-def _concatenate(pieces: list[str], target: str, size: int) -> None:
-    if len(pieces) > 1:
-        with storage.replace_file(target) as stream:
-            for piece in pieces:
-                with storage.open_file(piece) as source:
-                    shutil.copyfileobj(source, stream, _COPY_BUFFER_BYTES)
-        return
-    try:
-        storage.move_file(pieces[0], target)
-    except FileNotFoundError:
-        # An earlier attempt of this task may have moved the piece before it was lost.
-        if storage.file_size(target) != size:
-            raise

@@ -31,6 +31,8 @@ FILE_FAULTS = (TRUNCATED, BAD_LENGTH_CHECKSUM, BAD_PAYLOAD_CHECKSUM)
 # The values of the partition column ``outcome``.
 ACCEPTED, REJECTED, DAMAGED = "accepted", "rejected", "damaged"
 
+REJECTION = "rejection"
+
 
 def first_failure(**checks: Column) -> Column:
     """A status: the name of the first check that does not hold, or ``ok``. Null does not hold."""
@@ -59,6 +61,11 @@ def settle(checked: DataFrame, parsed: list[str], raw: str | None = None) -> Dat
     return checked.select(*others, results).select(checked.columns)
 
 
+def with_rejection(checked: DataFrame, *columns: str) -> DataFrame:
+    """Add ``rejection``: null on a good row, and on a bad one some of its columns, or all."""
+    return checked.withColumn(REJECTION, F.when(~is_ok(), F.struct(*(columns or checked.columns))))
+
+
 def with_outcome(checked: DataFrame) -> DataFrame:
     """Add the column by which checked rows are partitioned in storage."""
     outcome = F.when(is_ok(), ACCEPTED).when(F.col("status").isin(*FILE_FAULTS), DAMAGED)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from emberfit.functions.arrays import is_finite, or_empty
 from emberfit.sources.example_codec import VALUE_TYPES, decode_examples, encode_examples
-from emberfit.sources.files import write_ordered_files, write_shards, write_whole_files
 from emberfit.sources.frames import frame
-from emberfit.sources.quarantine import check_further, is_ok, settle
+from emberfit.sources.quarantine import REJECTION, check_further, is_ok, settle
 from emberfit.sources.records import read_records
+from emberfit.sources.writers import Written, write_ordered_files, write_shards, write_whole_files
 from emberfit.specs import DenseSpec, SparseSpec, Spec, feature_columns
 
 SUFFIX = ".tfrecords"
@@ -71,25 +72,34 @@ def preview(files: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def write_example_files(examples: DataFrame, folder: str, place: Column) -> DataFrame:
-    """Write one file per ``file_path``, ordered by ``place``, and return the set of files.
+def write_example_shards(examples: DataFrame, folder: str) -> Written:
+    """Write one file per partition. An integer label is stored as int64 and any other as float.
 
-    An integer label is stored as int64 and any other as float. A row without a label gives no
-    record, but its file is written all the same.
+    A row with a ``rejection``, or without a label, gives no record.
     """
-    stored = examples.select("file_path", place.alias("place"), *_stored_columns(examples))
-    return write_ordered_files(stored, folder, F.col("place"), _render)
+    return write_shards(_as_stored(examples), folder, SUFFIX, _render)
 
 
-def write_single_example_files(examples: DataFrame, folder: str) -> DataFrame:
-    """:func:`write_example_files` without its shuffle, where each example has its own file."""
-    stored = examples.select("file_path", *_stored_columns(examples))
-    return write_whole_files(stored, folder, _render)
+def write_example_files(
+    rows: DataFrame,
+    folder: str,
+    place: str,
+    to_examples: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Written:
+    """The same with one file per ``file_path``, even if it gets no record, ordered by ``place``.
+
+    Rows that are not examples yet, such as lines, become so by ``to_examples`` once in order.
+    """
+
+    def prepare(ordered: DataFrame) -> DataFrame:
+        return _as_stored(to_examples(ordered), "file_path", place)
+
+    return write_ordered_files(rows, folder, place, _render, prepare)
 
 
-def write_example_shards(examples: DataFrame, folder: str) -> None:
-    """Write one file per partition, as :func:`write_example_files` stores examples."""
-    write_shards(examples.select(_stored_columns(examples)), folder, SUFFIX, _render)
+def write_single_example_files(examples: DataFrame, folder: str) -> Written:
+    """The same without a shuffle, where each example has a ``file_path`` of its own."""
+    return write_whole_files(_as_stored(examples, "file_path"), folder, _render)
 
 
 def _render(batch: pa.RecordBatch) -> pa.BinaryArray:
@@ -98,9 +108,14 @@ def _render(batch: pa.RecordBatch) -> pa.BinaryArray:
     return pc.if_else(batch["label"].is_valid(), frame(encode_examples(features)), b"")
 
 
-def _stored_columns(examples: DataFrame) -> list[Column]:
-    label = F.when(F.col("label").isNotNull(), F.array("label")).alias("label")
-    return [label, *(F.col(name).alias(_STORED_NAMES[name]) for name in feature_columns(examples))]
+def _as_stored(examples: DataFrame, *keep: str) -> DataFrame:
+    """The lists to store under their stored names, all null in a row that gives no record."""
+    is_record = F.col("label").isNotNull()
+    if REJECTION in examples.columns:
+        is_record, keep = is_record & F.col(REJECTION).isNull(), (*keep, REJECTION)
+    lists = {"label": F.array("label")} | {name: F.col(name) for name in feature_columns(examples)}
+    stored = (F.when(is_record, values).alias(_STORED_NAMES[name]) for name, values in lists.items())
+    return examples.select(*keep, *stored)
 
 
 def _read_dense(files: DataFrame, spec: DenseSpec, keep: list[str]) -> DataFrame:

@@ -71,7 +71,7 @@ def test_a_large_file_is_converted_in_pieces_but_in_order(spark, tmp_path, run,
     assert [record["ids"] for record in records] == [("int64", [no]) for no in range(2000)]
 
 
-def test_shards_are_published_once(tmp_path, run, write):
+def test_shards_are_published_once(spark, tmp_path, run, write):
     write("in/a.libsvm", "1.5 3:1 note\n0\n1 x:1\n")
     run("libsvm-to-shards @in @out")
     with pytest.raises(SystemExit, match="already holds a result"):
@@ -79,6 +79,8 @@ def test_shards_are_published_once(tmp_path, run, write):
     records = stored(*(tmp_path / "out").glob("*.tfrecords"))
     assert sorted(record["label"] for record in records) == [("float", [0]), ("float", [1.5])]
     assert (tmp_path / "out/_SUCCESS").exists()
+    bad = rejected(spark, tmp_path / "out").select("line_no", "status", "line_text")
+    assert_same_rows(bad, [(3, "bad_token", "1 x:1")])
 
 
 def test_verify_and_preview(run, write, capfd):

@@ -10,11 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import functions as F
 
 from emberfit import storage
 from emberfit.runtime import build_session, shared_folder
-from emberfit.sources import files
+from emberfit.sources import writers
 from emberfit.specs import DenseSpec
 from emberfit.training.recipe import Recipe, Schedule
 from emberfit.training.trainer import Trainer, fit
@@ -32,10 +31,16 @@ def write_with_failing_tasks(folder):
         return pc.cast(batch["line"], pa.binary())
 
     rows = spark.range(200, numPartitions=2).selectExpr(
-        "id", "string(id DIV 30) AS file_path", "concat(id, ' ') AS line"
+        "id",
+        "string(id DIV 30) AS file_path",
+        "concat(id, ' ') AS line",
+        "if(id % 20 = 0, struct(id), NULL) AS rejection",
     )
-    files.write_ordered_files(rows, f"{folder}/files", F.col("id"), render)
-    files.write_shards(rows, storage.resolve(spark, f"{folder}/shards"), ".txt", render)
+    for written in (
+        writers.write_ordered_files(rows, f"{folder}/files", "id", render),
+        writers.write_shards(rows, f"{folder}/shards", ".txt", render),
+    ):
+        assert sorted(row["id"] for row in written.rejected.collect()) == list(range(0, 200, 20))
 
 
 def test_retried_tasks_leave_no_partial_or_doubled_content(tmp_path):
@@ -50,9 +55,9 @@ def test_a_piece_that_an_earlier_attempt_has_moved_counts_as_written(tmp_path):
     (tmp_path / "piece").write_bytes(b"abc")
     piece, target = f"file:{tmp_path}/piece", f"file:{tmp_path}/whole"
     for _ in range(2):
-        files._concatenate([piece], target, size=3)
+        writers._concatenate([piece], target, size=3)
     with pytest.raises(FileNotFoundError):
-        files._concatenate([piece], target, size=4)
+        writers._concatenate([piece], target, size=4)
 
 
 def test_a_failed_write_keeps_the_old_file(tmp_path):
