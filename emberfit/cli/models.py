@@ -23,13 +23,14 @@ from emberfit.models.model import CHECKPOINT
 from emberfit.models.network import CONVOLUTIONAL, FULLY_CONNECTED, KINDS
 from emberfit.models.store import ModelStore
 from emberfit.runtime import scratch_folder
-from emberfit.sources import dicom
+from emberfit.sources import dicom, events
 from emberfit.sources.csv import CsvLayout
 from emberfit.sources.files import list_files
 from emberfit.sources.libsvm import LibsvmLayout
 from emberfit.sources.lines import read_lines, with_scan_position
 from emberfit.sources.quarantine import write_checked
 from emberfit.specs import DenseSpec, SparseSpec, Spec
+from emberfit.training.lines import LineMoments, fit_lines
 
 _MODES = ("train", "export", "inference", "walkthrough")
 _WORKSPACE = "folder for checkpoints, exports, the metric log and rejected input"
@@ -58,7 +59,15 @@ def add_commands(commands) -> None:
     _add_run_options(parser, resume=False)
     add_recipe_options(parser, CONVOLUTIONAL, steps=100, kind="pooled_cnn")
 
+    add = add_command(commands, train_lines, workspace=_WORKSPACE, train=PATHS).add_argument
+    add("--name", default="lines", help="the model's name in the store")
+    add("--width", type=int, default=1, help="number of features")
+    add("--steps", type=int, default=10, help="gradient steps")
+    add("--rate", type=float, default=0.1, help="learning rate")
+    add("--version", type=int, default=1, help="the version to export")
+
     add_command(commands, stop, workspace=_WORKSPACE)
+    add_command(commands, event_logs, workspace=_WORKSPACE, output="folder for one log per model")
 
     parser = add_command(commands, baselines, train=PATHS, validation=PATHS)
     numbered = ", ".join(f"{index} {name}" for index, name in enumerate(BASELINES))
@@ -102,6 +111,23 @@ def train_scans(spark: SparkSession, options: Namespace) -> None:
     _train(options, DenseSpec(options.side**2), splits, examples.SCAN_KEY)
 
 
+def train_lines(spark: SparkSession, options: Namespace) -> None:
+    """Fit and export one straight line per feature of label-last CSV files."""
+    workspace, spec = Workspace(spark, options.workspace), DenseSpec(options.width, None, "float")
+    workspace.store.require_free(options.name, options.version)
+    layout = CsvLayout(spec.width, label_type=spec.label_type)
+    checked = examples.from_lines(read_lines(spark, options.train, ".csv"), layout, spec)
+    with workspace.accepted(checked, "train") as train:
+        moments = LineMoments.of(train)
+    model = fit_lines(options.name, moments, workspace.store, options.steps, options.rate)
+    workspace.store.export(model, options.version)
+
+
+def event_logs(spark: SparkSession, options: Namespace) -> None:
+    """Write what the training jobs of a workspace have measured as event logs for a dashboard."""
+    events.write_scalars(Workspace(spark, options.workspace).metric_log.read(), options.output)
+
+
 def stop(spark: SparkSession, options: Namespace) -> None:
     """Ask the job that trains in a workspace to finish its step, save and export."""
     Workspace(spark, options.workspace).request_stop()

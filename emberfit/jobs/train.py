@@ -49,12 +49,13 @@ class Workspace:
         """A trainer that logs and checkpoints here. Rows with a bad ``status`` are set aside."""
         places = {"store": self.store, "metric_log": self.metric_log}
         with (
-            self._accepted(train, "train") as good_train,
-            self._accepted(validation, "validation") as good_validation,
+            self.accepted(train, "train") as good_train,
+            self.accepted(validation, "validation") as good_validation,
         ):
             return Trainer(recipe, good_train, good_validation, key=key, resume=resume, **places)
 
-    def _accepted(self, examples: DataFrame | None, split: str) -> AbstractContextManager:
+    def accepted(self, examples: DataFrame | None, split: str) -> AbstractContextManager:
+        """The good examples, for the length of a block. Bad ones are listed under ``rejected``."""
         if examples is None or "status" not in examples.columns:
             return nullcontext(examples)
         return quarantined(examples, f"{self.folder}/rejected/{storage.unique_name()}-{split}")

@@ -1,4 +1,4 @@
-"""From logged scalars to the history and the current state of training runs."""
+"""The scalars that training runs log, and from those their history and current state."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberfit.operators.metrics import accuracy_and_loss
+from emberfit.operators.roc import bucketed_auc
+
 # The tags that trainers log, and another under which some logs hold the loss.
 METRIC_TAGS = ("loss", "train_accuracy", "train_auc", "validate_accuracy", "validate_auc")
 TAG_ALIASES = {"loss_1": "loss"}
@@ -15,6 +18,28 @@ TAG_ALIASES = {"loss_1": "loss"}
 LOGGING_ORDER = ("wall_time", "file_path", "record_no", "value_no")
 
 
+def evaluation_scalars(outputs: DataFrame) -> DataFrame:
+    """The scalars that a classifier's trainer logs, measured from the raw outputs of its runs.
+
+    ``outputs`` has ``run_name``, ``step``, ``split``, ``wall_time``, ``label`` and ``logits``. The
+    split ``train`` gives the loss and the ``train_`` tags, and ``validation`` the ``validate_``
+    tags. A scalar has the time of the last output of its evaluation.
+    """
+    evaluation, is_train = ["run_name", "step", "split"], F.col("split") == "train"
+    outputs = outputs.where(F.col("split").isin("train", "validation"))
+    measured = (
+        outputs.groupBy(evaluation)
+        .agg(F.max("wall_time").alias("wall_time"))
+        .join(accuracy_and_loss(outputs, evaluation), evaluation)
+        .join(bucketed_auc(outputs, evaluation).drop("row_count"), evaluation)
+        .unpivot([*evaluation, "wall_time"], ["loss", "accuracy", "auc"], "metric", "metric_value")
+    )
+    is_loss, prefix = F.col("metric") == "loss", F.when(is_train, "train_").otherwise("validate_")
+    tag = F.when(is_loss, "loss").otherwise(F.concat(prefix, "metric")).alias("tag")
+    logged = measured.where(is_train | ~is_loss)
+    return logged.select("run_name", "wall_time", "step", tag, "metric_value")
+
+
 def known_metrics(scalars: DataFrame, tags: Sequence[str] = METRIC_TAGS) -> DataFrame:
     """The scalars with one of ``tags``, once aliases are resolved."""
     return scalars.replace(TAG_ALIASES, subset=["tag"]).where(F.col("tag").isin(*tags))

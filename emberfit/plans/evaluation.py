@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from emberfit.functions.logits import predicted_class, softmax
 from emberfit.models.catalog import with_class_names
 from emberfit.operators import metrics, roc
+from emberfit.operators.history import evaluation_scalars
 from emberfit.operators.labels import top_classes
 from emberfit.plans.tables import read_table
+from emberfit.runtime import scratch_folder
+from emberfit.sources import events
 
 EVALUATION = ("run_id", "step", "split")
 
@@ -78,5 +81,19 @@ def hard_label_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion(predictions, EVALUATION).drop("positives", "negatives", "accuracy")
 
 
+def write_evaluation_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each classifier run's loss, accuracy and AUC as an event log, for a dashboard to plot.
+
+    Returns the scalars as read back from the logs. A run is named by its id.
+    """
+    as_logged = {
+        "run_name": F.col("run_id").cast("string"),
+        "wall_time": F.col("evaluated_at").cast("double"),
+    }
+    scalars = evaluation_scalars(_outputs(spark, data_dir).withColumns(as_logged))
+    logs = events.write_scalars(scalars, scratch_folder(spark, "event-logs"))
+    return events.read_scalars(logs).select("run_name", "step", "tag", "wall_time", "metric_value")
+
+
 def _outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "eval_outputs")

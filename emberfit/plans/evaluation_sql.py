@@ -116,3 +116,22 @@ SELECT run_id, step, split,
        (avg(prediction) FILTER (label = 1) + avg(1 - prediction) FILTER (label = 0)) / 2 AS auc
 FROM margins GROUP BY run_id, step, split
 """
+
+LOGGED_EVALUATIONS = f"""
+WITH measured AS (
+    SELECT run_id::VARCHAR AS run_name, step, split, wall_time, loss, accuracy, auc
+    FROM (
+        SELECT run_id, step, split, epoch_us(max(evaluated_at)) / 1e6 AS wall_time
+        FROM eval_outputs GROUP BY ALL
+    )
+    JOIN ({ACCURACY_AND_LOSS}) USING (run_id, step, split)
+    JOIN ({BUCKETED_AUC}) USING (run_id, step, split)
+), tags(split, tag) AS (
+    VALUES ('train', 'loss'), ('train', 'train_accuracy'), ('train', 'train_auc'),
+           ('validation', 'validate_accuracy'), ('validation', 'validate_auc')
+)
+SELECT run_name, step, tag, wall_time,
+       (CASE WHEN tag = 'loss' THEN loss WHEN tag LIKE '%auc' THEN auc ELSE accuracy END)::FLOAT
+           AS metric_value
+FROM measured JOIN tags USING (split)
+"""

@@ -17,7 +17,7 @@ from emberfit.operators import metrics
 from emberfit.operators.scoring import score
 from emberfit.plans.tables import DATASETS, EXAMPLE_KEY, HOUSING, dataset_rows, labelled_splits
 from emberfit.runtime import scratch_folder
-from emberfit.training import linear
+from emberfit.training import linear, lines
 from emberfit.training.full_batch import compare_optimizers
 from emberfit.training.optimizers import Optimizer
 from emberfit.training.recipe import Recipe, Schedule
@@ -100,12 +100,28 @@ def train_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_line_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each housing feature, the line through the prices that ten gradient steps reach."""
-    moments = linear.LineMoments.of(HOUSING.labelled(dataset_rows(spark, data_dir, "housing")))
-    store = ModelStore(spark, scratch_folder(spark, "lines"))
-    store.export(linear.fit_lines("housing_lines", moments, store), version=1)
-    lines = store.load("housing_lines").tensors
+    moments = lines.LineMoments.of(HOUSING.labelled(dataset_rows(spark, data_dir, "housing")))
+    fitted = _exported_lines(spark, moments).tensors
     features = {"pos": np.arange(len(moments.x), dtype=np.int32), "row_count": moments.row_count}
-    return spark.createDataFrame(pa.table(features | {n: lines[n] for n in ("x_scale", "w", "b")}))
+    features |= {name: fitted[name] for name in ("x_scale", "w", "b")}
+    return spark.createDataFrame(pa.table(features))
+
+
+def score_fitted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply such lines, fitted to the training split alone, to the housing validation examples.
+
+    It is the shortest way from training through an export to keyed predictions, and so the quickest
+    check of a new cluster or model store. Returns one ``prediction`` per example and feature.
+    """
+    train, validation = labelled_splits(spark, data_dir, "housing")
+    model = _exported_lines(spark, lines.LineMoments.of(train))
+    return lines.apply_lines(validation, model).select("example_id", "pos", "label", "prediction")
+
+
+def _exported_lines(spark: SparkSession, moments: lines.LineMoments) -> Model:
+    store = ModelStore(spark, scratch_folder(spark, "lines"))
+    store.export(lines.fit_lines("housing_lines", moments, store), version=1)
+    return store.load("housing_lines")
 
 
 def _exact_recipe(dataset: str, **schedule) -> Recipe:

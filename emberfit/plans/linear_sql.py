@@ -11,10 +11,11 @@ def _line_step(step: int) -> str:
 )"""
 
 
-FITTED_LINES = f"""
+def _fitted_lines(rows: str) -> str:
+    return f"""
 WITH raw AS (
     SELECT unnest(range(13))::INT AS pos, unnest(features)::DOUBLE AS value, label AS y
-    FROM ({dense_rows("housing", 13)}) WHERE isfinite(label)
+    FROM ({rows})
 ), points AS MATERIALIZED (
     SELECT *, value / x_scale AS x
     FROM (
@@ -27,6 +28,20 @@ SELECT * FROM lines10
 """
 
 
+_PRICED = f"{dense_rows('housing', 13)} AND isfinite(label)"
+
+FITTED_LINES = _fitted_lines(_PRICED)
+
+LINE_PREDICTIONS = f"""
+SELECT example_id, pos, label, w * (value / x_scale) + b AS prediction
+FROM (
+    SELECT example_id, label, unnest(range(13))::INT AS pos, unnest(features)::DOUBLE AS value
+    FROM ({_PRICED} AND split = 'validation')
+)
+JOIN ({_fitted_lines(_PRICED + " AND split = 'train'")}) USING (pos)
+"""
+
+
 def _adagrad_step(step: int) -> str:
     # From zeros, class 0's weight stays the negative of class 1's, so only the latter is kept.
     return f""", errors{step} AS MATERIALIZED (

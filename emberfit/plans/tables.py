@@ -37,7 +37,7 @@ SCHEMAS = {
     "predict_requests": REQUEST_SCHEMA,
     "eval_outputs": (
         "output_id bigint, run_id bigint, model_name string, step bigint, split string, "
-        "label double, logits array<float>, soft_label array<float>"
+        "evaluated_at timestamp, label double, logits array<float>, soft_label array<float>"
     ),
     "lineitem": (
         "l_orderkey bigint, l_linenumber int, l_quantity double, l_extendedprice double, "

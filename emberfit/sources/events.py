@@ -8,10 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberfit.sources.files import list_files, relative_to
-from emberfit.sources.messages import parser
+from emberfit.sources.files import list_files, relative_to, stream_reader
+from emberfit.sources.frames import frame
+from emberfit.sources.messages import concat, delimited, numeric, parser
 from emberfit.sources.quarantine import is_ok
 from emberfit.sources.records import read_records
+from emberfit.sources.writers import write_ordered_files
+
+# Dashboards find the logs in a run's folder by this name.
+LOG_NAME = "events.out.tfevents"
 
 _SCALAR = pa.struct({"value_no": pa.int32(), "tag": pa.string(), "metric_value": pa.float32()})
 _EVENT = pa.schema({"wall_time": pa.float64(), "step": pa.int64(), "scalars": pa.list_(_SCALAR)})
@@ -19,14 +24,15 @@ _EVENT = pa.schema({"wall_time": pa.float64(), "step": pa.int64(), "scalars": pa
 
 def list_event_files(spark: SparkSession, folder: str) -> DataFrame:
     """The file set below ``folder``. A file's ``run_name`` is the subfolder that holds it."""
-    return _with_run_name(list_files(spark, folder), folder)
+    return _with_run_name(relative_to(list_files(spark, folder), folder))
 
 
 def stream_event_files(spark: SparkSession, folder: str) -> DataFrame:
     """The same as a stream. Each file is read once, so it must be whole when it arrives."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.load(folder, "binaryFile", schema, recursiveFileLookup=True)
-    return _with_run_name(files.selectExpr("path AS file_path", "content AS file_bytes"), folder)
+    files = stream_reader(spark, schema).load(folder, "binaryFile", recursiveFileLookup=True)
+    files = files.selectExpr("path AS file_path", "content AS file_bytes")
+    return _with_run_name(relative_to(files, folder))
 
 
 def read_scalars(files: DataFrame) -> DataFrame:
@@ -40,9 +46,32 @@ def read_scalars(files: DataFrame) -> DataFrame:
     return scalars.where(F.col("value_no").isNotNull() | ~is_ok())
 
 
-def _with_run_name(files: DataFrame, folder: str) -> DataFrame:
-    run_name = F.regexp_extract("file_path", "^(.*)/", 1)
-    return relative_to(files, folder).withColumn("run_name", run_name)
+def write_scalars(scalars: DataFrame, folder: str) -> DataFrame:
+    """Write one event log per ``run_name``, in step order, and return the set of files.
+
+    Each row of ``wall_time``, ``step``, ``tag`` and ``metric_value`` becomes one event, unless it
+    has a null. A log that an earlier call wrote for the same run is replaced.
+    """
+    events = scalars.select(
+        F.concat("run_name", F.lit(f"/{LOG_NAME}")).alias("file_path"),
+        F.col("wall_time").cast("double"),
+        F.col("step").cast("bigint"),
+        F.col("tag").cast("binary"),
+        F.col("metric_value").cast("float"),
+    )
+    # Unlike ``dropna``, this keeps a NaN, which is what a diverged run logs.
+    complete = events.where(" AND ".join(f"{name} IS NOT NULL" for name in events.columns))
+    return _with_run_name(write_ordered_files(complete, folder, "step", _encode).files)
+
+
+def _with_run_name(files: DataFrame) -> DataFrame:
+    return files.withColumn("run_name", F.regexp_extract("file_path", "^(.*)/", 1))
+
+
+def _encode(events: pa.RecordBatch) -> pa.BinaryArray:
+    value = concat(delimited(1, events["tag"]), numeric(2, events["metric_value"].to_numpy()))
+    moment = numeric(1, events["wall_time"].to_numpy()), numeric(2, events["step"].to_numpy())
+    return frame(concat(*moment, delimited(5, delimited(1, value))))
 
 
 def _decode(payloads: pa.BinaryArray) -> list[pa.Array]:

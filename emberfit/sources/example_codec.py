@@ -16,13 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from emberfit.batches import byte_ranges, flat_bytes, flat_values, offsets_of, to_binaries, to_lists
-from emberfit.sources.messages import parser
+from emberfit.sources.messages import LENGTH_DELIMITED, concat, delimited, parser, varints
 
 # The kinds of list: the type of their values, and their field numbers in a feature.
 VALUE_TYPES = {"bytes": pa.binary(), "float": pa.float32(), "int64": pa.int64()}
 _KIND_NUMBERS = {"bytes": 1, "float": 2, "int64": 3}
 
-_LENGTH_DELIMITED = 2
 _MAX_LENGTH_BITS = 28
 # Packed integers in which one takes more than ten bytes, or the last does not end.
 _ENDLESS_INTEGER = r"[\x80-\xff](?:[\x80-\xff]{9}|\z)"
@@ -40,9 +39,9 @@ def encode_examples(features: dict[str, pa.ListArray]) -> pa.BinaryArray:
     """One Example per row of some named columns of float or integer lists."""
     entries = []
     for name in sorted(features):
-        key = _field(1, pa.array([name.encode()]))[0]
-        entries.append(_field(1, _concat(key, _field(2, _feature(features[name])))))
-    return _field(1, _concat(*entries))
+        key = delimited(1, pa.array([name.encode()]))[0]
+        entries.append(delimited(1, concat(key, delimited(2, _feature(features[name])))))
+    return delimited(1, concat(*entries))
 
 
 def decode_examples(wanted: Sequence[tuple[str, str]], payloads: pa.BinaryArray) -> list[pa.Array]:
@@ -115,7 +114,7 @@ def _read_fields(data: np.ndarray, places: np.ndarray) -> _Fields:
         starts, goes_on = starts + goes_on, groups > 127
         if not goes_on.any():
             break
-    is_field = (tags & 7 == _LENGTH_DELIMITED) & ~goes_on
+    is_field = (tags & 7 == LENGTH_DELIMITED) & ~goes_on
     return _Fields((tags >> 3) * is_field, starts, starts + lengths)
 
 
@@ -177,27 +176,6 @@ def _feature(lists: pa.ListArray) -> pa.BinaryArray:
     if pa.types.is_floating(lists.type.value_type):
         kind, packed = "float", to_binaries(values.astype("<f4"), 4 * offsets_of(lengths))
     else:
-        data, offsets = flat_bytes(_varints(values))
+        data, offsets = flat_bytes(varints(values))
         kind, packed = "int64", to_binaries(data, offsets[offsets_of(lengths)])
-    return _field(_KIND_NUMBERS[kind], pc.if_else(lengths > 0, _field(1, packed), b""))
-
-
-def _field(number: int, bodies: pa.BinaryArray) -> pa.BinaryArray:
-    """Each body as a length-delimited field."""
-    tag = bytes([number << 3 | _LENGTH_DELIMITED])
-    return _concat(tag, _varints(pc.binary_length(bodies).to_numpy()), bodies)
-
-
-def _varints(values: np.ndarray) -> pa.BinaryArray:
-    """Each integer in groups of seven bits, the lowest first."""
-    unsigned = values.astype(np.int64).view(np.uint64)
-    bits = max(int(unsigned.max(initial=0)).bit_length(), 1)
-    rests = unsigned[:, None] >> np.arange(0, bits, 7, dtype=np.uint64)
-    used = rests > 0
-    used[:, 0] = True
-    groups = (rests & 127).astype(np.uint8) | ((rests > 127).view(np.uint8) << 7)
-    return to_binaries(groups[used], offsets_of(used.sum(axis=1)))
-
-
-def _concat(*parts) -> pa.BinaryArray:
-    return pc.binary_join_element_wise(*parts, b"")
+    return delimited(_KIND_NUMBERS[kind], pc.if_else(lengths > 0, delimited(1, packed), b""))

@@ -62,8 +62,13 @@ def settle(checked: DataFrame, parsed: list[str], raw: str | None = None) -> Dat
 
 
 def with_rejection(checked: DataFrame, *columns: str) -> DataFrame:
-    """Add ``rejection``: null on a good row, and on a bad one some of its columns, or all."""
-    return checked.withColumn(REJECTION, F.when(~is_ok(), F.struct(*(columns or checked.columns))))
+    """Add ``rejection``: null on a good row, and on a bad one its ``columns``.
+
+    By default those are all but the arrays, which Spark is very slow to send to Python while they
+    are null in row after row.
+    """
+    columns = columns or [name for name, kind in checked.dtypes if not kind.startswith("array")]
+    return checked.withColumn(REJECTION, F.when(~is_ok(), F.struct(*columns)))
 
 
 def with_outcome(checked: DataFrame) -> DataFrame:

@@ -105,6 +105,19 @@ def test_event_logs_give_scalars_and_name_runs_by_folder(spark, tmp_path):
     assert_same_rows(found, expected)
 
 
+def test_written_event_logs_hold_these_exact_events_in_step_order(spark, tmp_path):
+    rows = [("a/b", 2.5, 2**40, "größe", math.nan), ("a/b", 1.5, -1, "loss", 0.0)]
+    rows += [("c", 0.0, 0, "", 1.0), ("c", 0.0, 1, "loss", None), (None, 0.0, 0, "loss", 1.0)]
+    columns = "run_name string, wall_time double, step bigint, tag string, metric_value double"
+    logs = events.write_scalars(spark.createDataFrame(rows, columns), tmp_path)
+    expected = {
+        "a/b": framed(event(1.5, -1, loss=0), event(2.5, 2**40, größe=math.nan)),
+        "c": framed(event(0.0, 0, **{"": 1})),
+    }
+    assert_same_rows(logs.select("run_name"), [(run,) for run in expected])
+    assert {run: (tmp_path / run / events.LOG_NAME).read_bytes() for run in expected} == expected
+
+
 @pytest.mark.parametrize("syntax", [scans.EXPLICIT, scans.IMPLICIT])
 def test_slices_ignore_what_is_nested_in_sequences(spark, syntax):
     explicit = syntax == scans.EXPLICIT

@@ -5,6 +5,7 @@ import pytest
 
 from emberfit.cli.main import main
 from emberfit.jobs.train import Workspace
+from emberfit.operators.history import METRIC_TAGS
 from emberfit.sources.requests import REQUEST_SCHEMA
 from emberfit.streaming.monitoring import LatestMetrics
 from tests.support import scans, wire
@@ -125,6 +126,11 @@ def test_dense_model_from_records_to_answers(spark, tmp_path, run, grades, capfd
         run("dense @work --mode export")
     run("csv-to-tfrecords @text @records")
     run("dense @work --width 2 --train @records --validation @records/* --steps 3 --rate 0.1")
+    run("event-logs @work @logs")
+    [log] = (tmp_path / "logs/model").iterdir()
+    logged = [wire.parse_scalars(payload)[0][2:4] for payload in wire.unframed(log.read_bytes())[0]]
+    assert sorted(logged) == [(3, tag) for tag in METRIC_TAGS]
+
     run("dense @work --mode export --version 2")
     run("dense @work --mode inference --width 2 --format csv --data @text --result @result")
     assert "|   300|       1|" in capfd.readouterr().out
@@ -157,6 +163,13 @@ def test_sparse_walkthrough_goes_on_where_it_stopped(tmp_path, run, write, capfd
     assert "|   100|       0|     1.0|" in capfd.readouterr().out
 
 
+def test_lines_are_fitted_and_exported(spark, tmp_path, run, write):
+    write("text/ones.csv", "1,1\n" * 10 + "1,?\n")
+    run("train-lines @work @text")
+    tensors = Workspace(spark, tmp_path / "work").store.load("lines").tensors
+    assert [*tensors["w"], *tensors["b"]] == pytest.approx([0.5030233088] * 2)
+
+
 def test_one_baseline_is_chosen_by_its_index(run, grades, capfd):
     run("baselines @text @text --width 2 --index 10")
     printed = capfd.readouterr().out

@@ -47,11 +47,13 @@ STATED = [
     (evaluation.bucketed_auc, evaluation_sql.BUCKETED_AUC),
     (evaluation.running_auc, evaluation_sql.RUNNING_AUC),
     (evaluation.hard_label_auc, evaluation_sql.HARD_LABEL_AUC),
+    (evaluation.write_evaluation_event_logs, evaluation_sql.LOGGED_EVALUATIONS),
     (scoring.embed_sparse_features, scoring_sql.SPARSE_EMBEDDINGS),
     (scoring.score_large_sparse_model, scoring_sql.LARGE_SPARSE_MODEL_SCORES),
     (scoring.export_latest_checkpoint, scoring_sql.PUBLISHED_CHECKPOINTS),
     (linear.train_sparse_logistic, linear_sql.SPARSE_LOGISTIC_WEIGHTS),
     (linear.fit_line_and_export, linear_sql.FITTED_LINES),
+    (linear.score_fitted_lines, linear_sql.LINE_PREDICTIONS),
     (baselines.gaussian_naive_bayes, baselines_sql.NAIVE_BAYES_POSTERIORS),
 ]
 

@@ -11,7 +11,7 @@ from emberfit.models.network import Network
 from emberfit.models.store import ModelStore
 from emberfit.operators.scoring import score
 from emberfit.specs import DenseSpec, SparseSpec
-from emberfit.training import linear, partitioned
+from emberfit.training import linear, lines, partitioned
 from emberfit.training.optimizers import Optimizer
 from emberfit.training.recipe import Recipe, Schedule
 from emberfit.training.shards import Shards
@@ -84,6 +84,15 @@ def test_weights_as_a_table_learn_what_copied_weights_do(sparse, monkeypatch, op
     assert_same_rows(scores(sparse, as_table), rows_of(scores(sparse, copied)), 1e-12)
 
 
+def test_soft_labels_are_learned_as_shares(dense):
+    shares = "if(label = 1, array(0.2D, 0.8D), array(0.7D, 0.3D))"
+    examples = dense.selectExpr("id", "array(float(label)) AS features", f"{shares} AS label")
+    schedule = Schedule(Optimizer("sgd", 0.5), steps=3, validate_every=3)
+    recipe = Recipe("soft", DenseSpec(1), Network("lr"), schedule, loss="cross_entropy")
+    scored = score(examples, fit(recipe, examples, examples, key=KEY))
+    assert_same_rows(scored.select("id", "probabilities"), rows_of(scored.select("id", "label")), 1e-3)
+
+
 def test_shards_stay_small_and_hold_every_row_once(dense):
     with Shards(dense, DENSE.spec, KEY, shard_values=200) as shards:
         sizes = shards.total(lambda shard: {shard.number: len(shard.y)})
@@ -134,9 +143,9 @@ def test_nothing_is_exported_from_no_rows_or_after_divergence(dense):
 
 def test_line_through_ten_ones_is_fitted_across_a_restart(spark, tmp_path):
     ones = spark.createDataFrame([([1.0, 0.0], 1.0)] * 10, "features array<float>, label double")
-    moments, store = linear.LineMoments.of(ones), ModelStore(spark, tmp_path)
-    linear.fit_lines("line", moments, store, steps=4)
-    tensors = linear.fit_lines("line", moments, store).tensors
+    moments, store = lines.LineMoments.of(ones), ModelStore(spark, tmp_path)
+    lines.fit_lines("line", moments, store, steps=4)
+    tensors = lines.fit_lines("line", moments, store).tensors
     assert [tensors["w"][0], tensors["b"][0]] == pytest.approx([0.5030233088] * 2)
     assert tensors["x_scale"].tolist() == [1, 1]
 
