@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 import emberfit
-from emberfit.cli import data, models, streams
+from emberfit.cli import data, models, queries, streams
 from emberfit.models.model import ModelNotFound
 from emberfit.operators.conform import BadExample
 from emberfit.runtime import build_session
@@ -19,7 +19,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="emberfit", description=emberfit.__doc__)
     commands = parser.add_subparsers(metavar="command", required=True)
-    for group in (data, models, streams):
+    for group in (data, models, streams, queries):
         group.add_commands(commands)
     return parser
 

@@ -65,19 +65,12 @@ def soft_cross_entropy(logits: Column, shares: Column) -> Column:
     )
 
 
-def likeliest_classes(logits: Column, count: int, threshold: float) -> Column:
-    """Up to ``count`` classes of at least ``threshold`` probability, the best first.
+def likeliest_classes(logits: Column, count: int) -> Column:
+    """Up to ``count`` classes, the best first.
 
     Elements are structs of ``logit``, ``class_no`` and ``probability``. On ties the higher class
     comes first, unlike in :func:`predicted_class`.
     """
-    classes = F.transform(
-        softmax(logits),
-        lambda probability, class_no: F.struct(
-            F.get(logits, class_no).alias("logit"),
-            class_no.alias("class_no"),
-            probability.alias("probability"),
-        ),
-    )
-    likely = F.filter(classes, lambda entry: entry["probability"] >= threshold)
-    return F.slice(F.sort_array(likely, asc=False), 1, count)
+    numbers = F.sequence(F.lit(0), F.array_size(logits) - 1).alias("class_no")
+    classes = F.arrays_zip(logits.alias("logit"), numbers, softmax(logits).alias("probability"))
+    return F.slice(F.sort_array(classes, asc=False), 1, count)

@@ -8,7 +8,6 @@ in a folder of its own under ``_rejected``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,11 +47,10 @@ def examples_to_shards(checked: DataFrame, folder: str) -> DataFrame:
 
 def scans_to_csv(scans: DataFrame, patient_labels: DataFrame, folder: str) -> Written:
     """Write each labelled DICOM slice to ``<file_path>.csv``: one line of label and pixels."""
-    line = F.concat(csv.csv_line(F.col("label"), F.col("pixels")), F.lit("\n")).cast("binary")
-    about = ("file_path", "status", "patient_id")
-    slices = labelled_slices(scans, patient_labels).select(*about, line.alias("line"))
-    files = _renamed(with_rejection(slices, *about), csv.SUFFIX)
-    return _reported(write_whole_files(files, folder, itemgetter("line"), ["patient_id"]), folder)
+    slices = labelled_slices(scans, patient_labels)
+    files = _renamed(with_rejection(slices, "file_path", "status", "patient_id"), csv.SUFFIX)
+    written = write_whole_files(files, folder, csv.render_pixel_lines, keep=["patient_id"])
+    return _reported(written, folder)
 
 
 def image_lines_to_files(files: DataFrame, folder: str) -> Written:

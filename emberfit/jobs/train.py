@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberfit import storage
 from emberfit.models.model import CHECKPOINT, Model
 from emberfit.models.store import ModelStore
+from emberfit.runtime import run_together
 from emberfit.sources.quarantine import quarantined
 from emberfit.training.progress import without_training_state
 from emberfit.training.recipe import Recipe
@@ -48,11 +49,14 @@ class Workspace:
     ) -> Trainer:
         """A trainer that logs and checkpoints here. Rows with a bad ``status`` are set aside."""
         places = {"store": self.store, "metric_log": self.metric_log}
-        with (
-            self.accepted(train, "train") as good_train,
-            self.accepted(validation, "validation") as good_validation,
-        ):
-            return Trainer(recipe, good_train, good_validation, key=key, resume=resume, **places)
+        splits = {"train": train, "validation": validation}
+        with ExitStack() as cache:
+
+            def accept(split: str) -> DataFrame | None:
+                return cache.enter_context(self.accepted(splits[split], split))
+
+            good = run_together(train.sparkSession, accept, list(splits))
+            return Trainer(recipe, *good, key=key, resume=resume, **places)
 
     def accepted(self, examples: DataFrame | None, split: str) -> AbstractContextManager:
         """The good examples, for the length of a block. Bad ones are listed under ``rejected``."""

@@ -32,9 +32,13 @@ def attach_labels(checked: DataFrame, labels: DataFrame, on: str, key: Sequence[
 def top_classes(
     outputs: DataFrame, keep: Sequence[str], count: int = 5, threshold: float = 0.1
 ) -> DataFrame:
-    """One row for each of the likeliest classes of ``logits``, named from ``class_names``."""
-    best = likeliest_classes(F.col("logits"), count, threshold)
+    """One row for each of the ``count`` likeliest classes of ``logits``, named by ``class_names``.
+
+    A class whose probability is below ``threshold`` is left out.
+    """
+    best = likeliest_classes(F.col("logits"), count)
     ranked = outputs.select(*keep, "class_names", F.posexplode(best).alias("pos", "entry"))
+    ranked = ranked.where(F.col("entry.probability") >= threshold)
     class_no = F.col("entry.class_no")
     name = F.coalesce(F.get("class_names", class_no), F.concat(F.lit(UNNAMED_CLASS), class_no))
     rank_no = (F.col("pos") + 1).alias("rank_no")

@@ -128,10 +128,10 @@ def _sweep_steps(schema: pa.Schema, batches: Batches) -> Batches:
     standing = np.zeros((len(_COUNTS), BUCKETS), np.int64)
     for batch in batches:
         opens, ends = np.asarray(batch["opens_range"]), np.asarray(batch["ends_step"])
-        # Line 0 stays empty. Line 1 goes on from the batch before, and each step takes another.
-        lines = 1 + np.cumsum(ends) - ends
+        # Line 0 stays empty, line 1 goes on from the last batch, and each range or step adds one.
+        lines = 1 + np.cumsum(opens | np.append(False, ends[:-1]))
         counters = np.zeros((lines[-1] + 1, *standing.shape), np.int64)
-        counters[1] = 0 if opens[0] else standing
+        counters[1] = standing
         for side, name in enumerate(_COUNTS):
             np.add.at(counters, (lines, side, batch["bucket"].to_numpy()), batch[name].to_numpy())
         before_range = np.zeros(len(counters), np.int64)

@@ -14,38 +14,63 @@ from emberfit.runtime import run_together, union_all
 
 
 def compare_classical_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy and hard-label AUC of all twelve baselines on the biopsy examples."""
+    """Fit all twelve baselines to the biopsy examples; measure accuracy and hard-label AUC.
+
+    A network is only worth its cost if it beats the best of these. Returns one row per classifier.
+    """
     counts = compare_baselines(*labelled_splits(spark, data_dir, "biopsy"), BIOPSY, "example_id")
     return counts.drop("false_positives", "false_negatives")
 
 
 def decision_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A tree of depth five."""
+    """Classify the biopsy examples by one tree of depth five, the easiest baseline to explain.
+
+    ``p1`` is the share of class 1 among the training rows in the example's leaf.
+    """
     return _with_p1(_predict(spark, data_dir, "decision_tree"))
 
 
 def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten trees of depth five, each split chosen on one random feature."""
+    """Classify the biopsy examples by ten trees of depth five, each split on one random feature.
+
+    Averaging trees that were grown on different resamples gives steadier probabilities than one
+    tree.
+    """
     return _with_p1(_predict(spark, data_dir, "random_forest"))
 
 
 def gaussian_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Independent normal features per class."""
+    """Classify the biopsy examples as if their features were independent and normal in each class.
+
+    It is fitted in one pass and has nothing to tune, so it is the first baseline to try.
+    """
     return _with_p1(_predict(spark, data_dir, "gaussian_nb"))
 
 
 def linear_discriminant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normal classes with one shared covariance."""
+    """Classify the biopsy examples as normal classes with one shared covariance.
+
+    Unlike naive Bayes it allows for features that move together. If the training rows leave the
+    covariance singular, the answers are null.
+    """
     return _with_p1(_predict(spark, data_dir, "linear_discriminant"))
 
 
 def quadratic_discriminant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normal classes with a covariance each."""
+    """Classify the biopsy examples as normal classes with a covariance each.
+
+    The border may curve, which helps where one class is more spread out. If a covariance is
+    singular, the answers are null.
+    """
     return _with_p1(_predict(spark, data_dir, "quadratic_discriminant"))
 
 
 def perceptron_solvers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hidden layers of five and two units under each of three solvers."""
+    """Classify the biopsy examples by hidden layers of five and two units, once under each solver.
+
+    In so small a network the solver matters as much as the design. Returns one row per solver and
+    example.
+    """
 
     def predict(solver: str) -> DataFrame:
         predictions = _with_p1(_predict(spark, data_dir, f"mlp_{solver}"))
@@ -55,31 +80,49 @@ def perceptron_solvers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adaboost_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fifty boosted stumps."""
+    """Classify the biopsy examples by the vote of fifty stumps, each fitted to the others' mistakes.
+
+    ``margin`` runs from -1 to 1 and says how far the stumps agree on class 1.
+    """
     predictions = _predict(spark, data_dir, "adaboost")
     return predictions.select("example_id", "label", "margin", "prediction")
 
 
 def linear_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A linear support-vector machine with C = 0.025."""
+    """Classify the biopsy examples by a linear support-vector machine with C = 0.025.
+
+    Only rows near or beyond the border shape it. ``margin`` is positive on the side of class 1.
+    """
     margin = F.get("margins", 0).alias("margin")
     predictions = _predict(spark, data_dir, "linear_svm")
     return predictions.select("example_id", "label", margin, "prediction")
 
 
 def rbf_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A Gaussian-kernel machine on the flower examples, whose classes no plane separates."""
+    """Classify the flower examples, whose classes no plane separates, by a Gaussian-kernel machine.
+
+    The exact kernel would need all pairs of rows, so it is approximated from landmarks; every row
+    takes part in the fit.
+    """
     predictions = _predict(spark, data_dir, "rbf_svm", "flower")
     return predictions.select("example_id", "label", "prediction")
 
 
 def nearest_neighbour_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two nearest training examples of each validation example, exactly, and their vote."""
+    """Classify each biopsy example by the vote of its two nearest training examples, exactly.
+
+    The neighbours are returned as the evidence for each answer. The lower id wins a tie in
+    distance, and class 0 a split vote.
+    """
     return _two_neighbours(spark, data_dir, slack=1.0).where(F.col("first_id").isNotNull())
 
 
 def approximate_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with less searching: every second distance is at most 1.5 times the true one."""
+    """Do as ``nearest_neighbour_classifier``, but search fewer cells.
+
+    This pays off with many features or rows. The second neighbour found is never more than 1.5
+    times as far as the true one.
+    """
     return _two_neighbours(spark, data_dir, slack=1.5)
 
 

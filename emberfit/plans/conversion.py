@@ -21,35 +21,60 @@ _SPARSE = {"feature_ids": ("ids", "int64"), "feature_values": ("values", "float"
 
 
 def convert_csv_to_tfrecords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each label-last biopsy CSV file as a TFRecord file with integer labels."""
+    """Convert each label-last biopsy CSV file to a TFRecord file with integer labels.
+
+    Training then parses no text, and every record can be traced to its source: a file keeps its
+    name, plus ``.tfrecords``, and the order of its lines. Lines that are not all numbers are set
+    aside.
+    """
     return _through_files(spark, data_dir, "data/biopsy/**.csv", CsvLayout())
 
 
 def convert_regression_csv_to_tfrecords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each housing CSV file, less its header and id column, as a TFRecord file."""
+    """Convert each housing CSV file to a TFRecord file with the price as a float label.
+
+    These files were made for people to read, so the header, the id column and whatever follows the
+    price are left behind.
+    """
     layout = CsvLayout(13, label_type="float", header=True, leading_fields=1, trailing_fields=None)
     return _through_files(spark, data_dir, "data/housing/**.csv", layout)
 
 
 def convert_libsvm_to_tfrecords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each census LIBSVM file as a TFRecord file; a token without a colon rejects its line."""
+    """Convert each census LIBSVM file to a TFRecord file of sparse examples, in line order.
+
+    This is the strict converter, for files that should be clean: one token without a colon sets its
+    line aside. Ids are stored as they were written.
+    """
     return _through_files(spark, data_dir, "data/census/**.libsvm", LibsvmLayout())
 
 
 def convert_label_first_csv_to_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All label-first flower CSV files as one sharded dataset with float labels."""
+    """Convert all label-first flower CSV files to one sharded dataset with float labels.
+
+    Giving up the source files' names and order saves the shuffle, so this is the converter for bulk
+    data. The dataset appears whole or not at all.
+    """
     layout = CsvLayout(label_position="first", label_type="float")
     return _through_shards(spark, data_dir, "data/flower/**.csv", layout)
 
 
 def convert_libsvm_to_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All LIBSVM files as one sharded dataset with float labels, skipping bare tokens."""
+    """Convert all LIBSVM files to one sharded dataset with float labels, without a shuffle.
+
+    Tokens without a colon, such as notes at the end of a line, are passed over. A malformed
+    ``id:value`` still sets its line aside.
+    """
     layout = LibsvmLayout("float", skip_bare_tokens=True)
     return _through_shards(spark, data_dir, "**.libsvm", layout)
 
 
 def convert_dicom_to_labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per scan: whether it became a CSV line of label and pixels, and a digest of that line."""
+    """Write each DICOM slice as a CSV line of its patient's label and its pixels.
+
+    Tools that know no DICOM can then read the scans. Returns one row per scan, which says whether
+    it was ``written``, ``unlabelled`` or ``unreadable``, with a digest of the written line.
+    """
     conversion = _scans_to_csv(spark, data_dir)
     line = F.btrim(F.col("file_bytes").cast("string"), F.lit("\n"))
     commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
@@ -67,7 +92,11 @@ def convert_dicom_to_labelled_csv(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def convert_dicom_to_tfrecords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled slices to image-wide CSV lines and on to TFRecord files; sums of each record."""
+    """Take labelled DICOM slices by way of CSV lines to the TFRecord files that training reads.
+
+    A record holds a whole image, so each is returned as its length and two sums, which show lost or
+    reordered pixels.
+    """
     lines = _scans_to_csv(spark, data_dir).files
     files = convert.image_lines_to_files(lines, scratch_folder(spark, "slice-records")).files
     records = _read_back(files, "float", _DENSE).withColumn("feature_count", F.size("features"))
@@ -81,14 +110,22 @@ def convert_dicom_to_tfrecords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_to_train_test_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid flower examples, shuffled and split exactly 90 to 10 into two CSV folders."""
+    """Shuffle the valid flower examples and write them, exactly 90 to 10, to two CSV folders.
+
+    Use this where the sides' sizes must be exact, and ``split_by_key`` where rows must keep their
+    side as the data grows. Returns each example with its place and side.
+    """
     examples = FLOWER.labelled(dataset_rows(spark, data_dir, "flower")).drop("split")
     split = convert.split_to_csv(examples, EXAMPLE_KEY, scratch_folder(spark, "split"))
     return split.select("example_id", "shuffled_pos", "side", "label", "features")
 
 
 def export_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sparse examples as LIBSVM text, in one folder per dataset and split."""
+    """Write the sparse examples as LIBSVM text, in one folder per dataset and split.
+
+    This hands them to tools that read no Parquet. An example is left out if its line could not give
+    it back, for want of a label, an id or a finite value.
+    """
     examples = spread(read_table(spark, data_dir, "sparse_examples"))
     lines = write_libsvm(examples, scratch_folder(spark, "libsvm"), ["dataset", "split"])
     parsed = LibsvmLayout().parse(lines.withColumn("written", F.col("line_text")))

@@ -21,7 +21,11 @@ EVALUATION = ("run_id", "step", "split")
 
 
 def classify_logits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each class's probability for each output, and whether it is the predicted class."""
+    """Turn each output's logits into one row per class, with its probability.
+
+    ``predicted`` marks the class of the largest logit, the lowest on ties. Outputs of regressions
+    and those with a logit that is not finite are left out.
+    """
     logits = F.col("logits")
     outputs = metrics.with_class_logits(_outputs(spark, data_dir))
     classes = outputs.withColumn("prediction", predicted_class(logits)).select(
@@ -32,50 +36,83 @@ def classify_logits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_named_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five classes of probability 0.1 or more per output, named as in the latest export."""
+    """List up to five classes of probability 0.1 or more per output, best first, for people to read.
+
+    Names come from the latest export of the output's model. A class without one is shown by its
+    number.
+    """
     outputs = metrics.with_class_logits(_outputs(spark, data_dir))
     named = with_class_names(outputs, read_table(spark, data_dir, "saved_models"))
     return top_classes(named, keep=["output_id"])
 
 
 def accuracy_and_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy and cross-entropy of each evaluation."""
+    """Measure the accuracy and the mean cross-entropy of each evaluation of a classifier.
+
+    One pass covers all runs. Outputs without a usable label or with a logit that is not finite do
+    not count.
+    """
     return metrics.accuracy_and_loss(_outputs(spark, data_dir), EVALUATION)
 
 
 def soft_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-entropy of each evaluation that has soft targets."""
+    """Measure the mean cross-entropy of each evaluation that has one target share per class.
+
+    This is the loss of runs with smoothed or disputed labels. The shares are taken as they are,
+    even if rounding keeps them from adding up to 1.
+    """
     return metrics.soft_cross_entropy(_outputs(spark, data_dir), EVALUATION)
 
 
 def mean_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The squared error of each evaluation of a regression."""
+    """Measure the mean squared error of each evaluation of a regression.
+
+    A regression is known by its single output, which is compared with the label of its own row.
+    """
     return metrics.mean_squared_error(_outputs(spark, data_dir), EVALUATION)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole ROC curve of each two-class evaluation."""
+    """Trace the ROC curve of each two-class evaluation, with one point per distinct margin.
+
+    It shows what every possible threshold would cost in false alarms and gain in hits.
+    """
     return roc.roc_curve(metrics.with_margin(_outputs(spark, data_dir)), "margin", EVALUATION)
 
 
 def exact_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact area under that curve."""
+    """Measure the exact area under the ROC curve of each two-class evaluation.
+
+    Scores are not binned, so this is the figure to choose between close models by. It is null for
+    an evaluation that has only one label.
+    """
     return roc.exact_auc(metrics.with_margin(_outputs(spark, data_dir)), "margin", EVALUATION)
 
 
 def bucketed_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each evaluation's AUC as training logs show it: at 200 thresholds, over all classes."""
+    """Measure each evaluation's AUC as trainers log it: at 200 thresholds, pooled over all classes.
+
+    Use it to check a training log. It is defined for any number of classes, and it differs from
+    ``exact_auc`` even for two.
+    """
     return roc.bucketed_auc(_outputs(spark, data_dir), EVALUATION)
 
 
 def running_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same, accumulated over all of a run's steps so far."""
+    """Measure the thresholded AUC of each run and split over all its steps up to each one.
+
+    A trainer that never resets its counters logs this figure, which lags behind the model's present
+    quality.
+    """
     areas = roc.running_auc(_outputs(spark, data_dir), "step", by=["run_id", "split"])
     return areas.select(*EVALUATION, "rows_so_far", "auc")
 
 
 def hard_label_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts and the AUC of the predicted classes of each two-class evaluation."""
+    """Count right and wrong predictions by class in each two-class evaluation, and give their AUC.
+
+    It needs no scores, so it compares networks with baselines that only name a class.
+    """
     outputs = metrics.with_margin(_outputs(spark, data_dir))
     predictions = outputs.withColumn("prediction", (F.col("margin") > 0).cast("int"))
     return metrics.confusion(predictions, EVALUATION).drop("positives", "negatives", "accuracy")

@@ -27,7 +27,11 @@ BIAS_ROW = -1
 
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss, accuracy and AUC on both biopsy splits after 10, 20 and 30 steps of Adagrad."""
+    """Record loss, accuracy and AUC on both biopsy splits after 10, 20 and 30 steps of Adagrad.
+
+    Each figure is measured afresh on a whole split, so a gap between the splits means overfitting
+    rather than a lucky batch. Returns the metric log.
+    """
     workspace = Workspace(spark, scratch_folder(spark, "history"))
     splits = labelled_splits(spark, data_dir, "biopsy")
     with workspace.trainer(_exact_recipe("biopsy", steps=30), *splits, EXAMPLE_KEY) as trainer:
@@ -36,7 +40,11 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_training_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights after 20 steps, of a run that broke off at step 15 and was then resumed."""
+    """Break off a run at step 15, resume it from its folder, and return the weights at step 20.
+
+    A checkpoint holds the optimizer's state too, so they are the weights of a run that was never
+    stopped.
+    """
     recipe, folder = _exact_recipe("biopsy", steps=20), scratch_folder(spark, "resumed")
     train, _ = labelled_splits(spark, data_dir, "biopsy")
     with Workspace(spark, folder).trainer(recipe, train, None, EXAMPLE_KEY) as broken:
@@ -51,14 +59,21 @@ def resume_training_from_checkpoint(spark: SparkSession, data_dir: str) -> DataF
 
 
 def compare_adaptive_optimizers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights that ten steps of each adaptive optimizer reach on the flower examples."""
+    """Return the weights that ten steps of each adaptive optimizer reach on the flower examples.
+
+    All start from zeros and see exact gradients, so they differ by their rules alone. They share
+    each pass over the data.
+    """
     names = ("adagrad", "rmsprop", "adadelta", "adam", "ftrl")
     weights = _compare(spark, data_dir, {name: Optimizer(name) for name in names}, steps=10)
     return weights.selectExpr("variant AS optimizer", "row_no", "class_no", "weight")
 
 
 def compare_momentum_and_rate_decay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights and loss after twenty steps of descent: plain, with momentum, or slowing down."""
+    """Return weights and loss after twenty steps of descent: plain, with momentum, or slowing down.
+
+    This shows on the flower examples what each setting is worth before a long run depends on it.
+    """
     optimizers = {
         "sgd": Optimizer("sgd"),
         "momentum": Optimizer("momentum"),
@@ -69,7 +84,11 @@ def compare_momentum_and_rate_decay(spark: SparkSession, data_dir: str) -> DataF
 
 
 def train_sparse_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported table of weights, one row per advert id, after ten steps of Adagrad."""
+    """Train logistic regression over the 2^40 advert ids, and return the exported table of weights.
+
+    There is one row per id that occurs in training, and one for the bias. Ten exact steps of
+    Adagrad make the result independent of the cluster.
+    """
     train, _ = labelled_splits(spark, data_dir, "advert")
     recipe = _exact_recipe("advert", steps=10, validate_every=None)
     workspace = Workspace(spark, scratch_folder(spark, recipe.name))
@@ -81,7 +100,10 @@ def train_sparse_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_dense_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights and loss of logistic regression on the biopsy examples, run to convergence."""
+    """Train logistic regression on the biopsy examples to convergence; return its weights and loss.
+
+    No linear model has a lower loss, so this is the mark that a network has to beat.
+    """
     train, _ = labelled_splits(spark, data_dir, "biopsy")
     model = _exported(spark, linear.fit_logistic("biopsy_lr", train))
     loss = metrics.accuracy_and_loss(score(train, model)).first()["loss"]
@@ -89,7 +111,11 @@ def train_dense_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least squares on the housing examples: validation predictions and the training error."""
+    """Fit least squares to the housing examples, and predict the validation prices.
+
+    One pass gives the exact solution, a mark for the regression network. Every row also has the
+    training error.
+    """
     train, validation = labelled_splits(spark, data_dir, "housing")
     model = _exported(spark, linear.fit_least_squares("housing_lr", train))
     mse = F.lit(metrics.mean_squared_error(score(train, model)).first()["mse"])
@@ -99,7 +125,11 @@ def train_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_line_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each housing feature, the line through the prices that ten gradient steps reach."""
+    """Fit a line through the prices for each housing feature by ten gradient steps, and export them.
+
+    This is the smallest job that still checkpoints and exports. Returns each feature's scale, slope
+    and intercept.
+    """
     moments = lines.LineMoments.of(HOUSING.labelled(dataset_rows(spark, data_dir, "housing")))
     fitted = _exported_lines(spark, moments).tensors
     features = {"pos": np.arange(len(moments.x), dtype=np.int32), "row_count": moments.row_count}

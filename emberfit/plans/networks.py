@@ -41,29 +41,47 @@ _STALLED_GAIN = 0.05
 
 
 def train_dense_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Layers 128-32-8 on the biopsy TFRecord files."""
+    """Train ReLU layers 128-32-8 to tell the two classes in the biopsy TFRecord files.
+
+    This is the main job, from converted files to a version that can be served. Bad records are set
+    aside and damaged files reported.
+    """
     return _from_records(spark, data_dir, "biopsy", Recipe("biopsy_dnn", BIOPSY, schedule=_DENSE))
 
 
 def train_multiclass_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for three classes, on the float-labelled flower TFRecord files."""
+    """Train ReLU layers 128-32-8 to tell the three classes in the flower TFRecord files.
+
+    Width and class count come from the dataset's spec, so another dataset needs no new code. Float
+    labels are cut to classes.
+    """
     recipe = Recipe("flower_dnn", FLOWER, schedule=_DENSE)
     return _from_records(spark, data_dir, "flower", recipe, files="*.tfrecords")
 
 
 def train_regression_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with one output and squared loss, on the housing TFRecord files."""
+    """Train ReLU layers 128-32-8 to predict the prices in the housing TFRecord files.
+
+    The features differ widely in scale, so they and the label are standardised. The export undoes
+    that, and answers in the label's units.
+    """
     recipe = Recipe("housing_dnn", HOUSING, schedule=_DENSE)
     return _from_records(spark, data_dir, "housing", recipe)
 
 
 def train_sparse_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Layers 128-32-8 on the sparse census TFRecord files."""
+    """Train ReLU layers 128-32-8 on the id-value examples in the census TFRecord files.
+
+    This is the main job for sparse data. A mini-batch updates only the weight rows of its own ids.
+    """
     return _from_records(spark, data_dir, "census", Recipe("census_dnn", CENSUS, schedule=_SPARSE))
 
 
 def train_dense_classifier_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Layers 128-32-8 straight from the biopsy CSV files, where an empty field means zero."""
+    """Train ReLU layers 128-32-8 straight from the biopsy CSV files; an empty field means zero.
+
+    For data that is trained on only once, this saves converting it first.
+    """
     layout = CsvLayout(BIOPSY.width, default=0.0)
     lines = _split_files(spark, data_dir, "text_lines", "data/biopsy/{}/**.csv")
     splits = [examples.from_lines(split, layout, BIOPSY) for split in lines]
@@ -71,63 +89,104 @@ def train_dense_classifier_from_csv(spark: SparkSession, data_dir: str) -> DataF
 
 
 def train_cluster_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Layers 10-20 on the biopsy examples by momentum, with a checkpoint every minute."""
+    """Train small layers 10-20 on the biopsy examples by momentum, with a checkpoint every minute.
+
+    All executors work on the one model. Checkpoints that follow the clock bound what a restart
+    loses, however long a step takes.
+    """
     schedule = replace(_DENSE, optimizer=Optimizer("momentum", 0.01), checkpoint_seconds=60)
     return _from_table(spark, data_dir, "biopsy", Network(hidden=(10, 20)), schedule)
 
 
 def train_dense_wide_and_deep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A linear model plus layers 128-32-8 on the biopsy examples."""
+    """Train a linear model and ReLU layers 128-32-8 together on the biopsy examples.
+
+    Their logits are added, so the layers only have to learn what the linear half cannot.
+    """
     return _from_table(spark, data_dir, "biopsy", Network("wide_and_deep"), _DENSE)
 
 
 def train_dense_with_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Layers 128-32-8 on the biopsy examples, dropping half of the last one in training."""
+    """Train layers 128-32-8 on the biopsy examples, dropping half of the last one at random.
+
+    This keeps the network from leaning on single units. Scoring uses them all.
+    """
     return _from_table(spark, data_dir, "biopsy", Network(keep_probability=0.5), _DENSE)
 
 
 def train_dense_with_batch_norm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Layers 128-32-8 on the biopsy examples, each batch-normalised, as are the logits."""
+    """Train layers 128-32-8 on the biopsy examples, each batch-normalised, as are the logits.
+
+    The export keeps the moments seen in training, so a score never depends on the other rows of its
+    batch.
+    """
     return _from_table(spark, data_dir, "biopsy", Network(batch_norm_epsilon=0.001), _DENSE)
 
 
 def train_small_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One convolution of eight filters on the biopsy examples, seen as 3x3 images."""
+    """Train one convolution of eight filters on the biopsy examples, seen as 3x3 images.
+
+    The filters share their weights over all cells, which suits features that lie on a grid.
+    """
     return _from_table(spark, data_dir, "biopsy", Network("cnn"), _DENSE)
 
 
 def train_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An LSTM of 128 units on the biopsy examples, seen as three steps."""
+    """Train an LSTM of 128 units on the biopsy examples, seen as three steps of three inputs.
+
+    This is the model for features that come in an order. Its last output decides the class.
+    """
     return _from_table(spark, data_dir, "biopsy", Network("lstm"), _RECURRENT)
 
 
 def train_bidirectional_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An LSTM of 64 units each way on the biopsy examples, seen as three steps."""
+    """Train an LSTM of 64 units each way on the biopsy examples, seen as three steps.
+
+    The class follows from both outputs at the last step, where the backward cell has seen that step
+    alone.
+    """
     return _from_table(spark, data_dir, "biopsy", Network("bidirectional_lstm"), _RECURRENT)
 
 
 def train_gru(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A GRU of 128 units on the biopsy examples, seen as three steps."""
+    """Train a GRU of 128 units on the biopsy examples, seen as three steps of three inputs.
+
+    It does the work of ``train_lstm`` with a quarter fewer weights.
+    """
     return _from_table(spark, data_dir, "biopsy", Network("gru"), _RECURRENT)
 
 
 def train_sparse_with_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Layers 128-32-8 on the census examples, dropping half of the last one in training."""
+    """Train layers 128-32-8 on the census examples, dropping half of the last one at random.
+
+    Networks on sparse ids learn single examples by heart easily, and dropout works against that.
+    """
     return _from_table(spark, data_dir, "census", Network(keep_probability=0.5), _SPARSE)
 
 
 def train_sparse_with_batch_norm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Layers 128-32-8 on the census examples, batch-normalised from the second one on."""
+    """Train layers 128-32-8 on the census examples, batch-normalised from the second layer on.
+
+    This steadies training where examples differ much in their number of entries.
+    """
     return _from_table(spark, data_dir, "census", Network(batch_norm_epsilon=0.001), _SPARSE)
 
 
 def train_sparse_wide_and_deep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A linear model plus layers 128-32-8 over the 2^40 advert ids, with a table of weights."""
+    """Train a linear model and layers 128-32-8 together over the 2^40 advert ids.
+
+    Their weights are a table with one row per id that training has seen. No two ids share a row,
+    and an unseen one adds nothing.
+    """
     return _from_table(spark, data_dir, "advert", Network("wide_and_deep"), _HUGE_DEEP)
 
 
 def train_scan_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three pooled convolutions on the labelled DICOM slices, brought to 64x64."""
+    """Train three pooled convolutions on the labelled DICOM slices, brought to 64x64.
+
+    Decoding, the lookup of each patient's label and resizing are part of the job. Unreadable and
+    unlabelled files are set aside.
+    """
     labels = tables.read_table(spark, data_dir, "patient_labels")
     scans = _split_files(spark, data_dir, "scan_files", "scans/{}/**")
     splits = [examples.from_scans(split, labels, _SCAN_SIDE) for split in scans]
@@ -156,14 +215,22 @@ def train_until_stopped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_to_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the flower CSV files, by way of TFRecord, to the predictions of an exported network."""
+    """Go from the flower CSV files, by way of TFRecord, to the predictions of an exported network.
+
+    Every stage reads what the one before it wrote, and a job that is started again skips the stages
+    that are done.
+    """
     layout = CsvLayout(FLOWER.width, "first", "float")
     lines = _split_files(spark, data_dir, "text_lines", "data/flower/{}/**.csv")
     return _walk_through(Recipe("flower_dnn", FLOWER, schedule=_DENSE), layout, lines)
 
 
 def libsvm_to_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the advert LIBSVM files, by way of TFRecord, to the predictions of a linear model."""
+    """Go from the advert LIBSVM files, by way of TFRecord, to the predictions of a linear model.
+
+    As ``csv_to_model_end_to_end``, over 2^40 ids: checkpoints and the export hold the weights as a
+    table.
+    """
     layout = LibsvmLayout("float", skip_bare_tokens=True)
     lines = _split_files(spark, data_dir, "text_lines", "data/advert/{}/**.libsvm")
     return _walk_through(Recipe("advert_lr", ADVERT, Network("lr"), _HUGE_LINEAR), layout, lines)

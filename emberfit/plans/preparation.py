@@ -18,7 +18,10 @@ from emberfit.specs import Spec
 
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines as dense examples: quantity, discount and tax, with the price as label."""
+    """Make dense examples of order lines: quantity, discount and tax, with the price as label.
+
+    This is how any table of plain columns enters the other jobs. A null feature becomes zero.
+    """
     return features.assemble(
         read_table(spark, data_dir, "lineitem"),
         keep=["l_orderkey", "l_linenumber"],
@@ -28,13 +31,21 @@ def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_dense_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dense example's status under its dataset's spec, and its label if it is accepted."""
+    """Check the dense examples against their declared width and classes; store them by outcome.
+
+    Training can then trust the accepted table, and the rejected one says what to repair. Returns
+    each example's status, and its tidied label if it was accepted.
+    """
     stored = _conformed(read_table(spark, data_dir, "dense_examples"), tables.DENSE_DATASETS)
     return settle(stored, ["label"]).select("example_id", "dataset", "status", "label")
 
 
 def conform_sparse_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sparse example's status, and its label and number of entries if it is accepted."""
+    """Check the sparse examples against their declared ids and classes; store them by outcome.
+
+    An id out of range would otherwise only show in the middle of training. Returns each example's
+    status, and its label and number of entries if it was accepted.
+    """
     stored = _conformed(read_table(spark, data_dir, "sparse_examples"), tables.SPARSE_DATASETS)
     entry_count = F.array_size("feature_ids").alias("entry_count")
     settled = settle(stored, ["label", "feature_ids"])
@@ -42,12 +53,19 @@ def conform_sparse_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sparse_to_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per entry of the sparse examples."""
+    """Flatten the sparse examples into one row per entry, with its position in the example.
+
+    In this form entries can be joined to weights, counted by id, or sent in a request.
+    """
     return features.to_coordinates(read_table(spark, data_dir, "sparse_examples"), EXAMPLE_KEY)
 
 
 def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label of each example of a dense dataset with classes, as a one-hot vector."""
+    """Encode the label of each biopsy and flower example as a one-hot vector.
+
+    Its length comes from the declared classes rather than from the data, so it always fits the
+    model's outputs. A label that is no class gives null.
+    """
     counts = {name: spec.classes for name, spec in tables.DENSE_DATASETS.items() if spec.classes}
     classes = F.coalesce(*(F.when(F.col("dataset") == name, counts[name]) for name in counts))
     examples = read_table(spark, data_dir, "dense_examples").where(F.col("dataset").isin(*counts))
@@ -55,14 +73,21 @@ def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reshape_to_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid biopsy vector as three steps of three inputs."""
+    """Cut each valid biopsy vector into three steps of three inputs, one row per step.
+
+    That is how the recurrent networks read it and, step by row, the small convolutional one.
+    """
     examples = tables.BIOPSY.scorable(dataset_rows(spark, data_dir, "biopsy"))
     steps = F.posexplode(reshape("features", (3, 3))).alias("step_no", "inputs")
     return examples.select("example_id", steps)
 
 
 def resize_photos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the sound photos at 224x224x3, centred on 117, and sum up each written channel."""
+    """Bring photos of any size to 224x224x3, centred on 117, as an image model expects them.
+
+    The pictures are written to a table, and those with missing pixels or channels are set aside.
+    Returns two sums for each written channel, by which a picture can be checked.
+    """
     photos = images.check_pictures(spread(read_table(spark, data_dir, "photos")), channels=3)
     resized = images.resize(photos, 224, 224, channels=3, mean=117.0, deviation=1.0)
     options = images.parquet_options(224 * 224 * 3)
@@ -72,7 +97,11 @@ def resize_photos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_normalize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The housing features, normalised within batches of 64 of each split."""
+    """Normalise each housing feature within batches of 64 consecutive examples of a split.
+
+    This shows, for a whole table, what a batch normalisation layer with scale 1.5 and shift 0.25
+    would pass on. Returns one row per example and feature.
+    """
     examples = tables.HOUSING.scorable(dataset_rows(spark, data_dir, "housing"))
     return features.normalize_in_batches(
         examples, "example_id", size=64, by=["split"], scale=1.5, shift=0.25
@@ -80,20 +109,32 @@ def batch_normalize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A side for each sparse example, about 90 to 10, that it keeps as the table grows."""
+    """Put each sparse example on the train or the test side, about 90 to 10, by a hash of its id.
+
+    An example never changes sides as others come and go, so a later test set holds nothing that an
+    earlier model was trained on.
+    """
     examples = read_table(spark, data_dir, "sparse_examples").select("example_id", "dataset")
     return sampling.split_by_hash(examples, EXAMPLE_KEY)
 
 
 def ordered_epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten epochs of the census training rows in batches of 64, visited in shuffled order."""
+    """Lay out ten epochs of the census training rows in batches of 64, and shuffle whole batches.
+
+    Neighbours stay together, which suits a trainer that reads its input in order. Returns each
+    row's batch and slot, and the turn at which the batch comes up.
+    """
     ids = _training_ids(spark, data_dir, "census")
     batches = sampling.ordered_batches(ids, "example_id", size=64, epochs=10)
     return batches.select("epoch", "example_id", "batch_no", "slot", "visit_no")
 
 
 def shuffled_epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten separately shuffled epochs of the biopsy training rows in full batches of 1,024."""
+    """Lay out ten epochs of the biopsy training rows, each shuffled anew, in batches of 1,024.
+
+    The order follows from the seed and the ids alone, so a run can be repeated. The short last
+    batch is left out, for trainers that need a fixed size.
+    """
     ids = _training_ids(spark, data_dir, "biopsy")
     batches = sampling.shuffled_batches(ids, EXAMPLE_KEY, size=1024, epochs=10)
     return batches.select("batch_no", "slot", "epoch", "example_id")

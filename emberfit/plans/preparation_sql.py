@@ -65,7 +65,7 @@ RESIZED_PHOTO_SUMS = """
 WITH sound AS (
     SELECT * FROM photos
     WHERE height > 0 AND width > 0 AND channels >= 3
-      AND len(pixels) = height::BIGINT * width * channels AND list_count(pixels) = len(pixels)
+      AND len(pixels) = height::HUGEINT * width * channels AND list_count(pixels) = len(pixels)
 ), source AS (
     SELECT photo_id, place // channels AS cell, (place % channels)::INT AS channel, pixel
     FROM (

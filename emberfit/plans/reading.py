@@ -28,7 +28,11 @@ SCANNED_PATTERNS = (
 
 
 def read_csv_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every biopsy and flower CSV line with its status and example; an empty field means zero."""
+    """Load the biopsy and flower CSV files as fixed-width examples; an empty field means zero.
+
+    Every line gives a row. Its ``status`` says what is wrong with it, if anything, so that the
+    caller can count or inspect the dirt before dropping it.
+    """
     layouts = {
         "biopsy": CsvLayout(tables.BIOPSY.width, "last", default=0.0),
         "flower": CsvLayout(tables.FLOWER.width, "first", default=0.0),
@@ -41,41 +45,68 @@ def read_csv_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_libsvm_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The example in each sound line of all LIBSVM files, keyed by file and line."""
+    """Load all LIBSVM files as a table of sparse examples, keyed by file and line.
+
+    This is the way from raw text to the operators on tables. Lines that do not parse are set aside.
+    """
     lines = files_matching(spark, data_dir, "text_lines", "**.libsvm")
     parsed = LibsvmLayout("float", skip_bare_tokens=True).parse(lines)
     return write_checked(parsed, scratch_folder(spark, "examples")).accepted.drop("line_text")
 
 
 def scan_file_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of a list of overlapping patterns as one numbered sequence."""
+    """Read a list of overlapping path patterns as one numbered sequence of lines.
+
+    It shows exactly what a job given that list would read, and in which order: by entry, then path,
+    then line. A file that two entries match comes twice.
+    """
     lines = read_table(spark, data_dir, "text_lines")
     scanned = concatenate_matches(lines, ",".join(SCANNED_PATTERNS))
     return scanned.select("scan_pos", "entry_no", "file_path", "line_no", "line_text")
 
 
 def read_dense_tfrecords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sound record of the dense datasets, checked against its width and label type."""
+    """Load the dense TFRecord files, checking each record's width and label type.
+
+    The format declares neither, so every record gets a ``status``. A file is read up to its first
+    damaged frame and then reported.
+    """
     return _read_datasets(spark, data_dir, tables.DENSE_DATASETS, "double")
 
 
 def read_sparse_tfrecords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sound record of the sparse datasets, checked, with its label as an integer."""
+    """Load the sparse TFRecord files, with a ``status`` for each record and its label as an integer.
+
+    Missing lists count as empty and a missing label as 0. Float labels are cut toward zero, so that
+    the output of both LIBSVM converters reads alike.
+    """
     return _read_datasets(spark, data_dir, tables.SPARSE_DATASETS, "bigint")
 
 
 def preview_tfrecord_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten records of each TFRecord file, as stored."""
+    """Show the first ten records of each TFRecord file exactly as they are stored.
+
+    Nothing is checked or filled in, since the point is to see what a converter really wrote. Only
+    the head of each file is read.
+    """
     return tfrecord.preview(files_matching(spark, data_dir, "record_files", "**.tfrecords"))
 
 
 def verify_tfrecord_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each TFRecord file's first fault, and how many records and bytes precede it."""
+    """Find each TFRecord file's first fault, and count the records and bytes before and after it.
+
+    Only lengths and checksums are looked at, which makes this a cheap check to run before a long
+    training job.
+    """
     return records.verify_files(files_matching(spark, data_dir, "record_files", "**.tfrecords"))
 
 
 def read_dicom_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the scans into a table of pixel arrays, and describe each slice from that table."""
+    """Decode the scans into a table of patient ids and pixels, setting unreadable files aside.
+
+    Later jobs can then use the pixels without decoding again. Returns one row per file that
+    describes its slice as the table holds it.
+    """
     slices = dicom.read_slices(spread(read_table(spark, data_dir, "scan_files")))
     options = parquet_options(dicom.FULL_SLICE_SIDE**2)
     stored = write_checked(slices, scratch_folder(spark, "slices"), options)
@@ -93,7 +124,11 @@ def read_dicom_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_metric_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scalar of every event log, with its place in its file."""
+    """Load every scalar of every event log into one long table, with its place in its file.
+
+    Any number of runs can then be compared with ordinary queries. Steps that a restarted run logged
+    again all stay, and damaged logs are reported.
+    """
     scalars = events.read_scalars(spread(read_table(spark, data_dir, "event_files")))
     return write_checked(scalars, scratch_folder(spark, "scalars")).accepted.select(
         "file_path", "record_no", "value_no", "run_name", "wall_time", "step", "tag", "metric_value"
@@ -101,19 +136,31 @@ def read_metric_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_history_from_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss, accuracy and AUC per run and step; after a restart the later value wins."""
+    """Turn the event logs into one row of loss, accuracy and AUC per run and step.
+
+    This is the table to draw learning curves from. Where a restart logged a step again, the later
+    value wins.
+    """
     return metric_history(read_metric_events(spark, data_dir))
 
 
 def unpack_dense_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per example of the well-formed JSON and text requests."""
+    """Unpack the JSON and text prediction requests into one row per example.
+
+    What callers sent can then be studied or scored again like any other table. A retried request
+    counts once, and a malformed one is set aside whole.
+    """
     logged = read_table(spark, data_dir, "predict_requests")
     dense = requests.each_once(logged, requests.JSON_ROUTE, requests.TEXT_ROUTE)
     return _unpack(requests.parse_dense(dense), "features")
 
 
 def unpack_sparse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per example of the well-formed requests of coordinate tensors."""
+    """Rebuild the sparse examples that requests carry as coordinate tensors, one row per example.
+
+    Coordinates may come in any order. A retried request counts once, and one whose tensors do not
+    fit together is set aside whole.
+    """
     logged = read_table(spark, data_dir, "predict_requests")
     sparse = requests.each_once(logged, requests.SPARSE_ROUTE)
     parsed = requests.parse_sparse(sparse, tables.CENSUS.width)

@@ -26,28 +26,44 @@ from emberfit.sources.quarantine import check_further, settle, write_checked
 
 
 def infer_dense_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy and exact AUC of the latest biopsy checkpoint on the validation CSV files."""
+    """Score the biopsy validation CSV files with the latest checkpoint, and measure it.
+
+    This tells whether a checkpoint is worth exporting. The probabilities are written as CSV; the
+    one row returned has the counts, the accuracy and the exact AUC.
+    """
     lines = files_matching(spark, data_dir, "text_lines", "data/biopsy/validation/**.csv")
     checked = examples.from_lines(lines, CsvLayout(BIOPSY.width, label_type="float"), BIOPSY)
     return _infer(data_dir, checked, "biopsy_dnn", examples.LINE_KEY)
 
 
 def infer_sparse_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy and exact AUC of the latest census checkpoint on the validation LIBSVM files."""
+    """Score the census validation LIBSVM files with the latest checkpoint, and measure it.
+
+    As ``infer_dense_csv``. A line with an id that the model lacks is set aside rather than scored
+    in part.
+    """
     lines = files_matching(spark, data_dir, "text_lines", "data/census/validation/**.libsvm")
     checked = examples.from_lines(lines, LibsvmLayout(), CENSUS)
     return _infer(data_dir, checked, "census_dnn", examples.LINE_KEY)
 
 
 def infer_sparse_tfrecords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy and exact AUC of the latest census checkpoint on the validation TFRecord files."""
+    """Score the census validation TFRecord files with the latest checkpoint, and measure it.
+
+    As ``infer_sparse_libsvm``, on the very files that training validates with. Damage to a file is
+    reported but not counted as a rejected record.
+    """
     pattern = "records/census/validation/**.tfrecords"
     files = files_matching(spark, data_dir, "record_files", pattern)
     return _infer(data_dir, examples.from_records(files, CENSUS), "census_dnn", examples.RECORD_KEY)
 
 
 def batch_score_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Version 1 of the biopsy network on every biopsy CSV line, with or without a label."""
+    """Apply version 1 of the biopsy network to every biopsy CSV line, and store the predictions.
+
+    This is bulk scoring without a service in between. A line may have a label or not, and its file
+    and number are its key.
+    """
     model = load_model(_saves(spark, data_dir), "biopsy_dnn", version=1)
     lines = files_matching(spark, data_dir, "text_lines", "data/biopsy/**.csv")
     stored = infer.score_csv_lines(lines, model, BIOPSY.width, scratch_folder(spark, "predictions"))
@@ -55,7 +71,11 @@ def batch_score_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_routed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers to the JSON requests, by the model, version and outputs that each asks for."""
+    """Answer the logged JSON requests, each with the model, version and outputs that it asks for.
+
+    This replays a service's traffic in bulk. No version means the latest, and a request for
+    anything that is not on offer is set aside with the reason.
+    """
     logged, folder = _requests(spark, data_dir), scratch_folder(spark, "answers")
     answers = serve.answer_dense(logged, _saves(spark, data_dir), folder).accepted
     top = F.array_max("probabilities").alias("top_probability")
@@ -63,7 +83,11 @@ def score_routed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_sparse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers to the sparse requests, by the census model and version that each names."""
+    """Answer the logged sparse requests, each with the census model and version that it names.
+
+    As ``score_routed_requests``, for bodies of coordinate tensors. Every answer has all the
+    outputs.
+    """
     logged, folder = _requests(spark, data_dir), scratch_folder(spark, "answers")
     saves = _saves(spark, data_dir).where(F.col("dataset") == "census")
     answers = serve.answer_sparse(logged, saves, CENSUS.width, folder).accepted
@@ -71,7 +95,11 @@ def score_sparse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_sparse_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first hidden layer, before its ReLU, of the advert model for each advert example."""
+    """Embed each advert example as the bias plus the value-weighted sum of its ids' weight rows.
+
+    This is the first layer of the advert model, before its ReLU. The weights are joined as a table,
+    since they may outgrow any machine. Returns one row per example and unit.
+    """
     bias = load_model(_saves(spark, data_dir), "advert_wide_deep").tensors["layer0/b"]
     weights = read_table(spark, data_dir, "feature_weights").withColumnRenamed("layer0_row", "row")
     embedded = embed_sum(_scorable(spark, data_dir, "advert"), EXAMPLE_KEY, weights, bias)
@@ -79,7 +107,11 @@ def embed_sparse_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_large_sparse_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The advert examples under a wide-and-deep model whose per-id weights are a table."""
+    """Score the advert examples with a wide-and-deep model whose per-id weights are a table.
+
+    One join fetches the rows of both halves, and the small upper layers are sent to the data. An id
+    without a row adds nothing.
+    """
     model = load_model(_saves(spark, data_dir), "advert_wide_deep")
     model = replace(model, feature_weights=read_table(spark, data_dir, "feature_weights"))
     rows = _scorable(spark, data_dir, "advert").drop("split", "label")
@@ -87,7 +119,11 @@ def score_large_sparse_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_regression_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored housing network's value for each example, and its error where there is a label."""
+    """Predict a price for each valid housing example with the latest stored network.
+
+    Examples need no label. Where there is one, the squared error is given too, to show where the
+    model is weak.
+    """
     value, label = F.get("logits", 0), F.col("label")
     error = F.when(is_finite(label), F.pow(value - label, 2))
     return _score_dataset(spark, data_dir, "housing", "housing_dnn").select(
@@ -96,12 +132,18 @@ def score_regression_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_small_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored convolutional network on the biopsy examples, seen as 3x3 images."""
+    """Score each valid biopsy example with the stored convolutional network, as a 3x3 image.
+
+    Returns the probability of class 1 and the predicted class.
+    """
     return select_two_class(_score_dataset(spark, data_dir, "biopsy", "biopsy_cnn"), "example_id")
 
 
 def score_lstm_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored one-way and two-way LSTM on the biopsy examples, seen as three steps."""
+    """Score each valid biopsy example with the stored one-way and two-way LSTM, as three steps.
+
+    Returns one row per model and example, so that the two can be compared case by case.
+    """
     scored = union_all(
         _score_dataset(spark, data_dir, "biopsy", name).withColumn("model_name", F.lit(name))
         for name in ("biopsy_lstm", "biopsy_bilstm")
@@ -110,12 +152,19 @@ def score_lstm_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_gru(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored GRU on the biopsy examples, seen as three steps."""
+    """Score each valid biopsy example with the stored GRU, as three steps of three inputs.
+
+    Returns the probability of class 1 and the predicted class.
+    """
     return select_two_class(_score_dataset(spark, data_dir, "biopsy", "biopsy_gru"), "example_id")
 
 
 def score_scan_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored pooled convolutional network on every readable slice of its size."""
+    """Score the 512x512 DICOM slices with the stored pooled convolutional network.
+
+    Slices go from their files to the network without a conversion job. Unreadable files and slices
+    of other sizes are set aside rather than resized.
+    """
     model = load_model(_saves(spark, data_dir), "scan_cnn")
     slices = read_slices(spread(read_table(spark, data_dir, "scan_files")))
     fits = (F.col("height") == FULL_SLICE_SIDE) & (F.col("width") == FULL_SLICE_SIDE)
@@ -126,7 +175,10 @@ def score_scan_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_sparse_wide_and_deep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The census examples under a wide-and-deep model, with each half's lead for class 1."""
+    """Score the census examples with the stored wide-and-deep model, and say what each half adds.
+
+    The two margins show whether an answer rests on single ids or on their combinations.
+    """
     model = load_model(_saves(spark, data_dir), "census_wide_deep")
     margin = F.get("logits", 1) - F.get("logits", 0)
     rows = _scorable(spark, data_dir, "census")
@@ -136,14 +188,22 @@ def score_sparse_wide_and_deep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy, loss and AUC of each complete, fully connected biopsy save on the same rows."""
+    """Measure every complete, fully connected biopsy save on the same validation examples.
+
+    Accuracy, loss and exact AUC side by side show which checkpoint or version to serve. The
+    examples are read once for all models.
+    """
     fits = F.col("complete") & (F.col("dataset") == "biopsy") & F.col("kind").isin(*FULLY_CONNECTED)
     _, validation = tables.labelled_splits(spark, data_dir, "biopsy")
     return infer.compare_saves(spread(validation), _saves(spark, data_dir).where(fits), EXAMPLE_KEY)
 
 
 def export_latest_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each model's latest checkpoint as version 1 of a store that holds today's exports."""
+    """Publish each model's latest complete checkpoint as version 1 of a store of today's exports.
+
+    Callers may rely on a version never changing, so one that exists is left alone, even if half
+    written. Returns what happened to each model.
+    """
     saves, store = _saves(spark, data_dir), ModelStore(spark, scratch_folder(spark, "models"))
     store.add(saves.where(F.col("stage") == EXPORT))
     return export_latest_checkpoints(saves, store, version=1)

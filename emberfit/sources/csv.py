@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,3 +102,13 @@ def csv_line(label: Column, features: Column, label_position: str = "first") ->
 def write_dense_csv(examples: DataFrame, folder: str, label_position: str = "first") -> None:
     """Write headerless CSV files, which keep the order of the rows, to a new folder."""
     examples.select(csv_line(F.col("label"), F.col("features"), label_position)).write.text(folder)
+
+
+def render_pixel_lines(images: pa.RecordBatch) -> pa.BinaryArray:
+    """Inside a task: the integer ``label`` and ``pixels`` of each row as a line with its line feed.
+
+    On lines of a whole image, Arrow is several times faster at this than :func:`csv_line`.
+    """
+    pixels = pc.binary_join(images["pixels"].cast(pa.list_(pa.string())), ",")
+    lines = pc.binary_join_element_wise(images["label"].cast(pa.string()), ",", pixels, "\n", "")
+    return lines.cast(pa.binary())

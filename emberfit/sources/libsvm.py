@@ -75,7 +75,8 @@ def libsvm_line(label: Column, ids: Column, values: Column) -> Column:
 def write_libsvm(examples: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the writable examples to a new folder, in one subfolder per ``partition_by`` value.
 
-    Returns the stored lines as ``line_text``, with those columns as text.
+    Returns the stored lines as ``line_text``, with those columns as text. Spark gives a null and an
+    empty value the same subfolder; both come back empty.
     """
     spark = examples.sparkSession
     folder = storage.resolve(spark, folder)
@@ -86,4 +87,4 @@ def write_libsvm(examples: DataFrame, folder: str, partition_by: Sequence[str] =
     as_text = lines.select([F.col(name).cast("string") for name in lines.columns])
     has_files = any(not name.startswith(("_", ".")) for name in storage.list_folder(folder))
     stored = spark.read.schema(as_text.schema).text(folder) if has_files else as_text.limit(0)
-    return stored.withColumnRenamed("value", "line_text")
+    return stored.fillna("").withColumnRenamed("value", "line_text")

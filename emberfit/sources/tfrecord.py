@@ -114,7 +114,7 @@ def _as_stored(examples: DataFrame, *keep: str) -> DataFrame:
     if REJECTION in examples.columns:
         is_record, keep = is_record & F.col(REJECTION).isNull(), (*keep, REJECTION)
     lists = {"label": F.array("label")} | {name: F.col(name) for name in feature_columns(examples)}
-    stored = (F.when(is_record, values).alias(_STORED_NAMES[name]) for name, values in lists.items())
+    stored = (F.when(is_record, lists[name]).alias(_STORED_NAMES[name]) for name in lists)
     return examples.select(*keep, *stored)
 
 

@@ -1,8 +1,8 @@
 """Writing files under names of the caller's choice, which Spark's own sinks cannot do.
 
 A file gets its name in one move once it is whole, so reruns and retried tasks leave no partial or
-doubled content. Rows may carry a ``rejection``, as :func:`emberfit.sources.quarantine.with_rejection`
-adds it. The writers hand those back, so a conversion takes one pass and caches nothing.
+doubled content. Rows may carry a ``rejection`` (see :mod:`emberfit.sources.quarantine`). The writers
+hand those back, so a conversion takes one pass and caches nothing.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ def write_ordered_files(
 
 
 def _run(rows: DataFrame, write: Callable[[Batches], Iterator[dict]], stored: pa.Schema) -> Written:
-    """Let ``write`` make and list the files of each partition, and note the rejections it passes."""
+    """Let ``write`` make and list each partition's files, and note the rejections on the way."""
     if REJECTION not in rows.columns:
         rows = rows.withColumn(REJECTION, F.lit(None).cast("struct<status: string>"))
     schema = stored.append(to_arrow_schema(rows.schema).field(REJECTION))

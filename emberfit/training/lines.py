@@ -66,7 +66,7 @@ def fit_lines(
 
 
 def apply_lines(examples: DataFrame, model: Model) -> DataFrame:
-    """Replace ``features`` by one row per ``pos``, with the ``prediction`` of that feature's line."""
+    """Replace ``features`` by one row per ``pos``, with the ``prediction`` of its line."""
     w, b, x_scale = (doubles(model.tensors[name])[F.col("pos")] for name in ("w", "b", "x_scale"))
     values = examples.select("*", F.posexplode("features").alias("pos", "_x")).drop("features")
     return values.withColumn("prediction", w * (F.col("_x") / x_scale) + b).drop("_x")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberfit.models.model import CHECKPOINT, Model
 from emberfit.models.store import ModelStore
+from emberfit.runtime import run_together
 from emberfit.training.partitioned import PartitionedWeights
 from emberfit.training.progress import Progress, without_training_state
 from emberfit.training.recipe import Recipe
@@ -56,14 +57,16 @@ class Trainer:
         self.history: dict[int, dict[str, float]] = {}
         self._saved_step, self._saved_at = start.step, time.monotonic()
 
-        spark = train.sparkSession
+        self._spark = spark = train.sparkSession
         self._weights = _hold(spark, recipe, start)
-        self._validation = None
+        is_validated = recipe.schedule.validate_every and recipe.spec.classes
+        splits = [train, validation] if validation is not None and is_validated else [train]
         with ExitStack() as cache:
-            self._train = cache.enter_context(self._weights.deal(train, key))
+            self._splits = run_together(
+                spark, lambda split: cache.enter_context(self._weights.deal(split, key)), splits
+            )
+            self._train = self._splits[0]
             self._train.require_rows()
-            if validation is not None and recipe.schedule.validate_every and recipe.spec.classes:
-                self._validation = cache.enter_context(self._weights.deal(validation, key))
             if not restored and (scaling := standard_scaling(recipe, self._train)):
                 self._weights = _hold(spark, recipe, Progress.at_start(recipe, scaling))
             self._cache = cache.pop_all()
@@ -110,8 +113,8 @@ class Trainer:
             self._saved_step, self._saved_at = self.step, time.monotonic()
 
     def _validate(self) -> None:
-        held_out = self._weights.tally(self._validation) if self._validation else {}
-        metrics = self.history[self.step] = metrics_of(self._weights.tally(self._train), held_out)
+        counters = run_together(self._spark, self._weights.tally, self._splits)
+        metrics = self.history[self.step] = metrics_of(*counters)
         log.info("%s at step %d: %s", self._recipe.name, self.step, metrics)
         if self._metric_log:
             self._metric_log.append(self._recipe.name, self.step, metrics)

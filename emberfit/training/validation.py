@@ -47,10 +47,10 @@ def tally(recipe: Recipe, tensors: Tensors, shard: Shard) -> dict:
     }
 
 
-def metrics_of(train: dict, validation: dict) -> dict[str, float]:
+def metrics_of(train: dict, validation: dict | None = None) -> dict[str, float]:
     """The tagged metrics from the counters of both splits. A regression has only its loss."""
     metrics = {"loss": train["loss"] / train["rows"]}
-    for split, counters in {"train": train, "validate": validation}.items():
+    for split, counters in {"train": train, "validate": validation or {}}.items():
         if "correct" in counters:
             metrics[f"{split}_accuracy"] = counters["correct"] / counters["rows"]
             metrics[f"{split}_auc"] = histogram_auc(counters["positives"], counters["negatives"])

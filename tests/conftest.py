@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from emberfit.runtime import build_session
+from tests.support.built import write_tables
 from tests.support.tables import Tables
 
 
@@ -33,15 +34,30 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def tables(request, data_root):
-    """The sample tables, and then their copy with more nulls and repeats."""
-    if request.param == "odd" and not (data_root / "odd").is_dir():
-        pytest.skip("the data folder has no odd copy of the tables")
-    return Tables(data_root / request.param)
+@pytest.fixture(scope="session")
+def built(spark, tmp_path_factory):
+    """Small, awkward tables that the tests make themselves."""
+    folder = tmp_path_factory.mktemp("built")
+    write_tables(folder)
+    return Tables(folder)
 
 
-@pytest.fixture(scope="session")
-def sample(data_root):
-    """The sample tables alone, for tests that take long."""
-    return Tables(data_root / "sf0.01")
+@pytest.fixture(scope="session", params=["built", "sf0.01", "odd"])
+def tables(request):
+    """The built tables, the sample tables, and the samples' copy with more nulls and repeats."""
+    return _tables_named(request)
+
+
+@pytest.fixture(scope="session", params=["built", "sf0.01"])
+def sample(request):
+    """Only the first two, for tests that take long."""
+    return _tables_named(request)
+
+
+def _tables_named(request):
+    if request.param == "built":
+        return request.getfixturevalue("built")
+    folder = request.getfixturevalue("data_root") / request.param
+    if request.param == "odd" and not folder.is_dir():
+        pytest.skip("the data folder has no odd copy of the tables")
+    return Tables(folder)

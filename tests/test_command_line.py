@@ -198,6 +198,14 @@ def test_event_logs_as_a_history_and_as_a_stream(spark, tmp_path, run, write):
     assert_same_rows(latest, [("first", "loss", 20, 2, 1, 2)])
 
 
+def test_queries_are_described_and_run_by_name(spark, tmp_path, run, built, capfd):
+    with pytest.raises(SystemExit, match="0"):
+        run("query --help")
+    assert "Trace the ROC curve" in capfd.readouterr().out
+    run(f"query split_by_key {built.folder} @out")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(built.rows("sparse_examples"))
+
+
 @pytest.mark.parametrize("option", ["--model", "--loss", "--optimizer", "--format", "--mode"])
 def test_unknown_names_are_refused(run, option):
     with pytest.raises(SystemExit):

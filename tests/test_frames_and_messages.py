@@ -39,7 +39,8 @@ def odd_examples(draw):
         st.builds(lambda ids, packed: wire.integers(*ids, packed=packed), id_lists, st.booleans()),
         value_lists.map(lambda values: wire.floats(*values)),
         st.builds(wire.field, st.integers(1, 4), st.binary().map(lambda raw: wire.field(1, raw))),
-        st.sampled_from([b"", wire.field(1, b""), wire.field(3, wire.field(1, b"\xff" * 10 + b"1"))]),
+        st.sampled_from([b"", wire.field(1, b"")]),
+        st.just(wire.field(3, wire.field(1, b"\xff" * 10 + b"1"))),
     )
     named = draw(st.lists(st.tuples(st.sampled_from(NAMES), features), max_size=4))
     entries = (wire.field(1, name.encode()) + wire.field(2, feature) for name, feature in named)

@@ -83,7 +83,8 @@ def test_quantile_buckets_even_out_clustered_values(spark):
 
 
 def test_only_large_groups_are_cut_into_buckets(spark):
-    df = spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, id DIV 30) AS run", "sin(id) AS value")
+    run = "if(id % 3 = 0, NULL, id DIV 30) AS run"
+    df = spark.range(30_000).selectExpr(run, "sin(id) AS value")
     sizes = df.groupBy("run", quantile_bucket(df, F.col("value"), ["run"]).alias("bucket")).count()
     assert sizes.agg(F.max("count")).first()[0] < 30_000 / 10
     assert rows_of(sizes.where("run IS NOT NULL").select("bucket").distinct()) == [(UNCUT,)]
@@ -93,11 +94,14 @@ def test_only_large_groups_are_cut_into_buckets(spark):
 def test_running_auc_carries_counts_across_ranges_and_batches(spark, small_arrow_batches, by):
     rng = np.random.default_rng(0)
     runs = [None] * 900 + rng.integers(0, 40, 300).tolist() if by else [None] * 1200
-    steps, labels = rng.integers(-5, 60, 1200) ** 3, rng.integers(0, 3, 1200)
+    # One step has so many rows that several cuts fall on it, with empty ranges between them.
+    steps = np.where(rng.random(1200) < 0.3, 1000, rng.integers(-5, 60, 1200) ** 3)
+    labels = rng.integers(0, 3, 1200)
     z = rng.normal(size=(1200, 3)) + np.eye(3)[labels]
     rows = [*zip(runs, steps.tolist(), labels.tolist(), z.tolist())]
     unusable = [(None, None, 0, [0.0, 1.0]), (None, 2, 7, [0.0, 1.0]), (77, 1, 0, None)]
-    df = spark.createDataFrame(rows + unusable, "run int, step int, label int, logits array<double>")
+    schema = "run int, step int, label int, logits array<double>"
+    df = spark.createDataFrame(rows + unusable, schema)
 
     expected = []
     for run, step in {row[:2] for row in rows}:

@@ -90,7 +90,8 @@ def test_soft_labels_are_learned_as_shares(dense):
     schedule = Schedule(Optimizer("sgd", 0.5), steps=3, validate_every=3)
     recipe = Recipe("soft", DenseSpec(1), Network("lr"), schedule, loss="cross_entropy")
     scored = score(examples, fit(recipe, examples, examples, key=KEY))
-    assert_same_rows(scored.select("id", "probabilities"), rows_of(scored.select("id", "label")), 1e-3)
+    expected = rows_of(examples.select("id", "label"))
+    assert_same_rows(scored.select("id", "probabilities"), expected, 1e-3)
 
 
 def test_shards_stay_small_and_hold_every_row_once(dense):
