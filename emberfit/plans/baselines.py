@@ -80,7 +80,7 @@ def perceptron_solvers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adaboost_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify the biopsy examples by the vote of fifty stumps, each fitted to the others' mistakes.
+    """Classify the biopsy examples by fifty stumps, each fitted to the earlier ones' mistakes.
 
     ``margin`` runs from -1 to 1 and says how far the stumps agree on class 1.
     """

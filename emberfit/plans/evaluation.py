@@ -36,7 +36,7 @@ def classify_logits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_named_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List up to five classes of probability 0.1 or more per output, best first, for people to read.
+    """List up to five classes of probability 0.1 or more per output, best first and by name.
 
     Names come from the latest export of the output's model. A class without one is shown by its
     number.

@@ -125,7 +125,7 @@ def train_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_line_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a line through the prices for each housing feature by ten gradient steps, and export them.
+    """Fit and export a line through the prices for each housing feature, by ten gradient steps.
 
     This is the smallest job that still checkpoints and exports. Returns each feature's scale, slope
     and intercept.

@@ -75,7 +75,7 @@ def read_dense_tfrecords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sparse_tfrecords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sparse TFRecord files, with a ``status`` for each record and its label as an integer.
+    """Load the sparse TFRecord files, giving each record a ``status`` and an integer label.
 
     Missing lists count as empty and a missing label as 0. Float labels are cut toward zero, so that
     the output of both LIBSVM converters reads alike.

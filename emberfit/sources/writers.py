@@ -1,8 +1,8 @@
 """Writing files under names of the caller's choice, which Spark's own sinks cannot do.
 
 A file gets its name in one move once it is whole, so reruns and retried tasks leave no partial or
-doubled content. Rows may carry a ``rejection`` (see :mod:`emberfit.sources.quarantine`). The writers
-hand those back, so a conversion takes one pass and caches nothing.
+doubled content. Rows may carry a ``rejection`` (see :mod:`emberfit.sources.quarantine`). The
+writers hand those back, so a conversion takes one pass and caches nothing.
 """
 
 from __future__ import annotations
