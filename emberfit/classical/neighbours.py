@@ -165,12 +165,17 @@ def _close_pairs(queries: np.ndarray, radii: np.ndarray, points: np.ndarray, k:
     """
     queries, points = queries - points[0], points - points[0]
     query_norms, point_norms = (queries**2).sum(axis=1), (points**2).sum(axis=1)
-    squared = query_norms[:, None] + point_norms - 2 * queries @ points.T
-    error = 1e-10 * (query_norms + point_norms.max())
-    limits = radii**2
+    squared = queries @ (-2 * points.T)
+    squared += point_norms
+    error, limits = 1e-10 * (query_norms + point_norms.max()), radii**2
+    # Most queries that reach a leaf from outside find nothing in it, and need no further work.
+    near = np.flatnonzero(squared.min(axis=1) + query_norms <= limits + error)
+    squared = squared[near] + query_norms[near, None]
     if len(points) >= k:
-        limits = np.minimum(limits, np.partition(squared, k - 1, axis=1)[:, k - 1] + error)
-    return *np.nonzero(squared <= (limits + error)[:, None]), np.sqrt(limits)
+        kth = np.partition(squared, k - 1, axis=1)[:, k - 1]
+        limits[near] = np.minimum(limits[near], kth + error[near])
+    rows, columns = np.nonzero(squared <= (limits + error)[near, None])
+    return near[rows], columns, np.sqrt(limits)
 
 
 def _grouped(keys: np.ndarray, values: np.ndarray):

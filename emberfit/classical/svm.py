@@ -2,7 +2,7 @@
 
 The hinge is minimised by iterative majorisation (Groenen, Nalbantov and Bioch 2008). A pass sums
 one weighted least-squares system per machine, and solving it never raises the objective. There is
-no step size and no line search, so a run takes few passes and repeats exactly.
+no line search, so a run takes few passes and repeats exactly.
 
 The classifiers add ``margins``: one for two classes, else one per class against the rest.
 """
@@ -30,13 +30,15 @@ _MAX_PASSES = 100
 _TOLERANCE = 1e-3
 # Rows nearer than this to the margin are weighted as if they were this near.
 _MIN_SLACK = 1e-3
+# Any stride below 2 lowers the objective. On plain features a long one halves the passes.
+_LINEAR_STRIDE = 1.8
 
 
 def fit_linear_svm(
     train: DataFrame, spec: DenseSpec, key: Sequence[str], c: float = 0.025
 ) -> Classifier:
     """A machine on the unscaled features."""
-    return _fit(train, spec, key, c, lambda x: x, np.eye(spec.width))
+    return _fit(train, spec, key, c, lambda x: x, np.eye(spec.width), _LINEAR_STRIDE)
 
 
 def fit_rbf_svm(
@@ -73,10 +75,12 @@ def _fit(
     c: float,
     expand: Expand,
     basis: np.ndarray,
+    stride: float = 1.0,
 ) -> Classifier:
     """Fit linear machines to the features ``expand(x) @ basis``.
 
-    The basis is applied to the sums rather than to every row.
+    The basis is applied to the sums rather than to every row. Each pass moves ``stride`` times the
+    way to its system's solution.
     """
     targets = np.arange(spec.classes) if spec.classes > 2 else np.array([1])
     penalty = np.diag([1.0] * basis.shape[1] + [0.0])
@@ -89,7 +93,8 @@ def _fit(
             sums = shards.total(partial(_majorise, expand, targets, weights @ basis.T))
             objective = (weights[:, :-1] ** 2).sum() / 2 + c * sums["hinge"]
             squares, pull = basis.T @ sums["squares"] @ basis, basis.T @ sums["pull"]
-            weights = np.linalg.solve(penalty + c * squares, c * pull)[:, :, 0]
+            solution = np.linalg.solve(penalty + c * squares, c * pull)[:, :, 0]
+            weights = weights + stride * (solution - weights)
             if objective > (1 - _TOLERANCE) * best:
                 break
             best = objective

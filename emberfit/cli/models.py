@@ -86,6 +86,7 @@ def add_commands(commands) -> None:
 
     parser = add_command(commands, publish, saves="Parquet table of saves", store=_STORE)
     parser.add_argument("--version", type=int, default=1, help="the version to publish")
+    parser.add_argument("--rows", type=int, default=100, help="models to print")
 
 
 def dense(spark: SparkSession, options: Namespace) -> None:
@@ -166,7 +167,7 @@ def publish(spark: SparkSession, options: Namespace) -> None:
     """Publish the latest checkpoint of every model in a table of saves as a version."""
     saves, store = spark.read.parquet(options.saves), ModelStore(spark, options.store)
     report = export_latest_checkpoints(saves, store, options.version)
-    report.orderBy("model_name").show(report.count(), truncate=False)
+    report.orderBy("model_name").show(options.rows, truncate=False)
 
 
 def _add_run_options(parser: ArgumentParser, resume: bool) -> None:

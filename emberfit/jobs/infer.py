@@ -22,6 +22,8 @@ from emberfit.specs import feature_columns
 # Probabilities are ranked at this many decimals, so that rounding noise cannot break a tie.
 RANKED_DECIMALS = 9
 
+MAX_COMPARED_SAVES = 10_000
+
 _REPORT = pa.schema(
     {
         "scored": pa.int64(),
@@ -67,8 +69,10 @@ def evaluate(checked: DataFrame, model: Model, key: Sequence[str], folder: str)
 
 def compare_saves(examples: DataFrame, saves: DataFrame, key: Sequence[str]) -> DataFrame:
     """``row_count``, ``accuracy``, ``loss`` and exact ``auc`` per ``model_path``, in one scan."""
-    paths = F.lit(saves.select("model_path").toArrow()["model_path"].to_pylist())
-    asked = examples.withColumn("model_path", F.explode(paths.cast("array<string>")))
+    paths = [row["model_path"] for row in saves.select("model_path").take(MAX_COMPARED_SAVES + 1)]
+    if len(paths) > MAX_COMPARED_SAVES:
+        raise ValueError(f"compare at most {MAX_COMPARED_SAVES} saves at a time")
+    asked = examples.withColumn("model_path", F.explode(F.lit(paths).cast("array<string>")))
     scored = score_by_model(asked, saves, key)
     scored = cut_lineage(scored.select("model_path", "label", "logits", _ranked_p1()))
     areas = exact_auc(scored, "p1", by=["model_path"])

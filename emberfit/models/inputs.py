@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,17 @@ class SparseMatrix:
         return self.shape[0]
 
     def __getitem__(self, chosen: np.ndarray) -> SparseMatrix:
-        starts = np.searchsorted(self.rows, chosen)
-        counts = np.searchsorted(self.rows, chosen, side="right") - starts
+        starts = self._row_starts[chosen]
+        counts = self._row_starts[chosen + 1] - starts
         rows = np.repeat(np.arange(len(chosen)), counts)
         entries = np.arange(len(rows)) + (starts - offsets_of(counts)[:-1])[rows]
         shape = (len(chosen), self.shape[1])
         return SparseMatrix(rows, self.columns[entries], self.values[entries], shape)
 
+    @cached_property
+    def _row_starts(self) -> np.ndarray:
+        return offsets_of(np.bincount(self.rows, minlength=len(self)))
+
     @property
     def T(self) -> SparseMatrix:
         return SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])

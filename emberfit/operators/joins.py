@@ -75,10 +75,11 @@ def apply_beside(
     """
     ship_library(rows.sparkSession)
     parts = rows.groupBy(on).agg(F.ceil(F.count("*") / rows_per_call).alias("_parts"))
+    crowded = parts.where(F.col("_parts") > 1)
     # At most one key in ``rows_per_call`` rows needs splitting, so this is all but always small.
-    crowded = cut_lineage(parts.where(F.col("_parts") > 1))
-    if _has_at_most(crowded, _MAX_BROADCAST_KEYS):
-        crowded = F.broadcast(crowded)
+    listed = crowded.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
+    if listed.num_rows <= _MAX_BROADCAST_KEYS:
+        crowded = F.broadcast(rows.sparkSession.createDataFrame(listed, crowded.schema))
 
     def in_parts(side: DataFrame, part: Column) -> GroupedData:
         counted = side.join(crowded, on, "left").fillna({"_parts": 1})

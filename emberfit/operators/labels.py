@@ -36,8 +36,9 @@ def top_classes(
 
     A class whose probability is below ``threshold`` is left out.
     """
-    best = likeliest_classes(F.col("logits"), count)
-    ranked = outputs.select(*keep, "class_names", F.posexplode(best).alias("pos", "entry"))
+    # As a column of its own the array is compiled; inside the generator it would be interpreted.
+    best = outputs.withColumn("_best", likeliest_classes(F.col("logits"), count))
+    ranked = best.select(*keep, "class_names", F.posexplode_outer("_best").alias("pos", "entry"))
     ranked = ranked.where(F.col("entry.probability") >= threshold)
     class_no = F.col("entry.class_no")
     name = F.coalesce(F.get("class_names", class_no), F.concat(F.lit(UNNAMED_CLASS), class_no))

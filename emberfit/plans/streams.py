@@ -9,7 +9,7 @@ from emberfit.models.catalog import load_model
 from emberfit.models.model import CHECKPOINT
 from emberfit.operators.scoring import score, select_two_class
 from emberfit.plans.tables import BIOPSY, labelled_splits, read_table, stream_table
-from emberfit.runtime import scratch_folder
+from emberfit.runtime import scratch_folder, spread
 from emberfit.streaming.learning import OnlineLearning
 from emberfit.streaming.monitoring import AucMonitor, LatestMetrics
 from emberfit.streaming.scoring import RequestScoring
@@ -19,7 +19,11 @@ from emberfit.training.recipe import Recipe, Schedule
 
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers of the latest biopsy checkpoint to the JSON and text requests, each once."""
+    """Answer the JSON and text requests as they arrive, with the latest biopsy checkpoint.
+
+    This stands in for a prediction service. A retry gets no second answer, however late it comes,
+    and a malformed request is set aside whole.
+    """
     model = load_model(read_table(spark, data_dir, "saved_models"), "biopsy_dnn", CHECKPOINT)
     job = RequestScoring(spark, scratch_folder(spark, "request-scoring"))
     requests = stream_table(spark, data_dir, "predict_requests")
@@ -28,21 +32,33 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_auc_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thresholded AUC of each run and split over all its outputs."""
+    """Keep the thresholded AUC of each run and split up to date as its outputs arrive.
+
+    A run that learns nothing then shows while it can still be stopped. Late outputs count in full.
+    """
     job = AucMonitor(spark, scratch_folder(spark, "auc-monitor"))
     job.start(stream_table(spark, data_dir, "eval_outputs")).awaitTermination()
     return job.table.read()
 
 
 def latest_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's latest value of each metric in the event logs."""
+    """Keep each run's latest value of each metric up to date as its event logs arrive.
+
+    This is the table behind an overview of all runs. Latest means of the highest step, so a log
+    that comes late never sets a value back.
+    """
     job = LatestMetrics(spark, scratch_folder(spark, "latest-metrics"))
-    job.start(stream_table(spark, data_dir, "event_files")).awaitTermination()
+    table = spark, data_dir, "event_files"
+    job.start(spread(stream_table(*table), like=read_table(*table))).awaitTermination()
     return job.table.read()
 
 
 def online_training_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The biopsy validation examples under a network that has learned from the posted rows."""
+    """Train a network on labelled rows as they are posted, and score the biopsy validation split.
+
+    The model follows new data without retraining on the old. Each request is learned from once,
+    across retries and restarts; ``examples_seen`` counts their rows.
+    """
     # The first micro-batch may be too small to take a scale from, so features go in as they are.
     schedule = Schedule(Optimizer("adam", 0.003), min_updates=400)
     recipe = Recipe("biopsy_online", BIOPSY, schedule=schedule, standardize=False)

@@ -96,10 +96,13 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), parallelism(spark))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a part of a scan with few splits. A large scan is left as it is."""
-    cores = parallelism(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Give every core a part of a scan with few splits. A large scan is left as it is.
+
+    A stream has no splits to count, so it is judged by a batch scan that it is ``like``.
+    """
+    cores, sized = parallelism(scan.sparkSession), scan if like is None else like
+    return scan if sized.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

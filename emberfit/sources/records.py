@@ -3,6 +3,7 @@
 The format has no index and no sync markers, yet a large file is not left to one task. Tasks guess
 where the first frame of their byte range starts and walk on from there. The guesses are then
 chained from the start of the file: one counts only if the walk before it ended exactly there.
+That costs a second read, so it is kept for the files that would hold up their stage.
 """
 
 from __future__ import annotations
@@ -23,9 +24,8 @@ from emberfit.sources.files import content_column, open_each
 from emberfit.sources.frames import Stretch, check_payloads, find_header, payloads_of, read_stretch
 from emberfit.sources.quarantine import OK
 
-# A stored file beyond this size is shared out over the cores, in splits of at least this size.
-SPLIT_BYTES = 8 << 20
-_MAX_SPLIT_BYTES = 128 << 20
+_MIN_SPLIT_BYTES = 8 << 20
+_MAX_SPLIT_BYTES = 1 << 30
 _STRETCH_BYTES = 1 << 20
 
 # Gives one column per declared field, with one element per payload.
@@ -55,13 +55,16 @@ def read_records(
     *,
     keep: Sequence[str] = (),
     first: int | None = None,
-    split_bytes: int = SPLIT_BYTES,
+    split_bytes: int | None = None,
 ) -> DataFrame:
     """One row per frame of a file set, up to and including each file's first damaged frame.
 
     Columns are ``file_path``, those to ``keep`` from the file's row, ``record_no`` (from 0),
     ``status`` (``ok`` or the damage) and the decoded ``fields``. With ``first``, only so many
     frames at the head of each file are read.
+
+    A stored file of more than twice ``split_bytes`` is read in splits of that size. By default it
+    is a core's share of all the bytes, within 8 MB and 1 GB.
     """
     file_schema = to_arrow_schema(files.select("file_path", *keep).schema)
     schema = pa.schema([*file_schema, ("record_no", pa.int64()), ("status", pa.string()), *fields])
@@ -92,7 +95,7 @@ def read_records(
     return map_batches(splits.select(needed), read, schema)
 
 
-def verify_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def verify_files(files: DataFrame, split_bytes: int | None = None) -> DataFrame:
     """Per file: its first fault or ``ok``, and how much of it lies before and after that."""
 
     def verify(batches: Batches) -> Batches:
@@ -165,18 +168,21 @@ def _whole(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", "0L AS start", "BIGINT(NULL) AS stop", "0L AS first_record")
 
 
-def _split(files: DataFrame, split_bytes: int) -> DataFrame:
+def _split(files: DataFrame, split_bytes: int | None) -> DataFrame:
     """The file set with one row per split: ``start``, ``stop`` and ``first_record``."""
     if content_column(files) == "file_bytes":
         return _whole(files)
-    cores, is_large = parallelism(files.sparkSession), F.col("file_size") > split_bytes
+    total, largest = files.agg(F.sum("file_size"), F.max("file_size")).fillna(0).first()
+    share = total // parallelism(files.sparkSession) + 1
+    size = split_bytes or min(max(share, _MIN_SPLIT_BYTES), _MAX_SPLIT_BYTES)
+    if largest <= 2 * size:
+        return _whole(files)
+
+    is_large = F.col("file_size") > 2 * size
     large = files.where(is_large)
-    size = f"least(greatest(file_size DIV {cores} + 1, {split_bytes}), {_MAX_SPLIT_BYTES})"
     starts = large.selectExpr("*", f"explode(sequence(0L, file_size - 1, {size})) AS start")
     ranges = starts.selectExpr("location", "start", f"start + {size} AS stop")
     range_count = ranges.count()
-    if range_count == 0:
-        return _whole(files)
     guesses = map_batches(ranges.distinct().repartition(range_count), _guess_splits, _GUESSES)
     chained = guesses.groupBy("location").applyInArrow(_chain_splits, from_arrow_schema(_SPLITS))
     splits = large.join(cut_lineage(chained), "location").repartition(range_count)

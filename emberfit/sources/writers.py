@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from emberfit import storage
 from emberfit.batches import Batches, flat_bytes, map_batches
-from emberfit.runtime import cut_lineage, task_count
+from emberfit.runtime import cut_lineage, parallelism
 from emberfit.sources.quarantine import REJECTION
 
 # Gives the bytes that each row of a batch adds to its file.
@@ -94,7 +94,7 @@ def write_ordered_files(
     prepared = prepare(rows.repartitionByRange(*order).sortWithinPartitions(order))
     with storage.staging_folder(folder) as staging:
         pieces = _run(prepared, partial(_write_pieces, staging, place, render), _PIECES)
-        by_file = pieces.files.repartition(task_count(spark), "file_path")
+        by_file = pieces.files.repartition(parallelism(spark), "file_path")
         by_file = by_file.sortWithinPartitions("file_path", "first_place")
         files = cut_lineage(map_batches(by_file, partial(_join_pieces, folder), _STORED))
     return Written(files, pieces.rejected)

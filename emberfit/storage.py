@@ -24,6 +24,7 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CAN_RENAME_FOLDERS = ("local", "hdfs")
 _STAGING_PREFIX = "_staging-"
+_DRAFT_PREFIX = ".draft-"
 
 
 def resolve(spark: SparkSession, path: str) -> str:
@@ -52,10 +53,11 @@ def file_size(location: str) -> int | None:
 
 
 def list_folder(folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
+    """The names in a folder, without the drafts of lost tasks; none if it does not exist."""
     system, path = _open(folder)
     entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return sorted(entry.base_name for entry in entries)
+    names = (entry.base_name for entry in entries)
+    return sorted(name for name in names if not name.startswith(_DRAFT_PREFIX))
 
 
 def is_finished(folder: str) -> bool:
@@ -81,7 +83,7 @@ def replace_file(location: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and give it its own name once it is whole."""
     system, path = _open(location)
     parent = path.rpartition("/")[0]
-    draft = f"{parent}/.draft-{unique_name()}"
+    draft = f"{parent}/{_DRAFT_PREFIX}{unique_name()}"
     system.create_dir(parent)
     try:
         with system.open_output_stream(draft, compression=None) as stream:

@@ -84,6 +84,22 @@ def test_large_files_are_split_without_changing_the_result(spark, tmp_path, spli
     assert_same_rows(records.verify_files(listed, split_bytes), verdicts)
 
 
+def test_only_a_file_that_would_hold_up_its_stage_is_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(records, "_MIN_SPLIT_BYTES", 64)
+    monkeypatch.setattr(records, "parallelism", lambda spark: 8)
+    shard = framed(example(features=floats(1))) * 20
+
+    def split_files():
+        splits = records._split(list_files(spark, tmp_path), None).where("start > 0")
+        return {path.rpartition("/")[2] for [path] in rows_of(splits.select("file_path"))}
+
+    for no in range(8):
+        (tmp_path / str(no)).write_bytes(shard)
+    assert split_files() == set()
+    (tmp_path / "hot").write_bytes(shard * 4)
+    assert split_files() == {"hot"}
+
+
 def test_records_beyond_the_read_buffer_keep_their_numbers(spark):
     wide = framed(example(features=floats(*range(100_000))))
     found = tfrecord.preview(file_set(spark, a=wide * 12), count=7)

@@ -51,6 +51,14 @@ def test_a_stopped_publication_leaves_nothing(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_the_draft_of_a_lost_task_does_not_take_a_version(spark, store, tmp_path):
+    (tmp_path / "copy/exports/a/2").mkdir(parents=True)
+    (tmp_path / "copy/exports/a/2/.draft-lost").touch()
+    copy = ModelStore(spark, tmp_path / "copy")
+    copy.add(store.saves())
+    assert copy.versions("a") == [2, 10]
+
+
 def test_a_name_cannot_lead_out_of_the_store(store):
     with pytest.raises(ValueError):
         store.export(model("../../elsewhere", 0), 1)
