@@ -30,7 +30,7 @@ def fit_adaboost(
     if spec.classes != 2:
         raise ValueError("boosting is offered for two classes")
     to_bins = partial(_bins_of, _thresholds(train, key, bins))
-    with Shards(train, spec, key, encode=to_bins) as shards:
+    with Shards(train, spec, encode=to_bins) as shards:
         shards.require_rows()
         votes, all_votes = np.zeros((spec.width, bins)), 0.0
         for _ in range(stumps):

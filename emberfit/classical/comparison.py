@@ -40,7 +40,7 @@ def fit_baseline(name: str, train: DataFrame, spec: DenseSpec, id_column: str) -
         "mlp_lbfgs": partial(perceptron.fit_perceptron, key=key, solver="lbfgs"),
         "mlp_adam": partial(perceptron.fit_perceptron, key=key, solver="adam"),
         "knn": partial(neighbours.fit_nearest_neighbours, id_column=id_column),
-        "linear_svm": partial(svm.fit_linear_svm, key=key),
+        "linear_svm": svm.fit_linear_svm,
         "rbf_svm": partial(svm.fit_rbf_svm, key=key),
         "random_forest": trees.fit_random_forest,
         "adaboost": partial(boosting.fit_adaboost, key=key),

@@ -35,5 +35,5 @@ def fit_perceptron(
     require_one_of("solver", solver, SCHEDULES)
     network = Network("perceptron", hidden)
     recipe = Recipe(f"mlp_{solver}", spec, network, schedule or SCHEDULES[solver], l2=l2)
-    model = (fit_lbfgs if solver == "lbfgs" else fit)(recipe, train, key=key)
+    model = fit_lbfgs(recipe, train) if solver == "lbfgs" else fit(recipe, train, key=key)
     return lambda examples: score(examples, model)

@@ -34,11 +34,9 @@ _MIN_SLACK = 1e-3
 _LINEAR_STRIDE = 1.8
 
 
-def fit_linear_svm(
-    train: DataFrame, spec: DenseSpec, key: Sequence[str], c: float = 0.025
-) -> Classifier:
+def fit_linear_svm(train: DataFrame, spec: DenseSpec, c: float = 0.025) -> Classifier:
     """A machine on the unscaled features."""
-    return _fit(train, spec, key, c, lambda x: x, np.eye(spec.width), _LINEAR_STRIDE)
+    return _fit(train, spec, c, lambda x: x, np.eye(spec.width), _LINEAR_STRIDE)
 
 
 def fit_rbf_svm(
@@ -65,13 +63,12 @@ def fit_rbf_svm(
 
     strengths, directions = np.linalg.eigh(kernel(centres))
     kept = strengths > 1e-6
-    return _fit(train, spec, key, c, kernel, directions[:, kept] / np.sqrt(strengths[kept]))
+    return _fit(train, spec, c, kernel, directions[:, kept] / np.sqrt(strengths[kept]))
 
 
 def _fit(
     train: DataFrame,
     spec: DenseSpec,
-    key: Sequence[str],
     c: float,
     expand: Expand,
     basis: np.ndarray,
@@ -87,7 +84,7 @@ def _fit(
     basis = np.pad(basis, (0, 1))
     basis[-1, -1] = 1
     weights, best = np.zeros((len(targets), len(penalty))), np.inf
-    with Shards(train, spec, key) as shards:
+    with Shards(train, spec) as shards:
         shards.require_rows()
         for _ in range(_MAX_PASSES):
             sums = shards.total(partial(_majorise, expand, targets, weights @ basis.T))

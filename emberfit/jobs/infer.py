@@ -16,7 +16,7 @@ from emberfit.operators.roc import exact_auc
 from emberfit.operators.scoring import probability_columns, score, score_by_model
 from emberfit.runtime import cached, cut_lineage
 from emberfit.sources.csv import CsvLayout
-from emberfit.sources.quarantine import FILE_FAULTS, CheckedTable, is_ok, quarantined, write_checked
+from emberfit.sources.quarantine import FILE_FAULTS, CheckedTable, is_ok, settle, write_checked
 from emberfit.specs import feature_columns
 
 # Probabilities are ranked at this many decimals, so that rounding noise cannot break a tie.
@@ -55,15 +55,14 @@ def evaluate(checked: DataFrame, model: Model, key: Sequence[str], folder: str)
     Returns one row with the counts ``scored`` and ``rejected``. For a classifier it has
     ``accuracy``, and the mean and the exact ``auc`` of class 1's probability; else ``mse``.
     """
-    spark = checked.sparkSession
-    with (
-        storage.publish_folder(storage.resolve(spark, folder)) as draft,
-        quarantined(checked, f"{draft}/rejected") as examples,
-        cached(score(examples, model).drop(*feature_columns(examples))) as scored,
-    ):
-        write_predictions(scored, model, key, f"{draft}/predictions")
-        report = _class_report(scored) if output_width(model.tensors) > 1 else _error_report(scored)
-        report["rejected"] = checked.where(~is_ok() & ~F.col("status").isin(*FILE_FAULTS)).count()
+    spark, features = checked.sparkSession, list(feature_columns(checked))
+    # Bad rows go through the model without features, so only keys and scores need to be cached.
+    outcomes = score(settle(checked, features), model).drop(*features)
+    with storage.publish_folder(storage.resolve(spark, folder)) as draft, cached(outcomes):
+        bad = outcomes.where(~is_ok()).select(checked.drop(*features).columns)
+        write_checked(bad, f"{draft}/rejected")
+        write_predictions(outcomes.where(is_ok()), model, key, f"{draft}/predictions")
+        report = (_class_report if output_width(model.tensors) > 1 else _error_report)(outcomes)
     return spark.createDataFrame(pa.Table.from_pylist([report], _REPORT))
 
 
@@ -80,19 +79,22 @@ def compare_saves(examples: DataFrame, saves: DataFrame, key: Sequence[str]) ->
     return measured.select("model_path", "row_count", "accuracy", "loss", "auc")
 
 
-def _class_report(scored: DataFrame) -> dict:
-    means = scored.agg(
-        F.count("*").alias("scored"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-        F.avg(F.get("probabilities", 1)).alias("mean_p1"),
-    )
-    area = exact_auc(scored.select("label", _ranked_p1()), "p1")
-    return means.first().asDict() | {"auc": area.first()["auc"]}
+def _class_report(outcomes: DataFrame) -> dict:
+    is_correct = (F.col("prediction") == F.col("label")).cast("double")
+    report = _counts_and_means(outcomes, accuracy=is_correct, mean_p1=F.get("probabilities", 1))
+    area = exact_auc(outcomes.where(is_ok()).select("label", _ranked_p1()), "p1")
+    return report | {"auc": area.first()["auc"]}
 
 
-def _error_report(scored: DataFrame) -> dict:
-    mse = F.avg(F.pow(_value() - F.col("label"), 2))
-    return scored.agg(F.count("*").alias("scored"), mse.alias("mse")).first().asDict()
+def _error_report(outcomes: DataFrame) -> dict:
+    return _counts_and_means(outcomes, mse=F.pow(_value() - F.col("label"), 2))
+
+
+def _counts_and_means(outcomes: DataFrame, **values: Column) -> dict:
+    is_rejected = ~is_ok() & ~F.col("status").isin(*FILE_FAULTS)
+    counts = F.count_if(is_ok()).alias("scored"), F.count_if(is_rejected).alias("rejected")
+    means = (F.avg(F.when(is_ok(), value)).alias(name) for name, value in values.items())
+    return outcomes.agg(*counts, *means).first().asDict()
 
 
 def _value() -> Column:

@@ -18,6 +18,7 @@ from emberfit.runtime import task_count
 
 _BUCKETS_PER_TASK = 4
 _SAMPLED_PER_BUCKET = 8
+_LOTS_PER_PARTITION = 256
 
 # The bucket of every row in a group that is small enough to stay in one piece.
 UNCUT = 0
@@ -130,10 +131,14 @@ def _sorted_sample(
     """The group and value of up to ``size`` rows: one random row from each of so many lots.
 
     That takes one pass and, unlike a quantile sketch, no task that merges every partition's part.
+    A partition deals its rows to a fixed number of the lots, and so shuffles only that many.
     """
-    draws = df.select(group.alias("group"), value.alias("value"), F.rand(seed=0).alias("draw"))
+    first_lot = F.spark_partition_id().cast("bigint") * _LOTS_PER_PARTITION
+    lot = (first_lot + F.floor(F.rand(seed=0) * _LOTS_PER_PARTITION)) % size
+    # Spark adds the partition's number to a seed, so the second seed lies far from the first.
+    draws = df.select(group, value, lot, F.rand(seed=1 << 30)).toDF("group", "value", "lot", "draw")
     drawn = [F.min_by(name, "draw").alias(name) for name in ("group", "value")]
-    sample = draws.groupBy(F.floor(F.col("draw") * size)).agg(*drawn).toArrow()
+    sample = draws.groupBy("lot").agg(*drawn).toArrow()
     sample = sample.sort_by([("group", "ascending"), ("value", "ascending")])
     return sample["group"].to_numpy(), sample["value"].to_numpy()
 

@@ -166,7 +166,7 @@ def _compare(
 ) -> DataFrame:
     train, _ = labelled_splits(spark, data_dir, "flower")
     recipe = _exact_recipe("flower", steps=steps)
-    results = compare_optimizers(recipe, optimizers, train, EXAMPLE_KEY)
+    results = compare_optimizers(recipe, optimizers, train)
     weights = [
         _weight_rows(model, variant=variant, train_loss=loss)
         for variant, (model, loss) in results.items()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,13 +22,13 @@ _SUFFICIENT_DECREASE = 1e-4
 
 
 def compare_optimizers(
-    recipe: Recipe, optimizers: Mapping[str, Optimizer], train: DataFrame, key: Sequence[str]
+    recipe: Recipe, optimizers: Mapping[str, Optimizer], train: DataFrame
 ) -> dict[str, tuple[Model, float]]:
     """Each optimizer's model after the schedule's steps from one start, with its training loss.
 
     All the variants share each pass over the data.
     """
-    with Shards(train, recipe.spec, key) as shards:
+    with Shards(train, recipe.spec) as shards:
         start = _start(recipe, shards)
         states = {
             variant: {name: optimizer.new_stack(values) for name, values in start.items()}
@@ -47,15 +47,13 @@ def compare_optimizers(
     }
 
 
-def fit_lbfgs(
-    recipe: Recipe, train: DataFrame, key: Sequence[str], tolerance: float = 1e-4
-) -> Model:
+def fit_lbfgs(recipe: Recipe, train: DataFrame, tolerance: float = 1e-4) -> Model:
     """Limited-memory BFGS with a backtracking line search (Nocedal 1980).
 
     It stops after the schedule's number of passes, or once a move gains less than ``tolerance``
     times the loss. MLlib's perceptron has the same solver, but no penalty.
     """
-    with Shards(train, recipe.spec, key) as shards:
+    with Shards(train, recipe.spec) as shards:
         start = _start(recipe, shards)
         names = [name for name in start if name.endswith(("/w", "/b"))]
         ends = np.cumsum([start[name].size for name in names])

@@ -54,7 +54,8 @@ class PartitionedWeights:
         if feature_weights is not None:
             self._table = self._table.union(_to_rows(feature_weights, layout))
 
-    def deal(self, examples: DataFrame, key: Sequence[str]) -> Shards:
+    def deal(self, examples: DataFrame, key: Sequence[str], mixed: bool) -> Shards:
+        # Table rows are sent to a shard by its number, so these are always dealt by key.
         size = min(_SHARD_TABLE_BYTES // self._layout.blank.nbytes, SHARD_VALUES)
         return Shards(examples, self._recipe.spec, key, shard_values=size, own_columns=True)
 

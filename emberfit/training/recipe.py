@@ -109,6 +109,11 @@ class Recipe:
         per_id = sum(for_one_id[name].size for name in INPUT_MATRICES if name in for_one_id)
         return self.spec.width * per_id > _MAX_REPLICATED_ID_WEIGHTS
 
+    @property
+    def draws_at_random(self) -> bool:
+        """Whether a step depends on which rows share a shard, through mini-batches or dropout."""
+        return self.schedule.batch_size is not None or self.network.keep_probability < 1
+
     @property
     def outputs(self) -> int:
         return self.spec.classes or 1

@@ -29,9 +29,9 @@ class ReplicatedWeights:
         self._recipe, self._state = recipe, state
         self._fan_in = min(max(_MAX_GATHERED_VALUES // size, 2), FAN_IN)
 
-    def deal(self, examples: DataFrame, key: Sequence[str]) -> Shards:
-        """The examples in the form that the other methods take."""
-        return Shards(examples, self._recipe.spec, key)
+    def deal(self, examples: DataFrame, key: Sequence[str], mixed: bool) -> Shards:
+        """The examples in the form that the other methods take, shuffled if to be ``mixed``."""
+        return Shards(examples, self._recipe.spec, key if mixed else None)
 
     def descend(self, shards: Shards, step: int, updates_done: int) -> None:
         """Make one update by the exact gradient of the mean loss."""

@@ -1,4 +1,4 @@
-"""Training rows dealt into cached shards, for algorithms that pass over them many times."""
+"""Training rows packed into cached shards, for algorithms that pass over them many times."""
 
 from __future__ import annotations
 
@@ -8,14 +8,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from emberfit.batches import to_matrix
+from emberfit.batches import Batches, map_batches, to_matrix
 from emberfit.models.inputs import Inputs, to_inputs
 from emberfit.operators.totals import FAN_IN, add_up, sum_by_key
-from emberfit.runtime import parallelism, run_through, ship_library
+from emberfit.runtime import parallelism, ship_library, spread
 from emberfit.specs import Spec
 from emberfit.storage import unique_name
 
@@ -27,13 +28,21 @@ _MIN_SHARD_VALUES = 1 << 13
 _MIN_SHARD_ROWS = 64
 
 _PACKED = pa.schema(
-    {"shard_no": pa.int32(), "feature_nos": pa.list_(pa.int64()), "content": pa.binary()}
+    {
+        "shard_no": pa.int32(),
+        "row_count": pa.int64(),
+        "feature_nos": pa.list_(pa.int64()),
+        "content": pa.binary(),
+    }
 )
 
+# Makes the row of a shard from its number and its examples.
+_Pack = Callable[[int, pa.Table], pa.Table]
+
 
 @dataclass(frozen=True)
 class Shard:
-    """The inputs and labels of a random share of the rows, in key order."""
+    """The inputs and labels of a share of the rows."""
 
     number: int
     x: Inputs
@@ -46,19 +55,22 @@ class Shard:
 
 
 class Shards:
-    """Labelled examples, hashed by a unique ``key`` into shards of bounded size.
+    """Labelled examples in shards of bounded size.
+
+    Each shard is cached as one row of ready-made arrays, so a pass converts nothing. The number of
+    shards grows with the data: one holds about ``shard_values`` feature values at most.
 
-    Each shard is cached as one row of ready-made arrays, so a pass converts nothing. A lost shard
-    is rebuilt with the same rows in the same order. The number of shards grows with the data: one
-    holds about ``shard_values`` feature values at most.
+    Given a unique ``key``, rows are dealt to the shards by its hash. Each shard is then a random
+    sample, as mini-batches need it, and the same however the input is partitioned. Without one,
+    rows stay where they are, which saves the shuffle and is all that sums over the rows need.
 
     With ``own_columns``, a sparse shard numbers its columns by its own sorted ``feature_nos``.
     ``encode`` is applied to the inputs once, before they are cached.
 
     Attributes:
         rows: The number of examples.
-        count: The number of shards.
-        tasks: Over how many partitions they are spread.
+        count: One more than the highest shard number.
+        tasks: Over how many partitions the shards are spread.
         frame: One row per shard.
     """
 
@@ -66,37 +78,30 @@ class Shards:
         self,
         examples: DataFrame,
         spec: Spec,
-        key: Sequence[str],
+        key: Sequence[str] | None = None,
         *,
         shard_values: int = SHARD_VALUES,
         own_columns: bool = False,
         encode: Callable[[Inputs], Inputs] = lambda x: x,
     ) -> None:
-        features = spec.feature_columns
-        sizes = examples.agg(F.count("*"), F.sum(F.array_size(features[0]))).first()
-        self.rows, values = sizes[0], sizes[0] + (sizes[1] or 0)
-        worthwhile = min(values // _MIN_SHARD_VALUES, self.rows // _MIN_SHARD_ROWS)
-        cores = parallelism(examples.sparkSession)
-        self.count = max(-(-values // shard_values), min(cores, worthwhile), 1)
-        self.tasks = min(self.count, max(4 * cores, self.count // _SHARDS_PER_TASK))
-
-        def pack(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by([(name, "ascending") for name in key])
-            number, labels = rows["group_no"][0].as_py(), rows["label"]
-            x = to_inputs([rows[name] for name in features], spec.width)
+        def pack(number: int, rows: pa.Table) -> pa.Table:
+            x = to_inputs([rows[name] for name in spec.feature_columns], spec.width)
+            labels = rows["label"]
             y = to_matrix(labels) if pa.types.is_list(labels.type) else labels.to_numpy()
             feature_nos, x = x.compact() if own_columns else (None, x)
             content = pickle.dumps(Shard(number, encode(x), y))
-            return pa.table([[number], [feature_nos], [content]], schema=_PACKED)
+            return pa.table([[number], [len(y)], [feature_nos], [content]], schema=_PACKED)
 
-        shard_no = F.pmod(F.xxhash64(*key), self.count)
-        dealt = numbered_groups(examples.select(*key, *features, "label"), shard_no, self.tasks)
-        ship_library(examples.sparkSession)
-        packed = dealt.applyInArrow(pack, from_arrow_schema(_PACKED))
+        needed = examples.select(*spec.feature_columns, "label", *(key or ()))
+        if key:
+            packed, self.tasks = _dealt_by_key(needed, key, shard_values, pack)
+        else:
+            packed, self.tasks = _left_in_place(needed, shard_values, pack)
         # Spark shares the cache of equal plans; the owner keeps one fit from freeing another's.
         self.frame = packed.withColumn("owner", F.lit(unique_name())).persist()
-        # Filled at once, so that the caller may let go of any cache behind the examples.
-        run_through(self.frame)
+        # This fills the cache, so that the caller may let go of any cache behind the examples.
+        sizes = self.frame.agg(F.sum("row_count"), F.max("shard_no") + 1)
+        self.rows, self.count = (size or 0 for size in sizes.first())
 
     def total(self, summarise: Callable[[Shard], dict], fan_in: int = FAN_IN) -> dict:
         """One pass: the sum, key by key, of what ``summarise`` makes of each shard."""
@@ -122,3 +127,39 @@ def numbered_groups(df: DataFrame, number: Column, tasks: int) -> GroupedData:
     """Group by a ``group_no`` from 0. Unlike hashing, this deals few groups evenly to the tasks."""
     numbered = df.withColumn("group_no", number.cast("int"))
     return numbered.repartitionById(tasks, "group_no").groupBy("group_no")
+
+
+def _dealt_by_key(
+    examples: DataFrame, key: Sequence[str], shard_values: int, pack: _Pack
+) -> tuple[DataFrame, int]:
+    rows, values = examples.agg(F.count("*"), F.sum(F.array_size(examples[0]))).first()
+    values, cores = rows + (values or 0), parallelism(examples.sparkSession)
+    worthwhile = min(values // _MIN_SHARD_VALUES, rows // _MIN_SHARD_ROWS)
+    count = max(-(-values // shard_values), min(cores, worthwhile), 1)
+    tasks = min(count, max(4 * cores, count // _SHARDS_PER_TASK))
+
+    def pack_in_order(group: pa.Table) -> pa.Table:
+        ordered = group.sort_by([(name, "ascending") for name in key])
+        return pack(group["group_no"][0].as_py(), ordered)
+
+    ship_library(examples.sparkSession)
+    groups = numbered_groups(examples, F.pmod(F.xxhash64(*key), count), tasks)
+    return groups.applyInArrow(pack_in_order, from_arrow_schema(_PACKED)), tasks
+
+
+def _left_in_place(examples: DataFrame, shard_values: int, pack: _Pack) -> tuple[DataFrame, int]:
+    """Each partition is cut into as many shards as it needs, which all have its number."""
+
+    def pack_partition(batches: Batches) -> Batches:
+        number, pending, values = TaskContext.get().partitionId(), [], 0
+        for batch in batches:
+            pending.append(batch)
+            values += len(batch) + len(batch[0].flatten())
+            if values >= shard_values:
+                yield from pack(number, pa.Table.from_batches(pending)).to_batches()
+                pending, values = [], 0
+        if values:
+            yield from pack(number, pa.Table.from_batches(pending)).to_batches()
+
+    tasks = max(examples.rdd.getNumPartitions(), parallelism(examples.sparkSession))
+    return map_batches(spread(examples), pack_partition, _PACKED), tasks

@@ -59,11 +59,12 @@ class Trainer:
 
         self._spark = spark = train.sparkSession
         self._weights = _hold(spark, recipe, start)
-        is_validated = recipe.schedule.validate_every and recipe.spec.classes
-        splits = [train, validation] if validation is not None and is_validated else [train]
+        splits = [(train, key, recipe.draws_at_random)]
+        if validation is not None and recipe.schedule.validate_every and recipe.spec.classes:
+            splits.append((validation, key, False))
         with ExitStack() as cache:
             self._splits = run_together(
-                spark, lambda split: cache.enter_context(self._weights.deal(split, key)), splits
+                spark, lambda split: cache.enter_context(self._weights.deal(*split)), splits
             )
             self._train = self._splits[0]
             self._train.require_rows()

@@ -105,7 +105,7 @@ def test_linear_svm_comes_near_the_objective_that_mllib_reaches(spark):
         hinge = np.maximum(1 - (2 * y - 1) * (with_ones(x) @ bias_and_weights), 0)
         return (bias_and_weights[1:] ** 2).sum() / 2 + c * hinge.sum()
 
-    margins = fit_linear_svm(train, PLANE, ["id"], c)(train).orderBy("id").select("margins")
+    margins = fit_linear_svm(train, PLANE, c)(train).orderBy("id").select("margins")
     found = np.linalg.lstsq(with_ones(x), np.ravel(rows_of(margins)))[0]
     other = LinearSVC(regParam=1 / (c * 400), standardization=False).fit(as_mllib_input(train, 2))
     assert objective(found) <= 1.01 * objective(np.array([other.intercept, *other.coefficients]))

@@ -10,13 +10,14 @@ from emberfit.jobs.train import Workspace, export_checkpoint, train_and_export
 from emberfit.models.network import Network
 from emberfit.models.store import ModelStore
 from emberfit.operators.scoring import score
+from emberfit.runtime import parallelism
 from emberfit.specs import DenseSpec, SparseSpec
 from emberfit.training import linear, lines, partitioned
 from emberfit.training.optimizers import Optimizer
 from emberfit.training.recipe import Recipe, Schedule
 from emberfit.training.shards import Shards
 from emberfit.training.trainer import fit
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, plan_of, rows_of
 
 KEY = ["id"]
 DENSE = Recipe(
@@ -100,6 +101,17 @@ def test_shards_stay_small_and_hold_every_row_once(dense):
     assert len(sizes) == 150 and sum(sizes.values()) == 3000 and max(sizes.values()) < 45
 
 
+def test_shards_without_a_key_take_no_shuffle(spark, small_arrow_batches):
+    partitions = parallelism(spark)
+    ids = spark.range(100 * partitions, numPartitions=partitions)
+    examples = ids.selectExpr("array(float(id)) AS features", "id AS label")
+    with Shards(examples, DenseSpec(1), shard_values=40) as shards:
+        assert "Exchange" not in plan_of(shards.frame)
+        held = shards.total(lambda shard: {"labels": [shard.y]})["labels"]
+    assert sorted(np.concatenate(held)) == list(range(shards.rows)) and max(map(len, held)) == 21
+    assert shards.rows == 100 * partitions
+
+
 def test_earlier_work_is_never_overwritten(spark, tmp_path, dense):
     workspace, recipe = Workspace(spark, tmp_path), replace(DENSE, schedule=Schedule(steps=1))
     train_and_export(recipe, dense, dense, KEY, workspace)
