@@ -33,14 +33,19 @@ def from_records(files: DataFrame, spec: Spec) -> DataFrame:
 
 def labelled_slices(scans: DataFrame, patient_labels: DataFrame) -> DataFrame:
     """The checked slice of each DICOM file, with the last label listed for its patient."""
-    labels = latest_labels(patient_labels, on="patient_id", label="cancer", order="line_no")
-    return settle(attach_labels(read_slices(scans), labels, "patient_id", SCAN_KEY), ["pixels"])
+    return settle(_with_patient_label(read_slices(scans), patient_labels), ["pixels"])
 
 
 def from_scans(scans: DataFrame, patient_labels: DataFrame, side: int) -> DataFrame:
     """Labelled slices as two-class examples of ``side`` by ``side`` pixels."""
-    slices = labelled_slices(scans, patient_labels)
-    return resize(check_further(slices, unknown_class=F.col("label").isin(0, 1)), side, side)
+    # Resized first, so that a join to very many labels does not shuffle the full-size slices.
+    slices = _with_patient_label(resize(read_slices(scans), side, side), patient_labels)
+    return settle(check_further(slices, unknown_class=F.col("label").isin(0, 1)), ["features"])
+
+
+def _with_patient_label(slices: DataFrame, patient_labels: DataFrame) -> DataFrame:
+    labels = latest_labels(patient_labels, on="patient_id", label="cancer", order="line_no")
+    return attach_labels(slices, labels, "patient_id", SCAN_KEY)
 
 
 def _within(checked: DataFrame, spec: Spec) -> DataFrame:

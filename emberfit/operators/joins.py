@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from emberfit.runtime import cut_lineage, ship_library, task_count
+from emberfit.runtime import ship_library, task_count
 
 HOT_KEYS = 1000
 _SAMPLED_SHARE = 0.02

@@ -1,4 +1,16 @@
-"""The tables that the queries read, and the datasets in them."""
+"""The tables that the queries read, and the datasets in them.
+
+- ``text_lines``: the lines of CSV and LIBSVM files under ``data/<dataset>/<split>/``.
+- ``record_files``, ``event_files``, ``scan_files``: whole TFRecord, event and DICOM files.
+- ``patient_labels``: the lines of the label file for the scans; a later line corrects an earlier.
+- ``photos``: decoded pictures of any size.
+- ``dense_examples``, ``sparse_examples``: examples that are loaded but not yet checked.
+- ``saved_models``: one row per export or checkpoint, half-written ones too.
+- ``feature_weights``: the per-id weight rows of the advert model, too many for its save.
+- ``predict_requests``: what was sent to the prediction service; a retry repeats its row.
+- ``eval_outputs``: the logits of every example that a training run has evaluated.
+- ``lineitem``: order lines, standing for any table of plain columns.
+"""
 
 from __future__ import annotations
 
