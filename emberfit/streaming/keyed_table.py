@@ -26,30 +26,31 @@ class KeyedTable:
         self._folder = storage.resolve(spark, folder)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the keys in ``changes``."""
+        """Replace the rows of the keys in ``changes``, which has one row for each."""
         if self._finished_attempt(batch_id):
             # Spark commits the state of a micro-batch only if the batch has been run.
             run_through(changes)
             return
         if batch_id and batch_id % SNAPSHOT_EVERY == 0:
             newest = changes.withColumn("batch", F.lit(batch_id))
-            changes = self._current(newest.unionByName(self._stored()))
+            changes = self._current(newest.unionByName(self._stored(self._live_folders())))
         changes.write.parquet(f"{self._folder}/batch={batch_id}/attempt={storage.unique_name()}")
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a row of ``among`` in its key columns."""
-        rows = self._stored()
+        folders = self._live_folders()
+        rows = self._stored(folders)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
-        return self._current(rows)
+        return self._current(rows) if len(folders) > 1 else rows.drop("batch")
 
     def _finished_attempt(self, batch_id: int) -> str | None:
         folder = f"{self._folder}/batch={batch_id}"
         attempts = (f"{folder}/{name}" for name in storage.list_folder(folder))
         return next(filter(storage.is_finished, attempts), None)
 
-    def _stored(self) -> DataFrame:
-        """The last whole table and the changes since, each row with its ``batch``."""
+    def _live_folders(self) -> list[str]:
+        """Where the last whole table and the changes since lie."""
         names = [name for name in storage.list_folder(self._folder) if name.startswith("batch=")]
         folders = []
         for batch_id in sorted((int(name.removeprefix("batch=")) for name in names), reverse=True):
@@ -57,6 +58,9 @@ class KeyedTable:
                 folders.append(attempt)
                 if batch_id % SNAPSHOT_EVERY == 0:
                     break
+        return folders
+
+    def _stored(self, folders: list[str]) -> DataFrame:
         schema = f"{self._schema}, batch bigint"
         if not folders:
             return self._spark.createDataFrame([], schema)

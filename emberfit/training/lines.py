@@ -40,6 +40,8 @@ class LineMoments:
         }
         columns = [F.expr(f"{mean} AS {name}") for name, mean in means.items()]
         per_feature = values.groupBy("pos").agg(*columns).toArrow().sort_by("pos")
+        if not per_feature.num_rows:
+            raise ValueError("there are no usable training examples")
         return cls(**{name: per_feature[name].to_numpy() for name in means})
 
 
