@@ -18,6 +18,10 @@ _TOLERANCE = 1e-7
 # How often a voter is presumed to fire on each class, and for how many texts that belief counts.
 _PRESUMED_RATES = np.array([[0.002], [0.05]])
 _PRESUMED_TEXTS = 2.0
+# Agreement among few voters can be put down to the class or to dependencies alike. A belief that
+# votes are mostly right, worth some texts, settles that.
+_PRESUMED_ACCURACY = 0.7
+_ANCHORING_TEXTS = 20.0
 
 
 @dataclass(frozen=True)
@@ -41,9 +45,10 @@ class LabelModel:
 
         ``labels`` is NaN where the class is unknown, which it may be everywhere.
         """
-        beliefs = 1 - 0.98 * 0.3 ** votes.sum(axis=1)
+        beliefs = by_count = 1 - (1 - _PRESUMED_ACCURACY) ** votes.sum(axis=1)
+        anchor = _ANCHORING_TEXTS / (_ANCHORING_TEXTS + counts @ votes.any(axis=1))
         for _ in range(_MAX_STEPS):
-            positive = np.where(np.isnan(labels), beliefs, labels)
+            positive = np.where(np.isnan(labels), beliefs + anchor * (by_count - beliefs), labels)
             model = cls._from_masses(votes, counts * np.array([1 - positive, positive]))
             beliefs, earlier = model.posterior(votes), beliefs
             if np.abs(beliefs - earlier).max(initial=0) < _TOLERANCE:
