@@ -139,11 +139,16 @@ def _first_of_each_id(batches: Batches) -> Batches:
 
 def _json_object(members: str) -> Column:
     """The body as a struct, or null unless it is exactly one JSON object."""
-    # Read as the only element of an array, since ``from_json`` ignores what follows a first value.
-    wrapped = F.concat(F.lit("["), "body", F.lit("]"))
-    objects = F.from_json(wrapped, f"array<struct<{members}>>", _STRICT_JSON)
-    is_closed = F.btrim("body", F.lit(" \t\r\n")).endswith("}")
-    return bind(objects, lambda found: F.when(is_closed & (F.size(found) == 1), F.get(found, 0)))
+    # ``from_json`` ignores whatever follows a first value. So the body is put in an array, ahead of
+    # a seal that it cannot forge, and counts only if the parser comes to that seal next.
+    seal = F.md5("body")
+    wrapped = F.concat(F.lit("["), "body", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    objects = F.from_json(wrapped, f"array<struct<{members}, _seal: string>>", _STRICT_JSON)
+
+    def sealed_object(found: Column) -> Column:
+        return F.when((F.size(found) == 2) & (F.get(found, 1)["_seal"] == seal), F.get(found, 0))
+
+    return bind(objects, sealed_object)
 
 
 def _text_rows(parse_fields) -> Column:
