@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberfit.operators.history import metric_history
+from emberfit.operators.history import METRIC_TAGS, TAG_ALIASES, metric_history
 from emberfit.operators.images import channel_statistics, parquet_options
 from emberfit.plans import tables
 from emberfit.plans.tables import files_matching, read_table
@@ -141,7 +141,9 @@ def metric_history_from_event_logs(spark: SparkSession, data_dir: str) -> DataFr
     This is the table to draw learning curves from. Where a restart logged a step again, the later
     value wins.
     """
-    return metric_history(read_metric_events(spark, data_dir))
+    scalars = events.read_scalars(spread(read_table(spark, data_dir, "event_files")))
+    needed = scalars.where(~is_ok() | F.col("tag").isin(*METRIC_TAGS, *TAG_ALIASES))
+    return metric_history(write_checked(needed, scratch_folder(spark, "scalars")).accepted)
 
 
 def unpack_dense_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberfit import storage
+from emberfit.sources.event_codec import EVENT, decode_events, encode_events
 from emberfit.sources.files import list_files, relative_to, stream_reader
 from emberfit.sources.frames import frame
-from emberfit.sources.messages import concat, delimited, numeric, parser
 from emberfit.sources.quarantine import is_ok
 from emberfit.sources.records import read_records
 from emberfit.sources.writers import write_ordered_files
@@ -18,9 +17,6 @@ from emberfit.sources.writers import write_ordered_files
 # Dashboards find the logs in a run's folder by this name.
 LOG_NAME = "events.out.tfevents"
 
-_SCALAR = pa.struct({"value_no": pa.int32(), "tag": pa.string(), "metric_value": pa.float32()})
-_EVENT = pa.schema({"wall_time": pa.float64(), "step": pa.int64(), "scalars": pa.list_(_SCALAR)})
-
 
 def list_event_files(spark: SparkSession, folder: str) -> DataFrame:
     """The file set below ``folder``. A file's ``run_name`` is the subfolder that holds it."""
@@ -41,7 +37,7 @@ def read_scalars(files: DataFrame) -> DataFrame:
     ``record_no`` and ``value_no`` give a scalar's place in its file. Payloads that do not decode
     and values of other kinds, such as histograms, give no row. The files may be a stream.
     """
-    events = read_records(files, _decode, _EVENT, keep=["run_name"])
+    events = read_records(files, decode_events, EVENT, keep=["run_name"])
     scalars = events.select("*", F.inline_outer("scalars")).drop("scalars")
     return scalars.where(F.col("value_no").isNotNull() | ~is_ok())
 
@@ -61,31 +57,19 @@ def write_scalars(scalars: DataFrame, folder: str) -> DataFrame:
     )
     # Unlike ``dropna``, this keeps a NaN, which is what a diverged run logs.
     complete = events.where(" AND ".join(f"{name} IS NOT NULL" for name in events.columns))
-    return _with_run_name(write_ordered_files(complete, folder, "step", _encode).files)
-
-
-def _with_run_name(files: DataFrame) -> DataFrame:
-    return files.withColumn("run_name", F.regexp_extract("file_path", "^(.*)/", 1))
+    return _with_run_name(write_ordered_files(complete, folder, "step", _render).files)
 
 
-def _encode(events: pa.RecordBatch) -> pa.BinaryArray:
-    value = concat(delimited(1, events["tag"]), numeric(2, events["metric_value"].to_numpy()))
-    moment = numeric(1, events["wall_time"].to_numpy()), numeric(2, events["step"].to_numpy())
-    return frame(concat(*moment, delimited(5, delimited(1, value))))
+def append_scalars(scalars: pa.RecordBatch, run_folder: str) -> None:
+    """Add a few scalars to a run as a new log, which appears whole, so a stream can take it up."""
+    if len(scalars):
+        with storage.replace_file(f"{run_folder}/{LOG_NAME}.{storage.unique_name()}") as stream:
+            stream.write(b"".join(_render(scalars).to_pylist()))
 
 
-def _decode(payloads: pa.BinaryArray) -> list[pa.Array]:
-    rows = [
-        None if event is None else (event.wall_time, event.step, _scalars(event))
-        for event in map(parser("Event"), payloads.to_pylist())
-    ]
-    return pa.array(rows, pa.struct(_EVENT)).flatten()
+def _with_run_name(files: DataFrame) -> DataFrame:
+    return files.withColumn("run_name", F.regexp_extract("file_path", "^(.*)/", 1))
 
 
-def _scalars(event) -> list[tuple[int, str, float]]:
-    scalars = []
-    for value_no, value in enumerate(event.summary.value):
-        if value.HasField("tag") and value.HasField("simple_value"):
-            with suppress(UnicodeDecodeError):
-                scalars.append((value_no, value.tag.decode(), value.simple_value))
-    return scalars
+def _render(scalars: pa.RecordBatch) -> pa.BinaryArray:
+    return frame(encode_events(scalars))

@@ -9,32 +9,31 @@ taken apart level by level. The rare payload that looks any different goes to th
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from emberfit.batches import byte_ranges, flat_bytes, flat_values, offsets_of, to_binaries, to_lists
-from emberfit.sources.messages import LENGTH_DELIMITED, concat, delimited, parser, varints
+from emberfit.sources.messages import (
+    concat,
+    delimited,
+    entry_places,
+    parse_the_rest,
+    parser,
+    read_fields,
+    varints,
+)
 
 # The kinds of list: the type of their values, and their field numbers in a feature.
 VALUE_TYPES = {"bytes": pa.binary(), "float": pa.float32(), "int64": pa.int64()}
 _KIND_NUMBERS = {"bytes": 1, "float": 2, "int64": 3}
 
-_MAX_LENGTH_BITS = 28
 # Packed integers in which one takes more than ten bytes, or the last does not end.
 _ENDLESS_INTEGER = r"[\x80-\xff](?:[\x80-\xff]{9}|\z)"
 
 
-class _Fields(NamedTuple):
-    """Some fields' numbers, 0 where there is none, and where their bodies start and stop."""
-
-    number: np.ndarray
-    start: np.ndarray
-    stop: np.ndarray
-
-
 def encode_examples(features: dict[str, pa.ListArray]) -> pa.BinaryArray:
     """One Example per row of some named columns of float or integer lists."""
     entries = []
@@ -55,27 +54,23 @@ def decode_examples(wanted: Sequence[tuple[str, str]], payloads: pa.BinaryArray)
     for name, kind in wanted:
         named = entries.filter(pc.equal(entries["name"], name.encode()))
         columns += _gather(named, kind, len(payloads))
-    if is_plain.all():
-        return columns
-    parsed = _parse_each(wanted, payloads.filter(~is_plain))
-    order = np.where(is_plain, np.arange(len(payloads)), len(payloads) + np.cumsum(~is_plain) - 1)
-    return [pa.concat_arrays(parts).take(order) for parts in zip(columns, parsed)]
+    return parse_the_rest(columns, payloads, is_plain, partial(_parse_each, wanted))
 
 
 def _plain_entries(payloads: pa.BinaryArray) -> tuple[np.ndarray, pa.RecordBatch]:
     """Which payloads are plain, and the ``row``, ``name``, ``kind`` and bytes of their features."""
     data, offsets = flat_bytes(payloads)
     data = np.append(data, np.uint8(0))
-    outer = _read_fields(data, offsets[:-1])
+    outer = read_fields(data, offsets[:-1])
     is_plain = (outer.number == 1) & (outer.stop == offsets[1:])
-    places = _entry_places(data, outer.start[is_plain], outer.stop[is_plain])
+    places = entry_places(data, outer.start[is_plain], outer.stop[is_plain])
     rows = np.searchsorted(offsets, places, "right") - 1
 
-    entry = _read_fields(data, places)
-    name = _read_fields(data, entry.start)
-    feature = _read_fields(data, name.stop)
-    listed = _read_fields(data, feature.start)
-    values, is_empty = _read_fields(data, listed.start), listed.start == listed.stop
+    entry = read_fields(data, places)
+    name = read_fields(data, entry.start)
+    feature = read_fields(data, name.stop)
+    listed = read_fields(data, feature.start)
+    values, is_empty = read_fields(data, listed.start), listed.start == listed.stop
     fits = (entry.number == 1) & (entry.stop <= outer.stop[rows]) & (name.number == 1)
     fits &= (feature.number == 2) & (feature.stop == entry.stop) & (listed.stop == entry.stop)
     fits &= is_empty | ((values.number == 1) & (values.stop == entry.stop))
@@ -93,31 +88,6 @@ def _plain_entries(payloads: pa.BinaryArray) -> tuple[np.ndarray, pa.RecordBatch
     return is_plain, entries.filter(is_plain[columns["row"]])
 
 
-def _entry_places(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """Where the entries in some ranges begin, found by stepping through all ranges together."""
-    places, is_open = [np.zeros(0, np.int64)], starts < stops
-    while is_open.any():
-        starts, stops = starts[is_open], stops[is_open]
-        places.append(starts)
-        numbers, _, starts = _read_fields(data, starts)
-        is_open = (numbers == 1) & (starts < stops)
-    return np.sort(np.concatenate(places))
-
-
-def _read_fields(data: np.ndarray, places: np.ndarray) -> _Fields:
-    """The length-delimited field at each place. Garbage gives garbage, but never an error."""
-    tags, starts = data.take(places, mode="clip"), places + 1
-    lengths, goes_on = np.zeros_like(places), np.ones(len(places), bool)
-    for shift in range(0, _MAX_LENGTH_BITS, 7):
-        groups = data.take(starts, mode="clip") * goes_on
-        lengths |= (groups & 127).astype(np.int64) << shift
-        starts, goes_on = starts + goes_on, groups > 127
-        if not goes_on.any():
-            break
-    is_field = (tags & 7 == LENGTH_DELIMITED) & ~goes_on
-    return _Fields((tags >> 3) * is_field, starts, starts + lengths)
-
-
 def _is_well_formed(entries: pa.RecordBatch) -> np.ndarray:
     kinds, packed = entries["kind"].to_numpy(), entries["packed"]
     sizes = pc.binary_length(packed).to_numpy()

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from emberfit.sources import example_codec
+from emberfit.sources import event_codec, example_codec
 from emberfit.sources.checksum import crc32c, masked_crc32c
 from emberfit.sources.example_codec import decode_examples, encode_examples
 from emberfit.sources.frames import check_payloads, frame, payloads_of, read_stretch
@@ -114,3 +114,27 @@ def test_an_absurd_length_with_a_sound_checksum_is_a_cut_off_file(length):
     header = length.to_bytes(8, "little")
     stretch = read_stretch(pa.BufferReader(wire.framed(b"a") + header + wire.checksum(header)))
     assert (stretch.count, stretch.status) == (1, "truncated")
+
+
+logged_events = st.builds(
+    lambda wall_time, step, scalars: wire.event(wall_time, step, **scalars),
+    st.floats(0, 2e9),
+    st.integers(0, 300) | st.integers(-(2**63), 2**63 - 1),
+    st.dictionaries(st.sampled_from([*NAMES, "x" * 200]), st.floats(width=32)),
+)
+
+
+@unhurried
+@given(st.lists(st.tuples(logged_events, st.integers(0, 60), st.binary(max_size=2))))
+def test_events_decode_by_column_as_the_full_parser_reads_them(cases):
+    sound = [payload for payload, *_ in cases]
+    spoilt = [payload[:at] + change + payload[at + 1 :] for payload, at, change in cases]
+    payloads = pa.array([b"", *sound, *spoilt], pa.binary())
+    by_column, one_by_one = event_codec.decode_events(payloads), event_codec._parse_each(payloads)
+    assert [repr(c.to_pylist()) for c in by_column] == [repr(c.to_pylist()) for c in one_by_one]
+
+
+def test_plain_events_need_no_parser(monkeypatch):
+    monkeypatch.setattr(event_codec, "_parse_each", None)
+    _, steps, scalars = event_codec.decode_events(pa.array([wire.event(1.0, 300, loss=2, auc=1)]))
+    assert steps.to_pylist() == [300] and scalars.flatten().field("tag").to_pylist() == ["loss", "auc"]
