@@ -5,9 +5,8 @@ from __future__ import annotations
 import math
 from argparse import ArgumentParser, Namespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from emberfit import storage
 from emberfit.cli.options import PATHS, add_command
 from emberfit.jobs import convert
 from emberfit.jobs.examples import LINE_KEY
@@ -15,6 +14,7 @@ from emberfit.operators import conform, history, images
 from emberfit.runtime import cached
 from emberfit.sources import csv, dicom, events, libsvm, records, tfrecord
 from emberfit.sources.files import list_files, relative_to
+from emberfit.sources.folders import publishing
 from emberfit.sources.lines import read_lines
 from emberfit.sources.quarantine import is_ok, quarantined, write_checked
 from emberfit.specs import LABEL_TYPES, DenseSpec, SparseSpec
@@ -66,8 +66,7 @@ def add_commands(commands) -> None:
 
 def csv_to_tfrecords(spark: SparkSession, options: Namespace) -> None:
     """Convert each CSV file to a TFRecord file."""
-    lines = _lines(spark, options.input, csv.SUFFIX)
-    convert.lines_to_files(lines, _csv_layout(options), options.output)
+    convert.folder_to_files(spark, options.input, csv.SUFFIX, _csv_layout(options), options.output)
 
 
 def csv_to_shards(spark: SparkSession, options: Namespace) -> None:
@@ -80,7 +79,7 @@ def csv_to_shards(spark: SparkSession, options: Namespace) -> None:
 def libsvm_to_tfrecords(spark: SparkSession, options: Namespace) -> None:
     """Convert each LIBSVM file to a TFRecord file."""
     layout = libsvm.LibsvmLayout(options.label_type, options.skip_bare_tokens)
-    convert.lines_to_files(_lines(spark, options.input, libsvm.SUFFIX), layout, options.output)
+    convert.folder_to_files(spark, options.input, libsvm.SUFFIX, layout, options.output)
 
 
 def libsvm_to_shards(spark: SparkSession, options: Namespace) -> None:
@@ -92,7 +91,7 @@ def libsvm_to_shards(spark: SparkSession, options: Namespace) -> None:
 
 def dicom_to_csv(spark: SparkSession, options: Namespace) -> None:
     """Convert each labelled DICOM slice to a CSV line of label and pixels."""
-    scans = list_files(spark, options.input, dicom.SUFFIX, with_empty=True)
+    scans = list_files(spark, options.input, dicom.SUFFIX)
     labels = dicom.read_patient_labels(spark, options.labels)
     lines = convert.scans_to_csv(relative_to(scans, options.input), labels, options.output).files
     if options.records:
@@ -101,7 +100,7 @@ def dicom_to_csv(spark: SparkSession, options: Namespace) -> None:
 
 def read_dicom(spark: SparkSession, options: Namespace) -> None:
     """Decode DICOM files into a Parquet table of pixel arrays."""
-    slices = dicom.read_slices(list_files(spark, options.input, dicom.SUFFIX, with_empty=True))
+    slices = dicom.read_slices(list_files(spark, options.input, dicom.SUFFIX))
     write_checked(slices, options.output, images.parquet_options(dicom.FULL_SLICE_SIDE**2))
 
 
@@ -146,7 +145,7 @@ def preview(spark: SparkSession, options: Namespace) -> None:
 
 def verify(spark: SparkSession, options: Namespace) -> int:
     """Print the TFRecord files that are cut off or corrupt; the exit status is 1 if any is."""
-    files = list_files(spark, options.paths, tfrecord.SUFFIX, with_empty=True)
+    files = list_files(spark, options.paths, tfrecord.SUFFIX)
     with cached(records.verify_files(files)) as verdicts:
         if options.report:
             verdicts.write.parquet(options.report)
@@ -159,17 +158,13 @@ def metric_history(spark: SparkSession, options: Namespace) -> None:
     """Turn the event logs in a folder of runs into tables of scalars and of metrics per step."""
     logged = events.read_scalars(events.list_event_files(spark, options.input))
     with (
-        storage.publish_folder(storage.resolve(spark, options.output)) as draft,
+        publishing(spark, options.output) as draft,
         quarantined(logged, f"{draft}/damaged") as scalars,
     ):
         scalars.write.parquet(f"{draft}/scalars")
         history.metric_history(scalars).write.parquet(f"{draft}/history")
 
 
-def _lines(spark: SparkSession, path: str, suffix: str) -> DataFrame:
-    return relative_to(read_lines(spark, path, suffix), path)
-
-
 def _add_csv_options(parser: ArgumentParser, label_position: str) -> None:
     add = parser.add_argument_group("layout").add_argument
     add("--width", type=int, help="number of features; any if left out")

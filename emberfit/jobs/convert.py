@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberfit import storage
@@ -17,20 +18,45 @@ from emberfit.jobs.examples import Layout, labelled_slices
 from emberfit.operators.sampling import TEST, TRAIN, split_exactly
 from emberfit.runtime import cut_lineage
 from emberfit.sources import csv, tfrecord
-from emberfit.sources.files import list_files, load_files
+from emberfit.sources.files import list_files, load_files, relative_to
+from emberfit.sources.folders import publishing
+from emberfit.sources.lines import read_lines
 from emberfit.sources.quarantine import is_ok, with_rejection, write_checked
 from emberfit.sources.writers import Written, write_whole_files
 
 _IMAGE_LINE = csv.CsvLayout(label_position="first", label_type="float")
 
 
-def lines_to_files(lines: DataFrame, layout: Layout, folder: str) -> Written:
-    """Write each text file's good lines, in order, to ``<file_path>.tfrecords`` in ``folder``."""
+def lines_to_files(
+    lines: DataFrame, layout: Layout, folder: str, inputs: DataFrame | None = None
+) -> Written:
+    """Write each text file's good lines, in order, to ``<file_path>.tfrecords`` in ``folder``.
+
+    A file without a good line gives an empty one. So does a file without any line, if it is listed
+    in the file set ``inputs``.
+    """
 
     def parse(ordered: DataFrame) -> DataFrame:
         return _renamed(with_rejection(layout.parse(ordered)), tfrecord.SUFFIX)
 
-    return _reported(tfrecord.write_example_files(lines, folder, "line_no", parse), folder)
+    written = _reported(tfrecord.write_example_files(lines, folder, "line_no", parse), folder)
+    if inputs is None:
+        if not (isinstance(layout, csv.CsvLayout) and layout.header):
+            return written
+        inputs = lines.where(F.col("line_no") == 1)
+    expected = _renamed(inputs.select("file_path").distinct(), tfrecord.SUFFIX)
+    missing = expected.join(written.files, "file_path", "left_anti")
+    empty = write_whole_files(missing, folder, lambda files: pa.repeat(b"", len(files)))
+    return Written(written.files.unionByName(empty.files), written.rejected)
+
+
+def folder_to_files(
+    spark: SparkSession, path: str, suffix: str, layout: Layout, folder: str
+) -> Written:
+    """:func:`lines_to_files` for the files with a suffix in a folder, named as they are below it."""
+    inputs = list_files(spark, path, suffix)
+    lines = read_lines(spark, path, suffix, inputs)
+    return lines_to_files(relative_to(lines, path), layout, folder, relative_to(inputs, path))
 
 
 def examples_to_shards(checked: DataFrame, folder: str) -> DataFrame:
@@ -39,10 +65,10 @@ def examples_to_shards(checked: DataFrame, folder: str) -> DataFrame:
     The folder appears whole or not at all, and one that already holds something is refused.
     """
     spark = checked.sparkSession
-    folder = storage.resolve(spark, folder)
-    with storage.publish_folder(folder) as draft:
-        set_aside(tfrecord.write_example_shards(with_rejection(checked), draft).rejected, draft)
-    return list_files(spark, folder, tfrecord.SUFFIX)
+    with publishing(spark, folder) as draft:
+        written = _reported(tfrecord.write_example_shards(with_rejection(checked), draft), draft)
+    location = F.concat(F.lit(f"{storage.resolve(spark, folder)}/"), "file_path")
+    return written.files.withColumn("location", location)
 
 
 def scans_to_csv(scans: DataFrame, patient_labels: DataFrame, folder: str) -> Written:
@@ -69,8 +95,7 @@ def split_to_csv(
     Returns the examples with ``shuffled_pos`` and ``side``. Read in the order of their names, a
     side's files hold its rows in shuffled order.
     """
-    folder = storage.resolve(examples.sparkSession, folder)
-    with storage.publish_folder(folder) as draft:
+    with publishing(examples.sparkSession, folder) as draft:
         split = cut_lineage(split_exactly(examples, key, fraction, seed))
         for side in (TRAIN, TEST):
             rows = split.where(F.col("side") == side).orderBy("shuffled_pos")

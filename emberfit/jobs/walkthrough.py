@@ -13,7 +13,8 @@ from emberfit.jobs.infer import write_predictions
 from emberfit.jobs.train import Workspace, train_and_export
 from emberfit.operators.scoring import score
 from emberfit.sources import tfrecord
-from emberfit.sources.files import list_files
+from emberfit.sources.files import list_files, relative_to
+from emberfit.sources.folders import publishing
 from emberfit.sources.quarantine import is_ok
 from emberfit.training.recipe import Recipe
 
@@ -37,9 +38,12 @@ def lines_to_predictions(
 
     def through_records(lines: DataFrame, split: str) -> DataFrame:
         folder = f"{workspace.folder}/records/{split}"
-        if not storage.is_finished(folder):
-            examples_to_shards(examples.from_lines(lines, layout, recipe.spec), folder)
-        return examples.from_records(list_files(spark, folder, tfrecord.SUFFIX), stored_spec)
+        if storage.is_finished(folder):
+            files = list_files(spark, folder, tfrecord.SUFFIX, missing_ok=True)
+        else:
+            files = examples_to_shards(examples.from_lines(lines, layout, recipe.spec), folder)
+        # Named alike either way, the records fall into the same shards after a restart.
+        return examples.from_records(relative_to(files, folder), stored_spec)
 
     if version not in store.versions(recipe.name):
         train = through_records(train_lines, "train")
@@ -52,6 +56,6 @@ def lines_to_predictions(
     scored = score(checked.where(is_ok()).drop("status", "line_text"), model)
     predictions = f"{workspace.folder}/predictions/{version}"
     if not storage.is_finished(predictions):
-        with storage.publish_folder(predictions) as draft:
+        with publishing(spark, predictions) as draft:
             write_predictions(scored, model, examples.LINE_KEY, draft)
     return scored

@@ -10,7 +10,7 @@ from emberfit.jobs.examples import Layout
 from emberfit.operators.images import channel_statistics
 from emberfit.plans.tables import EXAMPLE_KEY, FLOWER, dataset_rows, files_matching, read_table
 from emberfit.runtime import scratch_folder, spread
-from emberfit.sources.csv import CsvLayout
+from emberfit.sources.csv import SUFFIX, CsvLayout
 from emberfit.sources.files import load_files
 from emberfit.sources.libsvm import LibsvmLayout, write_libsvm
 from emberfit.sources.tfrecord import read_features
@@ -120,6 +120,22 @@ def split_to_train_test_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.select("example_id", "shuffled_pos", "side", "label", "features")
 
 
+def split_and_convert_to_tfrecords(
+    spark: SparkSession, data_dir: str, fraction: float = 0.9, seed: int = 0
+) -> DataFrame:
+    """Shuffle and split the valid flower examples into CSV files, and convert those to TFRecord.
+
+    This is the whole way from loaded examples to the files that training reads. Returns the records
+    of both sides.
+    """
+    examples = FLOWER.labelled(dataset_rows(spark, data_dir, "flower")).drop("split")
+    folder, layout = scratch_folder(spark, "prepared"), CsvLayout(FLOWER.width, "first", "float")
+    convert.split_to_csv(examples, EXAMPLE_KEY, f"{folder}/text", fraction, seed)
+    written = convert.folder_to_files(spark, f"{folder}/text", SUFFIX, layout, f"{folder}/records")
+    side = F.substring_index("file_path", "/", 1).alias("side")
+    return _read_back(written.files, "float", _DENSE).select(side, "label", "features")
+
+
 def export_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sparse examples as LIBSVM text, in one folder per dataset and split.
 

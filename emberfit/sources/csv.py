@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from emberfit.functions.arrays import all_finite, is_finite
 from emberfit.functions.text import fill_empty_fields, parse_label, parse_numbers
 from emberfit.sources.quarantine import first_failure, settle
+from emberfit.sources.writers import write_lines
 from emberfit.specs import LABEL_TYPES, require_one_of
 
 SUFFIX = ".csv"
@@ -101,7 +102,8 @@ def csv_line(label: Column, features: Column, label_position: str = "first") ->
 
 def write_dense_csv(examples: DataFrame, folder: str, label_position: str = "first") -> None:
     """Write headerless CSV files, which keep the order of the rows, to a new folder."""
-    examples.select(csv_line(F.col("label"), F.col("features"), label_position)).write.text(folder)
+    line = csv_line(F.col("label"), F.col("features"), label_position)
+    write_lines(examples.select(line), folder, SUFFIX)
 
 
 def render_pixel_lines(images: pa.RecordBatch) -> pa.BinaryArray:

@@ -9,64 +9,57 @@ from the file system to the task that decodes it.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
-from urllib.parse import unquote
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from emberfit import storage
 from emberfit.batches import Batches, map_batches
-from emberfit.runtime import parallelism, union_all
+from emberfit.runtime import parallelism, task_count, union_all
+from emberfit.sources.folders import HIDDEN, walk
 
 _LOADED_BATCH_BYTES = 2 << 20
 _MICRO_BATCH_BYTES_PER_CORE = 128 << 20
 
 
-def scan_entries(
-    spark: SparkSession, paths: str, suffix: str, scan: Callable[[DataFrameReader, str], DataFrame]
+def entries_of(paths: str) -> list[str]:
+    """The files, folders and patterns of a comma-separated list."""
+    return [entry.strip() for entry in str(paths).split(",")]
+
+
+def list_files(
+    spark: SparkSession, paths: str, suffix: str = "", *, missing_ok: bool = False
 ) -> DataFrame:
-    """Apply ``scan`` to each entry of a comma-separated list of files, folders and patterns.
+    """The file set of a comma-separated list of files, folders and patterns, with ``entry_no``.
 
-    From folders and patterns, only files with the ``suffix`` are taken. Rows get their entry's
-    ``entry_no``, and a file that two entries match is read twice. An entry may match nothing, but
-    if none matches anything the list is taken for a mistake.
+    From folders and patterns, all files with the ``suffix`` are taken, empty and hidden ones too;
+    without a suffix, all that are not hidden. A file that two entries match is listed twice. An
+    entry may match nothing, but if all do, that is taken for a mistake unless it is ``missing_ok``.
     """
-    scans = []
-    for entry_no, entry in enumerate(map(str.strip, str(paths).split(","))):
-        is_file = storage.file_size(storage.resolve(spark, entry)) is not None
-        names = "*" if is_file else f"*{suffix}"
-        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
-        try:
-            scans.append(scan(reader, entry).withColumn("entry_no", F.lit(entry_no)))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-    if not scans:
-        raise FileNotFoundError(f"nothing matches {paths}")
-    return union_all(scans)
+    is_wanted = F.col("location").endswith(suffix) if suffix else ~is_hidden()
 
+    def listed(entry_no: int, entry: str) -> DataFrame:
+        location = storage.resolve(spark, entry)
+        if (size := storage.file_size(location)) is not None:
+            found = spark.createDataFrame(pa.table({"location": [location], "file_size": [size]}))
+        else:
+            folder = _plain_folder(location)
+            found = walk(spark, folder, location[len(folder) :].split("/")[1:]).where(is_wanted)
+        return found.selectExpr("location AS file_path", "*", f"{entry_no} AS entry_no")
 
-def list_files(
-    spark: SparkSession, paths: str, suffix: str = "", *, with_empty: bool = False
-) -> DataFrame:
-    """The file set of a list as in :func:`scan_entries`; empty files are listed only on request."""
+    files = union_all(listed(*entry) for entry in enumerate(entries_of(paths)))
+    if not missing_ok and files.isEmpty():
+        raise FileNotFoundError(f"no *{suffix} file matches {paths}")
+    return files.repartition(task_count(spark), "location")
 
-    def scan(reader: DataFrameReader, entry: str) -> DataFrame:
-        found = reader.format("binaryFile").load(entry)
-        sizes = found.select("path", "length")
-        if with_empty:
-            names = pa.array(map(unquote, found.inputFiles()), pa.string())
-            everything = spark.createDataFrame(pa.table({"path": names}))
-            as_scanned = F.regexp_replace("path", "^file:///", "file:/").alias("path")
-            sizes = everything.select(as_scanned).join(sizes, "path", "left").fillna(0)
-        return sizes.selectExpr("path AS file_path", "path AS location", "length AS file_size")
 
-    return scan_entries(spark, paths, suffix, scan)
+def is_hidden() -> Column:
+    """Whether a stored file has a name that Spark's own readers pass over."""
+    return F.left(F.substring_index("location", "/", -1), F.lit(1)).isin(*HIDDEN)
 
 
 def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
@@ -82,8 +75,7 @@ def relative_to(df: DataFrame, path: str) -> DataFrame:
     """
     if "," in str(path):
         raise ValueError(f"expected one path, not the list {path}")
-    plain = re.split(r"[*?\[{]", storage.resolve(df.sparkSession, path) + "/")[0]
-    prefix, full = plain[: plain.rindex("/") + 1], F.col("file_path")
+    prefix, full = _plain_folder(storage.resolve(df.sparkSession, path)) + "/", F.col("file_path")
     below = F.when(full.startswith(prefix), F.substr(full, F.lit(len(prefix) + 1)))
     return df.withColumn("file_path", below.otherwise(F.substring_index(full, "/", -1)))
 
@@ -119,3 +111,8 @@ def load_files(files: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     return map_batches(files, load, schema)
+
+
+def _plain_folder(location: str) -> str:
+    """A location up to the first name that is a pattern."""
+    return re.split(r"[*?\[]", f"{location}/")[0].rpartition("/")[0]

@@ -16,6 +16,7 @@ from emberfit import storage
 from emberfit.functions.arrays import all_finite, all_present, is_finite, or_empty
 from emberfit.functions.text import BLANK, INTEGER, NOT_BLANK, NUMBER, matches, parse_label
 from emberfit.sources.quarantine import first_failure, settle
+from emberfit.sources.writers import write_lines
 from emberfit.specs import LABEL_TYPES, require_one_of
 
 SUFFIX = ".libsvm"
@@ -82,7 +83,7 @@ def write_libsvm(examples: DataFrame, folder: str, partition_by: Sequence[str] =
     folder = storage.resolve(spark, folder)
     line = libsvm_line(F.col("label"), F.col("feature_ids"), F.col("feature_values"))
     lines = examples.where(is_writable()).select(*partition_by, line.alias("value"))
-    lines.write.partitionBy(*partition_by).text(folder)
+    write_lines(lines, folder, SUFFIX, partition_by)
 
     as_text = lines.select([F.col(name).cast("string") for name in lines.columns])
     has_files = any(not name.startswith(("_", ".")) for name in storage.list_folder(folder))

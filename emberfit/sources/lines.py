@@ -5,32 +5,53 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emberfit import storage
 from emberfit.functions.text import matches_glob
 from emberfit.operators.ordering import running_totals
-from emberfit.runtime import cut_lineage, parallelism
-from emberfit.sources.files import scan_entries
+from emberfit.runtime import cut_lineage, parallelism, union_all
+from emberfit.sources.files import entries_of, is_hidden, list_files, load_files
 
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _MAX_BROADCAST_SPLITS = 1_000_000
 _LINES_PER_STRETCH = 1 << 16
 
 
-def read_lines(spark: SparkSession, paths: str, suffix: str = "") -> DataFrame:
-    """The lines of a comma-separated list of files, folders and patterns, with ``entry_no``.
+def read_lines(
+    spark: SparkSession, paths: str, suffix: str = "", files: DataFrame | None = None
+) -> DataFrame:
+    """The lines, with ``entry_no``, of the files that :func:`list_files` finds or has found.
 
     Only a line feed ends a line. Spark splits large files as usual; a first pass counts the lines
-    of each split, so that numbering them takes no shuffle.
+    of each split, so that numbering them takes no shuffle. A hidden file is read in one piece.
     """
     # Left unset, this follows the number of live executors, and the passes could split differently.
     if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
         spark.conf.set(_MIN_SPLITS_SETTING, parallelism(spark))
-    return scan_entries(spark, paths, suffix, _numbered_lines)
+    files, entries = list_files(spark, paths, suffix) if files is None else files, entries_of(paths)
 
+    def read(entry_no: int, hidden: bool) -> DataFrame:
+        own = files.where(is_hidden() & (F.col("entry_no") == entry_no))
+        lines = _loaded_lines(own) if hidden else _numbered_lines(spark, entries[entry_no], suffix)
+        return lines.withColumn("entry_no", F.lit(entry_no))
 
-def _numbered_lines(reader: DataFrameReader, entry: str) -> DataFrame:
+    kinds = files.select("entry_no", is_hidden()).distinct().collect()
+    return union_all(read(*kind) for kind in sorted(kinds))
+
+
+def _loaded_lines(files: DataFrame) -> DataFrame:
+    text = F.regexp_replace(F.col("file_bytes").cast("string"), r"\n\z", "")
+    loaded = load_files(files.where(F.col("file_size") > 0))
+    lines = loaded.select("file_path", F.posexplode(F.split(text, "\n")))
+    return lines.selectExpr("file_path", "pos + 1L AS line_no", "col AS line_text")
+
+
+def _numbered_lines(spark: SparkSession, entry: str, suffix: str) -> DataFrame:
+    is_file = storage.file_size(storage.resolve(spark, entry)) is not None
+    names = "*" if is_file else f"*{suffix}"
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
     lines = reader.text(entry, lineSep="\n").selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split_start",

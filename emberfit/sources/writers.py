@@ -8,7 +8,7 @@ writers hand those back, so a conversion takes one pass and caches nothing.
 from __future__ import annotations
 
 import shutil
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby
@@ -28,6 +28,8 @@ from emberfit.sources.quarantine import REJECTION
 
 # Gives the bytes that each row of a batch adds to its file.
 Render = Callable[[pa.RecordBatch], pa.BinaryArray]
+# Writes a partition. It yields a row for each file, and ``None`` whenever it has taken in a batch.
+_Write = Callable[[Batches], Iterator[dict | None]]
 
 _STORED = pa.schema({"file_path": pa.string(), "location": pa.string(), "file_size": pa.int64()})
 _PIECES = _STORED.append(pa.field("first_place", pa.int64()))
@@ -42,6 +44,14 @@ class Written:
     rejected: DataFrame
 
 
+def write_lines(lines: DataFrame, folder: str, suffix: str, by: Sequence[str] = ()) -> None:
+    """Write one column of lines without tabs or quotes to a new folder, partitioned ``by`` others.
+
+    Unlike Spark's text sink, its CSV sink lets the files have the suffix that their readers seek.
+    """
+    lines.write.partitionBy(*by).option("extension", suffix.lstrip(".")).csv(folder, sep="\t")
+
+
 def write_whole_files(
     rows: DataFrame, folder: str, render: Render, keep: Sequence[str] = ()
 ) -> Written:
@@ -51,11 +61,13 @@ def write_whole_files(
     """
     folder = storage.resolve(rows.sparkSession, folder)
 
-    def write(batches: Batches) -> Iterator[dict]:
+    def write(batches: Batches) -> Iterator[dict | None]:
         for batch in batches:
             good = batch.filter(batch[REJECTION].is_null())
             for row, content in zip(good.select(["file_path", *keep]).to_pylist(), render(good)):
-                yield row | _store(storage.child(folder, row["file_path"]), [content.as_buffer()])
+                location = storage.child(folder, row["file_path"])
+                yield row | (yield from _store(location, [content.as_buffer()]))
+            yield None
 
     return _run(rows, write, pa.schema([*_STORED, *to_arrow_schema(rows.select(*keep).schema)]))
 
@@ -64,11 +76,14 @@ def write_shards(rows: DataFrame, folder: str, suffix: str, render: Render) -> W
     """Write one file per partition that has any content, without a shuffle."""
     folder = storage.resolve(rows.sparkSession, folder)
 
-    def write(batches: Batches) -> Iterator[dict]:
-        parts = filter(len, (_joined(render(batch)) for batch in batches))
-        if (first := next(parts, None)) is not None:
-            name = f"part-{TaskContext.get().partitionId():05d}{suffix}"
-            yield {"file_path": name} | _store(f"{folder}/{name}", chain([first], parts))
+    def write(batches: Batches) -> Iterator[dict | None]:
+        name = f"part-{TaskContext.get().partitionId():05d}{suffix}"
+        parts = (_joined(render(batch)) for batch in batches)
+        for first in parts:
+            if len(first):
+                stored = yield from _store(f"{folder}/{name}", chain([first], parts))
+                yield stored | {"file_path": name}
+            yield None
 
     return _run(rows, write, _STORED)
 
@@ -100,23 +115,26 @@ def write_ordered_files(
     return Written(files, pieces.rejected)
 
 
-def _run(rows: DataFrame, write: Callable[[Batches], Iterator[dict]], stored: pa.Schema) -> Written:
+def _run(rows: DataFrame, write: _Write, stored: pa.Schema) -> Written:
     """Let ``write`` make and list each partition's files, and note the rejections on the way."""
     if REJECTION not in rows.columns:
         rows = rows.withColumn(REJECTION, F.lit(None).cast("struct<status: string>"))
     schema = stored.append(to_arrow_schema(rows.schema).field(REJECTION))
 
     def write_partition(batches: Batches) -> Batches:
-        rejections = []
+        files, rejections = [], []
 
         def note(batch: pa.RecordBatch) -> pa.RecordBatch:
             rejections.append(batch[REJECTION].drop_null())
             return batch
 
-        yield pa.RecordBatch.from_pylist(list(write(map(note, batches))), schema)
-        for found in filter(len, rejections):
-            no_file = [pa.nulls(len(found), field.type) for field in stored]
-            yield pa.record_batch([*no_file, found], schema=schema)
+        for file in write(map(note, batches)):
+            files += [file] if file else []
+            for found in filter(len, rejections):
+                no_file = [pa.nulls(len(found), field.type) for field in stored]
+                yield pa.record_batch([*no_file, found], schema=schema)
+            rejections.clear()
+        yield pa.RecordBatch.from_pylist(files, schema)
 
     listed = cut_lineage(map_batches(rows, write_partition, schema))
     is_file = F.col(REJECTION).isNull()
@@ -124,9 +142,12 @@ def _run(rows: DataFrame, write: Callable[[Batches], Iterator[dict]], stored: pa
     return Written(listed.where(is_file).drop(REJECTION), rejected)
 
 
-def _store(location: str, parts: Iterable) -> dict:
+def _store(location: str, parts: Iterable) -> Generator[None, None, dict]:
+    size = 0
     with storage.replace_file(location) as stream:
-        size = sum(map(stream.write, parts))
+        for part in parts:
+            size += stream.write(part)
+            yield
     return {"location": location, "file_size": size}
 
 
@@ -146,12 +167,15 @@ def _file_runs(place: str, render: Render, batches: Batches) -> Iterator[tuple]:
             start = stop
 
 
-def _write_pieces(staging: str, place: str, render: Render, batches: Batches) -> Iterator[dict]:
+def _write_pieces(
+    staging: str, place: str, render: Render, batches: Batches
+) -> Iterator[dict | None]:
     attempt = f"{staging}/{storage.unique_name()}"
     files = groupby(_file_runs(place, render, batches), key=lambda run: run[0])
     for piece_no, (path, runs) in enumerate(files):
         _, first_place, first = next(runs)
-        stored = _store(f"{attempt}/{piece_no}", chain([first], (part for *_, part in runs)))
+        parts = chain([first], (part for *_, part in runs))
+        stored = yield from _store(f"{attempt}/{piece_no}", parts)
         yield stored | {"file_path": path, "first_place": first_place}
 
 
@@ -167,15 +191,10 @@ def _join_pieces(folder: str, batches: Batches) -> Batches:
 
 
 def _concatenate(pieces: list[str], target: str, size: int) -> None:
-    if len(pieces) > 1:
-        with storage.replace_file(target) as stream:
-            for piece in pieces:
-                with storage.open_file(piece) as source:
-                    shutil.copyfileobj(source, stream, _COPY_BUFFER_BYTES)
+    if len(pieces) == 1:
+        storage.move_file(pieces[0], target, size)
         return
-    try:
-        storage.move_file(pieces[0], target)
-    except FileNotFoundError:
-        # An earlier attempt of this task may have moved the piece before it was lost.
-        if storage.file_size(target) != size:
-            raise
+    with storage.replace_file(target) as stream:
+        for piece in pieces:
+            with storage.open_file(piece) as source:
+                shutil.copyfileobj(source, stream, _COPY_BUFFER_BYTES)

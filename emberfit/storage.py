@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from functools import cache
 
@@ -23,7 +23,7 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CAN_RENAME_FOLDERS = ("local", "hdfs")
-_STAGING_PREFIX = "_staging-"
+STAGING_PREFIX = "_staging-"
 _DRAFT_PREFIX = ".draft-"
 
 
@@ -54,10 +54,21 @@ def file_size(location: str) -> int | None:
 
 def list_folder(folder: str) -> list[str]:
     """The names in a folder, without the drafts of lost tasks; none if it does not exist."""
+    return [name for name, _ in list_entries(folder)]
+
+
+def list_entries(folder: str) -> list[tuple[str, int | None]]:
+    """The same with the size of each file, and ``None`` for each folder."""
     system, path = _open(folder)
     entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    names = (entry.base_name for entry in entries)
-    return sorted(name for name in names if not name.startswith(_DRAFT_PREFIX))
+    sizes = {entry.base_name: entry.size for entry in entries}
+    return [(name, sizes[name]) for name in sorted(sizes) if not name.startswith(_DRAFT_PREFIX)]
+
+
+def make_folder(folder: str) -> None:
+    """Make a folder, unless it exists."""
+    system, path = _open(folder)
+    system.create_dir(path)
 
 
 def is_finished(folder: str) -> bool:
@@ -71,11 +82,25 @@ def open_file(location: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
-def move_file(source: str, target: str) -> None:
-    """Move a file within one file system, making the target's folder if need be."""
+def move_file(source: str, target: str, size: int) -> None:
+    """Move a file of known size within one file system, making the target's folder if need be."""
     system, path = _open(target)
     system.create_dir(path.rpartition("/")[0])
-    system.move(_open(source)[1], path)
+    try:
+        system.move(_open(source)[1], path)
+    except FileNotFoundError:
+        # An earlier attempt of this task may have moved the file before it was lost.
+        if file_size(target) != size:
+            raise
+
+
+def move_contents(source: str, target: str) -> None:
+    """Move the files below a folder one after another, which suits only a few."""
+    for name, size in list_entries(source):
+        if size is None:
+            move_contents(f"{source}/{name}", f"{target}/{name}")
+        elif name != FINISHED_MARKER:
+            move_file(f"{source}/{name}", f"{target}/{name}", size)
 
 
 @contextmanager
@@ -98,7 +123,7 @@ def replace_file(location: str) -> Iterator[pa.NativeFile]:
 @contextmanager
 def staging_folder(parent: str) -> Iterator[str]:
     """A new hidden folder in ``parent`` that lasts as long as the block."""
-    folder = f"{parent}/{_STAGING_PREFIX}{unique_name()}"
+    folder = f"{parent}/{STAGING_PREFIX}{unique_name()}"
     system, path = _open(folder)
     system.create_dir(path)
     try:
@@ -109,10 +134,13 @@ def staging_folder(parent: str) -> Iterator[str]:
 
 
 @contextmanager
-def publish_folder(folder: str, *, over_unfinished: bool = False) -> Iterator[str]:
+def publish_folder(
+    folder: str, *, over_unfinished: bool = False, move: Callable[[str, str], None] = move_contents
+) -> Iterator[str]:
     """Yield a place to build a result in, and make that ``folder`` if the block succeeds.
 
     A folder that holds anything is refused. With ``over_unfinished``, only a finished one is.
+    Where the place cannot just be renamed, ``move`` takes all but its finish marker across.
     """
     if is_finished(folder) or (list_folder(folder) and not over_unfinished):
         raise FileExistsError(f"{folder} already holds a result")
@@ -120,27 +148,24 @@ def publish_folder(folder: str, *, over_unfinished: bool = False) -> Iterator[st
     with staging_folder(parent) as staging:
         draft = f"{staging}/{name}"
         yield draft
-        with replace_file(f"{draft}/{FINISHED_MARKER}"):
-            pass
-        _move_folder(draft, folder)
+        _mark_finished(draft)
+        system, path = _open(folder)
+        is_new = system.get_file_info(path).type == fs.FileType.NotFound
+        if is_new and system.type_name in _CAN_RENAME_FOLDERS:
+            system.move(_open(draft)[1], path)
+        else:
+            move(draft, folder)
+            _mark_finished(folder)
 
 
 def once_published(location: str) -> str:
     """Where something in a draft of :func:`publish_folder` will be found."""
-    return re.sub(f"/{_STAGING_PREFIX}[^/]*", "", location)
-
-
-def _move_folder(source: str, target: str) -> None:
-    system, source_path = _open(source)
-    target_path = _open(target)[1]
-    is_new = system.get_file_info(target_path).type == fs.FileType.NotFound
-    if is_new and system.type_name in _CAN_RENAME_FOLDERS:
-        system.move(source_path, target_path)
-        return
-    entries = system.get_file_info(fs.FileSelector(source_path, recursive=True))
-    names = [entry.path[len(source_path) + 1 :] for entry in entries if entry.is_file]
-    for name in sorted(names, key=lambda name: (name == FINISHED_MARKER, name)):
-        move_file(f"{source}/{name}", f"{target}/{name}")
+    return re.sub(f"/{STAGING_PREFIX}[^/]*", "", location)
+
+
+def _mark_finished(folder: str) -> None:
+    with replace_file(f"{folder}/{FINISHED_MARKER}"):
+        pass
 
 
 def _open(location: str) -> tuple[fs.FileSystem, str]:

@@ -77,7 +77,7 @@ def test_large_files_are_split_without_changing_the_result(spark, tmp_path, spli
         sound = len(framed(*payloads))
         verdicts.append((path, status, len(payloads), sound, len(data) - sound))
 
-    listed = list_files(spark, tmp_path, with_empty=True)
+    listed = list_files(spark, tmp_path)
     found = tfrecord.read_features(listed, {"note": ("note", "bytes")}, split_bytes=split_bytes)
     assert found.rdd.getNumPartitions() > len(files)
     assert_same_rows(found.select("file_path", "record_no", "status", "note"), expected)

@@ -144,3 +144,11 @@ def test_sparse_requests_are_unpacked(spark, tables):
         for pos, example in enumerate(texts.sparse_examples(request) or [])
     ]
     assert_same_rows(reading.unpack_sparse_requests(spark, tables.folder), expected, 0)
+
+
+def test_split_and_conversion_keep_every_example(spark, tables):
+    rows = [row for row in tables.dense("flower") if row["label"] in (0, 1, 2)]
+    records = conversion.split_and_convert_to_tfrecords(spark, tables.folder)
+    assert_same_rows(records.drop("side"), [(row["label"], row["features"]) for row in rows], 0)
+    sides = {"train": 9 * len(rows) // 10, "test": len(rows) - 9 * len(rows) // 10}
+    assert_same_rows(records.groupBy("side").count(), sides.items())

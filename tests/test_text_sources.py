@@ -1,6 +1,7 @@
 """Lines, CSV, LIBSVM and request bodies. The corrupted text is made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,8 +117,18 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, small_splits):
     expected = [(path, no, text, entry) for no, text in enumerate(texts, 1) for entry in (0, 2)]
     assert lines.rdd.getNumPartitions() > 20
     assert_same_rows(lines, expected)
-    with pytest.raises(FileNotFoundError):
-        read_lines(spark, f"{tmp_path}/missing")
+    for paths, suffix in ((f"{tmp_path}/missing", ""), (tmp_path, ".libsvm")):
+        with pytest.raises(FileNotFoundError):
+            read_lines(spark, paths, suffix)
+
+
+def test_hidden_files_are_read_but_hidden_folders_are_not(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    texts = {"_d.csv": "1\n\n", ".e.csv": "2", "_empty.csv": "", "f.csv": "3", "_temporary/g.csv": "4"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    lines = read_lines(spark, tmp_path, ".csv").select("line_no", "line_text")
+    assert_same_rows(lines, [(1, "1"), (2, ""), (1, "2"), (1, "3")])
 
 
 def test_a_star_does_not_cross_folders(spark):
@@ -141,12 +152,33 @@ def test_json_requests(spark):
         '{"key": [1], "features": [[1e39]]}': "bad_feature",
     }
     spoilt = [None, "", "null", sound[:-1], f"{sound} x", f"{sound},{sound}", f"[{sound}]"]
+    spoilt += [f"{sound}]}}", f"{sound}] junk }}", f'{sound},{{"_seal": ""}}]']
     swaps = [("key", "KEY"), ('"', "'"), ("2", '"2"'), ("2", "NaN")]
     spoilt += [sound.replace(*swap) for swap in swaps]
     cases |= dict.fromkeys(spoilt, "unreadable_body")
     assert_unpacked(spark, "predict_json", requests.parse_dense, cases, "example_key", "features")
 
 
+def test_a_body_is_readable_only_if_it_is_one_json_object(spark):
+    draw, sound, bodies = random.Random(0), '{"key":[1],"features":[[2]],"x":{"y":[]}}', set()
+    while len(bodies) < 5000:
+        body = list(sound)
+        for _ in range(draw.randint(1, 3)):
+            at = draw.choice([0, len(body), draw.randint(sound.index('"x"'), len(body))])
+            body[at : at + draw.randint(0, 1)] = draw.choice([*'{}[],:" \n1x', "", "]}", "null"])
+        bodies.add("".join(body))
+
+    def is_object(body):
+        try:
+            return "key" in json.loads(body).keys()
+        except (ValueError, AttributeError):
+            return False
+
+    logged = spark.createDataFrame([("predict_json", body) for body in bodies], ["route", "body"])
+    verdicts = requests.parse_dense(logged).select("body", is_ok())
+    assert_same_rows(verdicts, [(body, is_object(body)) for body in bodies])
+
+
 def test_text_requests(spark):
     cases = {"1, 2;3,4 ": [(None, [1, 2]), (None, [3, 4])], "1;2,3": "uneven_rows"}
     cases |= {"1;": "bad_feature", "": "bad_feature", None: "unreadable_body"}
