@@ -37,9 +37,10 @@ def labelled_slices(scans: DataFrame, patient_labels: DataFrame) -> DataFrame:
 
 
 def from_scans(scans: DataFrame, patient_labels: DataFrame, side: int) -> DataFrame:
-    """Labelled slices as two-class examples of ``side`` by ``side`` pixels."""
+    """Labelled slices as two-class examples of ``side`` by ``side`` means of their pixels."""
     # Resized first, so that a join to very many labels does not shuffle the full-size slices.
-    slices = _with_patient_label(resize(read_slices(scans), side, side), patient_labels)
+    resized = resize(read_slices(scans), side, side, blend=True)
+    slices = _with_patient_label(resized, patient_labels)
     return settle(check_further(slices, unknown_class=F.col("label").isin(0, 1)), ["features"])
 
 

@@ -8,22 +8,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberfit import storage
+from emberfit.functions.logits import cross_entropy
 from emberfit.models.model import Model
 from emberfit.models.network import output_width
-from emberfit.operators.metrics import accuracy_and_loss
-from emberfit.operators.roc import exact_auc
-from emberfit.operators.scoring import probability_columns, score, score_by_model
+from emberfit.operators.metrics import with_class_labels
+from emberfit.operators.roc import auc_of_counts, exact_auc
+from emberfit.operators.scoring import probability_columns, score, score_with_each
 from emberfit.runtime import cached, cut_lineage
 from emberfit.sources.csv import CsvLayout
+from emberfit.sources.folders import publishing
 from emberfit.sources.quarantine import FILE_FAULTS, CheckedTable, is_ok, settle, write_checked
 from emberfit.specs import feature_columns
 
 # Probabilities are ranked at this many decimals, so that rounding noise cannot break a tie.
 RANKED_DECIMALS = 9
 
-MAX_COMPARED_SAVES = 10_000
-
 _REPORT = pa.schema(
     {
         "scored": pa.int64(),
@@ -58,7 +57,7 @@ def evaluate(checked: DataFrame, model: Model, key: Sequence[str], folder: str)
     spark, features = checked.sparkSession, list(feature_columns(checked))
     # Bad rows go through the model without features, so only keys and scores need to be cached.
     outcomes = score(settle(checked, features), model).drop(*features)
-    with storage.publish_folder(storage.resolve(spark, folder)) as draft, cached(outcomes):
+    with publishing(spark, folder) as draft, cached(outcomes):
         bad = outcomes.where(~is_ok()).select(checked.drop(*features).columns)
         write_checked(bad, f"{draft}/rejected")
         write_predictions(outcomes.where(is_ok()), model, key, f"{draft}/predictions")
@@ -66,17 +65,29 @@ def evaluate(checked: DataFrame, model: Model, key: Sequence[str], folder: str)
     return spark.createDataFrame(pa.Table.from_pylist([report], _REPORT))
 
 
-def compare_saves(examples: DataFrame, saves: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``row_count``, ``accuracy``, ``loss`` and exact ``auc`` per ``model_path``, in one scan."""
-    paths = [row["model_path"] for row in saves.select("model_path").take(MAX_COMPARED_SAVES + 1)]
-    if len(paths) > MAX_COMPARED_SAVES:
-        raise ValueError(f"compare at most {MAX_COMPARED_SAVES} saves at a time")
-    asked = examples.withColumn("model_path", F.explode(F.lit(paths).cast("array<string>")))
-    scored = score_by_model(asked, saves, key)
-    scored = cut_lineage(scored.select("model_path", "label", "logits", _ranked_p1()))
-    areas = exact_auc(scored, "p1", by=["model_path"])
-    measured = accuracy_and_loss(scored, by=["model_path"]).join(areas, "model_path")
-    return measured.select("model_path", "row_count", "accuracy", "loss", "auc")
+def compare_saves(examples: DataFrame, saves: DataFrame) -> DataFrame:
+    """``row_count``, ``accuracy``, ``loss`` and exact ``auc`` for any number of saves.
+
+    Scores are added up per ``model_path`` and distinct probability before anything is stored.
+    """
+    label, needed = F.col("label"), examples.select("label", *feature_columns(examples))
+    scored = with_class_labels(score_with_each(needed, saves))
+    counts = cut_lineage(
+        scored.groupBy("model_path", _ranked_p1()).agg(
+            F.count_if(label == 1).alias("positives"),
+            F.count_if(label != 1).alias("negatives"),
+            F.count_if(label == F.col("prediction")).alias("correct"),
+            F.sum(cross_entropy(F.col("logits"), label)).alias("loss"),
+        )
+    )
+    rows = F.sum(F.col("positives") + F.col("negatives"))
+    measured = counts.groupBy("model_path").agg(
+        rows.alias("row_count"),
+        (F.sum("correct") / rows).alias("accuracy"),
+        (F.sum("loss") / rows).alias("loss"),
+    )
+    areas = auc_of_counts(counts, "p1", by=["model_path"])
+    return measured.join(areas.select("model_path", "auc"), "model_path")
 
 
 def _class_report(outcomes: DataFrame) -> dict:

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberfit.operators.metrics import accuracy_and_loss
-from emberfit.operators.roc import bucketed_auc
+from emberfit.functions.logits import cross_entropy, predicted_class, softmax
+from emberfit.operators.metrics import has_class_label
+from emberfit.operators.roc import pooled_auc, probability_bucket
 
 # The tags that trainers log, and another under which some logs hold the loss.
 METRIC_TAGS = ("loss", "train_accuracy", "train_auc", "validate_accuracy", "validate_auc")
@@ -26,14 +27,9 @@ def evaluation_scalars(outputs: DataFrame) -> DataFrame:
     tags. A scalar has the time of the last output of its evaluation.
     """
     evaluation, is_train = ["run_name", "step", "split"], F.col("split") == "train"
-    outputs = outputs.where(F.col("split").isin("train", "validation"))
-    measured = (
-        outputs.groupBy(evaluation)
-        .agg(F.max("wall_time").alias("wall_time"))
-        .join(accuracy_and_loss(outputs, evaluation), evaluation)
-        .join(bucketed_auc(outputs, evaluation).drop("row_count"), evaluation)
-        .unpivot([*evaluation, "wall_time"], ["loss", "accuracy", "auc"], "metric", "metric_value")
-    )
+    measured = _measure(outputs.where(F.col("split").isin("train", "validation")), evaluation)
+    metrics = ["loss", "accuracy", "auc"]
+    measured = measured.unpivot([*evaluation, "wall_time"], metrics, "metric", "metric_value")
     is_loss, prefix = F.col("metric") == "loss", F.when(is_train, "train_").otherwise("validate_")
     tag = F.when(is_loss, "loss").otherwise(F.concat(prefix, "metric")).alias("tag")
     logged = measured.where(is_train | ~is_loss)
@@ -68,3 +64,21 @@ def latest_metrics(scalars: DataFrame, tags: Sequence[str] = METRIC_TAGS) -> Dat
     return series.agg(latest, F.count("*").alias("scalar_count")).select(
         "run_name", "tag", "latest.step", "latest.wall_time", "latest.metric_value", "scalar_count"
     )
+
+
+def _measure(outputs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All three metrics from one scan: a row's loss and hit are booked with its positive cell."""
+    logits, label, is_true = F.col("logits"), F.col("label"), F.col("class_no") == F.col("label")
+    # An unusable row keeps one cell of no class, since its time still counts.
+    shares = F.posexplode_outer(F.when(has_class_label(), softmax(logits)))
+    cells = outputs.select(*by, "wall_time", logits, label, shares.alias("class_no", "share"))
+    counts = cells.groupBy(*by, probability_bucket(F.col("share")).alias("bucket")).agg(
+        F.count_if(is_true).alias("positives"),
+        F.count_if(~is_true).alias("negatives"),
+        F.count_if(F.when(is_true, predicted_class(logits) == label)).alias("correct"),
+        F.sum(F.when(is_true, cross_entropy(logits, label))).alias("loss"),
+        F.max("wall_time").alias("wall_time"),
+    )
+    accuracy, loss = (F.try_divide(F.sum(name), F.sum("positives")) for name in ("correct", "loss"))
+    measured = pooled_auc(counts, by, accuracy=accuracy, loss=loss, wall_time=F.max("wall_time"))
+    return measured.where(F.col("row_count") > 0)

@@ -45,11 +45,13 @@ def resize(
     channels: int = 1,
     mean: float = 0.0,
     deviation: float = 1.0,
+    blend: bool = False,
 ) -> DataFrame:
     """Replace ``pixels`` by ``features``: a flat float picture of one size, or null for null.
 
     Each value is ``(p - mean) / deviation`` for the nearest source pixel above and to the left.
-    Nothing is blended, further channels are dropped, and the aspect ratio is not kept.
+    With ``blend``, ``p`` is the mean of the block that begins there, so that every pixel counts.
+    Further channels are dropped, and the aspect ratio is not kept.
     """
     others = pictures.drop("pixels")
     schema = to_arrow_schema(others.schema).append(pa.field("features", pa.list_(pa.float32())))
@@ -61,7 +63,8 @@ def resize(
         source = ((source - np.float64(mean)) / deviation).astype(np.float32)
         rows = np.arange(height) * source_height // height
         columns = np.arange(width) * source_width // width
-        return source.take(rows, axis=0).take(columns, axis=1).ravel()
+        pick = _block_means if blend else np.take
+        return pick(pick(source, rows, 0), columns, 1).ravel()
 
     def resize_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         present = batch["pixels"].is_valid().to_numpy(zero_copy_only=False)
@@ -104,3 +107,8 @@ def channel_statistics(pictures: DataFrame, column: str, channels: int = 1) -> D
         return pa.record_batch([*kept, channel, *figures], schema=schema)
 
     return map_batches(pictures, lambda batches: map(summarise, batches), schema)
+
+
+def _block_means(picture: np.ndarray, starts: np.ndarray, axis: int) -> np.ndarray:
+    sizes = np.maximum(np.diff(starts, append=picture.shape[axis]), 1)
+    return np.add.reduceat(picture, starts, axis) / np.expand_dims(sizes, (1 - axis, 2))

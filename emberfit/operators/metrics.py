@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.functions import logits as of_logits
@@ -18,12 +18,17 @@ from emberfit.functions.arrays import all_finite, is_class, is_finite
 
 def with_class_logits(outputs: DataFrame) -> DataFrame:
     """The rows with two or more logits, all finite."""
-    return outputs.where((F.array_size("logits") >= 2) & all_finite("logits"))
+    return outputs.where(_has_class_logits())
+
+
+def has_class_label() -> Column:
+    """Whether a row is one of :func:`with_class_labels`."""
+    return _has_class_logits() & is_class(F.col("label"), F.array_size("logits"))
 
 
 def with_class_labels(outputs: DataFrame) -> DataFrame:
     """Those of :func:`with_class_logits` whose label is one of their classes."""
-    return with_class_logits(outputs).where(is_class(F.col("label"), F.array_size("logits")))
+    return outputs.where(has_class_label())
 
 
 def with_margin(outputs: DataFrame) -> DataFrame:
@@ -86,3 +91,7 @@ def confusion(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     hit_rate = F.try_divide("true_positives", "positives")
     rejection_rate = F.try_divide("true_negatives", "negatives")
     return counts.withColumns({"accuracy": accuracy, "auc": (hit_rate + rejection_rate) / 2})
+
+
+def _has_class_logits() -> Column:
+    return (F.array_size("logits") >= 2) & all_finite("logits")

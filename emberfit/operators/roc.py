@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -50,9 +50,17 @@ def exact_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFram
     The scores of a large group are cut into ranges. Pairs inside a range are counted there, and
     pairs across ranges from the ranges' totals, so a group of any size is shared among many tasks.
     """
-    counts = _count_labels(scored, [*by, score])
-    ranged = counts.withColumn("_range", quantile_bucket(scored, F.col(score), by))
-    return _area(_count_wins(_count_wins(ranged, [*by, "_range"], score), by, "_range"))
+    return _ranged_area(_count_labels(scored, [*by, score]), score, by, sampled=scored)
+
+
+def auc_of_counts(counts: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`exact_auc` from the ``positives`` and ``negatives`` of each distinct score."""
+    return _ranged_area(counts, score, by, sampled=counts)
+
+
+def probability_bucket(probability: Column) -> Column:
+    """Between which two of the fixed thresholds a probability lies."""
+    return F.greatest(F.ceil(BUCKETS * probability) - 1, F.lit(0)).cast("int")
 
 
 def threshold_counts(outputs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -60,19 +68,30 @@ def threshold_counts(outputs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     What is counted is cells, one per row and class of ``logits``; that of the label is positive.
     """
-    cells = with_class_labels(outputs).select(
-        *by, "label", F.posexplode(softmax(F.col("logits"))).alias("class_no", "probability")
-    )
-    bucket = F.greatest(F.ceil(BUCKETS * F.col("probability")) - 1, F.lit(0)).cast("int")
-    is_true = (F.col("class_no") == F.col("label")).cast("int")
-    return _count_labels(cells.withColumns({"bucket": bucket, "label": is_true}), [*by, "bucket"])
+    return _count_labels(_cells(outputs, by), [*by, "bucket"])
+
+
+def threshold_histograms(outputs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same counts as one ``histogram`` per group, which a stream then updates as a whole."""
+    # With a bin for every value that there can be, Spark's approximate histogram is exact.
+    code = (2 * F.col("bucket") + F.col("label")).cast("double")
+    histogram = F.histogram_numeric(code, F.lit(2 * BUCKETS)).alias("histogram")
+    return _cells(outputs, by).groupBy(*by).agg(histogram)
 
 
-def pooled_auc(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``row_count`` and ``auc`` from :func:`threshold_counts`."""
-    areas = _area(_count_wins(counts, by, "bucket"))
+def histogram_counts(histograms: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`threshold_counts` from :func:`threshold_histograms`."""
+    code, cells = F.round("x").cast("int"), F.col("y").cast("bigint")
+    bins = histograms.select(*by, F.inline("histogram"))
+    sums = F.sum(cells * (code % 2)), F.sum(cells * (1 - code % 2))
+    return bins.groupBy(*by, F.shiftright(code, 1)).agg(*sums).toDF(*by, "bucket", *_COUNTS)
+
+
+def pooled_auc(counts: DataFrame, by: Sequence[str] = (), **totals: Column) -> DataFrame:
+    """``row_count`` and ``auc`` from :func:`threshold_counts`, and other ``totals`` of its rows."""
+    areas = _area(_count_wins(counts, by, "bucket", **totals))
     # Each row has exactly one positive cell, so the positives also count the rows.
-    return areas.select(*by, F.col("positives").alias("row_count"), "auc")
+    return areas.select(*by, F.col("positives").alias("row_count"), "auc", *totals)
 
 
 def bucketed_auc(outputs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -110,6 +129,19 @@ def histogram_auc(positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
     return (hits * (alarms.cumsum(axis=-1) - alarms / 2)).sum(axis=-1)
 
 
+def _cells(outputs: DataFrame, by: Sequence[str]) -> DataFrame:
+    cells = with_class_labels(outputs).select(
+        *by, "label", F.posexplode(softmax(F.col("logits"))).alias("class_no", "probability")
+    )
+    is_true = (F.col("class_no") == F.col("label")).cast("int")
+    return cells.withColumns({"bucket": probability_bucket(F.col("probability")), "label": is_true})
+
+
+def _ranged_area(counts: DataFrame, score: str, by: Sequence[str], sampled: DataFrame) -> DataFrame:
+    ranged = counts.withColumn("_range", quantile_bucket(sampled, F.col(score), by))
+    return _area(_count_wins(_count_wins(ranged, [*by, "_range"], score), by, "_range"))
+
+
 def _carried_counts(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each ``_range`` of the groups that are cut: the counts of all its earlier ranges."""
     totals = threshold_counts(ranged.where(F.col("_range") != UNCUT), [*by, "_range"])
@@ -153,12 +185,13 @@ def _count_labels(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _count_wins(counts: DataFrame, by: Sequence[str], rank: str) -> DataFrame:
+def _count_wins(counts: DataFrame, by: Sequence[str], rank: str, **totals: Column) -> DataFrame:
     """Merge each group's rows, one per ``rank``, adding up the pairs that positives win."""
     positives, negatives = F.col("positives"), F.col("negatives").cast("double")
     inside = F.col("wins") if "wins" in counts.columns else negatives * positives / 2
     above = F.sum(positives).over(Window.partitionBy(*by).orderBy(F.desc(rank))) - positives
     sums = [F.sum(name).alias(name) for name in (*_COUNTS, "wins")]
+    sums += [total.alias(name) for name, total in totals.items()]
     return counts.withColumn("wins", inside + negatives * above).groupBy(*by).agg(*sums)
 
 

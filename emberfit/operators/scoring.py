@@ -7,7 +7,7 @@ and the lowest on ties. A regression's value is its only logit.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from emberfit.batches import to_lists
+from emberfit.batches import Batches, map_batches, to_lists
 from emberfit.functions.arrays import fields_once
 from emberfit.models.inputs import to_inputs
 from emberfit.models.model import Model, row_column
 from emberfit.models.network import INPUT_MATRICES, input_width, log_softmax, predict
 from emberfit.operators.embedding import embed_sum
 from emberfit.operators.joins import apply_beside
-from emberfit.runtime import ship_library
+from emberfit.runtime import ship_library, union_all
 from emberfit.specs import feature_columns
 
 # The most weights that are sent to every executor: 256 MB in double precision.
@@ -65,18 +65,41 @@ def score_by_model(
     The saves are broadcast if together they hold at most ``max_broadcast`` weights. Otherwise the
     examples are shuffled to copies of their models, by ``key``, as many as each model needs.
     """
-    weight_count = F.aggregate("tensors", F.lit(0), lambda count, t: count + F.size(t["weights"]))
-    if (saves.agg(F.sum(weight_count)).first()[0] or 0) > max_broadcast:
+    if (saves.agg(F.sum(_weight_count())).first()[0] or 0) > max_broadcast:
         return _score_beside_models(examples, saves, key)
-    table = saves.toArrow()
-    paths = table["model_path"].to_pylist()
-    models = {path: Model.from_save(table, row) for row, path in enumerate(paths)}
-    shared = examples.sparkSession.sparkContext.broadcast(models)
+    shared = examples.sparkSession.sparkContext.broadcast(_models_by_path(saves))
     return _with_scores(
         examples, lambda paths, *columns: _routed_scores(shared.value, paths, columns), "model_path"
     )
 
 
+def score_with_each(
+    examples: DataFrame, saves: DataFrame, max_broadcast: int = MAX_BROADCAST_WEIGHTS
+) -> DataFrame:
+    """Score every example with every save: its other columns, ``model_path`` and the scores.
+
+    Features go to Python once for as many saves as together hold ``max_broadcast`` weights.
+    """
+    features = feature_columns(examples)
+    others = to_arrow_schema(examples.drop(*features).schema)
+    schema = pa.schema([*others, ("model_path", pa.string()), *_SCORES])
+
+    def one_pass(paths: list[str]) -> DataFrame:
+        models = _models_by_path(saves.where(F.col("model_path").isin(paths)))
+        shared = examples.sparkSession.sparkContext.broadcast(models)
+
+        def score_batches(batches: Batches) -> Batches:
+            for batch in batches:
+                kept, inputs = batch.select(others.names).columns, batch.select(features).columns
+                for path, model in shared.value.items():
+                    scores = [pa.repeat(path, len(batch)), *_scores(model, inputs).flatten()]
+                    yield pa.record_batch(kept + scores, schema=schema)
+
+        return map_batches(examples, score_batches, schema)
+
+    return union_all(map(one_pass, _broadcast_groups(saves, max_broadcast)))
+
+
 def probability_columns(classes: Sequence[int]) -> list[Column]:
     """``p0``, ``p1``, ...: the probabilities of some classes as columns of their own."""
     return [F.get("probabilities", class_no).alias(f"p{class_no}") for class_no in classes]
@@ -87,6 +110,27 @@ def select_two_class(scored: DataFrame, *leading: Column | str) -> DataFrame:
     return scored.select(*leading, *probability_columns([1]), "prediction")
 
 
+def _weight_count() -> Column:
+    return F.aggregate("tensors", F.lit(0), lambda count, t: count + F.size(t["weights"]))
+
+
+def _models_by_path(saves: DataFrame) -> dict[str, Model]:
+    table = saves.toArrow()
+    paths = table["model_path"].to_pylist()
+    return {path: Model.from_save(table, row) for row, path in enumerate(paths)}
+
+
+def _broadcast_groups(saves: DataFrame, max_weights: int) -> Iterator[list[str]]:
+    paths, held = [], 0
+    for path, count in saves.select("model_path", _weight_count()).toLocalIterator():
+        if paths and held + count > max_weights:
+            yield paths
+            paths, held = [], 0
+        paths.append(path)
+        held += count
+    yield paths
+
+
 def _with_scores(examples: DataFrame, compute, *leading: str) -> DataFrame:
     ship_library(examples.sparkSession)
     scores = F.arrow_udf(compute, from_arrow_schema(_SCORES))

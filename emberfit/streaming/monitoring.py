@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberfit import storage
-from emberfit.operators.history import latest_metrics
-from emberfit.operators.roc import pooled_auc, threshold_counts
-from emberfit.runtime import cached
+from emberfit.operators.history import LOGGING_ORDER, latest_metrics
+from emberfit.operators.roc import histogram_counts, pooled_auc, threshold_histograms
 from emberfit.sources.events import read_scalars
+from emberfit.sources.quarantine import is_ok
 from emberfit.streaming.keyed_table import KeyedTable
 from emberfit.streaming.queries import start_query
 
 OUTPUT_SCHEMA = "run_id bigint, split string, label double, logits array<float>"
 
 _RUN = ["run_id", "split"]
-_COUNTERS = "run_id bigint, split string, bucket int, positives bigint, negatives bigint"
+_POINT = ["run_name", "step", "tag"]
+_CURVES = "run_name string, step bigint, tag string, wall_time double, metric_value float"
 _AREAS = "run_id bigint, split string, row_count bigint, auc double"
 _LATEST = (
     "run_name string, tag string, step bigint, wall_time double, metric_value float, "
@@ -27,25 +29,41 @@ _LATEST = (
 class AucMonitor:
     """Keeps the thresholded AUC of each run and split in ``table``.
 
-    The state of a run and split is two counters per bucket, however many rows it has had. A
-    micro-batch stores the counters that it changed and then renews the AUC of just their runs.
+    The state of a run and split is one histogram, however many rows it has had. A micro-batch
+    renews the AUC of the runs that it has rows of, and reads nothing of the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, storage.resolve(spark, folder)
-        self._counters = KeyedTable(spark, f"{self._folder}/counters", _COUNTERS, [*_RUN, "bucket"])
         self.table = KeyedTable(spark, f"{self._folder}/auc", _AREAS, _RUN)
 
     def start(self, outputs: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream with the columns of ``OUTPUT_SCHEMA``."""
-        writer = threshold_counts(outputs, _RUN).writeStream.outputMode("update")
+        writer = threshold_histograms(outputs, _RUN).writeStream.outputMode("update")
         return start_query(self._spark, writer.foreachBatch(self._renew), self._folder, interval)
 
     def _renew(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            self._counters.upsert(changed, batch_id)
-            counters = self._counters.read(among=changed.select(_RUN).distinct())
-            self.table.upsert(pooled_auc(counters, _RUN), batch_id)
+        self.table.upsert(pooled_auc(histogram_counts(changed, _RUN), _RUN), batch_id)
+
+
+class LearningCurves:
+    """Keeps every logged value in ``table``, by run, step and tag.
+
+    Where a restarted run logs a step again, the value that was logged last wins, whichever arrives
+    first.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, storage.resolve(spark, folder)
+        self.table = KeyedTable(spark, f"{self._folder}/curves", _CURVES, _POINT)
+
+    def start(self, event_files: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of ``file_path``, ``run_name`` and ``file_bytes``."""
+        last = F.max(F.struct(*LOGGING_ORDER, "metric_value")).alias("last")
+        points = read_scalars(event_files).where(is_ok()).groupBy(_POINT).agg(last)
+        writer = points.select(*_POINT, "last.wall_time", "last.metric_value").writeStream
+        writer = writer.outputMode("update").foreachBatch(self.table.upsert)
+        return start_query(self._spark, writer, self._folder, interval)
 
 
 class LatestMetrics:
