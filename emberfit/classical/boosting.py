@@ -20,16 +20,23 @@ from emberfit.operators.sampling import draw_rows
 from emberfit.specs import DenseSpec
 from emberfit.training.shards import Shard, Shards
 
-_SAMPLED_PER_BIN = 200
-
 
 def fit_adaboost(
-    train: DataFrame, spec: DenseSpec, key: Sequence[str], stumps: int = 50, bins: int = 64
+    train: DataFrame,
+    spec: DenseSpec,
+    key: Sequence[str],
+    stumps: int = 50,
+    bins: int = 64,
+    quantile_rows: int = 12_800,
 ) -> Classifier:
-    """Adds ``margin``: the votes for class 1 minus those for class 0, as a share of all votes."""
+    """Adds ``margin``: the votes for class 1 minus those for class 0, as a share of all votes.
+
+    A feature can be split at the edges of its ``bins``, which are its quantiles among about
+    ``quantile_rows`` rows. All rows take part in choosing among those splits.
+    """
     if spec.classes != 2:
         raise ValueError("boosting is offered for two classes")
-    to_bins = partial(_bins_of, _thresholds(train, key, bins))
+    to_bins = partial(_bins_of, _thresholds(draw_rows(train, key, quantile_rows), bins))
     with Shards(train, spec, encode=to_bins) as shards:
         shards.require_rows()
         votes, all_votes = np.zeros((spec.width, bins)), 0.0
@@ -55,9 +62,9 @@ def fit_adaboost(
     return classify
 
 
-def _thresholds(train: DataFrame, key: Sequence[str], bins: int) -> list[np.ndarray]:
+def _thresholds(sample: DataFrame, bins: int) -> list[np.ndarray]:
     """The candidate splits of each feature: its quantiles in a sample, as for MLlib's trees."""
-    drawn = draw_rows(train, key, _SAMPLED_PER_BIN * bins).select("features").toArrow()
+    drawn = sample.select("features").toArrow()
     shares, columns = np.arange(1, bins) / bins, to_matrix(drawn["features"]).T
     return [np.unique(np.quantile(values, shares, method="inverted_cdf")) for values in columns]
 

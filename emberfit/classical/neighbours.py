@@ -63,7 +63,7 @@ def fit_nearest_neighbours(
 
     def search(probes: DataFrame) -> DataFrame:
         return apply_beside(
-            probes,
+            cut_lineage(probes),
             points.withColumn("cell", home_cell("features")),
             "cell",
             lambda queries, held: _search_cell(queries, held, k, slack),

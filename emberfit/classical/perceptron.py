@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -15,10 +16,11 @@ from emberfit.training.optimizers import Optimizer
 from emberfit.training.recipe import Recipe, Schedule
 from emberfit.training.trainer import fit
 
+_MINI_BATCHES = Schedule(steps=4, batch_size=32, epochs=3, validate_every=None)
 SCHEDULES = {
-    "sgd": Schedule(Optimizer("momentum", 0.01), steps=4, min_updates=200, validate_every=None),
-    "lbfgs": Schedule(steps=30, batch_size=None),
-    "adam": Schedule(Optimizer("adam", 0.01), steps=4, min_updates=200, validate_every=None),
+    "sgd": replace(_MINI_BATCHES, optimizer=Optimizer("momentum", 0.05)),
+    "lbfgs": Schedule(steps=100, batch_size=None),
+    "adam": replace(_MINI_BATCHES, optimizer=Optimizer("adam", 0.03)),
 }
 
 
@@ -31,7 +33,10 @@ def fit_perceptron(
     l2: float = 1e-5,
     schedule: Schedule | None = None,
 ) -> Classifier:
-    """Tanh layers on standardised features, fitted for cross-entropy. Adds ``probabilities``."""
+    """Tanh layers on standardised features, fitted for cross-entropy. Adds ``probabilities``.
+
+    The ``schedule`` is by default the solver's own; for L-BFGS its steps are the most passes.
+    """
     require_one_of("solver", solver, SCHEDULES)
     network = Network("perceptron", hidden)
     recipe = Recipe(f"mlp_{solver}", spec, network, schedule or SCHEDULES[solver], l2=l2)

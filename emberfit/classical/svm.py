@@ -2,13 +2,15 @@
 
 The hinge is minimised by iterative majorisation (Groenen, Nalbantov and Bioch 2008). A pass sums
 one weighted least-squares system per machine, and solving it never raises the objective. There is
-no line search, so a run takes few passes and repeats exactly.
+no line search, so a run takes few passes and repeats exactly. It has converged once a pass gains
+less than a thousandth; one that reaches ``max_passes`` first is reported in the log.
 
 The classifiers add ``margins``: one for two classes, else one per class against the rest.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -24,9 +26,10 @@ from emberfit.operators.sampling import draw_rows
 from emberfit.specs import DenseSpec
 from emberfit.training.shards import Shard, Shards
 
+log = logging.getLogger(__name__)
+
 Expand = Callable[[np.ndarray], np.ndarray]
 
-_MAX_PASSES = 100
 _TOLERANCE = 1e-3
 # Rows nearer than this to the margin are weighted as if they were this near.
 _MIN_SLACK = 1e-3
@@ -34,9 +37,11 @@ _MIN_SLACK = 1e-3
 _LINEAR_STRIDE = 1.8
 
 
-def fit_linear_svm(train: DataFrame, spec: DenseSpec, c: float = 0.025) -> Classifier:
+def fit_linear_svm(
+    train: DataFrame, spec: DenseSpec, c: float = 0.025, max_passes: int = 100
+) -> Classifier:
     """A machine on the unscaled features."""
-    return _fit(train, spec, c, lambda x: x, np.eye(spec.width), _LINEAR_STRIDE)
+    return _fit(train, spec, c, max_passes, lambda x: x, np.eye(spec.width), _LINEAR_STRIDE)
 
 
 def fit_rbf_svm(
@@ -47,6 +52,7 @@ def fit_rbf_svm(
     c: float = 1.0,
     landmarks: int = 200,
     seed: int = 0,
+    max_passes: int = 100,
 ) -> Classifier:
     """A machine with the kernel ``exp(-gamma * |x - y|^2)``, approximated by the Nystroem method.
 
@@ -63,13 +69,14 @@ def fit_rbf_svm(
 
     strengths, directions = np.linalg.eigh(kernel(centres))
     kept = strengths > 1e-6
-    return _fit(train, spec, c, kernel, directions[:, kept] / np.sqrt(strengths[kept]))
+    return _fit(train, spec, c, max_passes, kernel, directions[:, kept] / np.sqrt(strengths[kept]))
 
 
 def _fit(
     train: DataFrame,
     spec: DenseSpec,
     c: float,
+    max_passes: int,
     expand: Expand,
     basis: np.ndarray,
     stride: float = 1.0,
@@ -86,7 +93,7 @@ def _fit(
     weights, best = np.zeros((len(targets), len(penalty))), np.inf
     with Shards(train, spec) as shards:
         shards.require_rows()
-        for _ in range(_MAX_PASSES):
+        for _ in range(max_passes):
             sums = shards.total(partial(_majorise, expand, targets, weights @ basis.T))
             objective = (weights[:, :-1] ** 2).sum() / 2 + c * sums["hinge"]
             squares, pull = basis.T @ sums["squares"] @ basis, basis.T @ sums["pull"]
@@ -95,6 +102,8 @@ def _fit(
             if objective > (1 - _TOLERANCE) * best:
                 break
             best = objective
+        else:
+            log.warning("the support-vector machine has not converged in %d passes", max_passes)
     machines = weights @ basis.T
 
     def classify(examples: DataFrame) -> DataFrame:

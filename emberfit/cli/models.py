@@ -58,6 +58,7 @@ def add_commands(commands) -> None:
     parser.add_argument("--side", type=int, default=512, help="slices are brought to this square")
     _add_run_options(parser, resume=False)
     add_recipe_options(parser, CONVOLUTIONAL, steps=100, kind="pooled_cnn")
+    parser.set_defaults(batch_size=16, shard_rows=128)
 
     add = add_command(commands, train_lines, workspace=_WORKSPACE, train=PATHS).add_argument
     add("--name", default="lines", help="the model's name in the store")

@@ -54,6 +54,7 @@ def add_recipe_options(
     add("--batch-norm", type=float, nargs="?", const=0.001, metavar="EPSILON", help="normalise")
     add("--start", choices=STARTS, default=Network.start, help="how weights begin")
     add("--raw-features", action="store_true", help="do not standardise dense features")
+    add("--feature-range", type=float, nargs=2, help="scale dense features by these two bounds")
 
     add = parser.add_argument_group("schedule").add_argument
     add("--loss", choices=LOSSES, help="by default, the one that fits the labels")
@@ -62,10 +63,10 @@ def add_recipe_options(
     add("--rate", type=float, default=Optimizer.rate, help="learning rate")
     add("--decay", type=float, nargs="?", const=0.96, default=1.0, help="factor on the rate")
     add("--decay-period", type=int, default=Optimizer.period, help="updates between decays")
-    add("--steps", type=int, default=steps, help="passes over the data; 0 to run until stopped")
+    add("--steps", type=int, default=steps, help="rounds of training; 0 to run until stopped")
     add("--batch-size", type=int, default=Schedule.batch_size, help="0 for exact gradients")
-    add("--min-updates", type=int, default=1, help="fewest mini-batches per shard and step")
-    add("--max-updates", type=int, help="most mini-batches per shard and step")
+    add("--epochs", type=int, default=Schedule.epochs, help="passes of a shard in each step")
+    add("--shard-rows", type=int, default=Schedule.shard_rows, help="rows trained on together")
     add("--validate-every", type=int, default=10, help="steps per validation; 0 for none")
     add("--checkpoint-seconds", type=float, help="checkpoint by the clock, not at validations")
     add("--seed", type=int, default=0, help="for start weights, shuffles and dropout")
@@ -86,11 +87,11 @@ def recipe_from(options: Namespace, spec: Spec) -> Recipe:
         optimizer=Optimizer(options.optimizer, options.rate, options.decay, options.decay_period),
         steps=options.steps if options.steps > 0 else None,
         batch_size=options.batch_size or None,
-        min_updates=options.min_updates,
-        max_updates=options.max_updates,
+        epochs=options.epochs,
+        shard_rows=options.shard_rows,
         validate_every=options.validate_every or None,
         checkpoint_seconds=options.checkpoint_seconds,
         seed=options.seed,
     )
-    standardize = not options.raw_features
-    return Recipe(options.name, spec, network, schedule, options.loss, options.l2, standardize)
+    scaling = not options.raw_features, options.feature_range and tuple(options.feature_range)
+    return Recipe(options.name, spec, network, schedule, options.loss, options.l2, *scaling)

@@ -8,11 +8,10 @@ from contextlib import AbstractContextManager, ExitStack, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 
 from emberfit import storage
-from emberfit.models.model import CHECKPOINT, Model
+from emberfit.models.model import CHECKPOINT, Model, without_training_state
 from emberfit.models.store import ModelStore
 from emberfit.runtime import run_together
 from emberfit.sources.quarantine import quarantined
-from emberfit.training.progress import without_training_state
 from emberfit.training.recipe import Recipe
 from emberfit.training.trainer import Trainer
 from emberfit.training.validation import MetricLog
@@ -21,7 +20,7 @@ STOP_FILE = "STOP"
 
 
 class Workspace:
-    """The folder of a training job, with its ``models``, ``metrics`` and ``rejected`` input.
+    """The folder of a training job, with ``models``, ``metrics``, ``events`` and ``rejected``.
 
     A file named ``STOP`` in it asks the job to finish its step, save and export.
     """
@@ -29,7 +28,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = storage.resolve(spark, folder)
         self.store = ModelStore(spark, f"{self.folder}/models")
-        self.metric_log = MetricLog(spark, f"{self.folder}/metrics")
+        self.metric_log = MetricLog(spark, f"{self.folder}/metrics", f"{self.folder}/events")
 
     def request_stop(self) -> None:
         """Ask a job that runs in this folder to end."""
@@ -46,6 +45,7 @@ class Workspace:
         validation: DataFrame | None,
         key: Sequence[str],
         resume: bool = False,
+        initial: Model | None = None,
     ) -> Trainer:
         """A trainer that logs and checkpoints here. Rows with a bad ``status`` are set aside."""
         places = {"store": self.store, "metric_log": self.metric_log}
@@ -56,7 +56,7 @@ class Workspace:
                 return cache.enter_context(self.accepted(splits[split], split))
 
             good = run_together(train.sparkSession, accept, list(splits))
-            return Trainer(recipe, *good, key=key, resume=resume, **places)
+            return Trainer(recipe, *good, key=key, resume=resume, initial=initial, **places)
 
     def accepted(self, examples: DataFrame | None, split: str) -> AbstractContextManager:
         """The good examples, for the length of a block. Bad ones are listed under ``rejected``."""

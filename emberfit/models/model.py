@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,12 @@ SAVES_SCHEMA = pa.schema(
     }
 )
 
+# A further column of saves: where a model's table of feature weights lies, if it has one.
+WEIGHTS_LOCATION = "weights_location"
+
+# The column of a checkpoint's feature weights that holds the optimizer's slots.
+SLOTS_COLUMN = "slots"
+
 
 class ModelNotFound(LookupError):
     """There is no complete save of the model that was asked for."""
@@ -92,6 +98,16 @@ class Model:
         return pa.Table.from_pylist([row], SAVES_SCHEMA)
 
 
+def without_training_state(checkpoint: Model) -> Model:
+    """A checkpoint as it is exported: only what scoring needs."""
+    saved, table = checkpoint.tensors, checkpoint.feature_weights
+    return replace(
+        checkpoint,
+        tensors={name: saved[name] for name in saved if not name.startswith(TRAINING_STATE)},
+        feature_weights=None if table is None else table.drop(SLOTS_COLUMN),
+    )
+
+
 def save_path(name: str, stage: str, version: int) -> str:
     """Where a save lies within a store."""
     return f"{stage}s/{name}/{version}"

@@ -26,6 +26,7 @@ from itertools import count, pairwise, takewhile
 
 import numpy as np
 
+from emberfit.hashing import hashed_normals
 from emberfit.models import layers
 from emberfit.models.inputs import Inputs, row_slices
 from emberfit.models.layers import KERNEL, POOL, Layer, Pass, Tensors
@@ -36,13 +37,15 @@ CONVOLUTIONAL = ("cnn", "pooled_cnn")
 RECURRENT = ("lstm", "bidirectional_lstm", "gru")
 KINDS = FULLY_CONNECTED + CONVOLUTIONAL + RECURRENT
 STARTS = ("fan_in", "normal", "truncated_normal", "zeros")
+POOLED_LAYERS = 3
 
 # The matrices that have one row per input feature.
 INPUT_MATRICES = ("wide/w", "layer0/w")
 
 _WITH_WIDE = ("lr", "wide_and_deep")
-_POOLED_LAYERS = 3
 _START_BIAS = 0.05
+# The fan-in of a layer that reads ids is an example's few entries, not the number of possible ids.
+_ID_DEVIATION = 0.05
 
 
 @dataclass(frozen=True)
@@ -79,14 +82,26 @@ class Network:
         if not self.hidden:
             raise ValueError("a network without hidden layers is of kind 'lr'")
 
+    @classmethod
+    def like(cls, kind: str, tensors: Tensors) -> Network:
+        """The design of a trained, fully connected network. Ids that are new to it start at zero."""
+        require_one_of("model", kind, FULLY_CONNECTED)
+        hidden = tuple(len(tensors[f"{name}/b"]) for name in _numbered("layer", tensors))
+        return cls(kind, hidden or cls.hidden, start="zeros")
+
     def new_tensors(self, inputs: int, outputs: int, seed: int, sparse: bool = False) -> Tensors:
-        """Untrained tensors for so many input features and outputs."""
+        """Untrained tensors for so many input features and outputs.
+
+        The rows of sparse ids are zero, and so add nothing, until training gives those that it
+        meets their :meth:`id_rows`.
+        """
         rng = np.random.default_rng(seed)
         tensors = {}
         for name, shape in self._shapes(inputs, outputs).items():
             units = shape[-1]
-            tensors[f"{name}/w"], tensors[f"{name}/b"] = self._new_layer(name, shape, rng)
             reads_ids = sparse and f"{name}/w" in INPUT_MATRICES
+            weights, bias = self._new_layer(name, (0, units) if reads_ids else shape, rng)
+            tensors |= {f"{name}/w": np.zeros(shape) if reads_ids else weights, f"{name}/b": bias}
             is_connected = name.startswith(("wide", "layer", "out"))
             if self.batch_norm_epsilon and is_connected and not reads_ids:
                 starts = {"scale": 1, "shift": 0, "mean": 0, "variance": 1}
@@ -94,6 +109,14 @@ class Network:
                     tensors[f"{name}/{part}"] = np.full(units, float(value))
         return tensors
 
+    def id_rows(self, matrix: str, ids: np.ndarray, units: int, seed: int) -> np.ndarray:
+        """How some ids' rows of an input matrix begin. A row depends on nothing but its own id."""
+        if self.start == "zeros":
+            return np.zeros((len(ids), units))
+        limit = 2 if self.start == "truncated_normal" else np.inf
+        values = hashed_normals(ids, units, [seed, INPUT_MATRICES.index(matrix)], limit)
+        return values * _ID_DEVIATION if self.start == "fan_in" else values
+
     def _new_layer(self, name: str, shape: tuple[int, ...], rng: np.random.Generator):
         units = shape[-1]
         if self.start == "zeros":
@@ -122,7 +145,7 @@ class Network:
         return wide | body | {"out": (width, outputs)}
 
     def _convolution_shapes(self, inputs: int) -> tuple[dict, int]:
-        depth, shrink = (1, 1) if self.kind == "cnn" else (_POOLED_LAYERS, POOL**_POOLED_LAYERS)
+        depth, shrink = (1, 1) if self.kind == "cnn" else (POOLED_LAYERS, POOL**POOLED_LAYERS)
         side = math.isqrt(inputs)
         if side * side != inputs or side % shrink:
             raise ValueError(f"{inputs} features are no square with a side divisible by {shrink}")

@@ -15,6 +15,7 @@ from emberfit.sources import requests as bodies
 from emberfit.sources.quarantine import is_ok
 from emberfit.streaming.keyed_table import KeyedTable
 from emberfit.streaming.queries import start_query
+from emberfit.training.progress import Progress
 from emberfit.training.recipe import Recipe
 from emberfit.training.trainer import Trainer
 
@@ -22,6 +23,9 @@ from emberfit.training.trainer import Trainer
 class OnlineLearning:
     """Takes one step of a recipe on each micro-batch, and never comes back to earlier rows.
 
+    Every row has the same pull on the weights, whether it comes alone or among millions. Features
+    are scaled only by a declared range, since the first micro-batch may be too small to measure.
+
     The state after a micro-batch is checkpointed under the number of micro-batches done, by which
     a replayed one is known and skipped. Bad requests are listed in the table ``rejected``.
     """
@@ -29,7 +33,7 @@ class OnlineLearning:
     def __init__(self, spark: SparkSession, folder: str, recipe: Recipe) -> None:
         self._spark, self._folder = spark, storage.resolve(spark, folder)
         unattended = replace(recipe.schedule, validate_every=None, checkpoint_seconds=None)
-        self._recipe = replace(recipe, schedule=unattended)
+        self._recipe = replace(recipe, schedule=unattended, standardize=False)
         self.store = ModelStore(spark, f"{self._folder}/models")
         schema = "request_id bigint, status string, body string"
         self.rejected = KeyedTable(spark, f"{self._folder}/rejected", schema, ["request_id"])
@@ -56,5 +60,7 @@ class OnlineLearning:
                 trainer.checkpoint(batch_id + 1)
 
     def model(self) -> Model:
-        """The latest checkpoint."""
+        """The latest checkpoint, or the untrained network if no row has been accepted yet."""
+        if not self.store.versions(self._recipe.name, CHECKPOINT):
+            return Progress.at_start(self._recipe).to_checkpoint(self._recipe)
         return self.store.load(self._recipe.name, CHECKPOINT)

@@ -9,13 +9,10 @@ import numpy as np
 import pyarrow as pa
 
 from emberfit.batches import flat_bytes, to_binaries
-from emberfit.models.model import row_column
-from emberfit.models.network import INPUT_MATRICES
+from emberfit.models.model import SLOTS_COLUMN, row_column
+from emberfit.models.network import INPUT_MATRICES, Network
 from emberfit.training.descent import State
-from emberfit.training.recipe import Schedule
-
-# The column of a checkpoint's feature weights that holds the optimizer's slots.
-SLOTS_COLUMN = "slots"
+from emberfit.training.recipe import Recipe
 
 # A row's numbers travel as raw bytes, which the JVM copies without looking at each of them.
 ROWS = pa.schema({"feature_no": pa.int64(), "row": pa.binary()})
@@ -31,21 +28,25 @@ class Layout:
     Attributes:
         shapes: Of the tensors that do not depend on the ids.
         matrices: The width of each input matrix.
-        blank: An untrained row, by slot and unit.
+        blank: A row without weights, by slot and unit.
+        network: Gives an id that has no row yet its first weights, from the ``seed``.
     """
 
     shapes: dict[str, tuple[int, ...]]
     matrices: dict[str, int]
     blank: np.ndarray
+    network: Network
+    seed: int
 
     @classmethod
-    def of(cls, state: State, schedule: Schedule) -> Layout:
+    def of(cls, state: State, recipe: Recipe) -> Layout:
         """The layout for a state that has all its tensors but the input matrices."""
         biases = {name: name.replace("/w", "/b") for name in INPUT_MATRICES}
         matrices = {name: state[bias].shape[1] for name, bias in biases.items() if bias in state}
+        schedule = recipe.schedule
         blank = schedule.optimizer.new_stack(np.zeros(sum(matrices.values())))
         shapes = {name: stack.shape[1:] for name, stack in state.items()}
-        return cls(shapes, matrices, blank.astype(schedule.precision))
+        return cls(shapes, matrices, blank.astype(schedule.precision), recipe.network, schedule.seed)
 
     @property
     def shared_nos(self) -> np.ndarray:
@@ -63,12 +64,21 @@ class Layout:
         """The layout of the leading bytes of each row, which are its weights."""
         return replace(self, blank=self.blank[:1])
 
+    def for_scoring(self) -> Layout:
+        """The same, where an id that has no row adds nothing."""
+        return replace(self.without_slots(), network=replace(self.network, start="zeros"))
+
     def block(self, feature_nos: np.ndarray, rows: pa.Table) -> np.ndarray:
         """The block of some sorted feature numbers; those missing from ``rows`` are untrained."""
         block = np.repeat(self.blank[:, None], len(feature_nos), axis=1)
+        places = np.searchsorted(feature_nos, rows["feature_no"].to_numpy())
         if rows.num_rows:
-            places = np.searchsorted(feature_nos, rows["feature_no"].to_numpy())
             block[:, places] = self.as_block(self.unpack(rows))
+        is_new = feature_nos >= 0
+        is_new[places] = False
+        new, start = feature_nos[is_new], self.network.id_rows
+        starts = [start(name, new, units, self.seed) for name, units in self.matrices.items()]
+        block[0, is_new] = np.hstack(starts)
         return block
 
     def as_block(self, numbers: np.ndarray) -> np.ndarray:

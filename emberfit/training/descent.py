@@ -48,8 +48,8 @@ def run_epochs(recipe: Recipe, state: State, shard: Shard, step: int, updates_do
     A sparse mini-batch touches only the weight rows of the ids in it.
     """
     schedule, rng = recipe.schedule, _generator(recipe, shard, step)
-    epochs, per_epoch = schedule.epochs_and_batches(len(shard.y))
-    orders = (rng.permutation(len(shard.y)) for _ in range(epochs))
+    per_epoch = -(-len(shard.y) // schedule.batch_size)
+    orders = (rng.permutation(len(shard.y)) for _ in range(schedule.epochs))
     batches = (rows for order in orders for rows in np.array_split(order, per_epoch))
     for stack in state.values():
         # The slots of idle weights decay toward subnormal numbers, which are very slow to work on.
@@ -63,7 +63,7 @@ def run_epochs(recipe: Recipe, state: State, shard: Shard, step: int, updates_do
         run = Pass(weights_of(stacks), rng, recipe.network.keep_probability)
         _learn(recipe, run, x, shard.y[rows])
         for name, gradient in run.gradients.items():
-            updated = schedule.optimizer.update(stacks[name], gradient / len(rows), done)
+            updated = schedule.optimizer.update(stacks[name], gradient / schedule.batch_size, done)
             state[name][:, touched[name]] = updated
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import deque
 from collections.abc import Mapping
 
@@ -16,6 +17,8 @@ from emberfit.training.recipe import Recipe
 from emberfit.training.scaling import standard_scaling
 from emberfit.training.shards import Shard, Shards
 
+log = logging.getLogger(__name__)
+
 _LOSS = "loss"
 _REMEMBERED_MOVES = 10
 _SUFFICIENT_DECREASE = 1e-4
@@ -47,11 +50,12 @@ def compare_optimizers(
     }
 
 
-def fit_lbfgs(recipe: Recipe, train: DataFrame, tolerance: float = 1e-4) -> Model:
+def fit_lbfgs(recipe: Recipe, train: DataFrame, tolerance: float = 1e-3) -> Model:
     """Limited-memory BFGS with a backtracking line search (Nocedal 1980).
 
-    It stops after the schedule's number of passes, or once a move gains less than ``tolerance``
-    times the loss. MLlib's perceptron has the same solver, but no penalty.
+    It has converged once a move gains less than ``tolerance`` times the loss. The schedule's steps
+    bound the passes over the data, those of the line search included, and a run that uses them up
+    is reported in the log. MLlib's perceptron has the same solver, but no penalty.
     """
     with Shards(train, recipe.spec) as shards:
         start = _start(recipe, shards)
@@ -80,6 +84,8 @@ def fit_lbfgs(recipe: Recipe, train: DataFrame, tolerance: float = 1e-4) -> Mode
             point, loss, gradient, stride = point + move, new_loss, new_gradient, 1.0
             if gain <= tolerance * loss:
                 break
+        else:
+            log.warning("%s has not converged in %d passes", recipe.name, recipe.schedule.steps)
     return Model(recipe.name, recipe.network.kind, tensors_at(point))
 
 

@@ -1,70 +1,129 @@
 """Training over a huge id space, with the weights as a table that no machine holds whole.
 
-A step is a join and a grouping. The join sends each shard the rows of just the ids that it has; the
-shard answers with one proposal per id; the proposals are added up by id and applied. An id takes
-part once per shard however often it occurs, so the commonest ids weigh no more than the others.
+Shards are packed into *bundles*, as many to each as one call can hold the weights for. In a step,
+a bundle is sent the rows of its ids, once each, and answers with one summed proposal per id; the
+proposals are added up by id and applied. Which bundle needs which id is worked out only once. The
+*head*, the dense layers and the ids that most bundles need, is broadcast instead of joined.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from emberfit.batches import Batches, from_matrix, map_batches, to_matrix
-from emberfit.operators.totals import PARTIAL, add_partials, as_partial
+from emberfit.batches import Batches, flat_values, from_matrix, map_batches, to_matrix
+from emberfit.functions.arrays import doubles
+from emberfit.models.model import SLOTS_COLUMN
+from emberfit.operators.totals import PARTIAL, add_partials, as_partial, sum_by_key
 from emberfit.runtime import cut_lineage
 from emberfit.training.blocks import ROWS, Layout
 from emberfit.training.descent import State, run_epochs, shard_gradient, weights_of
 from emberfit.training.recipe import Recipe
-from emberfit.training.shards import SHARD_VALUES, Shard, Shards, numbered_groups
+from emberfit.training.shards import Shard, Shards, numbered_groups
 from emberfit.training.validation import tally
 
-# The most bytes of table rows that a shard would need, were all its ids different.
-_SHARD_TABLE_BYTES = 256 << 20
+# The most bytes of table rows that a bundle would need, were no id in two of its shards.
+BUNDLE_BYTES = 128 << 20
+# The most bytes of rows of common ids that are broadcast.
+HEAD_BYTES = 16 << 20
 # The most proposals for one id that meet in one task.
 FAN_IN = 1024
 
 _PROPOSALS = ROWS.append(pa.field("lane", pa.int32()))
+_MERGED = ROWS.append(pa.field("in_head", pa.bool_()))
+
+# The shards of a bundle, each with the places of its own rows in the bundle's block.
+_Members = Iterator[tuple[np.ndarray, Shard]]
+
+
+class Bundles(Shards):
+    """Shards whose ``frame`` is cached by ``group_no``, the number of one of so many ``bundles``."""
+
+    def __init__(
+        self, examples: DataFrame, recipe: Recipe, key: Sequence[str], row_bytes: int
+    ) -> None:
+        shard_rows = recipe.schedule.shard_rows
+        super().__init__(examples, recipe.spec, key, shard_rows=shard_rows, own_columns=True)
+        loose, self._routing = self.frame, None
+        needed = row_bytes * (loose.agg(F.sum(F.size("feature_nos"))).first()[0] or 0)
+        self.bundles = max(min(math.ceil(needed / BUNDLE_BYTES), self.count), self.tasks)
+        numbered = loose.withColumn("group_no", F.col("shard_no") % self.bundles)
+        self.frame = numbered.repartitionById(self.tasks, "group_no").persist()
+        self.frame.count()
+        loose.unpersist()
+
+    def common_ids(self, limit: int) -> np.ndarray:
+        """Up to ``limit`` of the ids that several bundles need, and half of them at least."""
+        counted = self._needs().groupBy("feature_no").count()
+        common = counted.where(F.col("count") >= max(2, self.bundles / 2))
+        return common.orderBy(F.desc("count")).limit(limit).toArrow()["feature_no"].to_numpy()
+
+    def routing(self, common: DataFrame) -> DataFrame:
+        """Each ``feature_no`` but the ``common`` ones with each ``receiver``, cached for a join."""
+        if self._routing is None:
+            rare = self._needs().join(F.broadcast(common), "feature_no", "left_anti")
+            by_id = rare.repartition(self.tasks, "feature_no")
+            self._routing = by_id.sortWithinPartitions("feature_no").persist()
+            self._routing.count()
+        return self._routing
+
+    def _needs(self) -> DataFrame:
+        needed = "group_no AS receiver", "explode(feature_nos) AS feature_no"
+        return self.frame.selectExpr(*needed).distinct()
+
+    def __exit__(self, *error) -> None:
+        super().__exit__(*error)
+        if self._routing is not None:
+            self._routing.unpersist()
 
 
 class PartitionedWeights:
     """A state whose input matrices have one table row for each id seen in training.
 
-    Its methods are those of :class:`emberfit.training.replicated.ReplicatedWeights`. An id's
-    weights start at zero, so an unseen id adds nothing. The table is checkpointed at every step.
+    Its methods are those of :class:`emberfit.training.replicated.ReplicatedWeights`, and it learns
+    the same weights. The table is checkpointed at every step.
     """
 
     def __init__(
         self, spark: SparkSession, recipe: Recipe, state: State, feature_weights: DataFrame | None
     ) -> None:
-        self._recipe = recipe
-        self._layout = layout = Layout.of(state, recipe.schedule)
+        self._spark, self._recipe = spark, recipe
+        self._layout = layout = Layout.of(state, recipe)
         block = layout.block(layout.shared_nos, ROWS.empty_table())
         views = layout.views(block)
         for name, stack in state.items():
             views[name][...] = stack
-        shared = layout.pack(layout.shared_nos, np.hstack(block))
-        self._table = spark.createDataFrame(shared).coalesce(1)
+        self._head = layout.pack(layout.shared_nos, np.hstack(block))
+        self._table = spark.createDataFrame(self._head).coalesce(1)
+        # A table that is trained on may be far larger than the new examples call for.
+        self._parts = 1
         if feature_weights is not None:
-            self._table = self._table.union(_to_rows(feature_weights, layout))
+            self._table = cut_lineage(self._table.union(_to_rows(feature_weights, layout)))
+            self._parts = math.ceil(self._table.count() * layout.blank.nbytes / BUNDLE_BYTES)
 
-    def deal(self, examples: DataFrame, key: Sequence[str], mixed: bool) -> Shards:
-        # Table rows are sent to a shard by its number, so these are always dealt by key.
-        size = min(_SHARD_TABLE_BYTES // self._layout.blank.nbytes, SHARD_VALUES)
-        return Shards(examples, self._recipe.spec, key, shard_values=size, own_columns=True)
+    def deal(self, examples: DataFrame, key: Sequence[str], mixed: bool) -> Bundles:
+        # Table rows are sent to a bundle by its number, so these are always dealt by key.
+        return Bundles(examples, self._recipe, key, self._layout.blank.nbytes)
 
-    def descend(self, shards: Shards, step: int, updates_done: int) -> None:
-        recipe, layout, row_count = self._recipe, self._layout, shards.rows
+    def meet(self, shards: Bundles) -> None:
+        common = shards.common_ids(HEAD_BYTES // self._layout.blank.nbytes)
+        self._head_nos = np.append(self._layout.shared_nos, common)
+        self._common = self._spark.createDataFrame(pa.table({"feature_no": self._head_nos}))
+        self._head = self._table.join(F.broadcast(self._common), "feature_no").toArrow()
+
+    def descend(self, shards: Bundles, step: int, updates_done: int) -> None:
+        recipe, layout, row_count = self._recipe, self._layout.without_slots(), shards.rows
 
         def propose(block: np.ndarray, shard: Shard) -> np.ndarray:
             _, gradients = shard_gradient(recipe, weights_of(layout.views(block)), shard, step)
-            proposal = np.zeros(block[:1].shape)
+            proposal = np.zeros(block.shape)
             for name, view in layout.views(proposal).items():
                 view[0] = gradients[name]
             return proposal[0] / row_count
@@ -72,9 +131,9 @@ class PartitionedWeights:
         def apply(block: np.ndarray, gradient: np.ndarray) -> np.ndarray:
             return recipe.schedule.optimizer.update(block, gradient, updates_done)
 
-        self._step(shards, propose, apply)
+        self._step(shards, layout, propose, apply)
 
-    def average_epochs(self, shards: Shards, step: int, updates_done: int) -> None:
+    def average_epochs(self, shards: Bundles, step: int, updates_done: int) -> None:
         recipe, layout = self._recipe, self._layout
 
         def propose(block: np.ndarray, shard: Shard) -> np.ndarray:
@@ -84,31 +143,39 @@ class PartitionedWeights:
             return len(shard.y) * np.hstack([*trained, np.ones_like(block[0, :, :1])])
 
         def apply(block: np.ndarray, sums: np.ndarray) -> np.ndarray:
-            # An id moves by the mean over the shards that have it, so rare ids are not diluted.
             return block + layout.as_block(sums[:, :-1] / sums[:, -1:])
 
-        self._step(shards, propose, apply)
+        self._step(shards, layout, propose, apply)
 
-    def tally(self, shards: Shards) -> dict:
-        recipe, layout = self._recipe, self._layout.without_slots()
+    def tally(self, shards: Bundles) -> dict:
+        recipe, layout = self._recipe, self._layout.for_scoring()
 
-        def count(feature_nos: np.ndarray, block: np.ndarray, shard: Shard) -> pa.Table:
-            return pa.table(as_partial(tally(recipe, weights_of(layout.views(block)), shard)))
+        def count(bundle: int, nos: np.ndarray, block: np.ndarray, members: _Members) -> pa.Table:
+            counters = (
+                tally(recipe, weights_of(layout.views(block.take(places, axis=1))), shard)
+                for places, shard in members
+            )
+            return pa.table(as_partial(sum_by_key(counters)))
 
-        weights = self._table.withColumn("row", F.substring("row", 1, layout.blank.nbytes))
-        return add_partials(_visit(shards, weights, layout, count, PARTIAL), shards.count)
+        return add_partials(self._visit(shards, layout, count, PARTIAL), shards.bundles)
 
     def fetch(self) -> tuple[State, DataFrame]:
-        layout, is_shared = self._layout, F.col("feature_no") < 0
-        block = layout.block(layout.shared_nos, self._table.where(is_shared).toArrow())
+        layout = self._layout
+        block = layout.block(layout.shared_nos, self._head.filter(pc.field("feature_no") < 0))
         state = {name: view for name, view in layout.views(block).items() if name in layout.shapes}
-        return state, _to_feature_weights(self._table.where(~is_shared), layout)
+        return state, _to_feature_weights(self._table.where(F.col("feature_no") >= 0), layout)
 
-    def _step(self, shards: Shards, propose: Callable, apply: Callable) -> None:
-        layout = self._layout
+    def _step(self, shards: Bundles, sent: Layout, propose: Callable, apply: Callable) -> None:
+        layout, head_nos = self._layout, self._head_nos
 
-        def answer(feature_nos: np.ndarray, block: np.ndarray, shard: Shard) -> pa.Table:
-            return _in_lane(layout.pack(feature_nos, propose(block, shard)), shard.number)
+        def answer(bundle: int, nos: np.ndarray, block: np.ndarray, members: _Members) -> pa.Table:
+            sums = None
+            for places, shard in members:
+                proposal = propose(block.take(places, axis=1), shard)
+                if sums is None:
+                    sums = np.zeros((len(nos), proposal.shape[1]), proposal.dtype)
+                sums[places] += proposal
+            return _in_lane(layout.pack(nos, sums), bundle)
 
         def merge(rows: pa.Table, proposals: pa.Table) -> pa.Table:
             feature_nos = np.union1d(rows["feature_no"], proposals["feature_no"])
@@ -117,42 +184,54 @@ class PartitionedWeights:
                 proposed, sums = _sum_by_feature(proposals, layout)
                 places = np.searchsorted(feature_nos, proposed)
                 block[:, places] = apply(block[:, places], sums)
-            return layout.pack(feature_nos, np.hstack(block))
-
-        proposals = _visit(shards, self._table, layout, answer, _PROPOSALS)
-        part = _part_of_feature(shards.count)
-        old = numbered_groups(self._table, part, shards.tasks)
-        new = numbered_groups(_thin_out(proposals, layout, shards), part, shards.tasks)
-        self._table = cut_lineage(old.cogroup(new).applyInArrow(merge, from_arrow_schema(ROWS)))
-
-
-def _visit(
-    shards: Shards, table: DataFrame, layout: Layout, work: Callable, schema: pa.Schema
-) -> DataFrame:
-    """Call ``work`` on each shard with the feature numbers and the block of the rows it needs."""
-
-    def visit(packed: pa.Table, rows: pa.Table) -> pa.Table:
-        feature_nos = np.concatenate([layout.shared_nos, packed["feature_nos"][0].values])
-        shard = Shard.unpack(packed["content"][0])
-        return work(feature_nos, layout.block(feature_nos, rows), shard)
-
-    needed = f"explode(concat(sequence({layout.shared_nos[0]}L, -1L), feature_nos)) AS feature_no"
-    sent = shards.frame.selectExpr("shard_no AS receiver", needed).join(table, "feature_no")
-    held = numbered_groups(shards.frame, F.col("shard_no"), shards.tasks)
-    pairs = held.cogroup(numbered_groups(sent, F.col("receiver"), shards.tasks))
-    return pairs.applyInArrow(visit, from_arrow_schema(schema))
-
-
-def _thin_out(proposals: DataFrame, layout: Layout, shards: Shards) -> DataFrame:
-    """Add up proposals within ever fewer lanes of shards, until no id has too many for one task."""
+            in_head = pa.array(np.isin(feature_nos, head_nos))
+            return layout.pack(feature_nos, np.hstack(block)).append_column("in_head", in_head)
+
+        proposals = self._visit(shards, sent, answer, _PROPOSALS)
+        parts, tasks = max(shards.bundles, self._parts), max(shards.tasks, self._parts)
+        old = numbered_groups(self._table, _part_of_feature(parts), tasks)
+        new = numbered_groups(_thin_out(proposals, layout, shards), _part_of_feature(parts), tasks)
+        merged = cut_lineage(old.cogroup(new).applyInArrow(merge, from_arrow_schema(_MERGED)))
+        self._table = merged.drop("in_head")
+        self._head = merged.where("in_head").drop("in_head").toArrow()
+
+    def _visit(
+        self, shards: Bundles, layout: Layout, work: Callable, schema: pa.Schema
+    ) -> DataFrame:
+        """Call ``work`` with each bundle's number, feature numbers, block of rows and shards."""
+        row_bytes = layout.blank.nbytes
+        cut = [self._head["feature_no"], pc.binary_slice(self._head["row"], 0, row_bytes)]
+        # Spark broadcasts a function, and this with it, once it is of any size.
+        head = pa.table(cut, schema=ROWS)
+
+        def visit(packed: pa.Table, joined: pa.Table) -> pa.Table:
+            nos = np.union1d(layout.shared_nos, flat_values(packed["feature_nos"])[0])
+            own_head = head.filter(np.isin(head["feature_no"], nos))
+            rows = pa.concat_tables([own_head, joined.select(ROWS.names).cast(ROWS)])
+            packed = packed.sort_by("shard_no")
+            members = (
+                (np.searchsorted(nos, np.append(layout.shared_nos, ids.values)), Shard.unpack(shard))
+                for ids, shard in zip(packed["feature_nos"], packed["content"])
+            )
+            return work(packed["group_no"][0].as_py(), nos, layout.block(nos, rows), members)
+
+        table = self._table.withColumn("row", F.substring("row", 1, row_bytes))
+        sent = shards.routing(self._common).join(table.hint("merge"), "feature_no")
+        received = numbered_groups(sent, F.col("receiver"), shards.tasks)
+        pairs = shards.frame.groupBy("group_no").cogroup(received)
+        return pairs.applyInArrow(visit, from_arrow_schema(schema))
+
+
+def _thin_out(proposals: DataFrame, layout: Layout, shards: Bundles) -> DataFrame:
+    """Add up proposals within ever fewer lanes, until no id has too many for one task."""
 
     def add_lane(lane: pa.Table) -> pa.Table:
         return _in_lane(layout.pack(*_sum_by_feature(lane, layout)), lane["lane"][0].as_py())
 
-    lanes = shards.count
+    lanes = shards.bundles
     while lanes > FAN_IN:
         lanes = math.ceil(lanes / FAN_IN)
-        parts = math.ceil(shards.count / lanes)
+        parts = math.ceil(shards.bundles / lanes)
         merged = proposals.withColumn("lane", F.col("lane") % lanes)
         part = F.col("lane") * parts + _part_of_feature(parts)
         groups = numbered_groups(merged, part, shards.tasks)
@@ -180,6 +259,9 @@ def _to_rows(feature_weights: DataFrame, layout: Layout) -> DataFrame:
             parts = [to_matrix(batch[name], width) for name, width in layout.columns.items()]
             yield from layout.pack(batch["feature_no"], np.hstack(parts)).to_batches()
 
+    if SLOTS_COLUMN not in feature_weights.columns:
+        fresh = doubles(layout.blank[1:].ravel())
+        feature_weights = feature_weights.withColumn(SLOTS_COLUMN, fresh)
     return map_batches(feature_weights, pack, ROWS)
 
 

@@ -8,10 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from emberfit.models.layers import Tensors
-from emberfit.models.model import TRAINING_STATE, Model
-from emberfit.training.blocks import SLOTS_COLUMN
+from emberfit.models.model import TRAINING_STATE, Model, without_training_state
 from emberfit.training.descent import State, weights_of
 from emberfit.training.recipe import Recipe
+from emberfit.training.scaling import range_scaling
 
 _COUNTERS = f"{TRAINING_STATE}counters"
 _SCALING = ("input/", "label/")
@@ -38,9 +38,13 @@ class Progress:
     def at_start(cls, recipe: Recipe, scaling: Tensors | None = None) -> Progress:
         """Before the first step. A table of feature weights begins without rows."""
         tensors = recipe.new_tensors(0 if recipe.needs_table else recipe.spec.width)
-        tensors |= scaling or {}
-        new_stack = recipe.schedule.optimizer.new_stack
-        return cls({name: new_stack(values) for name, values in tensors.items() if values.size})
+        return cls(_with_new_slots(recipe, tensors | (scaling or {}) | range_scaling(recipe)))
+
+    @classmethod
+    def from_weights(cls, recipe: Recipe, model: Model) -> Progress:
+        """At the step that is the model's version, with its weights and a fresh optimizer."""
+        bare = without_training_state(model)
+        return cls(_with_new_slots(recipe, bare.tensors), bare.feature_weights, model.version)
 
     @classmethod
     def from_checkpoint(cls, recipe: Recipe, checkpoint: Model) -> Progress:
@@ -51,9 +55,8 @@ class Progress:
             for name in saved
             if _slots_name(recipe, name) in saved
         }
-        expected = {name: stack.shape for name, stack in cls.at_start(recipe).state.items()}
-        found = {name: state[name].shape for name in state if not name.startswith(_SCALING)}
-        if checkpoint.kind != recipe.network.kind or found != expected:
+        expected = recipe.network.kind, _layer_shapes(cls.at_start(recipe).state)
+        if (checkpoint.kind, _layer_shapes(state)) != expected:
             raise ValueError(f"{recipe.name!r} was checkpointed with another network or optimizer")
         updates, examples = map(int, saved[_COUNTERS])
         return cls(state, checkpoint.feature_weights, checkpoint.version, updates, examples)
@@ -69,20 +72,19 @@ class Progress:
         return replace(model, feature_weights=self.feature_weights)
 
 
-def without_training_state(checkpoint: Model) -> Model:
-    """A checkpoint as it is exported: only what scoring needs."""
-    saved, table = checkpoint.tensors, checkpoint.feature_weights
-    return replace(
-        checkpoint,
-        tensors={name: saved[name] for name in saved if not name.startswith(TRAINING_STATE)},
-        feature_weights=None if table is None else table.drop(SLOTS_COLUMN),
-    )
-
-
 def examples_seen(checkpoint: Model) -> int:
     """:attr:`Progress.examples` of a checkpoint."""
     return int(checkpoint.tensors[_COUNTERS][1])
 
 
+def _with_new_slots(recipe: Recipe, tensors: Tensors) -> State:
+    new_stack = recipe.schedule.optimizer.new_stack
+    return {name: new_stack(values) for name, values in tensors.items() if values.size}
+
+
+def _layer_shapes(state: State) -> dict[str, tuple[int, ...]]:
+    return {name: stack.shape for name, stack in state.items() if not name.startswith(_SCALING)}
+
+
 def _slots_name(recipe: Recipe, tensor: str) -> str:
     return f"{TRAINING_STATE}{recipe.schedule.optimizer.name}/{tensor}"

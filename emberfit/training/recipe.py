@@ -25,13 +25,13 @@ class Schedule:
     Attributes:
         optimizer: The update rule.
         steps: How many steps to take, or ``None`` to go on until stopped.
-        batch_size: In a step, every shard takes an epoch of freshly shuffled mini-batches of this
-            size, and the shards' weights and slots are then averaged. With ``None`` a step is one
-            update by the exact gradient over all rows, whatever the number of shards.
-        min_updates: A shard with fewer mini-batches than this takes further epochs within the
-            step, which saves jobs when there is little data.
-        max_updates: A shard with more mini-batches than this makes them larger instead, which
-            saves time when there is much data. Every row is used either way.
+        batch_size: In a step, every shard trains on freshly shuffled mini-batches of up to this
+            size, and the shards' weights and slots are then averaged. A row weighs the same in a
+            short batch as in a full one. With ``None`` a step is one update by the exact gradient
+            over all rows, whatever the number of shards.
+        epochs: How often a shard goes through its mini-batches in one step.
+        shard_rows: About how many rows make a shard. More data makes more shards, never larger
+            ones, and the cluster's size has no say in it, so it has none in the model either.
         validate_every: After how many steps to measure and to checkpoint; ``None`` for never.
         checkpoint_seconds: If given, checkpoints follow the clock rather than the validations.
         seed: Decides start weights, shuffles and dropout.
@@ -40,14 +40,14 @@ class Schedule:
     optimizer: Optimizer = Optimizer()
     steps: int | None = 100
     batch_size: int | None = 64
-    min_updates: int = 1
-    max_updates: int | None = None
+    epochs: int = 1
+    shard_rows: int = 4096
     validate_every: int | None = 10
     checkpoint_seconds: float | None = None
     seed: int = 0
 
     def __post_init__(self) -> None:
-        for name in ("batch_size", "min_updates", "max_updates", "validate_every"):
+        for name in ("batch_size", "epochs", "shard_rows", "validate_every"):
             if getattr(self, name) is not None and getattr(self, name) < 1:
                 raise ValueError(f"{name} must be positive")
 
@@ -56,12 +56,9 @@ class Schedule:
         """Exact steps run in double precision; for noisy mini-batches single is enough."""
         return np.float32 if self.batch_size else np.float64
 
-    def epochs_and_batches(self, rows: int) -> tuple[int, int]:
-        """How many epochs a shard of so many rows takes in a step, and the batches in each."""
-        if self.batch_size is None:
-            return 1, 1
-        batches = min(math.ceil(rows / self.batch_size), self.max_updates or rows)
-        return math.ceil(self.min_updates / batches), batches
+    def updates_per_step(self, rows: int) -> int:
+        """How many updates a shard of so many rows makes in a step."""
+        return self.epochs * math.ceil(rows / self.batch_size) if self.batch_size else 1
 
 
 @dataclass(frozen=True)
@@ -73,6 +70,8 @@ class Recipe:
         l2: Half of this times the squared weights, without biases, is added to the mean loss.
         standardize: Whether dense features and a regression's label are scaled by their training
             moments. The scaling is saved with the model, so callers always pass raw features.
+        feature_range: The lowest and highest value of dense features, where they are known ahead.
+            The features are then scaled by that rather than by their moments.
     """
 
     name: str
@@ -82,6 +81,7 @@ class Recipe:
     loss: str | None = None
     l2: float = 0.0
     standardize: bool = True
+    feature_range: tuple[float, float] | None = None
 
     def __post_init__(self) -> None:
         require_one_of("loss", self.loss or LOSSES[0], LOSSES)
@@ -102,7 +102,10 @@ class Recipe:
 
     @property
     def needs_table(self) -> bool:
-        """Whether the declared ids have too many weights for every task to hold a copy."""
+        """Whether the declared ids have too many weights for every task to hold a copy.
+
+        This decides where the weights are kept, not what is learned.
+        """
         if not self.is_sparse:
             return False
         for_one_id = self.new_tensors(1)

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from emberfit.models.layers import Tensors
+from emberfit.models.network import INPUT_MATRICES
 from emberfit.operators.scoring import MAX_BROADCAST_WEIGHTS
 from emberfit.operators.totals import FAN_IN
 from emberfit.training.descent import State, run_epochs, shard_gradient, weights_of
@@ -17,6 +18,7 @@ from emberfit.training.validation import tally
 
 # How many values may arrive at one place when the shards' results are added up.
 _MAX_GATHERED_VALUES = 1 << 25
+_HOLDERS = "holders"
 
 
 class ReplicatedWeights:
@@ -31,7 +33,19 @@ class ReplicatedWeights:
 
     def deal(self, examples: DataFrame, key: Sequence[str], mixed: bool) -> Shards:
         """The examples in the form that the other methods take, shuffled if to be ``mixed``."""
-        return Shards(examples, self._recipe.spec, key if mixed else None)
+        spec, shard_rows = self._recipe.spec, self._recipe.schedule.shard_rows
+        return Shards(examples, spec, key if mixed else None, shard_rows=shard_rows)
+
+    def meet(self, shards: Shards) -> None:
+        """Get ready to train on these shards: their sparse ids that have no weights yet get some."""
+        recipe = self._recipe
+        if not recipe.is_sparse or not shards.rows:
+            return
+        matrices = {name: self._state[name][0] for name in INPUT_MATRICES if name in self._state}
+        is_met = shards.total(lambda shard: {_HOLDERS: _holds(shard)}, self._fan_in)[_HOLDERS]
+        new = np.flatnonzero(is_met & ~np.hstack(list(matrices.values())).any(axis=1))
+        for name, weights in matrices.items():
+            weights[new] = recipe.network.id_rows(name, new, weights.shape[1], recipe.schedule.seed)
 
     def descend(self, shards: Shards, step: int, updates_done: int) -> None:
         """Make one update by the exact gradient of the mean loss."""
@@ -45,17 +59,25 @@ class ReplicatedWeights:
             self._state[name] = update(self._state[name], gradient / shards.rows, updates_done)
 
     def average_epochs(self, shards: Shards, step: int, updates_done: int) -> None:
-        """Let every shard train its copy, and move by the row-weighted mean of their changes."""
+        """Let every shard train its copy, and move by the row-weighted mean of their changes.
+
+        A sparse id moves by the mean over the shards that hold it, so rare ids are not diluted.
+        """
         recipe, state = self._recipe, self._state
         sent = {name: stack.astype(recipe.schedule.precision) for name, stack in state.items()}
 
         def weighted_change(shard: Shard) -> State:
             own = {name: stack.copy() for name, stack in sent.items()}
             run_epochs(recipe, own, shard, step, updates_done)
-            return {name: len(shard.y) * (own[name] - sent[name]) for name in sent}
+            change = {name: own[name] - sent[name] for name in sent}
+            change |= {_HOLDERS: _holds(shard)} if recipe.is_sparse else {}
+            return {name: len(shard.y) * values for name, values in change.items()}
 
         changes = shards.total(weighted_change, self._fan_in)
-        self._state = {name: state[name] + changes[name] / shards.rows for name in state}
+        rows = dict.fromkeys(state, shards.rows)
+        if _HOLDERS in changes:
+            rows |= dict.fromkeys(INPUT_MATRICES, np.maximum(changes.pop(_HOLDERS), 1)[:, None])
+        self._state = state | {name: state[name] + changes[name] / rows[name] for name in changes}
 
     def tally(self, shards: Shards) -> dict:
         """The counters behind the metrics."""
@@ -65,3 +87,7 @@ class ReplicatedWeights:
     def fetch(self) -> tuple[State, None]:
         """The state, and the table of feature weights that this kind of model does not have."""
         return {name: np.array(stack) for name, stack in self._state.items()}, None
+
+
+def _holds(shard: Shard) -> np.ndarray:
+    return np.bincount(shard.x.columns, minlength=shard.x.shape[1]) > 0

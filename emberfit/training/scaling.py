@@ -31,6 +31,14 @@ def standard_scaling(recipe: Recipe, shards: Shards) -> Tensors:
     return tensors
 
 
+def range_scaling(recipe: Recipe) -> Tensors:
+    """The same for features that were spread evenly over their declared range, if they have one."""
+    if recipe.is_sparse or recipe.feature_range is None:
+        return {}
+    low, high = np.array(recipe.feature_range, float)[:, None]
+    return {"input/mean": (low + high) / 2, "input/deviation": (high - low) / np.sqrt(12)}
+
+
 def _power_sums(values: np.ndarray) -> np.ndarray:
     values = values.astype(np.float64)
     counts = np.full(values.shape[1], len(values))

@@ -19,13 +19,10 @@ from emberfit.operators.totals import FAN_IN, add_up, sum_by_key
 from emberfit.runtime import parallelism, ship_library, spread
 from emberfit.specs import Spec
 from emberfit.storage import unique_name
+from emberfit.training.recipe import Schedule
 
 SHARD_VALUES = 1 << 22
-_SHARDS_PER_TASK = 32
-
-# Below these sizes a further shard costs more than it saves.
-_MIN_SHARD_VALUES = 1 << 13
-_MIN_SHARD_ROWS = 64
+_TASK_VALUES = 1 << 24
 
 _PACKED = pa.schema(
     {
@@ -58,11 +55,12 @@ class Shards:
     """Labelled examples in shards of bounded size.
 
     Each shard is cached as one row of ready-made arrays, so a pass converts nothing. The number of
-    shards grows with the data: one holds about ``shard_values`` feature values at most.
+    shards grows with the data.
 
-    Given a unique ``key``, rows are dealt to the shards by its hash. Each shard is then a random
-    sample, as mini-batches need it, and the same however the input is partitioned. Without one,
-    rows stay where they are, which saves the shuffle and is all that sums over the rows need.
+    Given a unique ``key``, rows are dealt by its hash to shards of about ``shard_rows``. Each is
+    then a random sample, as mini-batches need it, and the same on any cluster and however the input
+    is partitioned. Without one, rows stay where they are, in shards of about ``shard_values``
+    feature values; that saves the shuffle and is all that sums over the rows need.
 
     With ``own_columns``, a sparse shard numbers its columns by its own sorted ``feature_nos``.
     ``encode`` is applied to the inputs once, before they are cached.
@@ -80,6 +78,7 @@ class Shards:
         spec: Spec,
         key: Sequence[str] | None = None,
         *,
+        shard_rows: int = Schedule.shard_rows,
         shard_values: int = SHARD_VALUES,
         own_columns: bool = False,
         encode: Callable[[Inputs], Inputs] = lambda x: x,
@@ -94,7 +93,7 @@ class Shards:
 
         needed = examples.select(*spec.feature_columns, "label", *(key or ()))
         if key:
-            packed, self.tasks = _dealt_by_key(needed, key, shard_values, pack)
+            packed, self.tasks = _dealt_by_key(needed, key, shard_rows, pack)
         else:
             packed, self.tasks = _left_in_place(needed, shard_values, pack)
         # Spark shares the cache of equal plans; the owner keeps one fit from freeing another's.
@@ -130,13 +129,11 @@ def numbered_groups(df: DataFrame, number: Column, tasks: int) -> GroupedData:
 
 
 def _dealt_by_key(
-    examples: DataFrame, key: Sequence[str], shard_values: int, pack: _Pack
+    examples: DataFrame, key: Sequence[str], shard_rows: int, pack: _Pack
 ) -> tuple[DataFrame, int]:
     rows, values = examples.agg(F.count("*"), F.sum(F.array_size(examples[0]))).first()
-    values, cores = rows + (values or 0), parallelism(examples.sparkSession)
-    worthwhile = min(values // _MIN_SHARD_VALUES, rows // _MIN_SHARD_ROWS)
-    count = max(-(-values // shard_values), min(cores, worthwhile), 1)
-    tasks = min(count, max(4 * cores, count // _SHARDS_PER_TASK))
+    count = max(-(-rows // shard_rows), 1)
+    tasks = min(count, max(parallelism(examples.sparkSession), (values or 0) // _TASK_VALUES))
 
     def pack_in_order(group: pa.Table) -> pa.Table:
         ordered = group.sort_by([(name, "ascending") for name in key])

@@ -10,11 +10,11 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberfit.models.model import CHECKPOINT, Model
+from emberfit.models.model import CHECKPOINT, Model, without_training_state
 from emberfit.models.store import ModelStore
 from emberfit.runtime import run_together
 from emberfit.training.partitioned import PartitionedWeights
-from emberfit.training.progress import Progress, without_training_state
+from emberfit.training.progress import Progress
 from emberfit.training.recipe import Recipe
 from emberfit.training.replicated import ReplicatedWeights
 from emberfit.training.scaling import standard_scaling
@@ -31,6 +31,8 @@ class Trainer:
         store: Where checkpoints go. If it has some of this model already, ``resume`` is required.
         metric_log: Where measurements go, besides the logger.
         resume: Go on from the latest complete checkpoint, if there is one.
+        initial: Where there is nothing to resume, begin with this model's weights rather than
+            with new ones, and count the steps on from its version.
 
     Attributes:
         step: The number of steps taken, by this run and those that it resumes.
@@ -48,11 +50,13 @@ class Trainer:
         store: ModelStore | None = None,
         metric_log: MetricLog | None = None,
         resume: bool = False,
+        initial: Model | None = None,
     ) -> None:
         self._recipe, self._store, self._metric_log = recipe, store, metric_log
         restored = _restore(recipe, store, resume)
-        start = restored or Progress.at_start(recipe)
         self.resumed_from = restored.step if restored else None
+        restored = restored or (initial and Progress.from_weights(recipe, initial))
+        start = restored or Progress.at_start(recipe)
         self.step, self._updates, self._examples = start.step, start.updates, start.examples
         self.history: dict[int, dict[str, float]] = {}
         self._saved_step, self._saved_at = start.step, time.monotonic()
@@ -67,9 +71,11 @@ class Trainer:
                 spark, lambda split: cache.enter_context(self._weights.deal(*split)), splits
             )
             self._train = self._splits[0]
-            self._train.require_rows()
+            if initial is None:
+                self._train.require_rows()
             if not restored and (scaling := standard_scaling(recipe, self._train)):
                 self._weights = _hold(spark, recipe, Progress.at_start(recipe, scaling))
+            self._weights.meet(self._train)
             self._cache = cache.pop_all()
 
     def __enter__(self) -> Trainer:
@@ -78,12 +84,17 @@ class Trainer:
     def __exit__(self, *error) -> None:
         self._cache.close()
 
-    def run(self, should_stop: Callable[[Trainer], bool] = lambda trainer: False) -> Model:
-        """Train to the schedule's end or until told to stop, then measure and save once more."""
+    def run(
+        self,
+        should_stop: Callable[[Trainer], bool] = lambda trainer: False,
+        measure_last: bool = True,
+    ) -> Model:
+        """Train to the schedule's end or until told to stop, then save and by default measure."""
         schedule, first_step = self._recipe.schedule, self.step
         while (schedule.steps is None or self.step < schedule.steps) and not should_stop(self):
             self.advance()
-        if schedule.validate_every and self.step > first_step and self.step not in self.history:
+        is_unmeasured = self.step > first_step and self.step not in self.history
+        if measure_last and schedule.validate_every and is_unmeasured:
             self._validate()
         keeps_checkpoints = schedule.validate_every or schedule.checkpoint_seconds
         if keeps_checkpoints and self._saved_step < self.step:
@@ -96,7 +107,7 @@ class Trainer:
         take_step = self._weights.average_epochs if schedule.batch_size else self._weights.descend
         take_step(train, self.step, self._updates)
         self.step += 1
-        self._updates += math.prod(schedule.epochs_and_batches(math.ceil(train.rows / train.count)))
+        self._updates += schedule.updates_per_step(math.ceil(train.rows / max(train.count, 1)))
         self._examples += train.rows
 
         is_due = bool(schedule.validate_every) and self.step % schedule.validate_every == 0
@@ -131,6 +142,12 @@ def fit(recipe: Recipe, train: DataFrame, validation: DataFrame | None = None, *
         return trainer.run()
 
 
+def loss_has_stalled(trainer: Trainer, min_gain: float = 0.05) -> bool:
+    """A rule to stop by: the last validation gained less than ``min_gain`` of the first's loss."""
+    losses = [metrics["loss"] for metrics in trainer.history.values()]
+    return len(losses) > 1 and losses[-2] - losses[-1] <= min_gain * losses[0]
+
+
 def _restore(recipe: Recipe, store: ModelStore | None, resume: bool) -> Progress | None:
     if store is None or not store.versions(recipe.name, CHECKPOINT):
         return None

@@ -15,6 +15,7 @@ from emberfit.models.layers import Tensors
 from emberfit.models.network import log_softmax, predict
 from emberfit.operators.history import metric_history
 from emberfit.operators.roc import BUCKETS, histogram_auc
+from emberfit.sources.events import append_scalars
 from emberfit.training.descent import summed_loss, targets_of
 from emberfit.training.recipe import Recipe
 from emberfit.training.shards import Shard
@@ -49,7 +50,7 @@ def tally(recipe: Recipe, tensors: Tensors, shard: Shard) -> dict:
 
 def metrics_of(train: dict, validation: dict | None = None) -> dict[str, float]:
     """The tagged metrics from the counters of both splits. A regression has only its loss."""
-    metrics = {"loss": train["loss"] / train["rows"]}
+    metrics = {"loss": train["loss"] / train["rows"]} if train else {}
     for split, counters in {"train": train, "validate": validation or {}}.items():
         if "correct" in counters:
             metrics[f"{split}_accuracy"] = counters["correct"] / counters["rows"]
@@ -58,18 +59,25 @@ def metrics_of(train: dict, validation: dict | None = None) -> dict[str, float]:
 
 
 class MetricLog:
-    """A Parquet table of ``run_name``, ``wall_time``, ``step``, ``tag`` and ``metric_value``."""
+    """A Parquet table of ``run_name``, ``wall_time``, ``step``, ``tag`` and ``metric_value``.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    The same goes to one folder of event logs per run below ``event_folder``, where a dashboard or
+    a stream can follow it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, event_folder: str) -> None:
         self._spark = spark
         self._folder = storage.resolve(spark, folder)
+        self.event_folder = storage.resolve(spark, event_folder)
 
     def append(self, run_name: str, step: int, metrics: dict[str, float]) -> None:
-        """Add one measurement as a file of its own."""
+        """Add one measurement as files of its own, which can be read when this returns."""
         moment = {"run_name": run_name, "wall_time": time.time(), "step": step}
         rows = [moment | {"tag": tag, "metric_value": value} for tag, value in metrics.items()]
+        scalars = pa.RecordBatch.from_pylist(rows, _LOGGED)
         with storage.replace_file(f"{self._folder}/{storage.unique_name()}.parquet") as stream:
-            pq.write_table(pa.Table.from_pylist(rows, _LOGGED), stream)
+            pq.write_table(pa.table(scalars), stream)
+        append_scalars(scalars, storage.child(self.event_folder, run_name))
 
     def read(self) -> DataFrame:
         """Every scalar that was logged."""

@@ -10,9 +10,10 @@ from emberfit.jobs.train import Workspace, export_checkpoint, train_and_export
 from emberfit.models.network import Network
 from emberfit.models.store import ModelStore
 from emberfit.operators.scoring import score
+from emberfit.plans.tables import CENSUS, labelled_splits
 from emberfit.runtime import parallelism
 from emberfit.specs import DenseSpec, SparseSpec
-from emberfit.training import linear, lines, partitioned
+from emberfit.training import linear, lines, partitioned, shards
 from emberfit.training.optimizers import Optimizer
 from emberfit.training.recipe import Recipe, Schedule
 from emberfit.training.shards import Shards
@@ -74,15 +75,55 @@ def test_resumed_run_equals_an_unbroken_one(spark, tmp_path, request, recipe, da
     assert_same_rows(scores(examples, exported), rows_of(scores(examples, unbroken)), 1e-12)
 
 
-@pytest.mark.parametrize("optimizer", ["sgd", "ftrl"])
-def test_weights_as_a_table_learn_what_copied_weights_do(sparse, monkeypatch, optimizer):
+@pytest.mark.parametrize(
+    ("optimizer", "batch_size", "start", "tolerance"),
+    [
+        ("sgd", None, "truncated_normal", 1e-12),
+        ("ftrl", None, "zeros", 1e-12),
+        ("adagrad", 4, "fan_in", 1e-4),
+    ],
+)
+def test_weights_as_a_table_learn_what_copied_weights_do(
+    sparse, monkeypatch, optimizer, batch_size, start, tolerance
+):
     monkeypatch.setattr(partitioned, "FAN_IN", 2)
-    schedule = Schedule(Optimizer(optimizer, 0.5), steps=2, batch_size=None, validate_every=None)
-    small = Recipe("a", SparseSpec(200), Network("lr", start="zeros"), schedule)
-    copied = fit(small, sparse, key=KEY)
-    as_table = fit(replace(small, spec=HUGE.spec), sparse, key=KEY)
-    assert copied.feature_weights is None and as_table.feature_weights is not None
-    assert_same_rows(scores(sparse, as_table), rows_of(scores(sparse, copied)), 1e-12)
+    monkeypatch.setattr(shards, "parallelism", lambda spark: 4)
+    schedule = Schedule(Optimizer(optimizer, 0.1), 2, batch_size, shard_rows=10, validate_every=None)
+    small = Recipe("a", SparseSpec(200), Network("wide_and_deep", (4, 3), start=start), schedule)
+    # So few rows leave some ids to one shard, and others unseen.
+    copied = fit(small, sparse.where("id < 60"), key=KEY)
+    as_table = fit(replace(small, spec=HUGE.spec), sparse.where("id < 60"), key=KEY)
+    assert copied.feature_weights is None and 50 < as_table.feature_weights.count() < 200
+    assert_same_rows(scores(sparse, as_table), rows_of(scores(sparse, copied)), tolerance)
+
+
+@pytest.mark.parametrize(("recipe", "dataset"), [(DENSE, "dense"), (WITHOUT_SLOTS, "sparse")])
+def test_the_number_of_cores_does_not_change_the_model(request, monkeypatch, recipe, dataset):
+    examples, found = request.getfixturevalue(dataset), []
+    schedule = Schedule(Optimizer("momentum", 0.05), steps=2, shard_rows=256, validate_every=None)
+    for cores in (1, 32):
+        monkeypatch.setattr(shards, "parallelism", lambda spark: cores)
+        found.append(scores(examples, fit(replace(recipe, schedule=schedule), examples, key=KEY)))
+    assert_same_rows(found[0], rows_of(found[1]), 1e-4)
+
+
+def test_common_ids_are_not_routed_and_shards_are_not_shuffled_again(spark, sparse, monkeypatch):
+    monkeypatch.setattr(shards, "parallelism", lambda spark: 4)
+    recipe = replace(HUGE, schedule=Schedule(shard_rows=10))
+    with partitioned.Bundles(sparse.where("id < 80"), recipe, KEY, row_bytes=8) as bundles:
+        common = bundles.common_ids(limit=1000)
+        routing = bundles.routing(spark.createDataFrame(pa.table({"feature_no": common})))
+        routed = [row.feature_no for row in routing.collect()]
+        assert 1 in common and len(set(routed) - set(common)) == len(routed) > 0
+        plan = plan_of(bundles.frame.groupBy("group_no").count())
+        assert "Exchange" not in plan.partition("InMemoryTableScan")[0]
+
+
+def test_the_default_schedule_learns_sparse_examples(spark, data_root):
+    train, validation = labelled_splits(spark, str(data_root / "sf0.01"), "census")
+    model = fit(Recipe("a", CENSUS, schedule=Schedule(steps=10)), train, key=["example_id"])
+    labels, predictions = np.array(rows_of(score(validation, model).select("label", "prediction"))).T
+    assert (labels != predictions).sum() <= 0.65 * min(np.bincount(labels))
 
 
 def test_soft_labels_are_learned_as_shares(dense):
@@ -96,8 +137,8 @@ def test_soft_labels_are_learned_as_shares(dense):
 
 
 def test_shards_stay_small_and_hold_every_row_once(dense):
-    with Shards(dense, DENSE.spec, KEY, shard_values=200) as shards:
-        sizes = shards.total(lambda shard: {shard.number: len(shard.y)})
+    with Shards(dense, DENSE.spec, KEY, shard_rows=20) as dealt:
+        sizes = dealt.total(lambda shard: {shard.number: len(shard.y)})
     assert len(sizes) == 150 and sum(sizes.values()) == 3000 and max(sizes.values()) < 45
 
 
@@ -105,11 +146,11 @@ def test_shards_without_a_key_take_no_shuffle(spark, small_arrow_batches):
     partitions = parallelism(spark)
     ids = spark.range(100 * partitions, numPartitions=partitions)
     examples = ids.selectExpr("array(float(id)) AS features", "id AS label")
-    with Shards(examples, DenseSpec(1), shard_values=40) as shards:
-        assert "Exchange" not in plan_of(shards.frame)
-        held = shards.total(lambda shard: {"labels": [shard.y]})["labels"]
-    assert sorted(np.concatenate(held)) == list(range(shards.rows)) and max(map(len, held)) == 21
-    assert shards.rows == 100 * partitions
+    with Shards(examples, DenseSpec(1), shard_values=40) as packed:
+        assert "Exchange" not in plan_of(packed.frame)
+        held = packed.total(lambda shard: {"labels": [shard.y]})["labels"]
+    assert sorted(np.concatenate(held)) == list(range(packed.rows)) and max(map(len, held)) == 21
+    assert packed.rows == 100 * partitions
 
 
 def test_earlier_work_is_never_overwritten(spark, tmp_path, dense):
