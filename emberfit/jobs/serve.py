@@ -1,81 +1,94 @@
-"""Answering a log of prediction requests, each with the model that it asks for."""
+"""Answering prediction requests in bulk, each with the export that it asks for."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberfit.models.catalog import complete_saves, latest_saves
+from emberfit.models.catalog import complete_saves, has_weight_table, latest_saves, load_model
+from emberfit.models.layers import POOL
 from emberfit.models.model import EXPORT
-from emberfit.models.network import FULLY_CONNECTED, INPUT_MATRICES
+from emberfit.models.network import FULLY_CONNECTED, INPUT_MATRICES, KINDS, POOLED_LAYERS
+from emberfit.models.store import ModelStore
 from emberfit.operators.joins import look_up
-from emberfit.operators.scoring import score_by_model
-from emberfit.runtime import cut_lineage
+from emberfit.operators.scoring import score, score_by_model
+from emberfit.runtime import cut_lineage, union_all
 from emberfit.sources import requests as bodies
 from emberfit.sources.quarantine import CheckedTable, check_further, is_ok, write_checked
+from emberfit.specs import DenseSpec, SparseSpec, feature_columns
 
 # The outputs that each signature of a dense model offers. No signature means the default one.
-DEFAULT_SIGNATURE = "serving_default"
+DEFAULT_SIGNATURE, DETAIL_SIGNATURE = "serving_default", "serving_detail"
 SIGNATURES = {
     DEFAULT_SIGNATURE: ["keys", "prediction"],
-    "serving_detail": ["keys", "prediction", "softmax"],
+    DETAIL_SIGNATURE: ["keys", "prediction", "softmax"],
 }
 
 # The column of the responses that holds each output.
 _OUTPUT_COLUMNS = {"keys": "example_key", "prediction": "prediction", "softmax": "probabilities"}
+_ANSWER = ("served_version", *_OUTPUT_COLUMNS.values(), "status")
 _EXAMPLE_KEY = ("request_id", "pos")
-_RESPONSE = (*_EXAMPLE_KEY, "served_version", *_OUTPUT_COLUMNS.values(), "status", "body")
 _MAX_BROADCAST_VERSIONS = 100_000
 
 
-def answer_dense(requests: DataFrame, saves: DataFrame, folder: str) -> CheckedTable:
+def answer_dense(
+    requests: DataFrame, saves: DataFrame, folder: str, kinds: Sequence[str] = KINDS
+) -> CheckedTable:
     """Write one response row per example of the JSON requests, and one row per rejected request.
 
     An output is null unless the request's signature offers it and its filter lets it through.
+    Exports of other ``kinds`` count as unknown.
     """
-    signature = F.coalesce(F.nullif("signature", F.lit("")), F.lit(DEFAULT_SIGNATURE))
-    offers = [F.when(signature == name, F.lit(outputs)) for name, outputs in SIGNATURES.items()]
-    offered = F.coalesce(*offers)
-    wanted = F.when(F.array_size("output_filter") > 0, F.col("output_filter")).otherwise(offered)
-    checked = check_further(
-        bodies.parse_dense(_route(bodies.each_once(requests, bodies.JSON_ROUTE), saves)),
-        unknown_model=F.col("model_path").isNotNull(),
-        unknown_signature=offered.isNotNull(),
-        unknown_output=F.size(F.array_except(wanted, offered)) == 0,
-        wrong_width=F.col("width").isNull() | (F.col("width") == F.col("input_width")),
-    )
-    delivered = {
-        column: F.when(F.array_contains(wanted, output), F.col(column))
-        for output, column in _OUTPUT_COLUMNS.items()
-    }
-    return write_checked(_score(checked, saves).withColumns(delivered).select(*_RESPONSE), folder)
+    routed = _route(bodies.each_once(requests, bodies.JSON_ROUTE), saves, kinds)
+    examples = bodies.explode_examples(_check_dense(bodies.parse_dense(routed), F.col("width")))
+    answers = _asked_outputs(_score(examples, saves, _EXAMPLE_KEY))
+    return write_checked(answers.select(*_EXAMPLE_KEY, *_ANSWER, "body"), folder)
 
 
 def answer_sparse(requests: DataFrame, saves: DataFrame, width: int, folder: str) -> CheckedTable:
     """The same for requests of coordinate tensors over ``width`` ids, which get all outputs."""
-    routed = _route(bodies.each_once(requests, bodies.SPARSE_ROUTE), saves)
-    checked = check_further(
-        bodies.parse_sparse(routed, width),
-        unknown_model=F.col("model_path").isNotNull(),
-        wrong_width=F.col("input_width") == width,
-    )
-    return write_checked(_score(checked, saves).select(*_RESPONSE), folder)
+    routed = _route(bodies.each_once(requests, bodies.SPARSE_ROUTE), saves, FULLY_CONNECTED)
+    checked = _check_sparse(bodies.parse_sparse(routed, width), F.col("input_width") == width)
+    answers = _score(bodies.explode_examples(checked), saves, _EXAMPLE_KEY)
+    return write_checked(answers.select(*_EXAMPLE_KEY, *_ANSWER, "body"), folder)
 
 
-def _servable(exports: DataFrame) -> DataFrame:
-    return exports.where(F.col("kind").isin(*FULLY_CONNECTED))
+def answer_examples(
+    requests: DataFrame, store: ModelStore, key: Sequence[str], folder: str
+) -> CheckedTable:
+    """The same for a mix of dense and sparse requests of one unpacked example each.
+
+    Beside its ``key``, a request has ``model_name``, ``model_version``, ``signature``,
+    ``output_filter``, ``example_key`` and a ``status`` that says whether its values are sound. It
+    is dense if it has ``features``, and else sparse. The store says how each export is to be run.
+    """
+    saves, is_dense = cut_lineage(store.saves()), F.col("features").isNotNull()
+    routed = _route(requests, saves, KINDS)
+    dense = _check_dense(routed.where(is_dense), F.size("features"))
+    has_ids = F.zeroifnull(F.array_max("feature_ids")) < F.col("input_width")
+    sparse = _check_sparse(routed.where(~is_dense), has_ids)
+    answers = union_all(
+        scored.select(*key, "model_name", *_ANSWER)
+        for scored in (
+            _asked_outputs(_score(dense.drop(*SparseSpec.feature_columns), saves, key)),
+            _score(sparse.drop(*DenseSpec.feature_columns), saves, key),
+        )
+    )
+    return write_checked(answers, folder)
 
 
-def _route(requests: DataFrame, saves: DataFrame) -> DataFrame:
-    """Add the ``model_path``, ``served_version`` and ``input_width`` of each request's export."""
-    inputs = F.filter("tensors", lambda tensor: tensor["tensor_name"].isin(*INPUT_MATRICES))
+def _route(requests: DataFrame, saves: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Add the ``model_path`` and ``served_version`` of each request's export, and what it takes."""
 
     def offers(exports: DataFrame, asked_version: Column) -> DataFrame:
-        return _servable(exports).select(
+        return exports.where(F.col("kind").isin(*kinds)).select(
             F.struct("model_name", asked_version.alias("model_version")).alias("_asked"),
             "model_path",
             F.col("model_version").alias("served_version"),
-            F.get(inputs, 0)["shape"][0].alias("input_width"),
+            has_weight_table(saves).alias("takes_any_id"),
+            *_widths_taken(),
         )
 
     by_number = offers(complete_saves(saves, EXPORT), F.col("model_version"))
@@ -86,7 +99,71 @@ def _route(requests: DataFrame, saves: DataFrame) -> DataFrame:
     return look_up(asking, on_offer, "_asked", _MAX_BROADCAST_VERSIONS).drop("_asked")
 
 
-def _score(checked: DataFrame, saves: DataFrame) -> DataFrame:
-    examples = bodies.explode_examples(checked)
-    examples = examples.withColumn("model_path", F.when(is_ok(), F.col("model_path")))
-    return score_by_model(examples, _servable(complete_saves(saves, EXPORT)), _EXAMPLE_KEY)
+def _widths_taken() -> list[Column]:
+    """From a save's shapes: its number of inputs, of pixels, or of inputs in each step."""
+
+    def length(axis: int, *names: str) -> Column:
+        tensor = F.get(F.filter("tensors", lambda tensor: tensor["tensor_name"].isin(*names)), 0)
+        return F.get(tensor["shape"], axis)
+
+    shrinkage = F.when(F.col("kind") == "pooled_cnn", POOL ** (2 * POOLED_LAYERS)).otherwise(1)
+    units = F.coalesce(length(1, "fw/w") / 4, length(1, "cand/w"))
+    return [
+        length(0, *INPUT_MATRICES).alias("input_width"),
+        (length(0, "out/w") / length(3, "conv0/w") * shrinkage).alias("image_width"),
+        (length(0, "fw/w", "cand/w") - units).alias("step_width"),
+    ]
+
+
+def _check_dense(routed: DataFrame, width: Column) -> DataFrame:
+    offered, wanted = _outputs()
+    is_sequence = (width > 0) & (width % F.col("step_width") == 0)
+    fits = (width == F.coalesce("input_width", "image_width")) | is_sequence
+    return check_further(
+        routed,
+        unknown_model=F.col("model_path").isNotNull(),
+        unknown_signature=offered.isNotNull(),
+        unknown_output=F.size(F.array_except(wanted, offered)) == 0,
+        wrong_width=width.isNull() | fits,
+    )
+
+
+def _check_sparse(routed: DataFrame, fits: Column) -> DataFrame:
+    is_known = F.col("model_path").isNotNull()
+    return check_further(routed, unknown_model=is_known, wrong_width=F.col("takes_any_id") | fits)
+
+
+def _outputs() -> tuple[Column, Column]:
+    """What a request's signature offers, and what the request wants."""
+    signature = F.coalesce(F.nullif("signature", F.lit("")), F.lit(DEFAULT_SIGNATURE))
+    offers = [F.when(signature == name, F.lit(outputs)) for name, outputs in SIGNATURES.items()]
+    offered, is_filtered = F.coalesce(*offers), F.array_size("output_filter") > 0
+    return offered, F.when(is_filtered, F.col("output_filter")).otherwise(offered)
+
+
+def _asked_outputs(scored: DataFrame) -> DataFrame:
+    _, wanted = _outputs()
+    delivered = {
+        column: F.when(F.array_contains(wanted, output), F.col(column))
+        for output, column in _OUTPUT_COLUMNS.items()
+    }
+    return scored.withColumns(delivered)
+
+
+def _score(examples: DataFrame, saves: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All ordinary exports share one pass. Each weight table that is asked for takes a join."""
+    path, features = F.col("model_path"), feature_columns(examples)
+    examples = examples.withColumn("model_path", F.when(is_ok(), path))
+    exports, has_table, tables = complete_saves(saves, EXPORT), has_weight_table(saves), []
+    if features == SparseSpec.feature_columns and not exports.where(has_table).isEmpty():
+        examples = cut_lineage(examples)
+        asked = examples.where(is_ok() & F.col("takes_any_id"))
+        tables = asked.select(path, "model_name", "served_version").distinct().collect()
+    joined = [
+        score(examples.where(path == own_path), load_model(saves, name, version=version))
+        for own_path, name, version in tables
+    ]
+    if joined:
+        examples = examples.where(~is_ok() | ~F.col("takes_any_id"))
+    others = score_by_model(examples, exports.where(~has_table), key)
+    return union_all([others.drop(*features), *joined])

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberfit.models.model import EXPORT, Model, ModelNotFound
+from emberfit.models.model import EXPORT, WEIGHTS_LOCATION, Model, ModelNotFound
 from emberfit.operators.joins import look_up
+from emberfit.runtime import cut_lineage
 
-_MAX_BROADCAST_MODELS = 1000
+_MAX_BROADCAST_BYTES = 32 << 20
 
 
 def complete_saves(saves: DataFrame, stage: str) -> DataFrame:
@@ -23,10 +26,16 @@ def latest_saves(saves: DataFrame, stage: str) -> DataFrame:
     return complete.join(latest, ["model_name", "model_version"], "left_semi")
 
 
+def has_weight_table(saves: DataFrame) -> Column:
+    """Whether a save names a table of feature weights, without which it is no whole model."""
+    return F.col(WEIGHTS_LOCATION).isNotNull() if WEIGHTS_LOCATION in saves.columns else F.lit(False)
+
+
 def with_class_names(rows: DataFrame, saves: DataFrame) -> DataFrame:
     """Add the ``class_names`` of the latest export of each row's ``model_name``, or null."""
-    names = latest_saves(saves, EXPORT).select("model_name", "class_names")
-    return look_up(rows, names, "model_name", _MAX_BROADCAST_MODELS)
+    names = cut_lineage(latest_saves(saves, EXPORT).select("model_name", "class_names"))
+    widest = names.agg(F.max(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 1
+    return look_up(rows, names, "model_name", _MAX_BROADCAST_BYTES // widest)
 
 
 def load_model(
@@ -39,4 +48,7 @@ def load_model(
     save = found.orderBy(F.desc("model_version")).limit(1).toArrow()
     if not save.num_rows:
         raise ModelNotFound(name, stage, version)
-    return Model.from_save(save)
+    model = Model.from_save(save)
+    if WEIGHTS_LOCATION in saves.columns and (location := save[WEIGHTS_LOCATION][0].as_py()):
+        return replace(model, feature_weights=saves.sparkSession.read.parquet(location))
+    return model

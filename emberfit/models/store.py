@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import functions as F
 
 from emberfit import storage
 from emberfit.batches import Batches, map_batches
-from emberfit.models.model import CHECKPOINT, EXPORT, SAVES_SCHEMA, Model, ModelNotFound, save_path
+from emberfit.models.catalog import has_weight_table, load_model
+from emberfit.models.model import (
+    CHECKPOINT,
+    EXPORT,
+    SAVES_SCHEMA,
+    WEIGHTS_LOCATION,
+    Model,
+    ModelNotFound,
+    save_path,
+    without_training_state,
+)
 from emberfit.runtime import run_through
+from emberfit.sources.folders import publishing
 
 _MODEL_FILE = "model.parquet"
 _WEIGHTS_FOLDER_KEY = b"feature_weights"
+_PLACE = ("model_name", "stage", "model_version")
 _ADDED = pa.schema({"model_path": pa.string()})
+_STORED = SAVES_SCHEMA.append(pa.field(WEIGHTS_LOCATION, pa.string()))
 
 
 class ModelStore:
@@ -42,14 +56,14 @@ class ModelStore:
         found = [number for number in self.versions(name, stage) if version in (None, number)]
         if not found:
             raise ModelNotFound(name, stage, version)
-        folder = self._folder(name, stage, found[-1])
-        with storage.open_file(f"{folder}/{_MODEL_FILE}") as stream:
-            save = pq.ParquetFile(stream).read()
-        model = Model.from_save(save)
-        if weights := (save.schema.metadata or {}).get(_WEIGHTS_FOLDER_KEY):
-            table = self._spark.read.parquet(f"{folder}/{weights.decode()}")
-            return replace(model, feature_weights=table)
-        return model
+        save = _read_save(self._folder(name, stage, found[-1]))
+        model, location = Model.from_save(save), save[WEIGHTS_LOCATION][0].as_py()
+        return replace(model, feature_weights=location and self._spark.read.parquet(location))
+
+    def next_version(self, name: str) -> int:
+        """One above the highest version that an export has taken, even a half-written one."""
+        taken = storage.list_folder(storage.child(self.root, f"{EXPORT}s/{name}"))
+        return max(map(int, filter(str.isdecimal, taken)), default=0) + 1
 
     def require_free(self, name: str, version: int) -> None:
         """Raise if an export has taken this version, even a half-written one."""
@@ -66,17 +80,30 @@ class ModelStore:
         self._save(model, CHECKPOINT)
 
     def saves(self) -> DataFrame:
-        """The whole store as a table of saves."""
-        schema = from_arrow_schema(SAVES_SCHEMA)
-        stages = {f"{EXPORT}s", f"{CHECKPOINT}s"} & set(storage.list_folder(self.root))
-        if not stages:
-            return self._spark.createDataFrame(SAVES_SCHEMA.empty_table(), schema)
-        reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=_MODEL_FILE)
-        return reader.schema(schema).parquet(*(f"{self.root}/{stage}" for stage in sorted(stages)))
+        """The whole store as a table of saves, with the ``weights_location`` of each weight table.
 
-    def add(self, saves: DataFrame) -> None:
-        """Write the rows of a table of saves from the executors, skipping places that are taken."""
+        A save without its finish marker is listed as incomplete, and its files are never opened.
+        """
         root = self.root
+        models = [
+            (name, stage)
+            for stage in (EXPORT, CHECKPOINT)
+            for name in _subfolders(f"{root}/{stage}s")
+        ]
+
+        def read(batches: Batches) -> Batches:
+            for number in (number for batch in batches for number in batch["id"].to_pylist()):
+                for save in _saves_of(root, *models[number]):
+                    yield from save.to_batches()
+
+        return map_batches(self._spark.range(len(models)), read, _STORED)
+
+    def add(self, saves: DataFrame) -> None:
+        """Write the rows of a table of saves from the executors, skipping places that are taken.
+
+        A table of feature weights is copied too, so the store never depends on where it came from.
+        """
+        root, needs_copy = self.root, has_weight_table(saves) & F.col("complete")
 
         def write(batches: Batches) -> Batches:
             for batch in batches:
@@ -84,15 +111,18 @@ class ModelStore:
                     _add_save(root, pa.table(batch.slice(row, 1)).cast(SAVES_SCHEMA))
             yield pa.RecordBatch.from_pylist([], _ADDED)
 
-        added = map_batches(saves.select(SAVES_SCHEMA.names), write, _ADDED)
-        run_through(added)
+        run_through(map_batches(saves.where(~needs_copy).select(SAVES_SCHEMA.names), write, _ADDED))
+        for name, stage, version in saves.where(needs_copy).select(*_PLACE).collect():
+            if not storage.list_folder(self._folder(name, stage, version)):
+                model = load_model(saves, name, stage, version)
+                self._save(without_training_state(model) if stage == EXPORT else model, stage)
 
     def _folder(self, name: str, stage: str, version: int) -> str:
         return storage.child(self.root, save_path(name, stage, version))
 
     def _save(self, model: Model, stage: str) -> None:
         folder, save = self._folder(model.name, stage, model.version), model.to_save(stage)
-        with storage.publish_folder(folder, over_unfinished=stage == CHECKPOINT) as draft:
+        with publishing(self._spark, folder, over_unfinished=stage == CHECKPOINT) as draft:
             if model.feature_weights is not None:
                 weights = f"feature_weights-{storage.unique_name()}"
                 model.feature_weights.write.parquet(f"{draft}/{weights}")
@@ -100,8 +130,34 @@ class ModelStore:
             _write_model_file(save, draft)
 
 
+def _subfolders(folder: str) -> list[str]:
+    names = (name for name, size in storage.list_entries(folder) if size is None)
+    return [name for name in names if not name.startswith(storage.STAGING_PREFIX)]
+
+
+def _saves_of(root: str, name: str, stage: str) -> Iterator[pa.Table]:
+    for part in _subfolders(f"{root}/{stage}s/{name}"):
+        folder = f"{root}/{stage}s/{name}/{part}"
+        if not part.isdecimal():
+            yield from _saves_of(root, f"{name}/{part}", stage)
+        elif storage.is_finished(folder):
+            yield _read_save(folder)
+        elif storage.list_folder(folder):
+            place = name, stage, int(part)
+            row = {"model_path": save_path(*place), "complete": False, "tensors": []}
+            yield pa.Table.from_pylist([row | dict(zip(_PLACE, place))], _STORED)
+
+
+def _read_save(folder: str) -> pa.Table:
+    with storage.open_file(f"{folder}/{_MODEL_FILE}") as stream:
+        save = pq.ParquetFile(stream).read()
+    weights = (save.schema.metadata or {}).get(_WEIGHTS_FOLDER_KEY)
+    location = pa.array([weights and f"{folder}/{weights.decode()}"], pa.string())
+    return save.append_column(WEIGHTS_LOCATION, location).cast(_STORED)
+
+
 def _add_save(root: str, save: pa.Table) -> None:
-    place = (save[column][0].as_py() for column in ("model_name", "stage", "model_version"))
+    place = (save[column][0].as_py() for column in _PLACE)
     folder = storage.child(root, save_path(*place))
     if storage.list_folder(folder):
         return

@@ -8,8 +8,9 @@ from emberfit.jobs.publish import export_latest_checkpoints
 from emberfit.models.catalog import load_model
 from emberfit.models.model import Model, ModelNotFound
 from emberfit.models.store import ModelStore
-from emberfit.operators.scoring import score_by_model
-from tests.support.compare import assert_same_rows
+from emberfit.operators.scoring import score, score_by_model, score_with_each
+from emberfit.sources.folders import publishing
+from tests.support.compare import assert_same_rows, rows_of
 
 
 def model(name, bias, version=0):
@@ -43,6 +44,45 @@ def test_latest_is_the_numerically_highest_complete_version(store, tmp_path):
             store.export(model("a", 0), taken)
 
 
+def test_unmarked_and_cut_off_saves_are_neither_served_nor_fatal(store, tmp_path):
+    (tmp_path / "exports/a/10/_SUCCESS").unlink()
+    (tmp_path / "checkpoints/a/3").mkdir(parents=True)
+    # Made-up bytes, standing for a save that was cut off.
+    (tmp_path / "checkpoints/a/3/model.parquet").write_bytes(b"PAR1")
+    listed = store.saves().select("stage", "model_version", "complete")
+    assert_same_rows(listed, [("export", 2, True), ("export", 10, False), ("checkpoint", 3, False)])
+    assert store.load("a").version == load_model(store.saves(), "a").version == 2
+    assert store.next_version("a") == 11
+
+
+def test_a_published_checkpoint_brings_its_weight_table(spark, tmp_path):
+    checkpoints, store = (ModelStore(spark, tmp_path / name) for name in ("training", "served"))
+    schema = "feature_no bigint, wide_row array<double>, slots array<double>"
+    table = spark.createDataFrame([(2**39, [1.0, -2.0], [9.0, 9.0])], schema)
+    tensors = {"wide/b": np.array([0.0, 0.5]), "training/counters": np.zeros(2)}
+    checkpoints.checkpoint(Model("team/ads", "lr", tensors, 7, feature_weights=table))
+    assert export_latest_checkpoints(checkpoints.saves(), store).first().status == "exported"
+
+    schema = "id int, feature_ids array<bigint>, feature_values array<float>"
+    example = spark.createDataFrame([(1, [2**39, 5], [2.0, 1.0])], schema)
+    for export in (store.load("team/ads"), load_model(store.saves(), "team/ads")):
+        assert rows_of(score(example, export).select("logits")) == [([2, -3.5],)]
+        assert export.feature_weights.columns == ["feature_no", "wide_row"]
+        assert all("/served/" in path for path in export.feature_weights.inputFiles())
+
+
+def test_where_folders_cannot_be_renamed_the_executors_move_the_files(spark, tmp_path, monkeypatch):
+    # Both changes hold in this process only, not in those of the executors.
+    monkeypatch.setattr(storage, "_CAN_RENAME_FOLDERS", ())
+    monkeypatch.setattr(storage, "move_file", None)
+    with publishing(spark, tmp_path / "result") as draft:
+        spark.range(30, numPartitions=30).write.parquet(draft)
+        spark.range(2).write.parquet(f"{draft}/_rejected")
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 30
+    assert [path.name for path in tmp_path.iterdir()] == ["result"]
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 2
+
+
 def test_a_stopped_publication_leaves_nothing(spark, tmp_path):
     with pytest.raises(KeyboardInterrupt):
         with storage.publish_folder(storage.resolve(spark, tmp_path / "result")) as draft:
@@ -83,3 +123,10 @@ def test_each_row_is_scored_by_its_own_model(spark, store, max_broadcast):
     scored = score_by_model(examples.coalesce(1), store.saves(), ["id"], max_broadcast)
     expected = [(0, [5, 2], 0), (1, None, None), (2, [5, 12], 1), (3, None, None), (4, [5, 6], 1)]
     assert_same_rows(scored.select("id", "logits", "prediction"), expected)
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_each_row_is_scored_by_every_model(spark, store, max_broadcast):
+    examples = spark.createDataFrame([(1, [5.0, 1.0])], "id int, features array<float>")
+    scored = score_with_each(examples, store.saves(), max_broadcast).select("model_path", "logits")
+    assert_same_rows(scored, [("exports/a/2", [5, 3]), ("exports/a/10", [5, 11])])
