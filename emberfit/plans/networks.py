@@ -2,17 +2,20 @@
 and returns its predictions for the validation examples.
 
 A step costs one pass over the data, so these runs take few steps with a brisker optimizer than
-the hundred of Adagrad at rate 0.01 that a :class:`Schedule` has by default.
+the hundred of Adagrad at rate 0.01 that a :class:`Schedule` has by default. Each schedule is the
+same for any amount of data and any number of cores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberfit.functions.arrays import all_between, array_sum
+from emberfit.functions.logits import soft_cross_entropy
 from emberfit.jobs import examples
 from emberfit.jobs.examples import LINE_KEY, RECORD_KEY, SCAN_KEY
 from emberfit.jobs.train import Workspace, train_and_export
@@ -21,23 +24,24 @@ from emberfit.models.network import Network
 from emberfit.operators.scoring import probability_columns, score
 from emberfit.plans import tables
 from emberfit.plans.tables import ADVERT, BIOPSY, CENSUS, FLOWER, HOUSING, SPLITS, files_matching
-from emberfit.runtime import scratch_folder
+from emberfit.runtime import cut_lineage, scratch_folder
 from emberfit.sources.csv import CsvLayout
 from emberfit.sources.libsvm import LibsvmLayout
 from emberfit.sources.quarantine import is_ok
 from emberfit.specs import DenseSpec
 from emberfit.training.optimizers import Optimizer
 from emberfit.training.recipe import Recipe, Schedule
-from emberfit.training.trainer import Trainer
+from emberfit.training.trainer import Trainer, loss_has_stalled
 
-_DENSE = Schedule(Optimizer("adam", 0.003), steps=10, min_updates=40, max_updates=200)
-_RECURRENT = replace(_DENSE, optimizer=Optimizer("adam", 0.01), steps=3, batch_size=128)
-_SPARSE = replace(_DENSE, min_updates=25)
-_HUGE_LINEAR = replace(_SPARSE, optimizer=Optimizer("adagrad", 0.1), steps=3)
-_HUGE_DEEP = replace(_SPARSE, optimizer=Optimizer("momentum", 0.03), steps=3)
-_SCANS = replace(_DENSE, optimizer=Optimizer("adam", 0.01), batch_size=16, min_updates=10)
-_SCAN_SIDE = 64
-_STALLED_GAIN = 0.05
+_DENSE = Schedule(Optimizer("adam", 0.01), steps=10, batch_size=32, validate_every=5)
+_RECURRENT = replace(_DENSE, steps=6, batch_size=64, validate_every=3)
+_SPARSE = Schedule(Optimizer("adam", 0.003), steps=4, batch_size=32, validate_every=2)
+_HUGE_LINEAR = replace(_SPARSE, optimizer=Optimizer("adagrad", 0.3))
+_HUGE_DEEP = replace(_SPARSE, optimizer=Optimizer("sgd", 0.3))
+_SCANS = replace(_DENSE, batch_size=8, shard_rows=128)
+
+# How far the rounded shares of a soft label may be from adding up to 1.
+_SHARE_TOLERANCE = 0.01
 
 
 def train_dense_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +127,27 @@ def train_dense_with_batch_norm(spark: SparkSession, data_dir: str) -> DataFrame
     return _from_table(spark, data_dir, "biopsy", Network(batch_norm_epsilon=0.001), _DENSE)
 
 
+def train_on_soft_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train layers 128-32-8 on the shares in which a panel voted for each flower's class.
+
+    The network so learns how contested an example is, not only which class won. Rows whose shares
+    are no distribution are left out. Each prediction comes with its cross-entropy.
+    """
+    shares = F.col("label")
+    is_distribution = (F.array_size(shares) == FLOWER.classes) & all_between(shares, 0, 2)
+    is_distribution &= F.abs(array_sum(shares) - 1) <= _SHARE_TOLERANCE
+    rows = tables.read_table(spark, data_dir, "soft_examples")
+    rows = FLOWER.scorable(rows.withColumnRenamed("soft_label", "label")).where(is_distribution)
+    splits = [rows.where(F.col("split") == split) for split in SPLITS]
+    recipe = Recipe("flower_soft", FLOWER, schedule=_DENSE, loss="cross_entropy")
+    return _scored(recipe, splits, tables.EXAMPLE_KEY).select(
+        "example_id",
+        *probability_columns(range(FLOWER.classes)),
+        "prediction",
+        soft_cross_entropy(F.col("logits"), shares).alias("loss"),
+    )
+
+
 def train_small_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one convolution of eight filters on the biopsy examples, seen as 3x3 images.
 
@@ -169,7 +194,8 @@ def train_sparse_with_batch_norm(spark: SparkSession, data_dir: str) -> DataFram
 
     This steadies training where examples differ much in their number of entries.
     """
-    return _from_table(spark, data_dir, "census", Network(batch_norm_epsilon=0.001), _SPARSE)
+    schedule = replace(_SPARSE, optimizer=_DENSE.optimizer)
+    return _from_table(spark, data_dir, "census", Network(batch_norm_epsilon=0.001), schedule)
 
 
 def train_sparse_wide_and_deep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,36 +207,36 @@ def train_sparse_wide_and_deep(spark: SparkSession, data_dir: str) -> DataFrame:
     return _from_table(spark, data_dir, "advert", Network("wide_and_deep"), _HUGE_DEEP)
 
 
-def train_scan_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train three pooled convolutions on the labelled DICOM slices, brought to 64x64.
+def train_scan_cnn(spark: SparkSession, data_dir: str, side: int = 64) -> DataFrame:
+    """Train three pooled convolutions on the labelled DICOM slices, brought to ``side`` squared.
 
-    Decoding, the lookup of each patient's label and resizing are part of the job. Unreadable and
-    unlabelled files are set aside.
+    Decoding, the lookup of each patient's label and resizing are part of the job. A slice is made
+    smaller by averaging blocks, so every pixel counts. Unreadable and unlabelled files are set aside.
     """
     labels = tables.read_table(spark, data_dir, "patient_labels")
     scans = _split_files(spark, data_dir, "scan_files", "scans/{}/**")
-    splits = [examples.from_scans(split, labels, _SCAN_SIDE) for split in scans]
-    recipe = Recipe("scan_cnn", DenseSpec(_SCAN_SIDE**2), Network("pooled_cnn"), _SCANS)
+    splits = [examples.from_scans(split, labels, side) for split in scans]
+    recipe = Recipe("scan_cnn", DenseSpec(side**2), Network("pooled_cnn"), _SCANS)
     return _train(recipe, splits, SCAN_KEY)
 
 
-def train_until_stopped(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_until_stopped(
+    spark: SparkSession, data_dir: str, is_done: Callable[[Trainer], bool] = loss_has_stalled
+) -> DataFrame:
     """Train on the biopsy TFRecord files without a last step, and return the logged history.
 
-    The run is stopped as its owner would stop it: by a stop request in its workspace, once the
-    loss falls between two validations by less than a twentieth of its first value.
+    The run ends on a stop request in its workspace. Anyone may leave one there; ``is_done`` is
+    asked before each step whether to.
     """
     workspace = Workspace(spark, scratch_folder(spark, "endless"))
-    endless = replace(_DENSE, optimizer=Optimizer("adagrad", 0.01), steps=None)
-    recipe = Recipe("biopsy_dnn", BIOPSY, schedule=endless)
+    recipe = Recipe("biopsy_dnn", BIOPSY, schedule=Schedule(steps=None))
 
-    def stop_when_stalled(trainer: Trainer) -> None:
-        losses = [metrics["loss"] for metrics in trainer.history.values()]
-        if len(losses) > 1 and losses[-2] - losses[-1] <= _STALLED_GAIN * losses[0]:
+    def stop_when_done(trainer: Trainer) -> None:
+        if is_done(trainer):
             workspace.request_stop()
 
     splits = _record_splits(spark, data_dir, "biopsy", "**.tfrecords")
-    train_and_export(recipe, *splits, RECORD_KEY, workspace, watch=stop_when_stalled)
+    train_and_export(recipe, *splits, RECORD_KEY, workspace, watch=stop_when_done)
     return workspace.metric_log.history().drop("run_name", "wall_time")
 
 
@@ -259,13 +285,17 @@ def _from_table(
 
 
 def _train(recipe: Recipe, splits: list[DataFrame], key: Sequence[str]) -> DataFrame:
-    train, validation = splits
-    spark = train.sparkSession
+    return _predictions(recipe, _scored(recipe, splits, key), key)
+
+
+def _scored(recipe: Recipe, splits: list[DataFrame], key: Sequence[str]) -> DataFrame:
+    (train, validation), spark = splits, splits[0].sparkSession
+    if comes_from_files := "status" in validation.columns:
+        # Decoded once, both to validate with and to be scored.
+        validation = cut_lineage(validation)
     workspace = Workspace(spark, scratch_folder(spark, recipe.name))
     model = train_and_export(recipe, train, validation, key, workspace, resume=True)
-    if "status" in validation.columns:
-        validation = validation.where(is_ok())
-    return _predictions(recipe, score(validation, model), key)
+    return score(validation.where(is_ok()) if comes_from_files else validation, model)
 
 
 def _walk_through(recipe: Recipe, layout: examples.Layout, lines: list[DataFrame]) -> DataFrame:

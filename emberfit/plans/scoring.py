@@ -3,26 +3,32 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberfit.functions.arrays import is_finite
 from emberfit.jobs import examples, infer, serve
-from emberfit.jobs.publish import export_latest_checkpoints
+from emberfit.jobs.publish import export_latest_checkpoints, release
 from emberfit.models.catalog import load_model
-from emberfit.models.model import CHECKPOINT, EXPORT
-from emberfit.models.network import FULLY_CONNECTED
+from emberfit.models.model import CHECKPOINT
+from emberfit.models.network import FULLY_CONNECTED, Network
 from emberfit.models.store import ModelStore
 from emberfit.operators.embedding import embed_sum
+from emberfit.operators.joins import look_up
 from emberfit.operators.scoring import probability_columns, score, select_two_class
 from emberfit.plans import tables
 from emberfit.plans.tables import BIOPSY, CENSUS, EXAMPLE_KEY, files_matching, read_table
-from emberfit.runtime import scratch_folder, spread, union_all
+from emberfit.runtime import cut_lineage, scratch_folder, spread, union_all
 from emberfit.sources.csv import CsvLayout
 from emberfit.sources.dicom import FULL_SLICE_SIDE, read_slices
 from emberfit.sources.libsvm import LibsvmLayout
-from emberfit.sources.quarantine import check_further, settle, write_checked
+from emberfit.sources.quarantine import OK, check_further, first_failure, settle, write_checked
+from emberfit.training.recipe import Recipe, Schedule
+from emberfit.training.trainer import fit
+
+_MAX_BROADCAST_NAMES = 100_000
 
 
 def infer_dense_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +83,7 @@ def score_routed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     anything that is not on offer is set aside with the reason.
     """
     logged, folder = _requests(spark, data_dir), scratch_folder(spark, "answers")
-    answers = serve.answer_dense(logged, _saves(spark, data_dir), folder).accepted
+    answers = serve.answer_dense(logged, _saves(spark, data_dir), folder, FULLY_CONNECTED).accepted
     top = F.array_max("probabilities").alias("top_probability")
     return answers.select("request_id", "pos", "served_version", "example_key", "prediction", top)
 
@@ -94,13 +100,32 @@ def score_sparse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_two_class(answers, "request_id", "pos", "served_version", "example_key")
 
 
+def serve_every_export_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share the biopsy, census and advert examples out among their datasets' models, and answer.
+
+    This is how traffic is split for a trial of several models: an example's id decides which one
+    it meets. One store serves them all, be they convolutional, recurrent or backed by a table of
+    weights. Requests that no model can take are marked ``rejected``.
+    """
+    folder, datasets = scratch_folder(spark, "service"), ("biopsy", "census", "advert")
+    exports = tables.stored_exports(spark, data_dir).where(F.col("dataset").isin(*datasets))
+    store = ModelStore(spark, f"{folder}/models")
+    store.add(exports)
+
+    key, requests = ["dataset", "example_id"], _shared_out(data_dir, datasets, exports)
+    answers = serve.answer_examples(requests, store, key, f"{folder}/answers").readable
+    status = F.when(F.col("status") == OK, OK).otherwise("rejected").alias("status")
+    version = F.when(F.col("status") == OK, F.col("served_version")).alias("served_version")
+    return select_two_class(answers, *key, "model_name", status, version)
+
+
 def embed_sparse_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed each advert example as the bias plus the value-weighted sum of its ids' weight rows.
 
     This is the first layer of the advert model, before its ReLU. The weights are joined as a table,
     since they may outgrow any machine. Returns one row per example and unit.
     """
-    bias = load_model(_saves(spark, data_dir), "advert_wide_deep").tensors["layer0/b"]
+    bias = load_model(_saves(spark, data_dir), tables.ADVERT_MODEL).tensors["layer0/b"]
     weights = read_table(spark, data_dir, "feature_weights").withColumnRenamed("layer0_row", "row")
     embedded = embed_sum(_scorable(spark, data_dir, "advert"), EXAMPLE_KEY, weights, bias)
     return embedded.select("example_id", F.posexplode("embedding").alias("unit_no", "activation"))
@@ -112,8 +137,7 @@ def score_large_sparse_model(spark: SparkSession, data_dir: str) -> DataFrame:
     One join fetches the rows of both halves, and the small upper layers are sent to the data. An id
     without a row adds nothing.
     """
-    model = load_model(_saves(spark, data_dir), "advert_wide_deep")
-    model = replace(model, feature_weights=read_table(spark, data_dir, "feature_weights"))
+    model = load_model(tables.stored_exports(spark, data_dir), tables.ADVERT_MODEL)
     rows = _scorable(spark, data_dir, "advert").drop("split", "label")
     return select_two_class(score(rows, model), "example_id")
 
@@ -195,7 +219,7 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fits = F.col("complete") & (F.col("dataset") == "biopsy") & F.col("kind").isin(*FULLY_CONNECTED)
     _, validation = tables.labelled_splits(spark, data_dir, "biopsy")
-    return infer.compare_saves(spread(validation), _saves(spark, data_dir).where(fits), EXAMPLE_KEY)
+    return infer.compare_saves(spread(validation), _saves(spark, data_dir).where(fits))
 
 
 def export_latest_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,10 +229,62 @@ def export_latest_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     written. Returns what happened to each model.
     """
     saves, store = _saves(spark, data_dir), ModelStore(spark, scratch_folder(spark, "models"))
-    store.add(saves.where(F.col("stage") == EXPORT))
+    store.add(tables.stored_exports(spark, data_dir))
     return export_latest_checkpoints(saves, store, version=1)
 
 
+def release_next_sparse_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the served advert model ten exact steps further, release it, and score with both.
+
+    This is the routine by which a model with a huge table of weights is kept fresh. The old and the
+    new probability of each validation example show what the release changes.
+    """
+    folder, name = scratch_folder(spark, "release"), tables.ADVERT_MODEL
+    store, checkpoints = (ModelStore(spark, f"{folder}/{part}") for part in ("models", "training"))
+    store.add(tables.stored_exports(spark, data_dir).where(F.col("model_name") == name))
+    served, (train, validation) = store.load(name), tables.labelled_splits(spark, data_dir, "advert")
+
+    schedule = Schedule(steps=10, batch_size=None, validate_every=None, checkpoint_seconds=60)
+    recipe = Recipe(name, tables.ADVERT, Network.like(served.kind, served.tensors), schedule)
+    initial = replace(served, version=0)
+    fit(recipe, train, key=EXAMPLE_KEY, store=checkpoints, resume=True, initial=initial)
+    version = release(checkpoints, store, name)
+
+    def p1_under(number: int, column: str) -> DataFrame:
+        scored = score(spread(validation), store.load(name, version=number))
+        return scored.select("example_id", "label", F.get("probabilities", 1).alias(column))
+
+    old, new = p1_under(served.version, "old_p1"), p1_under(version, "new_p1")
+    return old.join(new.drop("label"), "example_id").select(
+        "example_id", "label", F.lit(version).cast("long").alias("new_version"), "old_p1", "new_p1"
+    )
+
+
+def _shared_out(data_dir: str, datasets: tuple[str, ...], exports: DataFrame) -> DataFrame:
+    """Each example as a request to the model whose place by name is its id modulo their number."""
+    spark = exports.sparkSession
+    names = cut_lineage(exports.where("complete").select("dataset", "model_name").distinct())
+    counts = dict(names.groupBy("dataset").count().collect())
+    place = F.row_number().over(Window.partitionBy("dataset").orderBy("model_name")) - 1
+    seats = names.select(F.concat_ws("/", "dataset", place).alias("seat"), "model_name")
+
+    def requests(dataset: str) -> DataFrame:
+        seat = F.pmod("example_id", counts.get(dataset, 1))
+        asking = {
+            "dataset": F.lit(dataset),
+            "seat": F.concat_ws("/", F.lit(dataset), seat),
+            "model_version": F.lit(None).cast("bigint"),
+            "signature": F.lit(serve.DETAIL_SIGNATURE),
+            "output_filter": F.lit(None).cast("array<string>"),
+            "example_key": F.col("example_id"),
+            "status": first_failure(bad_features=tables.DATASETS[dataset].has_valid_features()),
+        }
+        return spread(tables.dataset_rows(spark, data_dir, dataset)).withColumns(asking)
+
+    mixed = reduce(lambda one, other: one.unionByName(other, True), map(requests, datasets))
+    return look_up(mixed.drop("split", "label"), seats, "seat", _MAX_BROADCAST_NAMES).drop("seat")
+
+
 def _saves(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_models")
 

@@ -5,18 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberfit import storage
+from emberfit.jobs.train import Workspace
 from emberfit.models.catalog import load_model
 from emberfit.models.model import CHECKPOINT
+from emberfit.models.network import Network
 from emberfit.operators.scoring import score, select_two_class
-from emberfit.plans.tables import BIOPSY, labelled_splits, read_table, stream_table
+from emberfit.plans.tables import BIOPSY, EXAMPLE_KEY, labelled_splits, read_table, stream_table
 from emberfit.runtime import scratch_folder, spread
+from emberfit.sources.events import stream_event_files
 from emberfit.streaming.learning import OnlineLearning
-from emberfit.streaming.monitoring import AucMonitor, LatestMetrics
+from emberfit.streaming.monitoring import AucMonitor, LatestMetrics, LearningCurves
 from emberfit.streaming.scoring import RequestScoring
 from emberfit.training.optimizers import Optimizer
 from emberfit.training.progress import examples_seen
 from emberfit.training.recipe import Recipe, Schedule
 
+# Biopsy grades run from 1 to 10.
+ONLINE_RECIPE = Recipe(
+    "biopsy_online",
+    BIOPSY,
+    schedule=Schedule(Optimizer("adagrad", 0.05), batch_size=32, epochs=4),
+    feature_range=(1, 10),
+)
+
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the JSON and text requests as they arrive, with the latest biopsy checkpoint.
@@ -53,16 +65,37 @@ def latest_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read()
 
 
+def follow_training_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the latest biopsy checkpoint thirty steps further while a stream follows its event logs.
+
+    This is a live view of a run. Each validation adds a log, which the stream takes up while the
+    next steps are under way. Returns the learning curves that it has gathered.
+    """
+    saved = load_model(read_table(spark, data_dir, "saved_models"), "biopsy_dnn", CHECKPOINT)
+    schedule = Schedule(steps=saved.version + 30, batch_size=None)
+    recipe = Recipe(saved.name, BIOPSY, Network.like(saved.kind, saved.tensors), schedule)
+    workspace = Workspace(spark, scratch_folder(spark, "followed"))
+    splits, logs = labelled_splits(spark, data_dir, "biopsy"), workspace.metric_log.event_folder
+
+    storage.make_folder(logs)
+    curves = LearningCurves(spark, f"{workspace.folder}/view")
+    following = curves.start(stream_event_files(spark, logs), interval="250 milliseconds")
+    try:
+        with workspace.trainer(recipe, *splits, EXAMPLE_KEY, resume=True, initial=saved) as trainer:
+            trainer.run(measure_last=False)
+        following.processAllAvailable()
+    finally:
+        following.stop()
+    return curves.table.read().select("step", "tag", "metric_value")
+
+
 def online_training_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a network on labelled rows as they are posted, and score the biopsy validation split.
 
     The model follows new data without retraining on the old. Each request is learned from once,
     across retries and restarts; ``examples_seen`` counts their rows.
     """
-    # The first micro-batch may be too small to take a scale from, so features go in as they are.
-    schedule = Schedule(Optimizer("adam", 0.003), min_updates=400)
-    recipe = Recipe("biopsy_online", BIOPSY, schedule=schedule, standardize=False)
-    job = OnlineLearning(spark, scratch_folder(spark, "online-learning"), recipe)
+    job = OnlineLearning(spark, scratch_folder(spark, "online-learning"), ONLINE_RECIPE)
     job.start(stream_table(spark, data_dir, "predict_requests")).awaitTermination()
 
     model, (_, validation) = job.model(), labelled_splits(spark, data_dir, "biopsy")

@@ -5,6 +5,7 @@
 - ``patient_labels``: the lines of the label file for the scans; a later line corrects an earlier.
 - ``photos``: decoded pictures of any size.
 - ``dense_examples``, ``sparse_examples``: examples that are loaded but not yet checked.
+- ``soft_examples``: flower examples with a target share per class instead of a label.
 - ``saved_models``: one row per export or checkpoint, half-written ones too.
 - ``feature_weights``: the per-id weight rows of the advert model, too many for its save.
 - ``predict_requests``: what was sent to the prediction service; a retry repeats its row.
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberfit.functions.text import matches_glob
+from emberfit.models.model import EXPORT, WEIGHTS_LOCATION
 from emberfit.runtime import spread
 from emberfit.sources.files import stream_reader
 from emberfit.sources.requests import REQUEST_SCHEMA
@@ -40,6 +42,9 @@ SCHEMAS = {
         "example_id bigint, dataset string, split string, feature_ids array<bigint>, "
         "feature_values array<float>, label bigint"
     ),
+    "soft_examples": (
+        "example_id bigint, split string, features array<float>, soft_label array<float>"
+    ),
     "saved_models": (
         "model_path string, model_name string, stage string, model_version bigint, "
         "complete boolean, dataset string, kind string, class_names array<string>, "
@@ -67,6 +72,9 @@ DENSE_DATASETS = {"biopsy": BIOPSY, "flower": FLOWER, "housing": HOUSING}
 SPARSE_DATASETS = {"census": CENSUS, "advert": ADVERT}
 DATASETS = DENSE_DATASETS | SPARSE_DATASETS
 
+# The model whose exports have ``feature_weights`` as their table.
+ADVERT_MODEL = "advert_wide_deep"
+
 SPLITS = ("train", "validation")
 EXAMPLE_KEY = ("example_id",)
 
@@ -76,6 +84,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stored_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports among the saves, with the location of the weight table where they have one."""
+    exports = read_table(spark, data_dir, "saved_models").where(F.col("stage") == EXPORT)
+    table = F.when(F.col("model_name") == ADVERT_MODEL, f"{data_dir}/feature_weights.parquet")
+    return exports.withColumn(WEIGHTS_LOCATION, table)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same as a stream. The path is written as a pattern, as streams refuse a plain file."""
     return stream_reader(spark, SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -82,6 +82,18 @@ def _example_table(datasets):
     return lambda rng: _with_ids(rng, rows(rng))
 
 
+def _soft_examples(rng):
+    def rows():
+        for split in SPLIT_SIZES:
+            for _, x in _examples(rng, "flower", split):
+                yield split, x, (np.exp(x[:3]) / np.exp(x[:3]).sum()).round(3).tolist()
+            for odd in (None, [], [0.5, 0.5], [3, 1, 1], [0, 0, 0], [1.5, -0.5, 0], [None, 1, 0]):
+                yield split, x, odd
+            yield from ((split, odd, [1, 0, 0]) for odd in (None, x[1:], [nan, *x[1:]]))
+
+    return _with_ids(rng, rows())
+
+
 def _line(dataset, label, x):
     if dataset in SPARSE:
         written = float(label) if dataset == "advert" else label
@@ -274,6 +286,7 @@ _TABLES = {
     "photos": _photos,
     "dense_examples": _example_table(DENSE),
     "sparse_examples": _example_table(SPARSE),
+    "soft_examples": _soft_examples,
     "saved_models": _saved_models,
     "feature_weights": _feature_weights,
     "predict_requests": _predict_requests,

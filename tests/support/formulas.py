@@ -78,6 +78,24 @@ def mean_loss(outputs, labels):
     return (np.logaddexp.reduce(outputs, axis=1) - outputs[np.arange(len(labels)), labels]).mean()
 
 
+def adagrad_steps(tensors, x, labels):
+    """A fully connected network's tensors after each exact step at rate 0.01."""
+    names = sorted(name[:-2] for name in tensors if name.startswith("layer") and "/w" in name)
+    squares = dict.fromkeys(tensors, 0.1)
+    while True:
+        inputs = [x]
+        for name in names:
+            inputs.append(np.maximum(layer(tensors, name, inputs[-1]), 0))
+        error = (softmax(logits(tensors, x)) - np.eye(2)[labels]) / len(labels)
+        slopes = {"wide/w": x.T @ error, "wide/b": error.sum(axis=0)}
+        for name, fed in zip(["out", *names[::-1]], inputs[::-1]):
+            slopes |= {f"{name}/w": fed.T @ error, f"{name}/b": error.sum(axis=0)}
+            error = error @ tensors[f"{name}/w"].T * (fed > 0) if fed is not x else None
+        squares = {name: squares[name] + slopes[name] ** 2 for name in tensors}
+        tensors = {n: tensors[n] - 0.01 * slopes[n] / np.sqrt(squares[n]) for n in tensors}
+        yield tensors
+
+
 def with_ones(x):
     """Features behind a column of ones, so that a weight matrix's first row is the bias."""
     return np.column_stack([np.ones(len(x)), x])

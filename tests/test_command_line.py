@@ -61,6 +61,36 @@ def test_a_rerun_replaces_each_converted_file(spark, tmp_path, run, write):
     assert_same_rows(rejected(spark, out).select("file_path", "line_no", "status"), bad)
 
 
+def test_files_without_an_example_are_converted_to_empty_ones(tmp_path, run, write):
+    for name, text in {"empty": "", "header": "x,y\n", "full": "x,y\n1,0\n"}.items():
+        write(f"in/{name}.csv", text)
+        write(f"out/{name}.csv.tfrecords", wire.framed(wire.example(), wire.example()))
+    run("csv-to-tfrecords @in @out --header")
+    counts = [len(stored(path)) for path in sorted(tmp_path.glob("out/*.tfrecords"))]
+    assert counts == [0, 1, 0]
+
+
+def test_a_split_is_converted_and_trained_on(spark, tmp_path, run, grades):
+    run("split-csv @text @split --label-position last")
+    for side in ("train", "test"):
+        run(f"csv-to-shards @split/{side} @{side}")
+    assert len(stored(*tmp_path.glob("train/*.tfrecords"))) == 270
+    run("dense @work --width 2 --label-type float --train @train --validation @test --steps 3 --rate 0.1")
+    assert Workspace(spark, tmp_path / "work").metric_log.history().first().validate_accuracy > 0.8
+    run("stream-metrics @work/events @latest")
+    latest = LatestMetrics(spark, tmp_path / "latest").table.read().select("run_name", "tag", "step")
+    assert_same_rows(latest, [("model", tag, 3) for tag in METRIC_TAGS])
+
+
+def test_exported_libsvm_is_converted(spark, tmp_path, run):
+    schema = "label bigint, feature_ids array<bigint>, feature_values array<float>"
+    spark.createDataFrame([(1, [7], [0.5]), (0, [], [])], schema).write.parquet(f"{tmp_path}/table")
+    run("export-libsvm @table @text")
+    run("libsvm-to-shards @text @records")
+    records = stored(*tmp_path.glob("records/*.tfrecords"))
+    assert sorted(record["ids"][1] for record in records) == [[], [7]]
+
+
 def test_a_large_file_is_converted_in_pieces_but_in_order(spark, tmp_path, run, write):
     write("in/a.libsvm", "".join(f"{no} {no}:1\n" for no in range(2000)))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

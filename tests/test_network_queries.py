@@ -6,9 +6,11 @@ from functools import partial
 import numpy as np
 import pytest
 
+from emberfit.jobs.train import Workspace
 from emberfit.plans import networks, streams
-from tests.support import scans, texts, wire
-from tests.support.tables import CLASSES, WIDTHS, Tables
+from tests.support import formulas, scans, texts, wire
+from tests.support.compare import assert_same_rows
+from tests.support.tables import CLASSES, WIDTHS, Tables, find_save, finite
 
 
 def table_labels(dataset, tables):
@@ -87,15 +89,87 @@ TRAINED = {
 }
 
 
+DEEP = {"layer1/w": (128, 32), "layer2/w": (32, 8), "out/w": (8, 2)}
+THREE_CLASSES = "dnn", DEEP | {"layer0/w": (4, 128), "out/w": (8, 3)}
+# The kind and some shapes of each export that is not a plain, two-class ``DEEP``.
+DESIGNS = {
+    networks.train_multiclass_classifier: THREE_CLASSES,
+    networks.train_regression_network: ("dnn", DEEP | {"out/w": (8, 1)}),
+    networks.train_cluster_classifier: ("dnn", {"layer0/w": (9, 10), "out/w": (20, 2)}),
+    networks.train_dense_wide_and_deep: ("wide_and_deep", DEEP | {"wide/w": (9, 2)}),
+    networks.train_dense_with_batch_norm: ("dnn", DEEP | {"layer0/mean": (128,), "out/mean": (2,)}),
+    networks.train_small_cnn: ("cnn", {"conv0/w": (3, 3, 1, 8), "out/w": (72, 2)}),
+    networks.train_lstm: ("lstm", {"fw/w": (131, 512), "out/w": (128, 2)}),
+    networks.train_bidirectional_lstm: ("bidirectional_lstm", {"bw/w": (67, 256)}),
+    networks.train_gru: ("gru", {"gates/w": (131, 256), "cand/w": (131, 128)}),
+    networks.train_sparse_with_batch_norm: ("dnn", DEEP | {"layer1/mean": (32,)}),
+    networks.train_sparse_wide_and_deep: ("wide_and_deep", DEEP | {"wide/b": (2,)}),
+    networks.csv_to_model_end_to_end: THREE_CLASSES,
+    networks.libsvm_to_model_end_to_end: ("lr", {"wide/b": (2,)}),
+}
+
+
+@pytest.fixture
+def assert_recorded(spark, tmp_path, monkeypatch):
+    """Check what a query has left in its workspace: the export, checkpoints and both logs."""
+    monkeypatch.setattr(networks, "scratch_folder", lambda *_: str(tmp_path))
+
+    def check(kind, shapes, by_the_clock=False):
+        workspace, [run] = Workspace(spark, tmp_path), (tmp_path / "events").iterdir()
+        export, saved = workspace.store.load(run.name), workspace.store.versions(run.name, "checkpoint")
+        assert export.kind == kind and {name: export.tensors[name].shape for name in shapes} == shapes
+        logged = sorted(row.step for row in workspace.metric_log.history().collect())
+        assert len(list(run.iterdir())) == len(logged) >= 2
+        assert saved[-1] == logged[-1] if by_the_clock else saved == logged
+
+    return check
+
+
 @pytest.mark.parametrize("query", TRAINED)
-def test_network_beats_a_constant_answer(spark, sample, query):
+def test_network_beats_a_constant_answer(spark, sample, query, assert_recorded):
     labels, allowed = TRAINED[query]
     assert_learned(query(spark, sample.folder), labels(sample), allowed)
+    assert_recorded(*DESIGNS.get(query, ("dnn", DEEP)), query is networks.train_cluster_classifier)
 
 
-def test_scan_network_finds_nodules(spark, data_root):
+def test_scan_network_finds_nodules(spark, data_root, assert_recorded):
     tables = Tables(data_root / "sf0.1")
     assert_learned(networks.train_scan_cnn(spark, tables.folder), scan_labels(tables), 0.6)
+    assert_recorded("pooled_cnn", {"conv2/w": (3, 3, 8, 8), "out/w": (8, 2)})
+
+
+def test_soft_labels_are_learned_nearly_as_well_as_they_can_be(spark, tables, assert_recorded):
+    splits = {"train": {}, "validation": {}}
+    for row in tables.rows("soft_examples"):
+        x, shares = row["features"] or [], row["soft_label"] or []
+        is_whole = (len(x), len(shares)) == (4, 3) and finite(x + shares)
+        if is_whole and min(shares) >= 0 and abs(sum(shares) - 1) <= 0.01:
+            splits[row["split"]][row["example_id"]] = shares
+    rows = networks.train_on_soft_labels(spark, tables.folder).toPandas()
+    assert sorted(rows["example_id"]) == sorted(splits["validation"])
+    shares = np.array([splits["validation"][id_] for id_ in rows["example_id"]])
+
+    def losses(answers):
+        return -(shares * np.log(np.where(shares > 0, answers, 1))).sum(axis=1)
+
+    assert rows["loss"].to_numpy() == pytest.approx(losses(rows[["p0", "p1", "p2"]]))
+    best, constant = losses(shares), losses(np.mean(list(splits["train"].values()), axis=0))
+    assert rows["loss"].mean() <= 0.8 * best.mean() + 0.2 * constant.mean()
+    assert_recorded(*THREE_CLASSES)
+
+
+def test_a_stream_gathers_the_curves_of_a_continued_run(spark, sample):
+    save, expected = find_save(sample.saves(), "biopsy_dnn", "checkpoint"), []
+    train, validation = (sample.arrays("biopsy", split)[1:] for split in ("train", "validation"))
+    steps = range(save["model_version"] + 1, save["model_version"] + 31)
+    for step, tensors in zip(steps, formulas.adagrad_steps(save["tensors"], *train)):
+        for split, (x, labels) in {"train": train, "validate": validation}.items():
+            if step % 10 == 0:
+                outputs = formulas.logits(tensors, x)
+                expected += [(step, "loss", formulas.mean_loss(outputs, labels))] * (split == "train")
+                expected.append((step, f"{split}_accuracy", np.mean(outputs.argmax(1) == labels)))
+                expected.append((step, f"{split}_auc", formulas.bucketed_auc(outputs, labels)))
+    assert_same_rows(streams.follow_training_stream(spark, sample.folder), expected, 1e-6)
 
 
 def test_online_learning_sees_each_good_request_once(spark, tables):

@@ -123,6 +123,66 @@ def test_monitored_auc_pools_all_of_a_runs_outputs(spark, tables):
     assert_same_rows(streams.monitor_auc_stream(spark, tables.folder), expected)
 
 
+def with_weight_table(tables, tensors, rows):
+    """The advert model's tensors over just the ids of some rows, and those rows as a matrix."""
+    ids = {id_: place for place, id_ in enumerate({id_ for row in rows for id_, _ in row["entries"]})}
+    matrices = {"wide/w": np.zeros((len(ids), 2)), "layer0/w": np.zeros((len(ids), 8))}
+    for row in tables.rows("feature_weights"):
+        if (place := ids.get(row["feature_no"])) is not None:
+            matrices["wide/w"][place], matrices["layer0/w"][place] = row["wide_row"], row["layer0_row"]
+    entries = ([(ids[id_], value) for id_, value in row["entries"]] for row in rows)
+    return tensors | matrices, np.array([formulas.vector(own, len(ids)) for own in entries])
+
+
+def outputs_of(tables, save, rows):
+    tensors, kind = save["tensors"], save["kind"]
+    if save["dataset"] == "advert":
+        return logits(*with_weight_table(tables, tensors, rows))
+    if save["dataset"] == "census":
+        return logits(tensors, [formulas.vector(row["entries"]) for row in rows])
+    x = np.array([row["features"] for row in rows])
+    if kind in CONNECTED:
+        return logits(tensors, x)
+    if kind == "cnn":
+        last = [formulas.convolved(tensors, "conv0", row.reshape(3, 3, 1)).ravel() for row in x]
+    elif kind == "gru":
+        last = formulas.gru(tensors, np.hsplit(x, 3))
+    else:
+        steps = {"fw": np.hsplit(x, 3), "bw": [x[:, 6:]]}
+        last = np.hstack([formulas.lstm(tensors, n, steps[n]) for n in steps if f"{n}/w" in tensors])
+    return formulas.layer(tensors, "out", np.array(last))
+
+
+def test_every_kind_of_export_answers_its_share(spark, tables):
+    saves, expected = tables.saves(), []
+    examples = tables.rows("dense_examples") + tables.rows("sparse_examples")
+    for dataset in ("biopsy", "census", "advert"):
+        exports = [save for save in saves if (save["dataset"], save["stage"]) == (dataset, "export")]
+        names = sorted({save["model_name"] for save in exports})
+        valid = (tables.dense if dataset == "biopsy" else tables.sparse)(dataset)
+        ids = [row["example_id"] for row in examples if row["dataset"] == dataset]
+        for place, name in enumerate(names):
+            rows = [row for row in valid if row["example_id"] % len(names) == place]
+            save, answers = find_save(saves, name), {}
+            for row, outputs in zip(rows, outputs_of(tables, save, rows)):
+                answers[row["example_id"]] = "ok", save["model_version"], *answer(outputs)
+            refusal, own = ("rejected", None, None, None), (n for n in ids if n % len(names) == place)
+            expected += [(dataset, id_, name, *answers.get(id_, refusal)) for id_ in own]
+    assert_same_rows(scoring.serve_every_export_kind(spark, tables.folder), expected)
+
+
+def test_a_release_is_the_served_version_trained_further(spark, sample):
+    train, validation = (sample.labelled("advert", split) for split in ("train", "validation"))
+    old, x = with_weight_table(sample, weights(sample, "advert_wide_deep"), train + validation)
+    steps = formulas.adagrad_steps(old, x[: len(train)], [row["label"] for row in train])
+    new = [next(steps) for _ in range(10)][-1]
+    exports = [row for row in sample.rows("saved_models") if row["stage"] == "export"]
+    version = 1 + max(row["model_version"] for row in exports if row["dataset"] == "advert")
+    scores = (softmax(logits(tensors, x[len(train) :]))[:, 1] for tensors in (old, new))
+    expected = [(row["example_id"], row["label"], version, *p1) for row, *p1 in zip(validation, *scores)]
+    assert_same_rows(scoring.release_next_sparse_version(spark, sample.folder), expected)
+
+
 def test_regression_network(spark, tables):
     tensors, expected = weights(tables, "housing_dnn"), []
     for row in tables.dense("housing"):

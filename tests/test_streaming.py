@@ -6,14 +6,18 @@ import pytest
 from emberfit.models.model import Model
 from emberfit.models.network import Network
 from emberfit.operators.roc import bucketed_auc
+from emberfit.operators.scoring import score
+from emberfit.plans.streams import ONLINE_RECIPE
+from emberfit.plans.tables import labelled_splits
 from emberfit.specs import DenseSpec
 from emberfit.streaming.keyed_table import SNAPSHOT_EVERY, KeyedTable
 from emberfit.streaming.learning import OnlineLearning
-from emberfit.streaming.monitoring import OUTPUT_SCHEMA, AucMonitor, LatestMetrics
+from emberfit.streaming.monitoring import OUTPUT_SCHEMA, AucMonitor, LatestMetrics, LearningCurves
 from emberfit.streaming.scoring import RequestScoring
 from emberfit.training.progress import examples_seen
 from emberfit.training.recipe import Recipe
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.tables import Tables
 from tests.support.wire import event, framed
 
 REQUESTS = "request_id bigint, route string, body string"
@@ -77,6 +81,38 @@ def test_online_learning_counts_each_row_once(spark, tmp_path, follow):
     assert_same_rows(job.rejected.read(), [(2, "bad_label", "1,2,7")])
 
 
+@pytest.mark.parametrize("sizes", [[600], [30] * 20, [594] + [1] * 6])
+def test_online_learning_holds_however_the_stream_is_cut(spark, tmp_path, data_root, sizes):
+    tables, job = Tables(data_root / "sf0.01"), OnlineLearning(spark, tmp_path, ONLINE_RECIPE)
+    rows = iter(tables.labelled("biopsy", "train"))
+    schema = "request_id long, pos int, features array<float>, label int, status string, body string"
+    for batch_id, size in enumerate(sizes):
+        arrived = [next(rows) for _ in range(size)]
+        checked = [(r["example_id"], 0, r["features"], int(r["label"]), "ok", None) for r in arrived]
+        job.learn(spark.createDataFrame(checked, schema).coalesce(1), batch_id)
+
+    _, validation = labelled_splits(spark, tables.folder, "biopsy")
+    for done in np.flatnonzero(np.cumsum(sizes) >= 500) + 1:
+        scored = score(validation, job.store.load(ONLINE_RECIPE.name, "checkpoint", done))
+        labels, predictions = np.array(rows_of(scored.select("label", "prediction"))).T
+        assert (labels != predictions).sum() <= 0.25 * min(np.bincount(labels))
+
+
+def test_a_stream_without_a_good_request_leaves_the_untrained_model(spark, tmp_path, follow):
+    job = OnlineLearning(spark, tmp_path, ONLINE_RECIPE)
+    follow(job.start, REQUESTS, [(1, "online_train", "1,2")])
+    example = spark.createDataFrame([([1.0] * 9,)], "features array<float>")
+    assert examples_seen(job.model()) == 0 and score(example, job.model()).first().prediction in (0, 1)
+
+
+def test_a_step_that_is_logged_again_keeps_its_later_value(spark, tmp_path, follow):
+    job = LearningCurves(spark, tmp_path)
+    again = [("r/b", "r", framed(event(5.0, 20, loss=0.25)))]
+    first = [("r/a", "r", framed(event(1.0, 10, loss=1.0), event(2.0, 20, loss=0.5)))]
+    follow(job.start, "file_path string, run_name string, file_bytes binary", again, first)
+    assert_same_rows(job.table.read(), [("r", 10, "loss", 1, 1), ("r", 20, "loss", 5, 0.25)])
+
+
 def test_keyed_table_ignores_replays_and_unfinished_attempts(spark, tmp_path):
     schema = "key int, value string"
     table = KeyedTable(spark, tmp_path, schema, ["key"])
