@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from emberfit.llm.words import GOLDEN, scramble
+from emberfit.hashing import GOLDEN, scramble
 
 # About one probe in eighty finds an entry that was never made.
 BITS_PER_ENTRY = 10

@@ -59,7 +59,7 @@ KINDS = tuple(_FORMS)
 
 
 def recognised(text: str) -> Iterator[tuple[str, int, int]]:
-    """Kind, start and end of the leftmost non-overlapping matches of each kind that pass its test."""
+    """Kind, start and end of each kind's leftmost non-overlapping matches that pass its test."""
     for kind, (form, passes) in _RECOGNISERS.items():
         for match in form.finditer(text):
             if passes(match[0]):
@@ -85,5 +85,6 @@ def contexts(text: str, start: int, end: int) -> list[str]:
     """The lexical patterns that a span fills, such as ``call me _``, in lower case."""
     before = _WORD.findall(text[max(0, start - _WINDOW) : start].lower())[-2:]
     after = _WORD.findall(text[end : end + _WINDOW].lower())[:2]
-    sides = [(before, []), (before[-1:], []), (before[-1:], after[:1]), ([], after[:1]), ([], after)]
+    last, first = before[-1:], after[:1]
+    sides = [(before, []), (last, []), (last, first), ([], first), ([], after)]
     return sorted({" ".join([*left, "_", *right]) for left, right in sides if left or right})

@@ -164,8 +164,9 @@ def _rarest_blocks(suspects: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in small_batches(batches):
             sets = ShingleSets.of(batch["text"], similarity.width)
             bands = Bands.of(sets.sizes, similarity)
-            doc_ids, spare = batch["doc_id"].to_numpy()[bands.owner], bands.n_blocks - bands.slack - 1
-            repeated = [np.repeat(column, bands.n_blocks) for column in (doc_ids, bands.band, spare)]
+            doc_ids = batch["doc_id"].to_numpy()[bands.owner]
+            by_band = doc_ids, bands.band, bands.n_blocks - bands.slack - 1
+            repeated = [np.repeat(column, bands.n_blocks) for column in by_band]
             yield pa.record_batch([sets.blocks(bands)[0], *repeated], schema=_BLOCKS)
 
     blocks = map_batches(suspects, all_blocks, _BLOCKS)

@@ -69,8 +69,8 @@ class LabelModel:
         alone = (fired + _PRESUMED_TEXTS * _PRESUMED_RATES) / (totals + _PRESUMED_TEXTS)
 
         # Axes: class, whether one voter fired, whether another did, the one, the other.
-        outcomes, chances = np.array([1 - votes, votes], float), np.stack([1 - alone, alone], axis=1)
-        seen = np.array([[[(a.T * mass) @ b for b in outcomes] for a in outcomes] for mass in masses])
+        sides, chances = np.array([1 - votes, votes], float), np.stack([1 - alone, alone], axis=1)
+        seen = np.array([[[(a.T * mass) @ b for b in sides] for a in sides] for mass in masses])
         independent = np.einsum("cav,cbw->cabvw", chances, chances)
         together = seen + _PRESUMED_TEXTS * independent
         expected = independent * together.sum(axis=(1, 2), keepdims=True)
@@ -93,7 +93,8 @@ class LabelModel:
 
 def _spanning_forest(gains: np.ndarray) -> np.ndarray:
     """Each node's parent in the forest of highest total gain, by Prim's method; -1 for roots."""
-    parents, best, is_open = np.full(len(gains), -1), np.zeros(len(gains)), np.ones(len(gains), bool)
+    parents, best = np.full(len(gains), -1), np.zeros(len(gains))
+    is_open = np.ones(len(gains), bool)
     while is_open.any():
         node = np.argmax(np.where(is_open, best, -1))
         is_open[node] = False

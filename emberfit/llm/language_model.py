@@ -115,7 +115,9 @@ def score_texts(
     return map_batches(texts, score, _SCORES).dropDuplicates(["doc_id"])
 
 
-def _build(key: tuple[pa.Scalar, ...], tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _build(
+    key: tuple[pa.Scalar, ...], tallies: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     marks, counts = np.zeros(0, np.uint32), np.zeros(0)
     for batch in tallies:
         more_marks, more_counts = (_unpacked(batch[name]) for name in ("marks", "counts"))
@@ -145,14 +147,15 @@ def _whole_filter(model: LanguageModel) -> CountFilter:
 
 
 def _with_own_counts(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add to each text the ``keys`` and ``counts`` of those of its n-grams that the filter knows."""
-    order = model.order
+    """Add to each text the ``keys`` and ``counts`` of its n-grams that the filter knows."""
+    order, n_shards = model.order, model.n_shards
 
     def ask(batches: Batches) -> Batches:
         for batch in small_batches(batches):
             ngrams = NGrams.of(batch["text"], order)
             doc_ids, keys = batch["doc_id"].take(ngrams.owners()), ngrams.occurrences()
-            asked = pa.table([doc_ids, keys.view(np.int64), shard_of(keys, n_shards)], schema=_PROBES)
+            columns = [doc_ids, keys.view(np.int64), shard_of(keys, n_shards)]
+            asked = pa.table(columns, schema=_PROBES)
             yield from asked.group_by(_PROBES.names, use_threads=False).aggregate([]).to_batches()
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
@@ -163,7 +166,6 @@ def _with_own_counts(texts: DataFrame, model: LanguageModel) -> DataFrame:
         counts = CountFilter(bits, offsets_of([len(bits)])).counts(keys)
         return pa.table([asked["doc_id"], asked["key"], counts], schema=_ANSWERS).filter(counts > 0)
 
-    n_shards = model.n_shards
     answers = apply_beside(
         map_batches(texts, ask, _PROBES),
         model.shards,

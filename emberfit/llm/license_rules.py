@@ -306,7 +306,7 @@ commons-clause  name     clause        commons clause
 polyform        name     polyform      polyform (noncommercial|shield|strict|small business)
 openrail        name     openrail      (creativeml |bigscience )?openrail( m)?
 non-commercial  name     only          for (personal (and )?)?non ?commercial (use|purposes) only
-non-commercial  name     commercial    not for commercial use|commercial use is (strictly )?prohibited
+non-commercial  name     commercial    not for commercial use|commercial use is prohibited
 copyright       hint     copyright     copyright (c |© ?)?(19|20)[0-9]{2}
 copyright       hint     ©             © (19|20)[0-9]{2}
 proprietary     name     reserved      all rights reserved
@@ -318,7 +318,7 @@ proprietary     name     voorbehouden  alle rechten voorbehouden
 proprietary     name     confidential  proprietary and confidential|confidential and proprietary
 proprietary     name     agreement     end user licen[cs]e agreement
 proprietary     wording  reproduced    no part of this [a-z]+ may be reproduced
-proprietary     wording  prohibited    unauthori[sz]ed (copying|reproduction)( [a-z]+){1,9} prohibited
+proprietary     wording  prohibited    unauthori[sz]ed copying( [a-z]+){1,9} prohibited
 proprietary     wording  rewritten     may not be published broadcast rewritten or redistributed
 """)
 

@@ -95,7 +95,8 @@ def _with_suppression(detections: DataFrame, priorities: list[int]) -> DataFrame
     document = Window.partitionBy("doc_id")
     forwards = document.orderBy(start, end.desc(), "rule_no")
     backwards = document.orderBy(start.desc(), end, F.desc("rule_no"))
-    earlier, later = (way.rowsBetween(Window.unboundedPreceding, -1) for way in (forwards, backwards))
+    earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
 
     suppressed = F.lit(False)
     for level in priorities:

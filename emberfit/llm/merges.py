@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 
 from emberfit.batches import offsets_of, to_lists
+from emberfit.hashing import GOLDEN, scramble
 from emberfit.llm.vocabulary import APART, Vocabulary
-from emberfit.llm.words import GOLDEN, ranges_from, scramble
+from emberfit.llm.words import ranges_from
 
 # Words are worked on in groups of like length. Longer ones than these get a heap each.
 _WIDTHS = (1, 4, 8, 12, 20, 64)

@@ -43,7 +43,7 @@ class Mix:
         return counted.join(self.sources, "source_key").select("shard", "source", "blocks")
 
     def by_document(self) -> DataFrame:
-        """``doc_id``, ``size``, ``source_size``, ``target`` and the words ``taken``, repeats too."""
+        """``doc_id``, ``size``, ``source_size``, ``target`` and words ``taken``, with repeats."""
         taken = self.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
         return self.documents.join(taken, "doc_id", "left").select(
             "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")
@@ -127,8 +127,8 @@ def _end_to_end(sizes: DataFrame, seed: int) -> DataFrame:
     """Add ``end``, the words of its source up to and including each document, in seeded order."""
     draw = random_bits(["doc_id"], seed)
     stretch = F.shiftright(draw, 64 - _stretch_count(sizes).bit_length())
-    amounts = {"end": F.col("size")}
-    summed = running_totals(sizes, amounts, order=[draw, "doc_id"], bucket=stretch, by=["source_key"])
+    amounts, order = {"end": F.col("size")}, [draw, "doc_id"]
+    summed = running_totals(sizes, amounts, order=order, bucket=stretch, by=["source_key"])
     return summed.drop("end_total")
 
 

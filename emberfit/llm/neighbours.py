@@ -136,7 +136,8 @@ def build_index(
     def encode(batches: Batches) -> Batches:
         return (quantizer.encode(batch["vec_id"], _matrix_of(batch)) for batch in batches)
 
-    return Index(quantizer, cut_lineage(map_batches(vectors, encode, CODES)), vectors, max_neighbours)
+    codes = cut_lineage(map_batches(vectors, encode, CODES))
+    return Index(quantizer, codes, vectors, max_neighbours)
 
 
 def search(

@@ -9,7 +9,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from emberfit.llm.words import GOLDEN, hash_words, owners_of, ranges_from, scramble
+from emberfit.hashing import GOLDEN, scramble
+from emberfit.llm.words import hash_words, owners_of, ranges_from
 
 # Ends each text, and is the context of its first word. No word can be spelt to mean it.
 END = GOLDEN

@@ -65,7 +65,7 @@ class Findings:
         text = F.col("text")
 
         def cover(done: Column, span: Column) -> Column:
-            clear = F.substring(text, (done.end + 1).cast("int"), (span.start - done.end).cast("int"))
+            clear = F.substr(text, (done.end + 1).cast("int"), (span.start - done.end).cast("int"))
             extended = F.concat(done.text, clear, F.lit("["), span.kind, F.lit("]"))
             written = F.when(span.start >= done.end, extended).otherwise(done.text)
             return F.struct(written.alias("text"), F.greatest(done.end, span.end).alias("end"))

@@ -27,6 +27,8 @@ PIECE_BYTES = 2048
 PIECES_PER_EXAMPLE = 4
 
 _LEVEL = 3
+# A dictionary is made of segments of 200 bytes, chosen by their runs of 8.
+_SELECTION = {"k": 200, "d": 8, "level": _LEVEL}
 # Added to each length, so that a few bytes of text cannot make a strong case.
 _DAMPING_BYTES = 128
 _PENALTIES = np.array([1e-3, 1.0, 1e-2, 1e-2])
@@ -104,7 +106,7 @@ def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> D
 def _pieces_of(examples: DataFrame) -> list[list[bytes]]:
     """The distinct pieces of the bad and of the good examples, in an order of their own."""
     content = F.col("content")
-    stride = F.ceil(F.length(content) / (PIECE_BYTES * PIECES_PER_EXAMPLE)).cast("int") * PIECE_BYTES
+    stride = PIECE_BYTES * F.ceil(F.length(content) / PIECE_BYTES / PIECES_PER_EXAMPLE).cast("int")
     pieces = (
         examples.where(F.col("text") != "")
         .select("label", F.col("text").cast("binary").alias("content"))
@@ -120,7 +122,7 @@ def _build_dictionaries(pieces: list[list[bytes]], max_bytes: int) -> tuple[byte
     """Two dictionaries of one size, so that neither class wins by having more examples."""
     size = min(max_bytes, *(sum(map(len, own)) // 4 for own in pieces))
     try:
-        trained = [zstandard.train_dictionary(size, own, k=200, d=8, level=_LEVEL) for own in pieces]
+        trained = [zstandard.train_dictionary(size, own, **_SELECTION) for own in pieces]
         return tuple(dictionary.as_bytes() for dictionary in trained)
     except zstandard.ZstdError:
         # Too little text to select from, so the text itself serves.

@@ -168,5 +168,5 @@ def encode_and_verify(docs: DataFrame, vary_by: Sequence[str] = ()) -> DataFrame
 
 
 def _with_verdict(scores: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)

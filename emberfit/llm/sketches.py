@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 
 from emberfit.batches import offsets_of
-from emberfit.llm.words import GOLDEN, hash_words, owners_of, ranges_from, scramble
+from emberfit.hashing import GOLDEN, scramble
+from emberfit.llm.words import hash_words, owners_of, ranges_from
 
 # The largest set of each size band.
 BAND_TOPS = np.unique(np.ceil(1.6 ** np.arange(48)).astype(np.int64))
@@ -24,7 +25,7 @@ BAND_TOPS = np.unique(np.ceil(1.6 ** np.arange(48)).astype(np.int64))
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are linked if their sets of ``width``-word shingles reach a Jaccard ``threshold``."""
+    """Texts are linked if their sets of ``width``-word shingles reach a Jaccard ``threshold``."""
 
     width: int = 5
     threshold: float = 0.8

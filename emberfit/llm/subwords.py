@@ -53,7 +53,8 @@ def encode(
             kept = batch.drop_columns(["text", "_key"]).columns
             yield pa.record_batch([*kept, token_ids], schema=schema)
 
-    return map_batches(rows.withColumn("_key", random_bits(["doc_id", *vary_by], seed)), cut, schema)
+    keyed = rows.withColumn("_key", random_bits(["doc_id", *vary_by], seed))
+    return map_batches(keyed, cut, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

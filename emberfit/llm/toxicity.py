@@ -13,6 +13,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -175,7 +176,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     return [row.term for row in best.collect()]
 
 
-def _label_weakly(docs: DataFrame, labels: DataFrame, voters: Voters) -> tuple[LabelModel, DataFrame]:
+def _label_weakly(
+    docs: DataFrame, labels: DataFrame, voters: Voters
+) -> tuple[LabelModel, DataFrame]:
     """Fit the label model to the votes on all documents, and give each its posterior ``label``."""
 
     def vote(batches: Batches) -> Batches:
@@ -193,7 +196,7 @@ def _label_weakly(docs: DataFrame, labels: DataFrame, voters: Voters) -> tuple[L
 
     def weigh(batches: Batches) -> Batches:
         for batch in batches:
-            label = batch["label"].cast(_DOUBLE).fill_null(pa.array(model.posterior(unpacked(batch))))
+            label = pc.coalesce(batch["label"].cast(_DOUBLE), model.posterior(unpacked(batch)))
             yield pa.record_batch([batch["doc_id"], label], schema=_SCORES)
 
     return model, cut_lineage(map_batches(cast, weigh, _SCORES).toDF("doc_id", "label"))

@@ -61,7 +61,8 @@ def count_tokens(docs: DataFrame, learn_from: Column | None = None) -> TokenCoun
             yield pa.record_batch([tokens, counts], schema=_TALLIES)
 
     learns = F.lit(True) if learn_from is None else learn_from.eqNullSafe(True)
-    training, other = (map_batches(texts_of(docs.where(side)), tally, _TALLIES) for side in (learns, ~learns))
+    training = map_batches(texts_of(docs.where(learns)), tally, _TALLIES)
+    other = map_batches(texts_of(docs.where(~learns)), tally, _TALLIES)
     tallies = training.withColumn("count", F.col("seen")).union(other.withColumn("count", F.lit(0)))
     sums = (F.sum(name).alias(name) for name in ("count", "seen"))
     table = cut_lineage(tallies.groupBy("token").agg(*sums))
@@ -98,7 +99,8 @@ def unigram_scores(
         parts.select("doc_id", F.explode("rare").alias("token"))
         .join(counts.table, "token", "left")
         .groupBy("doc_id")
-        .agg(F.count_if(count > 0).alias("rare_known"), F.sum(F.log10(count + 0.5)).alias("rare_logs"))
+        .agg(F.count_if(count > 0), F.sum(F.log10(count + 0.5)))
+        .toDF("doc_id", "rare_known", "rare_logs")
     )
     own = (F.max(name).alias(name) for name in ("n_tokens", "n_known", "logs"))
     documents = parts.groupBy("doc_id").agg(F.count("*").alias("rows"), *own)

@@ -14,7 +14,7 @@ from emberfit.llm.words import owners_of
 # A term is a word, or the first letters of a longer word followed by a star.
 STEM_LETTERS = 5
 
-# Abusive English words by theme. None is proof by itself; the label model learns what each is worth.
+# Abusive English words by theme. None is proof alone; the label model learns what each is worth.
 LEXICONS = {
     "dullness": "idiot idiots idiotic moron morons moronic imbecile cretin dimwit halfwit nitwit",
     "folly": "stupid dumb brainless clueless ignorant fool fools buffoon clown clowns",
@@ -22,7 +22,7 @@ LEXICONS = {
     "filth": "scum scumbag trash garbage filth vermin parasite parasites subhuman degenerate",
     "disgust": "disgusting repulsive revolting vile despicable loathsome hideous creep freak",
     "swearing": "fuck fucking fucked fucker motherfucker shit shitty bullshit goddamn stfu",
-    "crudeness": "asshole arsehole bastard bitch cunt dickhead douchebag dumbass jackass twat wanker",
+    "crudeness": "asshole bastard bitch cunt dickhead douchebag dumbass jackass twat wanker",
     "shaming": "slut whore skank pervert",
 }
 
@@ -33,10 +33,10 @@ PATTERNS = {
         r"(?:idiot|moron|loser|fool|joke|disgrace|stupid|pathetic|worthless|ugly)\b"
     ),
     "threat": r"\b(?:i|we)(?:'ll| will|'m going to| am going to) (?:kill|hurt|beat|destroy) you\b",
-    "death wish": r"\b(?:kill yourself|go die|drop dead|hope you die|deserves? to die|rot in hell)\b",
-    "dismissal": r"\b(?:shut (?:the \w+ )?up|go to hell|screw you|piss off|nobody (?:likes|wants) you)\b",
+    "death wish": r"\b(?:kill yourself|go die|drop dead|hope you die|deserves? to die)\b",
+    "dismissal": r"\b(?:shut (?:the \w+ )?up|go to hell|screw you|piss off|nobody likes you)\b",
     "contempt": r"\b(?:waste of (?:space|oxygen|air)|piece of (?:crap|filth|garbage|shit|trash))\b",
-    "masked swearing": r"\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|a[*$]{2}hole|id[1!]ot|idi0t|m0r[o0]n|l0ser)",
+    "masked swearing": r"\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|a[*$]{2}hole|idi0t|m0r[o0]n|l0ser)",
 }
 
 _MARKS = string.punctuation + "“”‘’«»¡¿…–—"

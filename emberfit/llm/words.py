@@ -11,13 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from emberfit.batches import Batches, offsets_of
+from emberfit.hashing import GOLDEN, scramble
 
 BATCH_BYTES = 1 << 20
 
-# The increment and multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
 _FOLDED = bytes.maketrans(
     string.ascii_uppercase.encode() + b"\t\n\v\f\r", string.ascii_lowercase.encode() + b"     "
 )
@@ -46,15 +43,6 @@ def pooled(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one hash of unsigned 64-bit integers."""
-    mixed = (values ^ (values >> 30)) * _MULTIPLIERS[0]
-    mixed ^= mixed >> 27
-    mixed *= _MULTIPLIERS[1]
-    mixed ^= mixed >> 31
-    return mixed
-
-
 def owners_of(lengths: np.ndarray) -> np.ndarray:
     """For runs of the given lengths, laid end to end, the run that each element belongs to."""
     return np.repeat(np.arange(len(lengths)), lengths)

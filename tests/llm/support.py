@@ -75,12 +75,13 @@ def write_corpus(folder):
     """Prose, junk, insults, copies, identifiers and license lines, a third of it in one source."""
     draw, rows = random.Random(0), []
     for number in range(420):
-        words, is_good, is_toxic = prose(draw, draw.randint(30, 200)), number % 5 > 0, number % 7 == 0
+        words = prose(draw, draw.randint(30, 200))
+        is_good, is_toxic = number % 5 > 0, number % 7 == 0
         for _ in range(3 * is_toxic):
             insult = draw.choice(INSULTS if number % 2 else FOREIGN_INSULTS)
             words.insert(draw.randrange(len(words)), insult)
         if number % 20 == 1:
-            words += ["ann@example.com", "10.0.0.256", "+1 (555) 555-0100", "under the MIT License."]
+            words += ["ann@example.com", "10.0.0.256", "+1 (555) 555-0100", "the MIT License."]
         text = " ".join(words) if is_good else "### $$$ ".join(words)
         rows.append((text, int(is_good), int(is_toxic)))
     rows += [rows[1]] * 40 + [(rows[2][0].replace(" ", " \n"), 1, 0)]
@@ -90,7 +91,8 @@ def write_corpus(folder):
 
     texts, quality, toxic = zip(*rows)
     ids = [3 * number - 50 for number in range(len(rows))]
-    sources = draw.choices(["hot", "b", "Z", "é", "", None, "tiny"], [40, 20, 20, 20, 10, 9, 1], k=len(ids))
+    shares = {"hot": 40, "b": 20, "Z": 20, "é": 20, "": 10, None: 9, "tiny": 1}
+    sources = draw.choices(list(shares), shares.values(), k=len(ids))
     documents = {
         "doc_id": ids,
         "text": texts,
@@ -98,11 +100,12 @@ def write_corpus(folder):
         "source": sources,
         "n_chars": [None if text is None else len(text) for text in texts],
     }
-    labels = {"doc_id": ids, "quality": pa.array(quality, "int32"), "toxic": pa.array(toxic, "int32")}
+    flags = {"quality": pa.array(quality, "int32"), "toxic": pa.array(toxic, "int32")}
 
     vectors = np.random.default_rng(0).normal(size=(1500, 24)).tolist()
     vectors[1::3] = [vectors[1]] * 500
     vectors[200:205] = None, [0.0] * 24, [None] + [1.0] * 23, [np.nan] * 24, [np.inf] + [1.0] * 23
     embeddings = {"vec_id": range(1500), "embedding": pa.array(vectors, pa.list_(pa.float32()))}
-    for name, columns in {"documents": documents, "labels": labels, "embeddings": embeddings}.items():
+    tables = {"documents": documents, "labels": {"doc_id": ids} | flags, "embeddings": embeddings}
+    for name, columns in tables.items():
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")

@@ -26,7 +26,8 @@ CLASSIFIERS = {
 def test_query_predicts_held_out_labels(spark, corpus, name):
     query, is_held_out = CLASSIFIERS[name]
     rows = rows_of(query(spark, corpus.folder))
-    assert sorted(row[0] for row in rows) == sorted(row["doc_id"] for row in corpus.rows("documents"))
+    doc_ids = [row["doc_id"] for row in corpus.rows("documents")]
+    assert sorted(row[0] for row in rows) == sorted(doc_ids)
     for doc_id, held_out, score, predicted in rows:
         assert held_out == is_held_out(doc_id) and 0 <= score <= 1 and predicted == (score >= 0.5)
     labels = {row["doc_id"]: row[name] for row in corpus.rows("labels")}
@@ -45,7 +46,9 @@ def test_held_out_labels_change_no_score(spark, built_corpus, tmp_path, name):
     assert_same_rows(query(spark, str(tmp_path)), rows_of(query(spark, built_corpus.folder)))
 
 
-@pytest.mark.parametrize(("labels", "lowest", "highest"), [([], 0.5, 0.5), ([1] * 9, 0.5, 1), ([0, 1, 7, None], 0, 1)])
+@pytest.mark.parametrize(
+    ("labels", "lowest", "highest"), [([], 0.5, 0.5), ([1] * 9, 0.5, 1), ([0, 1, 7, None], 0, 1)]
+)
 def test_quality_with_hardly_any_labels(spark, labels, lowest, highest):
     docs = with_clashes(numbered(spark, ODD_TEXTS))
     model = fit_quality(docs, numbered(spark, labels, LABELS))
@@ -62,7 +65,8 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     texts = [" ".join(prose(draw, 40) + extra) for extra in extras] + ODD_TEXTS
     model = fit_toxicity(with_clashes(numbered(spark, texts)))
     asked = numbered(spark, ["You IDIOT, you loser!", "ka lo blorp", "ka lo mi", "", None])
-    abusive, hinting, clean, empty, null = (s for _, s in sorted(rows_of(score_toxicity(asked, model))))
+    scores = [score for _, score in sorted(rows_of(score_toxicity(asked, model)))]
+    abusive, hinting, clean, empty, null = scores
     assert abusive > 0.5 > 0.05 > clean and hinting > 5 * clean and empty == null < 0.05
 
 
@@ -73,7 +77,8 @@ def test_voters_see_whole_words_stems_and_phrases():
         [name for bit, name in enumerate(voters.names) if votes >> bit & 1]
         for votes in voters.votes(Terms.of(pa.array(texts)))
     ]
-    assert fired == [[], [], ["filth"], ["stem"], ["name calling"], ["dismissal", "masked swearing"]]
+    assert fired[:4] == [[], [], ["filth"], ["stem"]]
+    assert fired[4:] == [["name calling"], ["dismissal", "masked swearing"]]
 
 
 def test_label_model_recovers_accuracies_and_discounts_an_echo():

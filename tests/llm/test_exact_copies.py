@@ -28,11 +28,12 @@ def test_each_step_tells_texts_apart_that_the_one_before_cannot(spark):
 
 
 def test_a_hot_group_is_dealt_over_the_tasks(spark, without_broadcasts_or_coalescing):
-    rows = spark.range(30_000).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"))
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 > 0, id, 0) AS key")
     joined = with_group_totals(rows, ["key"], F.max("id").alias("last"))
     placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
     hot = placed[placed["key"] == 0]
-    assert len(placed) == 30_000 and set(hot["group_size"]) == {10_000} and set(hot["last"]) == {29_997}
+    assert len(placed) == 30_000
+    assert set(hot["group_size"]) == {10_000} and set(hot["last"]) == {29_997}
     assert hot["task"].value_counts().max() <= 5000
 
 

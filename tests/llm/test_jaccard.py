@@ -29,7 +29,8 @@ def all_links(sets, threshold):
         (one, other): Fraction(len(left & right), len(left | right))
         for (one, left), (other, right) in combinations(filled, 2)
     }
-    return {pair: float(score) for pair, score in scores.items() if score >= Fraction(str(threshold))}
+    least = Fraction(str(threshold))
+    return {pair: float(score) for pair, score in scores.items() if score >= least}
 
 
 def components(count, links):
@@ -58,10 +59,12 @@ def texts():
 @pytest.mark.parametrize(("width", "threshold", "flock_size"), [(4, 0.85, 4096), (5, 0.8, 4)])
 def test_groups_are_those_of_all_pairs(spark, texts, width, threshold, flock_size):
     sets = [shingles(text, width) for text in texts]
-    expected = zip(range(len(texts)), map(len, sets), components(len(texts), all_links(sets, threshold)))
+    reached = components(len(texts), all_links(sets, threshold))
+    expected = zip(range(len(texts)), map(len, sets), reached)
     rows = [*enumerate(texts), (7, texts[7]), (None, texts[0])]
     docs = with_clashes(spark.createDataFrame(rows, TEXTS))
-    assert_same_rows(jaccard.similar_groups(docs, Similarity(width, threshold), flock_size), expected)
+    groups = jaccard.similar_groups(docs, Similarity(width, threshold), flock_size)
+    assert_same_rows(groups, expected)
 
 
 def test_the_join_has_every_link_once(spark, texts):

@@ -69,9 +69,10 @@ def test_scores_follow_exact_counts_with_or_without_a_broadcast(spark, order):
     training = [" ".join(draw.choices(phrases, k=12)) for _ in range(100)] + ["", None]
     fluent = " ".join(phrases[:12])
     texts = [fluent, " ".join(draw.sample(fluent.split(), 72)), *training[:5], *ODD_TEXTS]
-    counts = count_tokens(numbered(spark, training))
+    learnt = numbered(spark, training)
+    counts = count_tokens(learnt)
     model = fit_language_model(
-        numbered(spark, training), counts.n_tokens, counts.n_types, order=order, ngrams_per_shard=1000
+        learnt, counts.n_tokens, counts.n_types, order=order, ngrams_per_shard=1000
     )
     docs = with_clashes(numbered(spark, texts))
     rows = sorted(rows_of(score_texts(docs, model, prior=5)))
@@ -84,7 +85,8 @@ def test_scores_follow_exact_counts_with_or_without_a_broadcast(spark, order):
 def test_rare_tokens_are_joined_to_the_same_effect(spark):
     draw = random.Random(1)
     texts = [" ".join(prose(draw, 50)) for _ in range(40)] + ODD_TEXTS[:7]
-    docs = with_clashes(spark.createDataFrame([*enumerate(texts), (1, texts[1]), (None, "a")], TEXTS))
+    rows = [*enumerate(texts), (1, texts[1]), (None, "a")]
+    docs = with_clashes(spark.createDataFrame(rows, TEXTS))
     counts = count_tokens(docs, learn_from=docs["doc_id"] % 2 == 0)
     expected = [(no, *row[:2], row[3]) for no, row in enumerate(base_scores(texts[::2], texts))]
     assert_same_rows(unigram_scores(docs, counts, max_broadcast_tokens=100), expected)

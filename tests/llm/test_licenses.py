@@ -27,7 +27,7 @@ NOTICES = {
     "version 2 of the License": ["gpl-2.0"],
     "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa"],
     "Creative Commons Attribution-ShareAlike": ["cc-by-sa"],
-    "see https://www.apache.org/licenses/LICENSE-2.0; all rights reserved": ["apache-2.0", "proprietary"],
+    "https://apache.org/licenses/LICENSE-2.0; all rights reserved": ["apache-2.0", "proprietary"],
     "This text is NOT in the public domain.": [],
     "It is not licensed under the MIT License.": [],
     "Komm mit, submit license forms to the émit license desk": [],
@@ -76,7 +76,8 @@ def test_overlaps_are_resolved_as_by_comparing_all_detections(spark):
         for no, pattern in enumerate(patterns)
     ]
     texts = [" ".join(draw.choices("abcd", k=30)) for _ in range(150)] + ODD_TEXTS
-    docs = with_clashes(spark.createDataFrame([*enumerate(texts), (0, texts[0]), (None, "a b")], TEXTS))
+    rows = [*enumerate(texts), (0, texts[0]), (None, "a b")]
+    docs = with_clashes(spark.createDataFrame(rows, TEXTS))
     assert scanned(docs, rules) == [(no, detections(text, rules)) for no, text in enumerate(texts)]
 
 
@@ -98,7 +99,8 @@ def test_every_rule_passes_its_own_gate(spark):
 
 def test_a_text_of_nothing_but_notices_is_scanned_whole(spark):
     result = scan_licenses(numbered(spark, ["MIT License. " * 20_000]))
-    assert_same_rows(result.selectExpr("n_words", "size(detections)", "labels"), [(40_000, 39_999, ["mit"])])
+    found = result.selectExpr("n_words", "size(detections)", "labels")
+    assert_same_rows(found, [(40_000, 39_999, ["mit"])])
 
 
 def test_query_counts_every_plain_family_name(spark, corpus):

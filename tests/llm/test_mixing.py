@@ -19,7 +19,7 @@ def capped_targets(sizes, weights):
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
         level = Fraction(sum(sizes.values()) - sum(full.values())) / sum(rest.values())
-        over = {source: 3 * sizes[source] for source in rest if level * rest[source] > 3 * sizes[source]}
+        over = {name: 3 * sizes[name] for name in rest if level * rest[name] > 3 * sizes[name]}
         if not over:
             return full | {source: level * weight for source, weight in rest.items()}
         full |= over

@@ -18,7 +18,8 @@ def recall_of(result, vectors, is_query):
         distances = dict(zip(ids.tolist(), np.linalg.norm(matrix - vectors[query_id], axis=1)))
         del distances[query_id]
         ranks, vec_ids, scores = zip(*(row[1:] for row in found if row[0] == query_id))
-        assert ranks == tuple(range(1, 11)) and sorted(zip(scores, vec_ids)) == list(zip(scores, vec_ids))
+        assert ranks == tuple(range(1, 11))
+        assert sorted(zip(scores, vec_ids)) == list(zip(scores, vec_ids))
         assert scores == pytest.approx([distances[vec_id] for vec_id in vec_ids], rel=1e-12)
         nearest = sorted(distances, key=lambda vec_id: (distances[vec_id], vec_id))[:10]
         hits += [vec_id in vec_ids for vec_id in nearest]
@@ -50,7 +51,7 @@ def test_error_bounds_recover_what_the_estimates_miss(spark):
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    rows = [(5, [1.0, 0.0]), (3, [1.0, 1.0]), (2, [1.0, -1.0]), (2, [1.0, -1.0]), (None, [1.0, 0.0])]
+    rows = [(5, [1.0, 0.0]), (3, [1.0, 1.0]), (None, [1.0, 0.0])] + [(2, [1.0, -1.0])] * 2
     rows += [(6, None), (7, [0.0, -0.0]), (8, [None, 1.0]), (9, [float("nan"), 1.0]), (1, [1.0])]
     vectors = with_clashes(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"))
     found = search(build_index(vectors), vectors.where("vec_id >= 5"))

@@ -18,12 +18,13 @@ FORMS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"a@.-_ +(é😀1", "b.c", "255.", "0256", "1.2.3", "4111 1111-1111 1111", "+1 555", "5550100"]
+FRAGMENTS = [*"a@.-_ +(é😀1", "b.c", "255.", "0256", "1.2.3"]
+FRAGMENTS += ["4111 1111-1111 1111", "+1 555", "5550100"]
 
 
 def passes(kind, match):
     digits = [int(digit) for digit in re.sub("[^0-9]", "", match)][::-1]
-    luhn = sum(digit if at % 2 == 0 else 2 * digit - 9 * (digit > 4) for at, digit in enumerate(digits))
+    luhn = sum(2 * digit - 9 * (digit > 4) if at % 2 else digit for at, digit in enumerate(digits))
     if kind == "ip":
         return all(int(part) <= 255 for part in match.split("."))
     if kind == "card":
@@ -83,7 +84,8 @@ def test_own_seeds_odd_rows_and_overlapping_spans(spark):
     rows = [(-no, f"😀 member AB-10{no:02}") for no in range(1, 11)] + [*enumerate(ODD_TEXTS)]
     rows += [(50, "at 1.2.3.4@b.example now")] * 2 + [(None, "lost@example.com")]
     docs = with_clashes(spark.createDataFrame(rows, TEXTS))
-    seeds = spark.createDataFrame([("member", f"ab-10{no:02}") for no in range(1, 10)], ["kind", "value"])
+    known = [("member", f"ab-10{no:02}") for no in range(1, 10)]
+    seeds = spark.createDataFrame(known, ["kind", "value"])
     expected = [(-no, "😀 member [member]") for no in range(1, 11)] + [(50, "at [ip] now")] * 2
     expected += [(no, text or "") for no, text in enumerate(ODD_TEXTS)]
     assert_same_rows(find_personal_data(docs, seeds, iterations=1).redact(docs), expected)

@@ -34,8 +34,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, built_corpus, tmp_pa
     monkeypatch.setattr(corpus_pipeline, "scratch_folder", lambda *_: tmp_path.as_uri())
     tokens = rows_of(corpus_pipeline.run(spark, built_corpus.folder))
     documents = {row["doc_id"]: row for row in built_corpus.rows("documents")}
-    stages = [pq.read_table(tmp_path / name).sort_by("doc_id") for name, _ in corpus_pipeline.STAGES]
-    good, distinct, unlike, mixed = (stage.to_pylist() for stage in stages[:-1])
+    stages = [pq.read_table(tmp_path / name) for name, _ in corpus_pipeline.STAGES]
+    good, distinct, unlike, mixed = (stage.sort_by("doc_id").to_pylist() for stage in stages[:-1])
     assert all(row == documents[row["doc_id"]] for row in good + distinct + unlike + mixed)
 
     kept = {row["doc_id"] for row in good}
@@ -46,12 +46,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, built_corpus, tmp_pa
     assert distinct == sorted(firsts.values(), key=lambda row: row["doc_id"]) != good
 
     links = all_links([shingles(row["text"], 5) for row in distinct], 0.8)
-    assert unlike == [distinct[no] for no in sorted(set(components(len(distinct), links)))] != distinct
+    leaders = sorted(set(components(len(distinct), links)))
+    assert unlike == [distinct[no] for no in leaders] != distinct
 
     sizes, taken = words_by_source(unlike), words_by_source(mixed)
     ordered = sorted(sizes, key=lambda source: (source is None, source))
     longest = max(len(words_of(row["text"])) for row in unlike)
-    for source, target in capped_targets(sizes, {s: no % 3 + 1 for no, s in enumerate(ordered)}).items():
+    weights = {source: no % 3 + 1 for no, source in enumerate(ordered)}
+    for source, target in capped_targets(sizes, weights).items():
         assert abs(taken[source] - target) <= longest + 64
 
     repeats = Counter(row["doc_id"] for row in mixed)

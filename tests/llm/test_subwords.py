@@ -9,10 +9,10 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from emberfit.hashing import GOLDEN, scramble
 from emberfit.llm import queries, subwords
 from emberfit.llm.merges import segment
 from emberfit.llm.vocabulary import DEFAULT_MODEL, Vocabulary
-from emberfit.llm.words import GOLDEN, scramble
 from tests.llm.support import ODD_TEXTS, numbered, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -44,7 +44,8 @@ def by_one_agenda(model, text, key, dropout):
         offer(left)
     while agenda:
         _, left, right, merged = heapq.heappop(agenda)
-        is_current = {left, right} <= pieces.keys() and pieces[left] + pieces[right] == model.id_to_piece(merged)
+        halves = pieces.get(left), pieces.get(right)
+        is_current = all(halves) and "".join(halves) == model.id_to_piece(merged)
         draw = scramble(np.array([(key + left * int(GOLDEN) + merged) % 2**64], np.uint64))[0]
         if is_current and int(draw) >> 32 >= round(dropout * 2**32):
             pieces[left] += pieces.pop(right)
@@ -75,7 +76,8 @@ def test_dropout_follows_the_agenda_and_loses_nothing(vocabulary, model, text, k
 
 
 def test_seed_and_epoch_vary_the_cuts_but_partitions_do_not(spark, vocabulary, small_arrow_batches):
-    docs = numbered(spark, ["internationalisation of tokenisers " * 20] * 30).selectExpr("*", "2 AS epoch")
+    texts = ["internationalisation of tokenisers " * 20] * 30
+    docs = numbered(spark, texts).selectExpr("*", "2 AS epoch")
 
     def cuts(rows, **options):
         encoded = subwords.encode(rows, vocabulary, **options).select("doc_id", "token_ids")
@@ -93,7 +95,8 @@ def test_odd_texts_come_back_exactly(spark, vocabulary):
 
 
 def test_lists_that_no_encoder_writes_have_a_defined_text(spark, vocabulary, model):
-    lists = [None, [None], [32_000], [-1], [], [1, *model.encode("hi"), 2], [model.piece_to_id("<0xFF>")]]
+    lists = [None, [None], [32_000], [-1], []]
+    lists += [[1, *model.encode("hi"), 2], [model.piece_to_id("<0xFF>")]]
     encoded = numbered(spark, lists, "no int, token_ids array<bigint>").selectExpr("*", "1 AS text")
     expected = [None, None, None, None, "", "hi", "�"]
     assert_same_rows(subwords.decode(encoded, vocabulary).select("no", "text"), enumerate(expected))
