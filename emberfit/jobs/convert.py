@@ -53,7 +53,7 @@ def lines_to_files(
 def folder_to_files(
     spark: SparkSession, path: str, suffix: str, layout: Layout, folder: str
 ) -> Written:
-    """:func:`lines_to_files` for the files with a suffix in a folder, named as they are below it."""
+    """:func:`lines_to_files` for a folder's files with a suffix, named as they are below it."""
     inputs = list_files(spark, path, suffix)
     lines = read_lines(spark, path, suffix, inputs)
     return lines_to_files(relative_to(lines, path), layout, folder, relative_to(inputs, path))

@@ -28,7 +28,9 @@ def latest_saves(saves: DataFrame, stage: str) -> DataFrame:
 
 def has_weight_table(saves: DataFrame) -> Column:
     """Whether a save names a table of feature weights, without which it is no whole model."""
-    return F.col(WEIGHTS_LOCATION).isNotNull() if WEIGHTS_LOCATION in saves.columns else F.lit(False)
+    if WEIGHTS_LOCATION not in saves.columns:
+        return F.lit(False)
+    return F.col(WEIGHTS_LOCATION).isNotNull()
 
 
 def with_class_names(rows: DataFrame, saves: DataFrame) -> DataFrame:

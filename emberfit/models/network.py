@@ -84,7 +84,7 @@ class Network:
 
     @classmethod
     def like(cls, kind: str, tensors: Tensors) -> Network:
-        """The design of a trained, fully connected network. Ids that are new to it start at zero."""
+        """The design of a trained, fully connected network. Ids new to it start at zero."""
         require_one_of("model", kind, FULLY_CONNECTED)
         hidden = tuple(len(tensors[f"{name}/b"]) for name in _numbered("layer", tensors))
         return cls(kind, hidden or cls.hidden, start="zeros")

@@ -211,7 +211,8 @@ def train_scan_cnn(spark: SparkSession, data_dir: str, side: int = 64) -> DataFr
     """Train three pooled convolutions on the labelled DICOM slices, brought to ``side`` squared.
 
     Decoding, the lookup of each patient's label and resizing are part of the job. A slice is made
-    smaller by averaging blocks, so every pixel counts. Unreadable and unlabelled files are set aside.
+    smaller by averaging blocks, so every pixel counts. Unreadable and unlabelled files are set
+    aside.
     """
     labels = tables.read_table(spark, data_dir, "patient_labels")
     scans = _split_files(spark, data_dir, "scan_files", "scans/{}/**")

@@ -242,7 +242,8 @@ def release_next_sparse_version(spark: SparkSession, data_dir: str) -> DataFrame
     folder, name = scratch_folder(spark, "release"), tables.ADVERT_MODEL
     store, checkpoints = (ModelStore(spark, f"{folder}/{part}") for part in ("models", "training"))
     store.add(tables.stored_exports(spark, data_dir).where(F.col("model_name") == name))
-    served, (train, validation) = store.load(name), tables.labelled_splits(spark, data_dir, "advert")
+    served = store.load(name)
+    train, validation = tables.labelled_splits(spark, data_dir, "advert")
 
     schedule = Schedule(steps=10, batch_size=None, validate_every=None, checkpoint_seconds=60)
     recipe = Recipe(name, tables.ADVERT, Network.like(served.kind, served.tensors), schedule)

@@ -66,7 +66,7 @@ def latest_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follow_training_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the latest biopsy checkpoint thirty steps further while a stream follows its event logs.
+    """Train the latest biopsy checkpoint thirty steps on while a stream follows its event logs.
 
     This is a live view of a run. Each validation adds a log, which the stream takes up while the
     next steps are under way. Returns the learning curves that it has gathered.

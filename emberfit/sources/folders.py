@@ -32,13 +32,14 @@ def walk(
 
     def list_level(depth: int, batches: Batches) -> Batches:
         pattern = patterns[depth] if depth < len(patterns) else "*"
-        shows_hidden, has_files = into_hidden or pattern.startswith(HIDDEN), depth + 1 >= len(patterns)
+        takes_files = depth + 1 >= len(patterns)
+        skipped = () if into_hidden or pattern.startswith(HIDDEN) else HIDDEN
         for parent in (parent for batch in batches for parent in batch["location"].to_pylist()):
             entries = [
                 {"location": f"{parent}/{name}", "file_size": size}
                 for name, size in storage.list_entries(parent)
                 if fnmatchcase(name, pattern)
-                and (shows_hidden or not name.startswith(HIDDEN) if size is None else has_files)
+                and (not name.startswith(skipped) if size is None else takes_files)
             ]
             yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
 

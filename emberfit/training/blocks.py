@@ -46,7 +46,8 @@ class Layout:
         schedule = recipe.schedule
         blank = schedule.optimizer.new_stack(np.zeros(sum(matrices.values())))
         shapes = {name: stack.shape[1:] for name, stack in state.items()}
-        return cls(shapes, matrices, blank.astype(schedule.precision), recipe.network, schedule.seed)
+        blank = blank.astype(schedule.precision)
+        return cls(shapes, matrices, blank, recipe.network, schedule.seed)
 
     @property
     def shared_nos(self) -> np.ndarray:

@@ -44,7 +44,7 @@ _Members = Iterator[tuple[np.ndarray, Shard]]
 
 
 class Bundles(Shards):
-    """Shards whose ``frame`` is cached by ``group_no``, the number of one of so many ``bundles``."""
+    """Shards whose ``frame`` is cached by ``group_no``, which numbers so many ``bundles``."""
 
     def __init__(
         self, examples: DataFrame, recipe: Recipe, key: Sequence[str], row_bytes: int
@@ -210,7 +210,7 @@ class PartitionedWeights:
             rows = pa.concat_tables([own_head, joined.select(ROWS.names).cast(ROWS)])
             packed = packed.sort_by("shard_no")
             members = (
-                (np.searchsorted(nos, np.append(layout.shared_nos, ids.values)), Shard.unpack(shard))
+                (nos.searchsorted(np.append(layout.shared_nos, ids.values)), Shard.unpack(shard))
                 for ids, shard in zip(packed["feature_nos"], packed["content"])
             )
             return work(packed["group_no"][0].as_py(), nos, layout.block(nos, rows), members)

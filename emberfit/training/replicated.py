@@ -37,7 +37,7 @@ class ReplicatedWeights:
         return Shards(examples, spec, key if mixed else None, shard_rows=shard_rows)
 
     def meet(self, shards: Shards) -> None:
-        """Get ready to train on these shards: their sparse ids that have no weights yet get some."""
+        """Get ready to train on these shards: their sparse ids without weights are given some."""
         recipe = self._recipe
         if not recipe.is_sparse or not shards.rows:
             return

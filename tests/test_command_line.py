@@ -75,10 +75,11 @@ def test_a_split_is_converted_and_trained_on(spark, tmp_path, run, grades):
     for side in ("train", "test"):
         run(f"csv-to-shards @split/{side} @{side}")
     assert len(stored(*tmp_path.glob("train/*.tfrecords"))) == 270
-    run("dense @work --width 2 --label-type float --train @train --validation @test --steps 3 --rate 0.1")
+    schedule = "--steps 3 --rate 0.1"
+    run(f"dense @work --width 2 --label-type float --train @train --validation @test {schedule}")
     assert Workspace(spark, tmp_path / "work").metric_log.history().first().validate_accuracy > 0.8
     run("stream-metrics @work/events @latest")
-    latest = LatestMetrics(spark, tmp_path / "latest").table.read().select("run_name", "tag", "step")
+    latest = LatestMetrics(spark, tmp_path / "latest").table.read()["run_name", "tag", "step"]
     assert_same_rows(latest, [("model", tag, 3) for tag in METRIC_TAGS])
 
 

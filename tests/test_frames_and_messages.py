@@ -137,4 +137,5 @@ def test_events_decode_by_column_as_the_full_parser_reads_them(cases):
 def test_plain_events_need_no_parser(monkeypatch):
     monkeypatch.setattr(event_codec, "_parse_each", None)
     _, steps, scalars = event_codec.decode_events(pa.array([wire.event(1.0, 300, loss=2, auc=1)]))
-    assert steps.to_pylist() == [300] and scalars.flatten().field("tag").to_pylist() == ["loss", "auc"]
+    assert steps.to_pylist() == [300]
+    assert scalars.flatten().field("tag").to_pylist() == ["loss", "auc"]

@@ -116,8 +116,10 @@ def assert_recorded(spark, tmp_path, monkeypatch):
 
     def check(kind, shapes, by_the_clock=False):
         workspace, [run] = Workspace(spark, tmp_path), (tmp_path / "events").iterdir()
-        export, saved = workspace.store.load(run.name), workspace.store.versions(run.name, "checkpoint")
-        assert export.kind == kind and {name: export.tensors[name].shape for name in shapes} == shapes
+        export = workspace.store.load(run.name)
+        assert export.kind == kind
+        assert {name: export.tensors[name].shape for name in shapes} == shapes
+        saved = workspace.store.versions(run.name, "checkpoint")
         logged = sorted(row.step for row in workspace.metric_log.history().collect())
         assert len(list(run.iterdir())) == len(logged) >= 2
         assert saved[-1] == logged[-1] if by_the_clock else saved == logged
@@ -166,7 +168,8 @@ def test_a_stream_gathers_the_curves_of_a_continued_run(spark, sample):
         for split, (x, labels) in {"train": train, "validate": validation}.items():
             if step % 10 == 0:
                 outputs = formulas.logits(tensors, x)
-                expected += [(step, "loss", formulas.mean_loss(outputs, labels))] * (split == "train")
+                if split == "train":
+                    expected.append((step, "loss", formulas.mean_loss(outputs, labels)))
                 expected.append((step, f"{split}_accuracy", np.mean(outputs.argmax(1) == labels)))
                 expected.append((step, f"{split}_auc", formulas.bucketed_auc(outputs, labels)))
     assert_same_rows(streams.follow_training_stream(spark, sample.folder), expected, 1e-6)

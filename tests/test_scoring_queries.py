@@ -125,11 +125,13 @@ def test_monitored_auc_pools_all_of_a_runs_outputs(spark, tables):
 
 def with_weight_table(tables, tensors, rows):
     """The advert model's tensors over just the ids of some rows, and those rows as a matrix."""
-    ids = {id_: place for place, id_ in enumerate({id_ for row in rows for id_, _ in row["entries"]})}
+    used = {id_ for row in rows for id_, _ in row["entries"]}
+    ids = {id_: place for place, id_ in enumerate(used)}
     matrices = {"wide/w": np.zeros((len(ids), 2)), "layer0/w": np.zeros((len(ids), 8))}
     for row in tables.rows("feature_weights"):
         if (place := ids.get(row["feature_no"])) is not None:
-            matrices["wide/w"][place], matrices["layer0/w"][place] = row["wide_row"], row["layer0_row"]
+            matrices["wide/w"][place] = row["wide_row"]
+            matrices["layer0/w"][place] = row["layer0_row"]
     entries = ([(ids[id_], value) for id_, value in row["entries"]] for row in rows)
     return tensors | matrices, np.array([formulas.vector(own, len(ids)) for own in entries])
 
@@ -149,7 +151,8 @@ def outputs_of(tables, save, rows):
         last = formulas.gru(tensors, np.hsplit(x, 3))
     else:
         steps = {"fw": np.hsplit(x, 3), "bw": [x[:, 6:]]}
-        last = np.hstack([formulas.lstm(tensors, n, steps[n]) for n in steps if f"{n}/w" in tensors])
+        cells = [name for name in steps if f"{name}/w" in tensors]
+        last = np.hstack([formulas.lstm(tensors, name, steps[name]) for name in cells])
     return formulas.layer(tensors, "out", np.array(last))
 
 
@@ -157,7 +160,7 @@ def test_every_kind_of_export_answers_its_share(spark, tables):
     saves, expected = tables.saves(), []
     examples = tables.rows("dense_examples") + tables.rows("sparse_examples")
     for dataset in ("biopsy", "census", "advert"):
-        exports = [save for save in saves if (save["dataset"], save["stage"]) == (dataset, "export")]
+        exports = [s for s in saves if (s["dataset"], s["stage"]) == (dataset, "export")]
         names = sorted({save["model_name"] for save in exports})
         valid = (tables.dense if dataset == "biopsy" else tables.sparse)(dataset)
         ids = [row["example_id"] for row in examples if row["dataset"] == dataset]
@@ -166,7 +169,8 @@ def test_every_kind_of_export_answers_its_share(spark, tables):
             save, answers = find_save(saves, name), {}
             for row, outputs in zip(rows, outputs_of(tables, save, rows)):
                 answers[row["example_id"]] = "ok", save["model_version"], *answer(outputs)
-            refusal, own = ("rejected", None, None, None), (n for n in ids if n % len(names) == place)
+            own = [id_ for id_ in ids if id_ % len(names) == place]
+            refusal = "rejected", None, None, None
             expected += [(dataset, id_, name, *answers.get(id_, refusal)) for id_ in own]
     assert_same_rows(scoring.serve_every_export_kind(spark, tables.folder), expected)
 
@@ -179,7 +183,8 @@ def test_a_release_is_the_served_version_trained_further(spark, sample):
     exports = [row for row in sample.rows("saved_models") if row["stage"] == "export"]
     version = 1 + max(row["model_version"] for row in exports if row["dataset"] == "advert")
     scores = (softmax(logits(tensors, x[len(train) :]))[:, 1] for tensors in (old, new))
-    expected = [(row["example_id"], row["label"], version, *p1) for row, *p1 in zip(validation, *scores)]
+    keys = [(row["example_id"], row["label"], version) for row in validation]
+    expected = [(*key, *p1) for key, *p1 in zip(keys, *scores)]
     assert_same_rows(scoring.release_next_sparse_version(spark, sample.folder), expected)
 
 

@@ -85,11 +85,12 @@ def test_online_learning_counts_each_row_once(spark, tmp_path, follow):
 def test_online_learning_holds_however_the_stream_is_cut(spark, tmp_path, data_root, sizes):
     tables, job = Tables(data_root / "sf0.01"), OnlineLearning(spark, tmp_path, ONLINE_RECIPE)
     rows = iter(tables.labelled("biopsy", "train"))
-    schema = "request_id long, pos int, features array<float>, label int, status string, body string"
+    schema = "request_id long, features array<float>, label int"
     for batch_id, size in enumerate(sizes):
         arrived = [next(rows) for _ in range(size)]
-        checked = [(r["example_id"], 0, r["features"], int(r["label"]), "ok", None) for r in arrived]
-        job.learn(spark.createDataFrame(checked, schema).coalesce(1), batch_id)
+        parsed = [(row["example_id"], row["features"], int(row["label"])) for row in arrived]
+        checked = spark.createDataFrame(parsed, schema).coalesce(1)
+        job.learn(checked.selectExpr("*", "0 AS pos", "'ok' AS status", "'' AS body"), batch_id)
 
     _, validation = labelled_splits(spark, tables.folder, "biopsy")
     for done in np.flatnonzero(np.cumsum(sizes) >= 500) + 1:
@@ -102,7 +103,8 @@ def test_a_stream_without_a_good_request_leaves_the_untrained_model(spark, tmp_p
     job = OnlineLearning(spark, tmp_path, ONLINE_RECIPE)
     follow(job.start, REQUESTS, [(1, "online_train", "1,2")])
     example = spark.createDataFrame([([1.0] * 9,)], "features array<float>")
-    assert examples_seen(job.model()) == 0 and score(example, job.model()).first().prediction in (0, 1)
+    assert examples_seen(job.model()) == 0
+    assert score(example, job.model()).first().prediction in (0, 1)
 
 
 def test_a_step_that_is_logged_again_keeps_its_later_value(spark, tmp_path, follow):

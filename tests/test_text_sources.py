@@ -124,7 +124,8 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, small_splits):
 
 def test_hidden_files_are_read_but_hidden_folders_are_not(spark, tmp_path):
     (tmp_path / "_temporary").mkdir()
-    texts = {"_d.csv": "1\n\n", ".e.csv": "2", "_empty.csv": "", "f.csv": "3", "_temporary/g.csv": "4"}
+    hidden = {"_d.csv": "1\n\n", ".e.csv": "2", "_empty.csv": "", "_temporary/g.csv": "4"}
+    texts = hidden | {"f.csv": "3"}
     for name, text in texts.items():
         (tmp_path / name).write_text(text)
     lines = read_lines(spark, tmp_path, ".csv").select("line_no", "line_text")

@@ -88,7 +88,8 @@ def test_weights_as_a_table_learn_what_copied_weights_do(
 ):
     monkeypatch.setattr(partitioned, "FAN_IN", 2)
     monkeypatch.setattr(shards, "parallelism", lambda spark: 4)
-    schedule = Schedule(Optimizer(optimizer, 0.1), 2, batch_size, shard_rows=10, validate_every=None)
+    rule = Optimizer(optimizer, 0.1)
+    schedule = Schedule(rule, steps=2, batch_size=batch_size, shard_rows=10, validate_every=None)
     small = Recipe("a", SparseSpec(200), Network("wide_and_deep", (4, 3), start=start), schedule)
     # So few rows leave some ids to one shard, and others unseen.
     copied = fit(small, sparse.where("id < 60"), key=KEY)
@@ -122,7 +123,8 @@ def test_common_ids_are_not_routed_and_shards_are_not_shuffled_again(spark, spar
 def test_the_default_schedule_learns_sparse_examples(spark, data_root):
     train, validation = labelled_splits(spark, str(data_root / "sf0.01"), "census")
     model = fit(Recipe("a", CENSUS, schedule=Schedule(steps=10)), train, key=["example_id"])
-    labels, predictions = np.array(rows_of(score(validation, model).select("label", "prediction"))).T
+    scored = score(validation, model).select("label", "prediction")
+    labels, predictions = np.array(rows_of(scored)).T
     assert (labels != predictions).sum() <= 0.65 * min(np.bincount(labels))
 
 

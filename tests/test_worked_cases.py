@@ -72,9 +72,11 @@ def test_evaluation_scalars_come_from_one_scan(spark):
     scalars = evaluation_scalars(outputs).select("wall_time", "tag", "metric_value")
     assert plan_of(scalars).count("Scan") == 1
     loss = (log(4 / 3) + log(4)) / 2
-    assert_same_rows(scalars, [(3, "loss", loss), (3, "train_accuracy", 0.5), (3, "train_auc", 0.5)])
+    expected = {"loss": loss, "train_accuracy": 0.5, "train_auc": 0.5}
+    assert_same_rows(scalars, [(3, *scalar) for scalar in expected.items()])
 
 
 def test_blended_resizing_counts_every_pixel(spark):
-    pictures = spark.createDataFrame([(3, 2, [1, 3, 0, 0, 4, 8]), (1, 1, [5])], ["height", "width", "pixels"])
+    rows = [(3, 2, [1, 3, 0, 0, 4, 8]), (1, 1, [5])]
+    pictures = spark.createDataFrame(rows, ["height", "width", "pixels"])
     assert_same_rows(resize(pictures, 2, 1, blend=True).select("features"), [([2, 3],), ([5, 5],)])
