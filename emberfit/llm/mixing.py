@@ -72,6 +72,7 @@ def mix_sources(
     budget_share: float = 1.0,
     max_repeats: int = 3,
     block_words: int = 64,
+    min_seats: int = 1000,
     shard_blocks: int = 1 << 16,
     seed: int = 0,
 ) -> Mix:
@@ -80,6 +81,8 @@ def mix_sources(
     The sources share ``budget_share`` of all words. A target stops at ``max_repeats`` times its
     source's size, and the excess is shared out again by weight. A source then gets about its
     target, to a block or so, and all its documents are taken once before any is taken again.
+    Blocks have ``block_words``, or as many fewer as it takes to make ``min_seats``. A source that
+    is used up claims whole blocks and ends on a short one, so no small source is rounded away.
 
     The null source is a source like any other. A source without a positive weight gets nothing,
     and nothing is taken of a document without words. Equal quotients go by a hash of the source.
@@ -92,14 +95,19 @@ def mix_sources(
     sources = sources.withColumn("target", _capped_target(sources, budget_share, max_repeats))
     n_sources, words = sources.agg(F.count("*"), F.zeroifnull(F.sum("target"))).first()
 
-    figures = sources.select("source_key", "source_size", "target")
+    block_words = max(min(block_words, int(words // min_seats)), 1)
+    blocks = F.col("target") / block_words
+    is_used_up = F.col("target") >= F.col("source_size") * max_repeats
+    claim = F.when(is_used_up, F.ceil(blocks)).otherwise(blocks).alias("claim")
+    figures = sources.select("source_key", "source_size", "target", claim)
+    seats = round(figures.agg(F.zeroifnull(F.sum("claim"))).first()[0])
     laid_out = _end_to_end(sizes.select("doc_id", source_key, "size"), seed)
     documents = cut_lineage(look_up(laid_out, figures, "source_key", MAX_BROADCAST_SOURCES))
 
     # Rounding costs each of the others less than a seat, so no source can win more than this.
-    most_seats = F.ceil(F.col("target") / block_words) + n_sources
+    most_seats = F.ceil("claim") + n_sources
     offered = _pieces_on_offer(documents, most_seats, block_words, max_repeats, seed)
-    pieces = _award_seats(offered, round(words / block_words), block_words).select(
+    pieces = _award_seats(offered, seats).select(
         _whole_part(F.col("seat"), shard_blocks).alias("shard"),
         *("seat", "offset", "source_key", "doc_id", "first_word", "n_words"),
     )
@@ -137,16 +145,15 @@ def _pieces_on_offer(
 ) -> DataFrame:
     """Each overlap of a document and a block, with the ``turn`` on which its source plays it."""
     source_size, block = F.col("source_size"), F.col("block")
-    whole_blocks = _whole_part(source_size * max_repeats, block_words)
 
-    def first_block_of(epoch: Column) -> Column:
+    def first_block_of(epoch: Column | int) -> Column:
         return _whole_part(epoch * source_size + block_words - 1, block_words)
 
     # Each pass over a source enters its blocks at a seeded place and goes round from there.
     epoch = _whole_part(block * block_words, source_size)
-    ring = F.least(first_block_of(epoch + 1), whole_blocks) - first_block_of(epoch)
+    ring = first_block_of(epoch + 1) - first_block_of(epoch)
     entrance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source_key", epoch), 2)
-    turn = F.when(block < whole_blocks, first_block_of(epoch) + (block + entrance) % ring)
+    turn = first_block_of(epoch) + (block + entrance) % ring
 
     # The last block of one pass runs on into the next.
     last_epoch = F.least(F.ceil(most_seats * block_words / source_size), F.lit(max_repeats - 1))
@@ -161,7 +168,7 @@ def _pieces_on_offer(
         .withColumn("turn", turn)
         .where(F.col("turn") < most_seats)
         .select(
-            *("source_key", "target", "turn", "doc_id"),
+            *("source_key", "claim", "turn", "doc_id"),
             (begins - block * block_words).alias("offset"),
             (begins - start).alias("first_word"),
             (F.least(end, (block + 1) * block_words) - begins).alias("n_words"),
@@ -169,10 +176,10 @@ def _pieces_on_offer(
     )
 
 
-def _award_seats(pieces: DataFrame, seats: int, block_words: int) -> DataFrame:
+def _award_seats(pieces: DataFrame, seats: int) -> DataFrame:
     """Number the blocks by falling quotient, and keep those that get one of the ``seats``."""
     # The quotient's inverse, scaled so that it reaches 1 where a source reaches its target.
-    progress = (F.col("turn") + 0.5) * block_words / F.col("target")
+    progress = (F.col("turn") + 0.5) / F.col("claim")
     ranked = running_totals(
         pieces,
         {"seat": (F.col("offset") == 0).cast("bigint")},

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from fractions import Fraction
+from math import ceil
 
 import pytest
 
@@ -47,15 +48,18 @@ def test_shards_get_their_quotas_by_highest_quotients(spark):
     for _, source, text in rows:
         sizes[source] += len(text.split())
     targets, won, quotas = capped_targets(sizes, weights), Counter(), Counter()
-    for seat in range(round(sum(sizes.values()) / 7)):
-        able = [source for source in targets if 7 * (won[source] + 1) <= 3 * sizes[source]]
-        winner = max(able, key=lambda source: targets[source] / (2 * won[source] + 1))
+    claims = {source: target / 7 for source, target in targets.items()}
+    claims |= {name: ceil(claims[name]) for name in claims if targets[name] == 3 * sizes[name]}
+    for seat in range(round(sum(claims.values()))):
+        able = [source for source in targets if 7 * won[source] < 3 * sizes[source]]
+        winner = max(able, key=lambda source: Fraction(claims[source]) / (2 * won[source] + 1))
         won[winner] += 1
         quotas[seat // 50, winner] += 1
 
     def mixed(docs, seed):
         given = spark.createDataFrame([(name, float(w)) for name, w in weights.items()], WEIGHTS)
-        return mix_sources(measure(docs), given, block_words=7, shard_blocks=50, seed=seed)
+        layout = {"block_words": 7, "min_seats": 1, "shard_blocks": 50}
+        return mix_sources(measure(docs), given, seed=seed, **layout)
 
     docs = spark.createDataFrame(rows, SOURCED)
     mix = mixed(docs, seed=0)
@@ -65,14 +69,21 @@ def test_shards_get_their_quotas_by_highest_quotients(spark):
     for _, seat, offset, _, doc_id, first_word, n_words in pieces:
         filled[seat] += range(offset, offset + n_words)
         uses.update((doc_id, word) for word in range(first_word, first_word + n_words))
-    assert all(sorted(places) == list(range(7)) for places in filled.values())
+    assert all(sorted(places) == list(range(len(places))) for places in filled.values())
+    assert sum(len(places) != 7 for places in filled.values()) == 1
     for source in targets:
         own = [uses[no, word] for no, name, _ in rows if name == source for word in range(no % 23)]
-        assert max(own) - min(own) <= 1 and sum(own) == 7 * won[source]
+        assert max(own) - min(own) <= 1 and sum(own) == min(7 * won[source], 3 * sizes[source])
     assert_same_rows(mixed(docs.repartition(3), seed=0).pieces, pieces)
     assert set(rows_of(mixed(docs, seed=1).pieces)) != set(pieces)
 
 
+def test_a_source_of_two_words_is_not_rounded_away(spark):
+    rows = [(no, "big", "word " * 1000) for no in range(100)] + [(100, "tiny", "two words")]
+    mix = queries.mix_in_turn(spark.createDataFrame(rows, SOURCED))
+    assert_same_rows(mix.by_document().where("doc_id = 100"), [(100, 2, 2, 6, 6)])
+
+
 def test_whole_documents_keep_their_columns(spark):
     rows = [(1, "a", "x " * 64), (1, "a", "x " * 64), (2, "b", "y " * 64), (3, "a", None)]
     docs = with_clashes(spark.createDataFrame([*rows, (None, "a", "z")], SOURCED))
