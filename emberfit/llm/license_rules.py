@@ -41,10 +41,10 @@ def read_rules(table: str) -> tuple[Rule, ...]:
 
 # The plain names of the four commonest families.
 FAMILY_NAMES = read_rules("""
-gpl     name  gnu     gnu general public license
-apache  name  apache  apache license
-cc-by   name  cc      cc by
-mit     name  mit     mit license
+gpl     name  gnu      gnu general public license
+apache  name  apache   apache license
+cc-by   name  cc       cc by
+mit     name  license  mit license
 """)
 
 _GNU = read_rules("""
