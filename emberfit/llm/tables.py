@@ -2,7 +2,7 @@
 
 - ``documents``: the texts, each with its language and the source that it came from.
 - ``labels``: whether some of them are of good ``quality``, and whether they are ``toxic``.
-- ``embeddings``: vectors to search among.
+- ``embeddings``: for each ``vec_id``, an ``embedding`` in single or double precision.
 """
 
 from __future__ import annotations
@@ -12,16 +12,24 @@ from pyspark.sql import functions as F
 
 from emberfit.runtime import spread
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>",
+COLUMNS = {
+    "documents": {
+        "doc_id": "bigint",
+        "text": "string",
+        "lang": "string",
+        "source": "string",
+        "n_chars": "bigint",
+    },
+    "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
+    "embeddings": {"vec_id": "bigint"},
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema. ``<name>.parquet`` may be a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table, with its known ``COLUMNS`` as their types. It may be a file or a folder."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    known = [(column, kind) for column, kind in COLUMNS[name].items() if column in table.columns]
+    return table.withColumns({column: F.col(column).cast(kind) for column, kind in known})
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def test_quality_with_hardly_any_labels(spark, labels, lowest, highest):
 
 def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     draw = random.Random(0)
-    extras = [[*draw.sample(INSULTS, 3), "blorp"] if no % 6 == 0 else [] for no in range(600)]
+    # Only some abusive texts have the new word, or it would explain the labels all by itself.
+    extras = [draw.sample(INSULTS, 3) + ["blorp"] * (no % 2) for no in range(100)] + [[]] * 500
     texts = [" ".join(prose(draw, 40) + extra) for extra in extras] + ODD_TEXTS
     model = fit_toxicity(with_clashes(numbered(spark, texts)))
     asked = numbered(spark, ["You IDIOT, you loser!", "ka lo blorp", "ka lo mi", "", None])
