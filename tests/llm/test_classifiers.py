@@ -65,7 +65,7 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     extras = [draw.sample(INSULTS, 3) + ["blorp"] * (no % 2) for no in range(100)] + [[]] * 500
     texts = [" ".join(prose(draw, 40) + extra) for extra in extras] + ODD_TEXTS
     model = fit_toxicity(with_clashes(numbered(spark, texts)))
-    asked = numbered(spark, ["You IDIOT, you loser!", "ka lo blorp", "ka lo mi", "", None])
+    asked = numbered(spark, ["IDIOT, moron and loser!", "ka lo blorp", "ka lo mi", "", None])
     scores = [score for _, score in sorted(rows_of(score_toxicity(asked, model)))]
     abusive, hinting, clean, empty, null = scores
     assert abusive > 0.5 > 0.05 > clean and hinting > 5 * clean and empty == null < 0.05
