@@ -1,3 +1,3 @@
 """Supervised learning on Spark: convert labelled data, train, evaluate, version and score."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
