@@ -1,7 +1,13 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables.
-All but the last return the documents that they keep, with their columns unchanged.
+All but the last return the documents that they keep, with their columns unchanged, whatever further
+columns there are and whatever their names.
+
+In every stage a row without an id goes, a null text counts as empty, and no documents give no rows.
+A repeated row is judged like its twin by the classifier, and counts once in the three stages after
+it. Empty texts are exact copies of one another and near copies of nothing, and a mix takes none of
+them. The null source is mixed like any other.
 """
 
 from __future__ import annotations

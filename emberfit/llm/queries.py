@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberfit.llm import subwords
@@ -24,6 +24,8 @@ from emberfit.llm.tables import in_fold, read_documents, read_labels, read_table
 from emberfit.llm.toxicity import fit_toxicity, score_toxicity
 from emberfit.llm.unigrams import count_tokens, unigram_scores
 from emberfit.llm.vocabulary import Vocabulary
+from emberfit.operators.ordering import with_position
+from emberfit.runtime import cut_lineage
 
 # The score from which a classifier says yes.
 DECISION_THRESHOLD = 0.5
@@ -148,9 +150,11 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 def mix_in_turn(docs: DataFrame) -> Mix:
     """Mix as many words as there are. By code point, null last, sources weigh 1, 2, 3, 1, ..."""
-    sizes = measure(docs)
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return mix_sources(sizes, sizes.select("source").distinct().withColumn("weight", place % 3 + 1))
+    sizes, order = measure(docs), F.asc_nulls_last("source")
+    ranged = sizes.select("source").distinct().repartitionByRange(order)
+    ranged = cut_lineage(ranged.withColumn("range", F.spark_partition_id()))
+    placed = with_position(ranged, "place", order=[order], bucket=F.col("range"))
+    return mix_sources(sizes, placed.withColumn("weight", F.col("place") % 3 + 1))
 
 
 def encode_and_verify(docs: DataFrame, vary_by: Sequence[str] = ()) -> DataFrame:

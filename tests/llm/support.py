@@ -16,7 +16,7 @@ LABELS = "doc_id bigint, label int"
 # Names that the operators use for columns of their own.
 CLASHING = (
     "score label size key count rank length content words spans token_ids keep_id group_size kind"
-    " copies row target _salt _word _word_no _key dotted.name"
+    " copies copy_no held_out row target _salt _word _word_no _key dotted.name"
 ).split()
 
 INSULTS = ["idiot", "moron", "loser", "scum"]
@@ -99,7 +99,7 @@ def write_corpus(folder):
         "lang": draw.choices(["en", None], k=len(ids)),
         "source": sources,
         "n_chars": [None if text is None else len(text) for text in texts],
-    }
+    } | dict.fromkeys(CLASHING, ["clash"] * len(ids))
     flags = {"quality": pa.array(quality, "int32"), "toxic": pa.array(toxic, "int32")}
 
     vectors = np.random.default_rng(0).normal(size=(1500, 24)).tolist()
