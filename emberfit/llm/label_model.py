@@ -22,6 +22,8 @@ _PRESUMED_TEXTS = 2.0
 # votes are mostly right, worth some texts, settles that.
 _PRESUMED_ACCURACY = 0.7
 _ANCHORING_TEXTS = 20.0
+# A dependency is believed only as far as it is seen in more texts than this.
+_INDEPENDENT_TEXTS = 10.0
 
 
 @dataclass(frozen=True)
@@ -78,8 +80,9 @@ class LabelModel:
         # A dependency has two parameters, and must pay for them by the Bayesian criterion.
         parents = _spanning_forest(gains - np.log(totals.sum() + 2))
 
-        voters = np.arange(len(parents))
-        given = (together[:, 1] / together.sum(axis=1))[:, :, voters, parents].transpose(0, 2, 1)
+        pulled = seen[:, 1] + _INDEPENDENT_TEXTS * alone[:, None, :, None]
+        given = pulled / (seen.sum(axis=1) + _INDEPENDENT_TEXTS)
+        given = given[:, :, np.arange(len(parents)), parents].transpose(0, 2, 1)
         rates = np.where((parents >= 0)[:, None], given, alone[:, :, None])
 
         share = (totals[1, 0] + 0.5) / (totals.sum() + 2)

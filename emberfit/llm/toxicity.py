@@ -9,6 +9,7 @@ that a linear classifier is trained on, which so picks up terms that no voter kn
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from math import log
 
 import numpy as np
@@ -31,7 +32,8 @@ MAX_VOTERS = 22
 MINED_VOTERS = 6
 
 _TERM_PENALTY = 1.0
-_SUMMARY_PENALTIES = (0.1, 0.1, 0.1, 0.1, 0.01)
+_SUMMARY_PENALTIES = (0.1, 0.1, 0.1, 0.01)
+_TYPICAL_WORDS = 1000
 
 _LONG, _DOUBLE = pa.int64(), pa.float64()
 _VOTES = pa.schema({"doc_id": _LONG, "votes": _LONG})
@@ -43,26 +45,29 @@ _SCORES = pa.schema({"doc_id": _LONG, "score": _DOUBLE})
 
 @dataclass(frozen=True)
 class Features:
-    """What the classifier sees: damped counts of its ``terms``, followed by five summaries.
+    """What the classifier sees: damped counts of its ``terms``, followed by four summaries.
 
-    Those are the hits in the written lexicons and among the other terms, which let rare terms
-    share a weight, whether any pattern matches, the text's length, and a constant.
+    Those are the hits in all of the voters' lexicons, which lets rare terms share a weight, whether
+    any of their patterns matches, the text's length, and a constant.
     """
 
     terms: list[str]
-    written: Voters
+    voters: Voters
+
+    @cached_property
+    def is_listed(self) -> np.ndarray:
+        """For each term, whether a voter knows it."""
+        return np.isin(self.terms, self.voters.terms)
 
     def cells(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, feature and value of each cell of the feature matrix."""
-        words, listed = Terms.of(texts), set(" ".join(self.written.lexicons.values()).split())
+        words = Terms.of(texts)
         rows, term_no, counts = words.occurrences(pa.array(self.terms, pa.string()))
-        is_written = np.array([term in listed for term in self.terms], bool)[term_no]
-        hits = [np.bincount(rows, counts * side, len(texts)) for side in (is_written, ~is_written)]
         summaries = np.column_stack(
             [
-                *np.log1p(hits),
-                self.written.any_pattern(words),
-                np.sqrt(words.lengths) / 32,
+                np.log1p(np.bincount(rows, counts * self.is_listed[term_no], len(texts))),
+                self.voters.any_pattern(words),
+                np.sqrt(words.lengths / _TYPICAL_WORDS),
                 np.ones(len(texts)),
             ]
         )
@@ -76,9 +81,8 @@ class Features:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The voters and what was learnt about them, and the classifier that they have taught."""
+    """What was learnt about the voters, and the classifier that they have taught."""
 
-    voters: Voters
     label_model: LabelModel
     features: Features
     weights: np.ndarray
@@ -112,9 +116,9 @@ def fit_toxicity(
     label_model, weak_labels = _label_weakly(docs, labels, voters)
 
     examples = _examples(docs, weak_labels, max_examples, seed + 1)
-    terms = [*" ".join(written.lexicons.values()).split(), *_telling_terms(examples, max_terms)]
-    features = Features(list(dict.fromkeys(terms)), written)
-    return ToxicityModel(voters, label_model, features, _fit_classifier(examples, features))
+    terms = dict.fromkeys([*voters.terms, *_telling_terms(examples, max_terms)])
+    features = Features(list(terms), voters)
+    return ToxicityModel(label_model, features, _fit_classifier(examples, features))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -203,6 +207,12 @@ def _label_weakly(
 
 
 def _fit_classifier(examples: DataFrame, features: Features) -> np.ndarray:
+    """Fit each example twice: whole, and with only its terms that no voter knows.
+
+    The voters' own terms explain their labels perfectly, and would leave the others no weight. The
+    second view has a constant of its own, which is of no use afterwards.
+    """
+
     def describe(batches: Batches) -> Batches:
         for batch in small_batches(batches):
             rows, columns, values = features.cells(batch["text"])
@@ -213,4 +223,14 @@ def _fit_classifier(examples: DataFrame, features: Features) -> np.ndarray:
     doc_ids, labels, columns, values = (column.to_numpy() for column in cells.columns)
     _, firsts, rows = np.unique(doc_ids, return_index=True, return_inverse=True)
     penalties = np.append(np.full(len(features.terms), _TERM_PENALTY), _SUMMARY_PENALTIES)
-    return fit_logistic(rows, columns, values, labels[firsts], penalties)
+
+    is_new = np.isin(columns, np.flatnonzero(~features.is_listed))
+    again = len(firsts) + np.arange(len(firsts))
+    weights = fit_logistic(
+        np.concatenate([rows, again[rows[is_new]], again]),
+        np.concatenate([columns, columns[is_new], np.full_like(again, len(penalties))]),
+        np.concatenate([values, values[is_new], np.ones_like(again)]),
+        np.tile(labels[firsts], 2),
+        np.append(penalties, penalties[-1]),
+    )
+    return weights[:-1]

@@ -88,6 +88,11 @@ class Voters:
         """The voters, in the order of their bits."""
         return [*self.lexicons, *self.patterns]
 
+    @property
+    def terms(self) -> list[str]:
+        """The terms of all lexicons."""
+        return " ".join(self.lexicons.values()).split()
+
     def votes(self, terms: Terms) -> np.ndarray:
         """For each text, a number whose bits say which voters fire on it."""
         bits = {}
