@@ -83,7 +83,9 @@ def apply_beside(
 
     def in_parts(side: DataFrame, part: Column) -> GroupedData:
         counted = side.join(crowded, on, "left").fillna({"_parts": 1})
-        return counted.withColumn("_part", part).drop("_parts").groupBy(on, "_part")
+        dealt = counted.withColumn("_part", part).drop("_parts")
+        # Named afresh, two sides that stem from one table do not pass for an ambiguous self-join.
+        return dealt.toDF(*dealt.columns).groupBy(on, "_part")
 
     left = in_parts(rows, F.pmod(F.xxhash64(*spread_by), F.col("_parts")))
     right = in_parts(shared, F.expr("explode(sequence(0L, _parts - 1))"))

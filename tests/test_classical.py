@@ -8,10 +8,12 @@ from pyspark.ml.classification import LinearSVC
 from emberfit.classical import cells, gaussian
 from emberfit.classical.boosting import fit_adaboost
 from emberfit.classical.neighbours import fit_nearest_neighbours
+from emberfit.classical.perceptron import fit_perceptron
 from emberfit.classical.svm import fit_linear_svm
 from emberfit.classical.trees import fit_decision_tree
 from emberfit.specs import DenseSpec
 from emberfit.training.linear import as_mllib_input
+from emberfit.training.recipe import Schedule
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.formulas import with_ones
 
@@ -109,3 +111,11 @@ def test_linear_svm_comes_near_the_objective_that_mllib_reaches(spark):
     found = np.linalg.lstsq(with_ones(x), np.ravel(rows_of(margins)))[0]
     other = LinearSVC(regParam=1 / (c * 400), standardization=False).fit(as_mllib_input(train, 2))
     assert objective(found) <= 1.01 * objective(np.array([other.intercept, *other.coefficients]))
+
+
+def test_a_solver_that_runs_out_of_passes_says_so(spark, caplog):
+    x = np.random.default_rng(0).normal(size=(200, 2))
+    train = examples(spark, x, (x[:, 0] > 0).astype(int))
+    fit_linear_svm(train, PLANE, max_passes=2)
+    fit_perceptron(train, PLANE, ["id"], "lbfgs", schedule=Schedule(steps=1, batch_size=None))
+    assert sum("has not converged" in message for message in caplog.messages) == 2
