@@ -16,7 +16,7 @@ from emberfit.cli.options import (
     spec_from,
 )
 from emberfit.jobs import examples, infer, serve
-from emberfit.jobs.publish import export_latest_checkpoints
+from emberfit.jobs.publish import export_latest_checkpoints, release
 from emberfit.jobs.train import Workspace, export_checkpoint, train_and_export
 from emberfit.jobs.walkthrough import lines_to_predictions
 from emberfit.models.model import CHECKPOINT
@@ -89,6 +89,9 @@ def add_commands(commands) -> None:
     parser.add_argument("--version", type=int, default=1, help="the version to publish")
     parser.add_argument("--rows", type=int, default=100, help="models to print")
 
+    stores = {"checkpoints": _STORE, "store": "folder of the model store that is served from"}
+    add_command(commands, release_next, **stores, name="the model's name in both")
+
 
 def dense(spark: SparkSession, options: Namespace) -> None:
     """Train, export or evaluate a network on dense examples."""
@@ -171,6 +174,12 @@ def publish(spark: SparkSession, options: Namespace) -> None:
     report.orderBy("model_name").show(options.rows, truncate=False)
 
 
+def release_next(spark: SparkSession, options: Namespace) -> None:
+    """Publish a model's latest checkpoint as its next version, and print that number."""
+    checkpoints, store = ModelStore(spark, options.checkpoints), ModelStore(spark, options.store)
+    print(release(checkpoints, store, options.name))
+
+
 def _add_run_options(parser: ArgumentParser, resume: bool) -> None:
     add = parser.add_argument
     add("--version", type=int, default=1, help="the version to export")

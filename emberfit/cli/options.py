@@ -63,7 +63,7 @@ def add_recipe_options(
     add("--rate", type=float, default=Optimizer.rate, help="learning rate")
     add("--decay", type=float, nargs="?", const=0.96, default=1.0, help="factor on the rate")
     add("--decay-period", type=int, default=Optimizer.period, help="updates between decays")
-    add("--steps", type=int, default=steps, help="rounds of training; 0 to run until stopped")
+    add("--steps", type=int, default=steps, help="steps of training; 0 to run until stopped")
     add("--batch-size", type=int, default=Schedule.batch_size, help="0 for exact gradients")
     add("--epochs", type=int, default=Schedule.epochs, help="passes of a shard in each step")
     add("--shard-rows", type=int, default=Schedule.shard_rows, help="rows trained on together")

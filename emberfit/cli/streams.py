@@ -21,7 +21,7 @@ from emberfit.sources.files import stream_reader
 from emberfit.sources.requests import REQUEST_SCHEMA
 from emberfit.specs import DenseSpec
 from emberfit.streaming.learning import OnlineLearning
-from emberfit.streaming.monitoring import OUTPUT_SCHEMA, AucMonitor, LatestMetrics
+from emberfit.streaming.monitoring import OUTPUT_SCHEMA, AucMonitor, LatestMetrics, LearningCurves
 from emberfit.streaming.scoring import RequestScoring
 
 
@@ -43,7 +43,8 @@ def add_commands(commands) -> None:
     add_recipe_options(parser, KINDS, steps=0)
 
     add_stream(stream_auc, "folder of Parquet files of evaluation outputs")
-    add_stream(stream_metrics, "folder of runs, into which finished event files are moved")
+    for command in (stream_metrics, stream_curves):
+        add_stream(command, "folder of runs with whole event files, such as <workspace>/events")
 
 
 def stream_scores(spark: SparkSession, options: Namespace) -> None:
@@ -71,3 +72,9 @@ def stream_metrics(spark: SparkSession, options: Namespace) -> None:
     """Keep a table of each run's latest metrics up to date."""
     files = stream_event_files(spark, options.input)
     LatestMetrics(spark, options.output).start(files, options.interval).awaitTermination()
+
+
+def stream_curves(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table of each run's metrics at every logged step up to date."""
+    files = stream_event_files(spark, options.input)
+    LearningCurves(spark, options.output).start(files, options.interval).awaitTermination()

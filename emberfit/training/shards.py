@@ -23,6 +23,7 @@ from emberfit.training.recipe import Schedule
 
 SHARD_VALUES = 1 << 22
 _TASK_VALUES = 1 << 24
+_MAX_SHARD_VALUES = 1 << 26
 
 _PACKED = pa.schema(
     {
@@ -132,8 +133,10 @@ def _dealt_by_key(
     examples: DataFrame, key: Sequence[str], shard_rows: int, pack: _Pack
 ) -> tuple[DataFrame, int]:
     rows, values = examples.agg(F.count("*"), F.sum(F.array_size(examples[0]))).first()
-    count = max(-(-rows // shard_rows), 1)
-    tasks = min(count, max(parallelism(examples.sparkSession), (values or 0) // _TASK_VALUES))
+    count, values = max(-(-rows // shard_rows), 1), values or 0
+    if values > count * _MAX_SHARD_VALUES:
+        raise ValueError(f"a task cannot hold {shard_rows} rows of this width; lower shard_rows")
+    tasks = min(count, max(parallelism(examples.sparkSession), values // _TASK_VALUES))
 
     def pack_in_order(group: pa.Table) -> pa.Table:
         ordered = group.sort_by([(name, "ascending") for name in key])

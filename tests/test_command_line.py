@@ -7,7 +7,7 @@ from emberfit.cli.main import main
 from emberfit.jobs.train import Workspace
 from emberfit.operators.history import METRIC_TAGS
 from emberfit.sources.requests import REQUEST_SCHEMA
-from emberfit.streaming.monitoring import LatestMetrics
+from emberfit.streaming.monitoring import LatestMetrics, LearningCurves
 from tests.support import scans, wire
 from tests.support.compare import assert_same_rows
 
@@ -78,9 +78,12 @@ def test_a_split_is_converted_and_trained_on(spark, tmp_path, run, grades):
     schedule = "--steps 3 --rate 0.1"
     run(f"dense @work --width 2 --label-type float --train @train --validation @test {schedule}")
     assert Workspace(spark, tmp_path / "work").metric_log.history().first().validate_accuracy > 0.8
-    run("stream-metrics @work/events @latest")
-    latest = LatestMetrics(spark, tmp_path / "latest").table.read()["run_name", "tag", "step"]
-    assert_same_rows(latest, [("model", tag, 3) for tag in METRIC_TAGS])
+    for command, job in {"stream-metrics": LatestMetrics, "stream-curves": LearningCurves}.items():
+        run(f"{command} @work/events @{command}")
+        followed = job(spark, tmp_path / command).table.read().select("run_name", "tag", "step")
+        assert_same_rows(followed, [("model", tag, 3) for tag in METRIC_TAGS])
+    run("release-next @work/models @work/models model")
+    assert Workspace(spark, tmp_path / "work").store.versions("model") == [1, 2]
 
 
 def test_exported_libsvm_is_converted(spark, tmp_path, run):
