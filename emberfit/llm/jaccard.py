@@ -157,7 +157,8 @@ def _sharing_a_block(texts: DataFrame, classes: DataFrame, similarity: Similarit
 def _rarest_blocks(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """``key`` and ``doc_id`` for the shared ones among each sketch's ``slack + 1`` rarest blocks.
 
-    All sketches rank blocks alike, so two linked ones both keep the first block they agree in.
+    All sketches rank blocks alike, so two linked ones both keep the first block they agree in. A
+    block's ``leader`` is the smallest id that has it, and a document follows its commonest.
     """
 
     def all_blocks(batches: Batches) -> Batches:
@@ -171,13 +172,15 @@ def _rarest_blocks(suspects: DataFrame, similarity: Similarity) -> DataFrame:
 
     blocks = map_batches(suspects, all_blocks, _BLOCKS)
     shared = in_company(blocks, ["key"], F.min("doc_id").alias("leader"))
+    followed = F.mode("leader", deterministic=True).over(Window.partitionBy("doc_id"))
+    shared = shared.repartition("doc_id").withColumn("leader", followed)
     commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("group_size"), "key")
     ranked = shared.withColumn("rank", F.row_number().over(commonest_first))
     return ranked.where(F.col("rank") > F.col("spare")).select("key", "doc_id", "leader")
 
 
 def _flocks(keys: DataFrame, suspects: DataFrame, flock_size: int) -> DataFrame:
-    """Gather documents under the smallest id they share a key with, in parts of bounded size."""
+    """Gather documents under their leaders, in parts of bounded size."""
     led = keys.groupBy("doc_id").agg(F.min("leader").alias("leader"))
     sized = cut_lineage(led.join(suspects.select("doc_id", "n_shingles"), "doc_id"))
     totals = with_group_totals(sized, ["leader"], F.sum("n_shingles").alias("load"))
