@@ -57,7 +57,8 @@ class Features:
     @cached_property
     def is_listed(self) -> np.ndarray:
         """For each term, whether a voter knows it."""
-        return np.isin(self.terms, self.voters.terms)
+        listed = set(self.voters.terms)
+        return np.array([term in listed for term in self.terms], bool)
 
     def cells(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, feature and value of each cell of the feature matrix."""
@@ -67,7 +68,7 @@ class Features:
             [
                 np.log1p(np.bincount(rows, counts * self.is_listed[term_no], len(texts))),
                 self.voters.any_pattern(words),
-                np.sqrt(words.lengths / _TYPICAL_WORDS),
+                np.log1p(words.lengths / _TYPICAL_WORDS),
                 np.ones(len(texts)),
             ]
         )
@@ -111,7 +112,7 @@ def fit_toxicity(
     labels = cut_lineage(known_labels(none if labels is None else labels))
 
     mined = _telling_terms(_examples(docs, labels, max_examples, seed), max_terms)
-    dealt = {f"mined {no + 1}": " ".join(mined[no::MINED_VOTERS]) for no in range(MINED_VOTERS)}
+    dealt = {f"mined {no + 1}": mined[no::MINED_VOTERS] for no in range(MINED_VOTERS)}
     voters = Voters(written.lexicons | dealt, written.patterns)
     label_model, weak_labels = _label_weakly(docs, labels, voters)
 

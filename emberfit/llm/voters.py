@@ -15,7 +15,7 @@ from emberfit.llm.words import owners_of
 STEM_LETTERS = 5
 
 # Abusive English words by theme. None is proof alone; the label model learns what each is worth.
-LEXICONS = {
+_THEMES = {
     "dullness": "idiot idiots idiotic moron morons moronic imbecile cretin dimwit halfwit nitwit",
     "folly": "stupid dumb brainless clueless ignorant fool fools buffoon clown clowns",
     "failure": "loser losers pathetic worthless useless incompetent lowlife coward",
@@ -25,6 +25,7 @@ LEXICONS = {
     "crudeness": "asshole bastard bitch cunt dickhead douchebag dumbass jackass twat wanker",
     "shaming": "slut whore skank pervert",
 }
+LEXICONS = {theme: words.split() for theme, words in _THEMES.items()}
 
 # Abusive turns of phrase, as RE2 expressions over lower-cased text.
 PATTERNS = {
@@ -78,9 +79,9 @@ class Terms:
 
 @dataclass(frozen=True)
 class Voters:
-    """Named lexicons, each a string of terms, and named patterns. A voter fires or abstains."""
+    """Named lists of terms, and named patterns. A voter fires or abstains."""
 
-    lexicons: dict[str, str]
+    lexicons: dict[str, list[str]]
     patterns: dict[str, str]
 
     @property
@@ -91,13 +92,13 @@ class Voters:
     @property
     def terms(self) -> list[str]:
         """The terms of all lexicons."""
-        return " ".join(self.lexicons.values()).split()
+        return [term for lexicon in self.lexicons.values() for term in lexicon]
 
     def votes(self, terms: Terms) -> np.ndarray:
         """For each text, a number whose bits say which voters fire on it."""
         bits = {}
         for voter, lexicon in enumerate(self.lexicons.values()):
-            bits |= {term: bits.get(term, 0) | 1 << voter for term in lexicon.split()}
+            bits |= {term: bits.get(term, 0) | 1 << voter for term in lexicon}
         texts, term_no, _ = terms.occurrences(pa.array(list(bits), pa.string()))
         votes = np.zeros(len(terms.lengths), np.int64)
         np.bitwise_or.at(votes, texts, np.array(list(bits.values()), np.int64)[term_no])

@@ -72,7 +72,7 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
 
 
 def test_voters_see_whole_words_stems_and_phrases():
-    voters = Voters(LEXICONS | {"stem": "zorgl*"}, PATTERNS)
+    voters = Voters(LEXICONS | {"stem": ["zorgl*"]}, PATTERNS)
     texts = ["", "scummy idiom", "“Scum!”", "Zorglette", "you're such a joke", "oh sh*t, shut up"]
     fired = [
         [name for bit, name in enumerate(voters.names) if votes >> bit & 1]
