@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberfit.runtime import cut_lineage, task_count
+from emberfit.llm.checkpoints import store_and_free
+from emberfit.runtime import task_count
 
 ROWS_PER_SALT = 256
 SALTED_GROUPS = 10_000
@@ -25,7 +26,7 @@ def with_group_totals(
     ``having`` are left out. ``rows`` is read twice.
     """
     groups = rows.groupBy(*by).agg(F.count("*").alias("group_size"), *totals)
-    groups = cut_lineage(groups if having is None else groups.where(having))
+    groups = store_and_free(groups if having is None else groups.where(having))
 
     size = F.col("group_size")
     wanted = F.least(F.ceil(size / ROWS_PER_SALT), F.lit(task_count(rows.sparkSession)))

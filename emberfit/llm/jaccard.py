@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from emberfit.batches import Batches, map_batches, offsets_of
+from emberfit.llm.checkpoints import store_and_free
 from emberfit.llm.components import connected_components
 from emberfit.llm.corpus import keep_documents, texts_of
 from emberfit.llm.grouping import in_company, possibly_among, with_group_totals
 from emberfit.llm.sketches import Bands, ShingleSets, Similarity
 from emberfit.llm.words import owners_of, ranges_from, small_batches
-from emberfit.runtime import cut_lineage
 
 FLOCK_DOCUMENTS = 4096
 FLOCK_SHINGLES = 1 << 20
@@ -96,25 +96,25 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def _join(docs: DataFrame, similarity: Similarity, flock_size: int, every_link: bool) -> Join:
     texts = texts_of(docs)
     classes = _classes(texts, similarity)
-    suspects = cut_lineage(_sharing_a_block(texts, classes, similarity))
+    suspects = store_and_free(_sharing_a_block(texts, classes, similarity))
     fetched = possibly_among(texts, suspects).join(suspects, "doc_id")
-    suspects = cut_lineage(fetched.dropDuplicates(["doc_id"]))
+    suspects = store_and_free(fetched.dropDuplicates(["doc_id"]))
 
-    keys = cut_lineage(_rarest_blocks(suspects, similarity))
-    flocks = cut_lineage(_flocks(keys, suspects, flock_size))
+    keys = store_and_free(_rarest_blocks(suspects, similarity))
+    flocks = store_and_free(_flocks(keys, suspects, flock_size))
     # A leader visits each of its flocks, so that its close copies need not meet one another.
     leaders = flocks.select("flock", F.col("leader").alias("doc_id"))
     at_home = flocks.select("flock", "doc_id").union(leaders).distinct()
     at_home = at_home.withColumns({"other": F.col("flock"), "label": F.col("doc_id")})
-    within = cut_lineage(_compare(at_home, suspects, similarity, every_link))
+    within = store_and_free(_compare(at_home, suspects, similarity, every_link))
 
     joined_to = within.where(F.lit(not every_link)).groupBy(F.col("right_id").alias("doc_id"))
     labelled = flocks.join(joined_to.agg(F.min("left_id").alias("label")), "doc_id", "left")
     labelled = labelled.select("doc_id", "flock", F.coalesce("label", "doc_id").alias("label"))
-    visits = _visits(cut_lineage(keys.select("key", "doc_id").join(labelled, "doc_id")))
+    visits = _visits(store_and_free(keys.select("key", "doc_id").join(labelled, "doc_id")))
     between = _compare(visits, suspects, similarity, every_link)
     links = within.unionByName(between)
-    return Join(classes.drop("n_keys"), cut_lineage(links.distinct()) if every_link else links)
+    return Join(classes.drop("n_keys"), store_and_free(links.distinct()) if every_link else links)
 
 
 def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -126,12 +126,12 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
             digests = [xxhash.xxh3_128_digest(sets.members(row)) for row in range(len(batch))]
             yield pa.record_batch([batch["doc_id"], sets.sizes, n_keys, digests], schema=_OUTLINES)
 
-    outlines = cut_lineage(map_batches(texts, outline, _OUTLINES).dropDuplicates(["doc_id"]))
+    outlines = store_and_free(map_batches(texts, outline, _OUTLINES).dropDuplicates(["doc_id"]))
     filled = outlines.where(F.col("n_shingles") > 0).select("doc_id", "set")
     copies = in_company(filled, ["set"], F.min("doc_id").alias("class_id"))
     joined = outlines.join(copies.select("doc_id", "class_id"), "doc_id", "left")
     class_id = F.coalesce("class_id", "doc_id").alias("class_id")
-    return cut_lineage(joined.select("doc_id", "n_shingles", "n_keys", class_id))
+    return store_and_free(joined.select("doc_id", "n_shingles", "n_keys", class_id))
 
 
 def _sharing_a_block(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -182,7 +182,7 @@ def _rarest_blocks(suspects: DataFrame, similarity: Similarity) -> DataFrame:
 def _flocks(keys: DataFrame, suspects: DataFrame, flock_size: int) -> DataFrame:
     """Gather documents under their leaders, in parts of bounded size."""
     led = keys.groupBy("doc_id").agg(F.min("leader").alias("leader"))
-    sized = cut_lineage(led.join(suspects.select("doc_id", "n_shingles"), "doc_id"))
+    sized = store_and_free(led.join(suspects.select("doc_id", "n_shingles"), "doc_id"))
     totals = with_group_totals(sized, ["leader"], F.sum("n_shingles").alias("load"))
     parts = F.ceil(F.greatest(F.col("group_size") / flock_size, F.col("load") / FLOCK_SHINGLES))
     flock = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), parts))
@@ -199,7 +199,7 @@ def _visits(members: DataFrame) -> DataFrame:
     totals = F.min("label").alias("smallest"), is_open.alias("is_open")
     members = with_group_totals(members, ["key"], *totals, having=F.col("is_open"))
     settled = (F.col("label") == F.col("smallest")).alias("settled")
-    members = cut_lineage(members.select("key", "doc_id", "flock", "label", settled))
+    members = store_and_free(members.select("key", "doc_id", "flock", "label", settled))
 
     present = members.groupBy("key", F.col("flock").alias("other"))
     sought_by = F.when(F.bool_and("settled"), F.lit([False])).otherwise(F.lit([False, True]))
