@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 from emberfit.hashing import GOLDEN, scramble
 
@@ -19,6 +20,8 @@ HASHES = 4
 
 _LEVELS = 62
 _MIN_BYTES = 1024
+# So many keys are probed together, which keeps their arrays in the processor's cache.
+_AT_ONCE = 1 << 15
 # The middle of the counts that share each level.
 _COUNTS = np.append(0, (3 * 2.0 ** np.arange(_LEVELS) - 1) / 2)
 
@@ -56,20 +59,26 @@ class CountFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The approximate count of each key; 0 for nearly all that were never seen."""
+        key_no, distinct = pd.factorize(keys)
+        levels = list(map(self._levels, np.array_split(distinct, len(distinct) // _AT_ONCE + 1)))
+        return _COUNTS[np.concatenate(levels)][key_no]
+
+    def _levels(self, keys: np.ndarray) -> np.ndarray:
         shard = shard_of(keys, len(self.offsets) - 1)
-        first, n_bits = self.offsets[shard], 8 * np.diff(self.offsets).view(np.uint64)[shard]
+        first = self.offsets[shard]
+        n_bits = 8 * (self.offsets[shard + 1] - first).view(np.uint64)
         levels, marks, present = np.zeros(len(keys), np.intp), mark_of(keys), np.arange(len(keys))
         for level in range(_LEVELS):
-            state = _entry(marks[present], level)
+            state, is_set = _entry(marks, level), np.ones(len(marks), np.uint8)
             for _ in range(HASHES):
-                place = _place(state, n_bits[present])
-                byte = self.data[first[present] + (place >> 3)]
-                found = np.flatnonzero(byte >> (place & 7).astype(np.uint8) & 1)
-                present, state = present[found], state[found] * GOLDEN
-            if not len(present):
+                place = _place(state, n_bits)
+                is_set &= self.data.take(first + (place >> 3)) >> (place.astype(np.uint8) & 7)
+                state *= GOLDEN
+            if not len(found := np.flatnonzero(is_set.view(bool))):
                 break
+            present, marks, first, n_bits = (own[found] for own in (present, marks, first, n_bits))
             levels[present] = level + 1
-        return _COUNTS[levels]
+        return levels
 
 
 def _entry(marks: np.ndarray, level: int) -> np.ndarray:

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from emberfit.hashing import GOLDEN, scramble
@@ -53,8 +52,7 @@ class NGrams:
         self, counts_of: Callable[[np.ndarray], np.ndarray], unigram_total: float, prior: float
     ) -> np.ndarray:
         """Each text's log10 probability, with each order smoothed towards the one below."""
-        token_no, distinct = pd.factorize(self.keys[0])
-        counts = counts_of(distinct)[token_no]
+        counts = counts_of(self.keys[0])
         probabilities = np.minimum((counts + 0.5) / unigram_total, 1)
         for keys, exists in zip(self.keys[1:], self.exists[1:]):
             contexts = np.roll(counts, 1) * exists
