@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberfit.llm import subwords
-from emberfit.llm.corpus import identified, texts_of, whole_text
+from emberfit.llm.corpus import identified, whole_text
 from emberfit.llm.exact_copies import find_copies, text_digest
 from emberfit.llm.identifiers import KINDS
 from emberfit.llm.jaccard import similar_groups
@@ -159,16 +159,9 @@ def mix_in_turn(docs: DataFrame) -> Mix:
 
 def encode_and_verify(docs: DataFrame, vary_by: Sequence[str] = ()) -> DataFrame:
     """Each row's ``token_ids`` and ``n_tokens``, and whether decoding them is ``lossless``."""
-    vocabulary = Vocabulary.load()
-    texts = texts_of(docs, *vary_by).withColumn("checksum", F.xxhash64("text"))
-    encoded = subwords.encode(texts, vocabulary, vary_by=vary_by, carry=["checksum"])
-    return subwords.decode(encoded, vocabulary).select(
-        "doc_id",
-        *vary_by,
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.xxhash64("text") == F.col("checksum")).alias("lossless"),
-    )
+    encoded = subwords.encode(docs, Vocabulary.load(), vary_by=vary_by, verify=True)
+    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", *vary_by, "token_ids", n_tokens, "lossless")
 
 
 def _with_verdict(scores: DataFrame, held_out: Column) -> DataFrame:

@@ -30,28 +30,34 @@ def encode(
     dropout: float = 0.1,
     seed: int = 0,
     vary_by: Sequence[str] = (),
-    carry: Sequence[str] = (),
+    verify: bool = False,
 ) -> DataFrame:
-    """For each row: ``doc_id``, the columns in ``vary_by`` and ``carry``, and ``token_ids``.
+    """For each row: ``doc_id``, the columns in ``vary_by``, and ``token_ids``.
 
     Each merge is skipped with probability ``dropout``; at 0 the ids are SentencePiece's own. Rows
     that agree in ``doc_id`` and in ``vary_by``, such as an epoch, are cut alike. An empty text has
     no ids. Characters outside the vocabulary are spelt in bytes, and so is U+2581, which would
-    otherwise come back as a space: :func:`decode` restores every text exactly.
+    otherwise come back as a space: :func:`decode` restores every text exactly. With ``verify``,
+    the same task decodes the ids again and says in ``lossless`` whether they gave the text.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout is a probability")
-    rows = texts_of(docs, *vary_by, *carry)
+    rows = texts_of(docs, *vary_by)
     schema = to_arrow_schema(rows.drop("text").schema)
     schema = schema.append(pa.field("token_ids", pa.list_(pa.int32())))
+    if verify:
+        schema = schema.append(pa.field("lossless", pa.bool_()))
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Batches) -> Batches:
         for batch in small_batches(batches):
-            keys = batch["_key"].to_numpy().view(np.uint64)
-            token_ids = segment(shared.value, batch["text"].to_pylist(), keys, dropout)
-            kept = batch.drop_columns(["text", "_key"]).columns
-            yield pa.record_batch([*kept, token_ids], schema=schema)
+            texts, keys = batch["text"].to_pylist(), batch["_key"].to_numpy().view(np.uint64)
+            token_ids = segment(shared.value, texts, keys, dropout)
+            columns = [*batch.drop_columns(["text", "_key"]).columns, token_ids]
+            if verify:
+                decoded = (shared.value.spell(ids.values) for ids in token_ids)
+                columns.append([again == text for again, text in zip(decoded, texts)])
+            yield pa.record_batch(columns, schema=schema)
 
     keyed = rows.withColumn("_key", random_bits(["doc_id", *vary_by], seed))
     return map_batches(keyed, cut, schema)
