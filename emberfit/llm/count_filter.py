@@ -7,23 +7,30 @@ and above it with a probability that falls geometrically.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from emberfit.batches import flat_bytes, offsets_of, to_binaries
 from emberfit.hashing import GOLDEN, scramble
 
 # About one probe in eighty finds an entry that was never made.
 BITS_PER_ENTRY = 10
 HASHES = 4
+# The middle of the counts that share each level.
+LEVEL_COUNTS = np.append(0, (3 * 2.0 ** np.arange(62) - 1) / 2)
 
-_LEVELS = 62
 _MIN_BYTES = 1024
+# Stands for a shard that no key fell into.
+_CLEAR_BYTE = bytes(1)
+_SHARDS_PER_FETCH = 16
 # So many keys are probed together, which keeps their arrays in the processor's cache.
 _AT_ONCE = 1 << 15
-# The middle of the counts that share each level.
-_COUNTS = np.append(0, (3 * 2.0 ** np.arange(_LEVELS) - 1) / 2)
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -36,6 +43,19 @@ def mark_of(keys: np.ndarray) -> np.ndarray:
     return keys.astype(np.uint32)
 
 
+def packed(groups: np.ndarray, *columns: np.ndarray) -> list:
+    """One row per run of equal ``groups``, with its part of each column as 32-bit numbers."""
+    cuts = np.flatnonzero(np.diff(groups, prepend=-1, append=-1))
+    parts = (to_binaries(column.astype(np.uint32).view(np.uint8), 4 * cuts) for column in columns)
+    return [groups[cuts[:-1]], *parts]
+
+
+def unpacked(column: pa.BinaryArray) -> np.ndarray:
+    """The numbers of a :func:`packed` column, end to end."""
+    content, offsets = flat_bytes(column)
+    return content[offsets[0] : offsets[-1]].view(np.uint32)
+
+
 def build_shard(marks: np.ndarray, counts: np.ndarray) -> bytes:
     """The bits of one shard, sized for the entries of its distinct marks."""
     levels = np.frexp(counts)[1]
@@ -57,18 +77,28 @@ class CountFilter:
     data: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def of(cls, shards: Sequence[bytes | None]) -> CountFilter:
+        """The filter of some shards' bits, with ``None`` for those that hold no key."""
+        shards = [bits or _CLEAR_BYTE for bits in shards]
+        return cls(np.frombuffer(b"".join(shards), np.uint8), offsets_of(list(map(len, shards))))
+
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The approximate count of each key; 0 for nearly all that were never seen."""
+        """The approximate count of each key in a whole filter; 0 for nearly all unseen ones."""
         key_no, distinct = pd.factorize(keys)
-        levels = list(map(self._levels, np.array_split(distinct, len(distinct) // _AT_ONCE + 1)))
-        return _COUNTS[np.concatenate(levels)][key_no]
-
-    def _levels(self, keys: np.ndarray) -> np.ndarray:
-        shard = shard_of(keys, len(self.offsets) - 1)
-        first = self.offsets[shard]
-        n_bits = 8 * (self.offsets[shard + 1] - first).view(np.uint64)
-        levels, marks, present = np.zeros(len(keys), np.intp), mark_of(keys), np.arange(len(keys))
-        for level in range(_LEVELS):
+        levels = self.levels(shard_of(distinct, len(self.offsets) - 1), mark_of(distinct))
+        return LEVEL_COUNTS[levels][key_no]
+
+    def levels(self, shards: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        """At how many levels in a row each mark is found in its shard."""
+        pieces = (np.array_split(column, len(marks) // _AT_ONCE + 1) for column in (shards, marks))
+        return np.concatenate(list(map(self._levels, *pieces)))
+
+    def _levels(self, shards: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        first = self.offsets[shards]
+        n_bits = 8 * (self.offsets[shards + 1] - first).view(np.uint64)
+        levels, present = np.zeros(len(marks), np.uint8), np.arange(len(marks))
+        for level in range(len(LEVEL_COUNTS) - 1):
             state, is_set = _entry(marks, level), np.ones(len(marks), np.uint8)
             for _ in range(HASHES):
                 place = _place(state, n_bits)
@@ -81,6 +111,28 @@ class CountFilter:
         return levels
 
 
+@dataclass(frozen=True)
+class StoredFilter:
+    """A filter as a table of ``shard`` and ``bits``, without rows for shards that hold no key."""
+
+    shards: DataFrame
+    n_shards: int
+    n_bytes: int
+
+    def fetch(self) -> CountFilter:
+        """Collect the shards a few at a time, so that only one whole copy is ever held."""
+        sizes = np.full(self.n_shards, len(_CLEAR_BYTE))
+        for shard, size in self.shards.select("shard", F.length("bits")).collect():
+            sizes[shard] = size
+        offsets = offsets_of(sizes)
+        data = np.zeros(offsets[-1], np.uint8)
+        for first in range(0, self.n_shards, _SHARDS_PER_FETCH):
+            is_due = F.col("shard").between(first, first + _SHARDS_PER_FETCH - 1)
+            for shard, bits in self.shards.where(is_due).collect():
+                data[offsets[shard] : offsets[shard + 1]] = np.frombuffer(bits, np.uint8)
+        return CountFilter(data, offsets)
+
+
 def _entry(marks: np.ndarray, level: int) -> np.ndarray:
     return scramble(marks.astype(np.uint64) | np.uint64(level + 1 << 32))
 

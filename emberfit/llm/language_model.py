@@ -7,8 +7,9 @@ distinct n-gram, and is broadcast as long as it stays within a bound.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,34 +17,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from emberfit.batches import Batches, flat_bytes, flat_values, map_batches, offsets_of, to_binaries
+from emberfit.batches import Batches, map_batches
+from emberfit.llm.checkpoints import store_and_free
 from emberfit.llm.corpus import texts_of
-from emberfit.llm.count_filter import CountFilter, build_shard, mark_of, shard_of
+from emberfit.llm.count_filter import StoredFilter, build_shard, mark_of, packed, shard_of, unpacked
 from emberfit.llm.ngrams import NGrams
+from emberfit.llm.probing import Counts, map_with_counts
 from emberfit.llm.words import pooled, small_batches
-from emberfit.operators.joins import apply_beside
-from emberfit.runtime import cut_lineage
 
 MAX_BROADCAST_BYTES = 128 << 20
 
 _POOLED_KEYS = 1 << 22
-_PROBES_PER_CALL = 1 << 20
-_SHARDS_PER_FETCH = 16
 
 _LONG = pa.int64()
 _TALLIES = pa.schema({"shard": _LONG, "marks": pa.binary(), "counts": pa.binary()})
 _SHARDS = pa.schema({"shard": _LONG, "bits": pa.binary()})
-_PROBES = pa.schema({"doc_id": _LONG, "key": _LONG, "shard": _LONG})
-_ANSWERS = pa.schema({"doc_id": _LONG, "key": _LONG, "count": pa.float64()})
 _SCORES = pa.schema({"doc_id": _LONG, "n_tokens": _LONG, "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The filter's ``shards``, and how many tokens, and distinct tokens, it has learnt from."""
+    """The filter of ``counts``, and how many tokens, and distinct tokens, it has learnt from."""
 
-    shards: DataFrame
-    n_shards: int
+    counts: StoredFilter
     order: int
     n_tokens: int
     n_types: int
@@ -67,18 +63,16 @@ def fit_language_model(
     n_shards = n_tokens * order // ngrams_per_shard + 1
 
     def tally(batches: Batches) -> Batches:
-        found = (NGrams.of(batch["text"], order).occurrences() for batch in small_batches(batches))
+        found = (_keys_of(order, batch["text"]) for batch in small_batches(batches))
         for pool in pooled(found, _POOLED_KEYS):
             keys, counts = np.unique(pool, return_counts=True)
-            shard = shard_of(keys, n_shards)
-            cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
-            columns = mark_of(keys), counts.astype(np.uint32)
-            packed = [to_binaries(column.view(np.uint8), 4 * cuts) for column in columns]
-            yield pa.record_batch([shard[cuts[:-1]], *packed], schema=_TALLIES)
+            columns = packed(shard_of(keys, n_shards), mark_of(keys), counts)
+            yield pa.record_batch(columns, schema=_TALLIES)
 
     tallies = map_batches(texts_of(docs), tally, _TALLIES).groupBy("shard")
-    shards = cut_lineage(tallies.applyInArrow(_build, from_arrow_schema(_SHARDS)))
-    return LanguageModel(shards, n_shards, order, n_tokens, n_types)
+    shards = store_and_free(tallies.applyInArrow(_build, from_arrow_schema(_SHARDS)))
+    n_bytes = shards.agg(F.zeroifnull(F.sum(F.length("bits")))).first()[0]
+    return LanguageModel(StoredFilter(shards, n_shards, n_bytes), order, n_tokens, n_types)
 
 
 def score_texts(
@@ -87,6 +81,7 @@ def score_texts(
     *,
     prior: float = 500.0,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    part_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Each ``doc_id`` once, with ``n_tokens`` and ``score``, the log10 probability of its text.
 
@@ -94,25 +89,29 @@ def score_texts(
     extra. Each higher order treats the one below as worth ``prior`` observations of its context
     (MacKay and Peto, 1995). A model that has learnt nothing scores every text 0.
 
-    A filter above ``max_broadcast_bytes`` stays where it is and the n-grams are sent to its shards,
-    which gives the same scores.
+    A filter above ``max_broadcast_bytes`` is probed in slices, which gives the same scores. A task
+    then holds about ``part_bytes`` of it, or of text; see :mod:`emberfit.llm.probing`.
     """
     texts, order = texts_of(docs), model.order
     total = model.n_tokens + 0.5 * (model.n_types + 1)
-    size = model.shards.agg(F.zeroifnull(F.sum(F.length("bits")))).first()[0]
-    if size <= max_broadcast_bytes:
-        shared = docs.sparkSession.sparkContext.broadcast(_whole_filter(model))
-    else:
-        shared, texts = None, _with_own_counts(texts, model)
 
-    def score(batches: Batches) -> Batches:
+    def score(batches: Batches, counts_of: Counts) -> Batches:
         for batch in small_batches(batches):
             ngrams = NGrams.of(batch["text"], order)
-            counts_of = _own_counts(batch) if shared is None else shared.value.counts
             scores = ngrams.log_probabilities(counts_of, total, prior)
             yield pa.record_batch([batch["doc_id"], ngrams.lengths, scores], schema=_SCORES)
 
-    return map_batches(texts, score, _SCORES).dropDuplicates(["doc_id"])
+    if model.counts.n_bytes <= max_broadcast_bytes:
+        shared = docs.sparkSession.sparkContext.broadcast(model.counts.fetch())
+        scores = map_batches(texts, lambda batches: score(batches, shared.value.counts), _SCORES)
+    else:
+        keys_of = partial(_keys_of, order)
+        scores = map_with_counts(texts, model.counts, keys_of, score, _SCORES, part_bytes)
+    return scores.dropDuplicates(["doc_id"])
+
+
+def _keys_of(order: int, texts: pa.StringArray) -> np.ndarray:
+    return NGrams.of(texts, order).occurrences()
 
 
 def _build(
@@ -120,73 +119,7 @@ def _build(
 ) -> Iterator[pa.RecordBatch]:
     marks, counts = np.zeros(0, np.uint32), np.zeros(0)
     for batch in tallies:
-        more_marks, more_counts = (_unpacked(batch[name]) for name in ("marks", "counts"))
+        more_marks, more_counts = (unpacked(batch[name]) for name in ("marks", "counts"))
         marks, mark_no = np.unique(np.append(marks, more_marks), return_inverse=True)
         counts = np.bincount(mark_no, np.append(counts, more_counts))
     yield pa.record_batch([[key[0].as_py()], [build_shard(marks, counts)]], schema=_SHARDS)
-
-
-def _unpacked(column: pa.BinaryArray) -> np.ndarray:
-    content, offsets = flat_bytes(column)
-    return content[offsets[0] : offsets[-1]].view(np.uint32)
-
-
-def _whole_filter(model: LanguageModel) -> CountFilter:
-    """Fetch the shards a few at a time, so that only one whole copy is ever held."""
-    # A shard that no n-gram fell into has no row; one clear byte stands for it.
-    sizes = np.ones(model.n_shards, np.int64)
-    for shard, size in model.shards.select("shard", F.length("bits")).collect():
-        sizes[shard] = size
-    offsets = offsets_of(sizes)
-    data = np.zeros(offsets[-1], np.uint8)
-    for first in range(0, model.n_shards, _SHARDS_PER_FETCH):
-        is_due = F.col("shard").between(first, first + _SHARDS_PER_FETCH - 1)
-        for shard, bits in model.shards.where(is_due).collect():
-            data[offsets[shard] : offsets[shard + 1]] = np.frombuffer(bits, np.uint8)
-    return CountFilter(data, offsets)
-
-
-def _with_own_counts(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add to each text the ``keys`` and ``counts`` of its n-grams that the filter knows."""
-    order, n_shards = model.order, model.n_shards
-
-    def ask(batches: Batches) -> Batches:
-        for batch in small_batches(batches):
-            ngrams = NGrams.of(batch["text"], order)
-            doc_ids, keys = batch["doc_id"].take(ngrams.owners()), ngrams.occurrences()
-            columns = [doc_ids, keys.view(np.int64), shard_of(keys, n_shards)]
-            asked = pa.table(columns, schema=_PROBES)
-            yield from asked.group_by(_PROBES.names, use_threads=False).aggregate([]).to_batches()
-
-    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        if not asked.num_rows or not shard.num_rows:
-            return _ANSWERS.empty_table()
-        bits = np.frombuffer(shard["bits"][0].as_buffer(), np.uint8)
-        keys = asked["key"].to_numpy().view(np.uint64)
-        counts = CountFilter(bits, offsets_of([len(bits)])).counts(keys)
-        return pa.table([asked["doc_id"], asked["key"], counts], schema=_ANSWERS).filter(counts > 0)
-
-    answers = apply_beside(
-        map_batches(texts, ask, _PROBES),
-        model.shards,
-        "shard",
-        answer,
-        _ANSWERS,
-        spread_by=["doc_id"],
-        rows_per_call=_PROBES_PER_CALL,
-    )
-    known = answers.groupBy("doc_id").agg(F.collect_list(F.struct("key", "count")).alias("known"))
-    lists = F.col("known.key").alias("keys"), F.col("known.count").alias("counts")
-    return texts.join(known.select("doc_id", *lists), "doc_id", "left")
-
-
-def _own_counts(batch: pa.RecordBatch) -> Callable[[np.ndarray], np.ndarray]:
-    known = np.append(flat_values(batch["keys"])[0], -1).view(np.uint64)
-    order = np.argsort(known)
-    known, counts = known[order], np.append(flat_values(batch["counts"])[0], 0)[order]
-
-    def counts_of(keys: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(known, keys)
-        return np.where(known[at] == keys, counts[at], 0)
-
-    return counts_of

@@ -7,7 +7,6 @@ from math import log10
 import numpy as np
 import pytest
 
-from emberfit.batches import offsets_of
 from emberfit.llm import queries
 from emberfit.llm.count_filter import CountFilter, build_shard, mark_of
 from emberfit.llm.language_model import fit_language_model, score_texts
@@ -56,8 +55,7 @@ def ngram_scores(training, texts, order, prior):
 def test_the_filter_never_undercounts_and_seldom_overcounts():
     draw = np.random.default_rng(0)
     keys, counts = draw.integers(0, 2**64, 40_000, np.uint64), draw.zipf(1.7, 20_000)
-    bits = np.frombuffer(build_shard(mark_of(keys[:20_000]), counts), np.uint8)
-    answers = CountFilter(bits, offsets_of([len(bits)])).counts(keys)
+    answers = CountFilter.of([build_shard(mark_of(keys[:20_000]), counts)]).counts(keys)
     truth = np.array([quantised(int(count)) for count in counts] + [0] * 20_000)
     assert (answers >= truth).all() and (answers > truth).mean() < 0.02
 
@@ -80,6 +78,18 @@ def test_scores_follow_exact_counts_with_or_without_a_broadcast(spark, order):
     assert scores == pytest.approx(list(ngram_scores(training, texts, order, 5)), rel=0.01)
     assert order == 1 or scores[0] > scores[1] / 2
     assert_same_rows(score_texts(docs, model, prior=5, max_broadcast_bytes=0), rows)
+    in_many_slices = score_texts(docs, model, prior=5, max_broadcast_bytes=0, part_bytes=4000)
+    assert_same_rows(in_many_slices, rows)
+
+
+@pytest.mark.parametrize("training", [[], ["one", "again again"]])
+def test_slices_without_any_key_answer_too(spark, small_arrow_batches, training):
+    model = fit_language_model(numbered(spark, training), 5, 3, ngrams_per_shard=1)
+    rows = [*enumerate(ODD_TEXTS), (4, ODD_TEXTS[4]), (None, "one")]
+    docs = with_clashes(spark.createDataFrame(rows, TEXTS))
+    in_slices = {"max_broadcast_bytes": -1, "part_bytes": 500}
+    assert_same_rows(score_texts(docs, model, **in_slices), rows_of(score_texts(docs, model)))
+    assert score_texts(docs.where("doc_id IS NULL"), model, **in_slices).isEmpty()
 
 
 def test_rare_tokens_are_joined_to_the_same_effect(spark):
