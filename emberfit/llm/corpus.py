@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.operators.ordering import random_bits
+from emberfit.runtime import cut_lineage
 
 # Space, tab, line feed, vertical tab, form feed and carriage return, for a character class.
 BLANKS = r"\x20\x09-\x0D"
 
+MAX_BROADCAST_IDS = 1 << 21
+
 
 def whole_text() -> Column:
     """A document's text. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -54,10 +57,26 @@ def sampled_texts(docs: DataFrame, rows: DataFrame, max_rows: int, seed: int) ->
     return texts_of(docs).join(F.broadcast(sample_of(rows, max_rows, seed)), "doc_id")
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``doc_id`` in ``kept``."""
-    matching = docs.join(kept.select("doc_id"), "doc_id", "left_semi")
-    return matching.dropDuplicates(["doc_id"]).select(*map(quoted, docs.columns))
+def join_decisions(
+    docs: DataFrame, decisions: DataFrame, how: str, max_broadcast_ids: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """Join one row per id of ``docs`` to ``decisions``, which hold a few numbers per ``doc_id``.
+
+    Up to ``max_broadcast_ids`` decisions are broadcast, and the texts stay where they are. Beyond
+    that the texts are shuffled, but not sorted. Repeated rows are looked for among the ids alone,
+    and merged before the join, so that no id can crowd a task.
+    """
+    docs, decisions = docs.where(F.col("doc_id").isNotNull()), cut_lineage(decisions)
+    if not docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        docs = docs.dropDuplicates(["doc_id"])
+    strategy = "broadcast" if decisions.count() <= max_broadcast_ids else "shuffle_hash"
+    return docs.join(decisions.hint(strategy), "doc_id", how)
+
+
+def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``doc_id`` that is not in ``dropped``."""
+    others = join_decisions(docs, dropped.select("doc_id").distinct(), "left_anti")
+    return others.select(*map(quoted, docs.columns))
 
 
 def quoted(name: str) -> str:

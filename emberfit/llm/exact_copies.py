@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberfit.llm.corpus import BLANKS, keep_documents, texts_of
+from emberfit.llm.corpus import BLANKS, drop_documents, texts_of
 from emberfit.llm.grouping import in_company, possibly_among
 from emberfit.runtime import cut_lineage
 
@@ -60,4 +60,4 @@ def find_copies(docs: DataFrame, prefix_bytes: int = 256) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The one row that stays of each group of equal texts, with all its columns."""
-    return keep_documents(docs, find_copies(docs).where("kept"))
+    return drop_documents(docs, find_copies(docs).where(~F.col("kept")))

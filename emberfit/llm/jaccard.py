@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from emberfit.batches import Batches, map_batches, offsets_of
 from emberfit.llm.checkpoints import store_and_free
 from emberfit.llm.components import connected_components
-from emberfit.llm.corpus import keep_documents, texts_of
+from emberfit.llm.corpus import drop_documents, texts_of
 from emberfit.llm.grouping import in_company, possibly_among, with_group_totals
 from emberfit.llm.sketches import Bands, ShingleSets, Similarity
 from emberfit.llm.words import owners_of, ranges_from, small_batches
@@ -90,7 +90,7 @@ def similar_groups(
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row with the smallest id of each of the :func:`similar_groups`, with all its columns."""
     groups = similar_groups(docs, similarity)
-    return keep_documents(docs, groups.where(F.col("doc_id") == F.col("component_id")))
+    return drop_documents(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def _join(docs: DataFrame, similarity: Similarity, flock_size: int, every_link: bool) -> Join:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberfit.llm.corpus import identified, quoted, whole_text, word_count
+from emberfit.llm.corpus import identified, join_decisions, quoted, whole_text, word_count
 from emberfit.operators.joins import look_up
 from emberfit.operators.ordering import random_bits, running_totals
 from emberfit.runtime import cut_lineage, task_count
@@ -54,7 +54,7 @@ class Mix:
         copies = F.round(F.try_divide("taken", "size")).cast("int").alias("copies")
         wanted = self.by_document().select("doc_id", copies).where(F.col("copies") > 0)
         rows = identified(docs, F.struct(*map(quoted, docs.columns)).alias("row"))
-        once = rows.join(wanted, "doc_id").dropDuplicates(["doc_id"])
+        once = join_decisions(rows, wanted, "inner")
         return once.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 

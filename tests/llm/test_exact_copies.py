@@ -1,8 +1,10 @@
 """Exact duplicates, and the grouping helpers that they rest on."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from emberfit.llm import queries, queries_sql
+from emberfit.llm.corpus import join_decisions
 from emberfit.llm.exact_copies import drop_copies, find_copies
 from emberfit.llm.grouping import possibly_among, with_group_totals
 from tests.llm.support import TEXTS, with_clashes
@@ -27,6 +29,22 @@ def test_each_step_tells_texts_apart_that_the_one_before_cannot(spark):
     assert sorted(row[0] for row in rows_of(kept)) == [1, 2, 3, 4, 5, 7, 8]
 
 
+def test_texts_stay_in_their_tasks_when_copies_are_dropped(spark, without_broadcasts_or_coalescing):
+    docs = spark.range(0, 90, numPartitions=3).selectExpr("id AS doc_id", "string(id DIV 2) text")
+    placed = drop_copies(docs).select("doc_id", F.spark_partition_id())
+    assert_same_rows(placed, [(doc_id, doc_id // 30) for doc_id in range(0, 90, 2)])
+
+
+@pytest.mark.parametrize(("bound", "join"), [(2, "BroadcastHashJoin"), (1, "ShuffledHashJoin")])
+def test_decisions_are_broadcast_only_within_their_bound(spark, bound, join):
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (2, None), (None, "b")], TEXTS)
+    decisions = spark.createDataFrame([(1, 3), (9, 1)], "doc_id bigint, copies int")
+    for how, expected in {"inner": [(1, "a", 3)], "left_anti": [(2, None)]}.items():
+        joined = join_decisions(docs, decisions, how, max_broadcast_ids=bound)
+        assert join in joined._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(joined, expected)
+
+
 def test_a_hot_group_is_dealt_over_the_tasks(spark, without_broadcasts_or_coalescing):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 > 0, id, 0) AS key")
     joined = with_group_totals(rows, ["key"], F.max("id").alias("last"))
