@@ -12,9 +12,12 @@ them. The null source is mixed like any other.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emberfit import storage
 from emberfit.llm.corpus import texts_of
 from emberfit.llm.exact_copies import drop_copies
 from emberfit.llm.jaccard import drop_near_copies
@@ -22,7 +25,8 @@ from emberfit.llm.quality import keep_good
 from emberfit.llm.queries import DECISION_THRESHOLD, encode_and_verify, mix_in_turn, quality_model
 from emberfit.llm.sketches import Similarity
 from emberfit.llm.tables import read_table
-from emberfit.runtime import scratch_folder, spread, task_count
+from emberfit.runtime import build_session, scratch_folder, spread, task_count
+from emberfit.sources.folders import publishing
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,11 +65,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Turn the documents into token ids, keeping each stage's result in the shared folder."""
-    folder, docs = scratch_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Turn the documents into token ids, keeping each stage's result as Parquet under its name.
+
+    The results go to ``folder``, by default a new one in the shared folder. Each appears whole or
+    not at all, and a job that is started again on the same ``folder`` skips the finished stages.
+    """
+    folder = storage.resolve(spark, folder or scratch_folder(spark, "corpus"))
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        result = f"{folder}/{name}"
+        if not storage.is_finished(result):
+            with publishing(spark, result) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft)
+        docs = spark.read.parquet(result)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the stages' results; name it again to resume")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)

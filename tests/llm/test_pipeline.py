@@ -30,9 +30,8 @@ def words_by_source(rows):
     return sizes
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, built_corpus, tmp_path, monkeypatch):
-    monkeypatch.setattr(corpus_pipeline, "scratch_folder", lambda *_: tmp_path.as_uri())
-    tokens = rows_of(corpus_pipeline.run(spark, built_corpus.folder))
+def test_each_stage_acts_on_what_the_one_before_kept(spark, built_corpus, tmp_path):
+    tokens = rows_of(corpus_pipeline.run(spark, built_corpus.folder, str(tmp_path)))
     documents = {row["doc_id"]: row for row in built_corpus.rows("documents")}
     stages = [pq.read_table(tmp_path / name) for name, _ in corpus_pipeline.STAGES]
     good, distinct, unlike, mixed = (stage.sort_by("doc_id").to_pylist() for stage in stages[:-1])
@@ -62,6 +61,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, built_corpus, tmp_pa
     assert all(row[-1] for row in tokens) and len({tuple(row[2]) for row in tokens}) == len(tokens)
 
 
+def test_a_stopped_run_goes_on_after_its_last_stage(spark, built_corpus, tmp_path, monkeypatch):
+    def halve(spark, docs, data_dir):
+        return docs.where("doc_id % 2 = 0")
+
+    def fail(spark, docs, data_dir):
+        return docs.where("raise_error('stopped') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", fail)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, built_corpus.folder, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["first"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("second", halve)])
+    resumed = corpus_pipeline.run(spark, built_corpus.folder, str(tmp_path))
+    assert resumed.count() == sum(row["doc_id"] % 2 == 0 for row in built_corpus.rows("documents"))
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_no_documents_give_no_rows(spark, built_corpus, tmp_path, query):
     for name in ("documents", "labels", "embeddings"):
