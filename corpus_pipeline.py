@@ -24,33 +24,34 @@ from emberfit.llm.jaccard import drop_near_copies
 from emberfit.llm.quality import keep_good
 from emberfit.llm.queries import DECISION_THRESHOLD, encode_and_verify, mix_in_turn, quality_model
 from emberfit.llm.sketches import Similarity
-from emberfit.llm.tables import read_table
-from emberfit.runtime import build_session, scratch_folder, spread, task_count
+from emberfit.llm.tables import bound_arrow_batches, portioned, read_table
+from emberfit.runtime import build_session, scratch_folder, task_count
 from emberfit.sources.folders import publishing
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, fitted to the labels in ``sf_dir``, rejects."""
-    return keep_good(spread(docs), quality_model(spark, sf_dir), DECISION_THRESHOLD)
+    return keep_good(portioned(docs), quality_model(spark, sf_dir), DECISION_THRESHOLD)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of the texts that differ in nothing but their blanks."""
-    return drop_copies(spread(docs))
+    return drop_copies(portioned(docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a similarity of 0.8 on 5-word shingles."""
-    return drop_near_copies(spread(docs), Similarity(width=5, threshold=0.8))
+    return drop_near_copies(portioned(docs), Similarity(width=5, threshold=0.8))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat whole documents, up to three times, so that each source has its weight."""
-    return mix_in_turn(spread(docs)).whole_documents(docs)
+    return mix_in_turn(portioned(docs)).whole_documents(docs)
 
 
 def encode_subwords(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row. The repeats of a document are numbered, and each is cut differently."""
+    bound_arrow_batches(spark)
     copy_no = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     texts = texts_of(docs).repartition(task_count(spark), "doc_id")
     return encode_and_verify(texts.withColumn("copy_no", copy_no), vary_by=["copy_no"])

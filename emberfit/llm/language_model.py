@@ -118,8 +118,8 @@ def _build(
     key: tuple[pa.Scalar, ...], tallies: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     marks, counts = np.zeros(0, np.uint32), np.zeros(0)
-    for batch in tallies:
-        more_marks, more_counts = (unpacked(batch[name]) for name in ("marks", "counts"))
-        marks, mark_no = np.unique(np.append(marks, more_marks), return_inverse=True)
-        counts = np.bincount(mark_no, np.append(counts, more_counts))
+    pairs = ((unpacked(batch["marks"]), unpacked(batch["counts"])) for batch in tallies)
+    for pool in pooled(map(np.column_stack, pairs), _POOLED_KEYS):
+        marks, mark_no = np.unique(np.append(marks, pool[:, 0]), return_inverse=True)
+        counts = np.bincount(mark_no, np.append(counts, pool[:, 1]))
     yield pa.record_batch([[key[0].as_py()], [build_shard(marks, counts)]], schema=_SHARDS)

@@ -22,6 +22,9 @@ from emberfit.llm.vocabulary import Vocabulary
 from emberfit.llm.words import small_batches
 from emberfit.operators.ordering import random_bits
 
+# Merging takes over a hundred bytes of memory for each character that is being worked on.
+_BATCH_BYTES = 1 << 18
+
 
 def encode(
     docs: DataFrame,
@@ -50,7 +53,7 @@ def encode(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Batches) -> Batches:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH_BYTES):
             texts, keys = batch["text"].to_pylist(), batch["_key"].to_numpy().view(np.uint64)
             token_ids = segment(shared.value, texts, keys, dropout)
             columns = [*batch.drop_columns(["text", "_key"]).columns, token_ids]

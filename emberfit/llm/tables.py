@@ -24,6 +24,9 @@ COLUMNS = {
     "embeddings": {"vec_id": "bigint"},
 }
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, with its known ``COLUMNS`` as their types. It may be a file or a folder."""
@@ -33,8 +36,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, spread over the cores."""
-    return spread(read_table(spark, data_dir, "documents"))
+    """All documents, :func:`portioned`."""
+    return portioned(read_table(spark, data_dir, "documents"))
+
+
+def portioned(docs: DataFrame) -> DataFrame:
+    """Spread documents over the cores, and :func:`bound_arrow_batches` in their session."""
+    bound_arrow_batches(docs.sparkSession)
+    return spread(docs)
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Send rows to Python ``ARROW_BATCH_BYTES`` at a time, unless the session names its own size.
+
+    Spark's default lets a batch of texts reach tens of megabytes, and every running task holds
+    several copies of one outside the heap. The setting stays for the rest of the session.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -21,11 +21,11 @@ _FOLDED = bytes.maketrans(
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def small_batches(batches: Batches) -> Batches:
-    """Cut batches to about ``BATCH_BYTES`` of ``text``, or one text if that is longer."""
+def small_batches(batches: Batches, size: int = BATCH_BYTES) -> Batches:
+    """Cut batches to about ``size`` bytes of ``text``, or one text if that is longer."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // BATCH_BYTES, prepend=-1))
+        cuts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for start, stop in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)
 

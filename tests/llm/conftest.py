@@ -1,9 +1,17 @@
 import pytest
 
+from emberfit.llm.tables import ARROW_BATCH_SETTING
 from tests.llm.support import write_corpus
 from tests.support.tables import Tables
 
 
+@pytest.fixture(scope="package", autouse=True)
+def default_batches_afterwards(spark):
+    """The corpus queries bound their session's Arrow batches; other tests are not to see that."""
+    yield
+    spark.conf.unset(ARROW_BATCH_SETTING)
+
+
 @pytest.fixture(scope="session")
 def built_corpus(tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")

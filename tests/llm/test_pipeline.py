@@ -3,11 +3,13 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from emberfit.llm import queries
+from emberfit.llm.tables import ARROW_BATCH_BYTES, portioned
 from tests.llm.support import words_of
 from tests.llm.test_jaccard import all_links, components, shingles
 from tests.llm.test_mixing import capped_targets
@@ -78,6 +80,15 @@ def test_a_stopped_run_goes_on_after_its_last_stage(spark, built_corpus, tmp_pat
     assert resumed.count() == sum(row["doc_id"] % 2 == 0 for row in built_corpus.rows("documents"))
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    docs = portioned(spark.range(200).selectExpr("repeat('word ', 20000) AS text")).coalesce(1)
+    (largest,) = max(rows_of(docs.mapInArrow(sizes, "size bigint")))
+    assert largest < 1.1 * ARROW_BATCH_BYTES
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_no_documents_give_no_rows(spark, built_corpus, tmp_path, query):
     for name in ("documents", "labels", "embeddings"):
