@@ -14,11 +14,14 @@ from emberfit.plans.tables import CENSUS, labelled_splits
 from emberfit.runtime import parallelism
 from emberfit.specs import DenseSpec, SparseSpec
 from emberfit.training import linear, lines, partitioned, shards
+from emberfit.training.blocks import Layout
 from emberfit.training.optimizers import Optimizer
+from emberfit.training.progress import Progress
 from emberfit.training.recipe import Recipe, Schedule
 from emberfit.training.shards import Shards
 from emberfit.training.trainer import fit
 from tests.support.compare import assert_same_rows, plan_of, rows_of
+from tests.support.memory import with_peak_bytes
 
 KEY = ["id"]
 DENSE = Recipe(
@@ -120,6 +123,18 @@ def test_common_ids_are_not_routed_and_shards_are_not_shuffled_again(spark, spar
         assert "Exchange" not in plan.partition("InMemoryTableScan")[0]
 
 
+def test_filling_a_block_takes_little_more_memory_than_the_block():
+    recipe = replace(WITHOUT_SLOTS, network=Network("wide_and_deep"))
+    layout, nos = Layout.of(Progress.at_start(recipe).state, recipe), np.arange(40_000)
+    starts = [recipe.network.id_rows(name, nos, n, 0) for name, n in layout.matrices.items()]
+    expected = np.hstack(starts).astype(np.float32)
+    trained = np.random.default_rng(0).permutation(nos)[:10_000]
+    expected[trained] = trained[:, None]
+    rows = pa.Table.from_batches(layout.pack(trained, expected[trained]).to_batches(777))
+    block, peak = with_peak_bytes(lambda: layout.block(nos, rows))
+    assert np.array_equal(block[0], expected) and peak < 1.5 * block.nbytes
+
+
 def test_the_default_schedule_learns_sparse_examples(spark, data_root):
     train, validation = labelled_splits(spark, str(data_root / "sf0.01"), "census")
     model = fit(Recipe("a", CENSUS, schedule=Schedule(steps=10)), train, key=["example_id"])
