@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberfit import storage
+from emberfit.batches import bound_arrow_batches
 from emberfit.jobs.examples import Layout, labelled_slices
 from emberfit.operators.sampling import TEST, TRAIN, split_exactly
 from emberfit.runtime import cut_lineage
@@ -81,6 +82,7 @@ def scans_to_csv(scans: DataFrame, patient_labels: DataFrame, folder: str) -> Wr
 
 def image_lines_to_files(files: DataFrame, folder: str) -> Written:
     """Convert the one-line files of :func:`scans_to_csv` to TFRecord, without a shuffle."""
+    bound_arrow_batches(files.sparkSession)
     text = F.btrim(F.col("file_bytes").cast("string"), F.lit("\n")).alias("line_text")
     lines = load_files(files).select("file_path", F.lit(1).alias("line_no"), text)
     examples = _renamed(with_rejection(_IMAGE_LINE.parse(lines)), tfrecord.SUFFIX)

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberfit.batches import ARROW_BATCH_BYTES as ARROW_BATCH_BYTES
+from emberfit.batches import ARROW_BATCH_SETTING as ARROW_BATCH_SETTING
+from emberfit.batches import bound_arrow_batches
 from emberfit.runtime import spread
 
 COLUMNS = {
@@ -24,9 +27,6 @@ COLUMNS = {
     "embeddings": {"vec_id": "bigint"},
 }
 
-ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 2 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, with its known ``COLUMNS`` as their types. It may be a file or a folder."""
@@ -46,16 +46,6 @@ def portioned(docs: DataFrame) -> DataFrame:
     return spread(docs)
 
 
-def bound_arrow_batches(spark: SparkSession) -> None:
-    """Send rows to Python ``ARROW_BATCH_BYTES`` at a time, unless the session names its own size.
-
-    Spark's default lets a batch of texts reach tens of megabytes, and every running task holds
-    several copies of one outside the heap. The setting stays for the rest of the session.
-    """
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-
-
 def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``doc_id``, and one of the labels as ``label``."""
     return read_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from emberfit import storage
-from emberfit.batches import Batches, flat_bytes, map_batches
+from emberfit.batches import Batches, flat_bytes, in_slices, map_batches
 from emberfit.runtime import cut_lineage, parallelism
 from emberfit.sources.quarantine import REJECTION
 
@@ -34,6 +34,7 @@ _Write = Callable[[Batches], Iterator[dict | None]]
 _STORED = pa.schema({"file_path": pa.string(), "location": pa.string(), "file_size": pa.int64()})
 _PIECES = _STORED.append(pa.field("first_place", pa.int64()))
 _COPY_BUFFER_BYTES = 8 << 20
+_FILES_PER_BATCH = 1024
 
 
 @dataclass(frozen=True)
@@ -128,8 +129,12 @@ def _run(rows: DataFrame, write: _Write, stored: pa.Schema) -> Written:
             rejections.append(batch[REJECTION].drop_null())
             return batch
 
-        for file in write(map(note, batches)):
+        # Rendering takes many times the size of its rows, so it never gets a large batch whole.
+        for file in write(map(note, in_slices(batches))):
             files += [file] if file else []
+            if len(files) == _FILES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(files, schema)
+                files.clear()
             for found in filter(len, rejections):
                 no_file = [pa.nulls(len(found), field.type) for field in stored]
                 yield pa.record_batch([*no_file, found], schema=schema)

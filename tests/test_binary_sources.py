@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from emberfit.sources import dicom, events, records, tfrecord
+from emberfit.sources import dicom, events, records, tfrecord, writers
 from emberfit.sources.files import list_files
 from emberfit.specs import DenseSpec, SparseSpec
 from tests.support import scans
@@ -168,3 +169,28 @@ def test_no_cut_of_a_slice_stops_the_job(spark):
     whole = scans.scan(np.ones((2, 2), "<u2"), nested=scans.open_sequence(b"", explicit=True))
     cuts = file_set(spark, **{str(size): whole[:size] for size in range(len(whole))})
     assert {row[1] for row in rows_of(dicom.read_slices(cuts))} == {"not_dicom", "cut_off"}
+
+
+def test_full_size_slices_reach_python_a_few_at_a_time(spark):
+    def counts(batches):
+        return (pa.record_batch({"slices": [len(batch)]}) for batch in batches)
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    image = scans.scan(np.ones((512, 512), "<u2"))
+    slices = dicom.read_slices(file_set(spark, **{str(no): image for no in range(20)}).coalesce(1))
+    found = np.ravel(rows_of(slices.mapInArrow(counts, "slices bigint")))
+    assert found.sum() == 20 and found.max() <= 3
+
+
+def test_large_rows_are_rendered_a_few_at_a_time_whatever_the_session(spark, tmp_path, request):
+    def batch_size(batch):
+        return pa.repeat(str(batch.nbytes).encode(), len(batch))
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, "64m")
+    request.addfinalizer(lambda: spark.conf.unset(setting))
+    content = "repeat('x', if(id < 20, 1000000, 1)) AS content"
+    rows = spark.range(1100, numPartitions=1).selectExpr("string(id) AS file_path", content)
+    written = writers.write_whole_files(rows, str(tmp_path), batch_size)
+    assert_same_rows(written.files.select("file_path"), [(str(no),) for no in range(1100)])
+    assert max(int((tmp_path / str(no)).read_text()) for no in range(1100)) < 5_000_000
