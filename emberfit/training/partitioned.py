@@ -29,8 +29,8 @@ from emberfit.training.recipe import Recipe
 from emberfit.training.shards import Shard, Shards, numbered_groups
 from emberfit.training.validation import tally
 
-# The most bytes of table rows that a bundle would need, were no id in two of its shards. A worker
-# holds several times this: the rows as sent, their block, the sums and the previous answer.
+# The bytes of a bundle's examples and table rows, were no id in two of its shards. A worker holds
+# several times this: the rows as sent, their block, the sums and the previous answer.
 BUNDLE_BYTES = 32 << 20
 # The most bytes of rows of common ids that are broadcast.
 HEAD_BYTES = 16 << 20
@@ -55,7 +55,9 @@ class Bundles(Shards):
         shard_rows = recipe.schedule.shard_rows
         super().__init__(examples, recipe.spec, key, shard_rows=shard_rows, own_columns=True)
         loose, self._routing = self.frame, None
-        needed = row_bytes * (loose.agg(F.sum(F.size("feature_nos"))).first()[0] or 0)
+        # Where rows are narrow or ids few, the examples themselves are most of a bundle.
+        shard_bytes = row_bytes * F.size("feature_nos").cast("bigint") + F.octet_length("content")
+        needed = loose.agg(F.sum(shard_bytes)).first()[0] or 0
         self.bundles = max(min(math.ceil(needed / BUNDLE_BYTES), self.count), self.tasks)
         numbered = loose.withColumn("group_no", F.col("shard_no") % self.bundles)
         self.frame = numbered.repartitionById(self.tasks, "group_no").persist()

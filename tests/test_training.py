@@ -123,6 +123,16 @@ def test_common_ids_are_not_routed_and_shards_are_not_shuffled_again(spark, spar
         assert "Exchange" not in plan.partition("InMemoryTableScan")[0]
 
 
+def test_bundles_stay_small_when_many_examples_share_few_ids(sparse, monkeypatch):
+    monkeypatch.setattr(shards, "parallelism", lambda spark: 2)
+    monkeypatch.setattr(partitioned, "BUNDLE_BYTES", 100_000)
+    recipe = replace(HUGE, schedule=Schedule(shard_rows=100))
+    with partitioned.Bundles(sparse, recipe, KEY, row_bytes=8) as bundles:
+        sized = bundles.frame.selectExpr("group_no", "row_count", "octet_length(content) AS size")
+        _, rows, sizes = zip(*rows_of(sized.groupBy("group_no").sum("row_count", "size")))
+    assert sum(rows) == 3000 and max(sizes) < 150_000
+
+
 def test_filling_a_block_takes_little_more_memory_than_the_block():
     recipe = replace(WITHOUT_SLOTS, network=Network("wide_and_deep"))
     layout, nos = Layout.of(Progress.at_start(recipe).state, recipe), np.arange(40_000)
