@@ -9,7 +9,7 @@ import numpy as np
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
-_MAX_OPEN_VALUES = 1 << 22
+_MAX_OPEN_VALUES = 1 << 19
 
 
 @dataclass(frozen=True)

@@ -31,7 +31,9 @@ _SAMPLED_PER_CELL = 64
 _MAX_SAMPLED_VALUES = 1 << 25
 _LEAF_POINTS = 256
 _QUERIES_PER_TASK = 100_000
-_QUERIES_AT_ONCE = 8192
+_QUERIES_AT_ONCE = 4096
+_VISITS_AT_ONCE = 1 << 17
+_PAIR_VALUES = 1 << 18
 _MAX_BROADCAST_VALUES = 1 << 21
 
 _VECTOR = pa.list_(pa.float32())
@@ -124,18 +126,41 @@ def _search_cell(probes: pa.Table, held: pa.Table, k: int, slack: float) -> pa.T
     queries, points = _vectors(probes["features"]), _vectors(held["features"])
     ids, labels = held["id"].to_numpy(), held["label"].to_numpy()
     pairs = _candidates(queries, probes["radius"].to_numpy(), points, k, slack)
-    owners, members = map(np.concatenate, zip(*pairs))
-
-    distances = np.sqrt(((queries[owners] - points[members]) ** 2).sum(axis=1))
-    order = np.lexsort((ids[members], distances, owners))
-    places = np.arange(len(order)) - np.searchsorted(owners[order], owners[order])
-    best = order[places < k]
-    fields = [distances[best], ids[members[best]], labels[members[best]]]
-    answered, counts = np.unique(owners[best], return_counts=True)
+
+    # Ties give a query any number of candidates, so only its best so far are kept.
+    nearest, distances = np.full((len(queries), k), -1), np.zeros((len(queries), k))
+    for owners, members in _in_portions(pairs, max(_PAIR_VALUES // points.shape[1], 1)):
+        asking = np.unique(owners)
+        rows, places = np.nonzero(nearest[asking] >= 0)
+        owners = np.append(owners, asking[rows])
+        members = np.append(members, nearest[asking[rows], places])
+        found = np.sqrt(((queries[owners] - points[members]) ** 2).sum(axis=1))
+        order = np.lexsort((ids[members], found, owners))
+        places = np.arange(len(order)) - np.searchsorted(owners[order], owners[order])
+        best, places = order[places < k], places[places < k]
+        nearest[owners[best], places], distances[owners[best], places] = members[best], found[best]
+
+    is_found = nearest >= 0
+    fields = [distances[is_found], ids[nearest[is_found]], labels[nearest[is_found]]]
+    answered = np.flatnonzero(is_found[:, 0])
+    counts = is_found[answered].sum(axis=1)
     neighbours = to_lists(pa.StructArray.from_arrays(fields, _NEIGHBOUR.names), counts)
     return pa.table([probes["features"].take(answered), neighbours], schema=_FOUND)
 
 
+def _in_portions(pairs: Iterator[Pairs], size: int) -> Iterator[np.ndarray]:
+    """The same pairs as arrays of two rows and at most ``size`` columns, few of them short."""
+    pending, count = [], 0
+    for owners, members in pairs:
+        pending.append(np.stack([owners, members]))
+        count += len(owners)
+        if count >= size:
+            yield from np.array_split(np.hstack(pending), -(-count // size), axis=1)
+            pending, count = [], 0
+    if count:
+        yield np.hstack(pending)
+
+
 def _candidates(
     queries: np.ndarray, radii: np.ndarray, points: np.ndarray, k: int, slack: float
 ) -> Iterator[Pairs]:
@@ -151,10 +176,13 @@ def _candidates(
             )
             yield asking[rows], members[leaf][columns]
 
+    # Queries that lie close together reach the same leaves, so a chunk of them takes few visits.
+    by_home = np.argsort(homes, kind="stable")
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        chunk = np.arange(start, min(start + _QUERIES_AT_ONCE, len(queries)))
+        chunk = by_home[start : start + _QUERIES_AT_ONCE]
         yield from visit(chunk, homes[chunk])
-        for places, reached in leaves.others_within(queries[chunk], radii[chunk] / slack):
+        others = leaves.others_within(queries[chunk], radii[chunk] / slack)
+        for places, reached in _in_portions(others, _VISITS_AT_ONCE):
             yield from visit(chunk[places], reached)
 
 

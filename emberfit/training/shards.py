@@ -21,7 +21,8 @@ from emberfit.specs import Spec
 from emberfit.storage import unique_name
 from emberfit.training.recipe import Schedule
 
-SHARD_VALUES = 1 << 22
+# Packing a shard makes about five copies of it.
+SHARD_VALUES = 1 << 20
 _TASK_VALUES = 1 << 24
 _MAX_SHARD_VALUES = 1 << 26
 

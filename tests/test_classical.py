@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LinearSVC
 
-from emberfit.classical import cells, gaussian
+from emberfit.batches import from_matrix
+from emberfit.classical import cells, gaussian, neighbours
 from emberfit.classical.boosting import fit_adaboost
 from emberfit.classical.neighbours import fit_nearest_neighbours
 from emberfit.classical.perceptron import fit_perceptron
@@ -16,6 +17,7 @@ from emberfit.training.linear import as_mllib_input
 from emberfit.training.recipe import Schedule
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.formulas import with_ones
+from tests.support.memory import with_peak_bytes
 
 PLANE = DenseSpec(2)
 
@@ -59,6 +61,21 @@ def test_cells_are_found_the_same_in_small_steps(monkeypatch):
     assert touched() == at_once
 
 
+def test_a_cell_with_many_ties_is_searched_in_little_memory():
+    # Each query lies on the axis through the middle of a cube, equally far from all 256 corners.
+    corners = (np.arange(256)[:, None] >> np.arange(9) & 1).astype(np.float32)
+    queries = np.full((8000, 9), 0.5, np.float32)
+    queries[:, 8] = np.arange(8000) / 1024
+    ids = np.arange(256)[::-1]
+    held = pa.table({"features": from_matrix(corners), "id": ids, "label": ids % 2})
+    probes = pa.table({"features": from_matrix(queries), "radius": np.full(8000, np.inf)})
+    found, peak = with_peak_bytes(lambda: neighbours._search_cell(probes, held, 2, 1.0))
+    distances, found_ids, _ = found["neighbours"].combine_chunks().flatten().flatten()
+    assert found_ids.to_pylist() == [0, 1] * 8000
+    assert np.allclose(distances, np.sqrt(2 + queries[:, 8] ** 2).repeat(2))
+    assert peak < 150 << 20
+
+
 def test_neighbours_from_one_training_row_and_from_none(spark):
     train, asked = examples(spark, [[0, 0]], [1]), examples(spark, [[3, 4]], [0])
     found = fit_nearest_neighbours(train, PLANE, "id")(asked)
